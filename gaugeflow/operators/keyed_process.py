@@ -83,8 +83,8 @@ def process_by_key(
 
     starts: dict[tuple, _Progress] = {}
     if split_hot_keys and (pieces := Pieces(rows, keys, order)).any_cut:
-        starts = _progress_at_cuts(rows, pieces, process)
         rows, keys = pieces.label(rows), [*keys, PIECE]
+        starts = _progress_at_cuts(rows, pieces, process)
 
     def walk(group: tuple, group_rows: Iterator[tuple]) -> Iterator[tuple]:
         return _Walk(process, starts.get(group)).over(group_rows)
@@ -99,7 +99,7 @@ def _progress_at_cuts(rows: DataFrame, pieces: Pieces, process: Process) -> dict
     ended differently than they assumed. Most processes soon forget where they started, so two
     passes are usually enough. For one that does not, later passes run one piece per key.
     """
-    hot_rows = pieces.label_cut_keys(rows).persist()
+    hot_rows = rows.where(pieces.is_cut).persist()
     try:
         ends = _run_pieces(hot_rows, pieces, process, {})
         initial = pickle.dumps(process.initial)

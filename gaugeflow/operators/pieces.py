@@ -9,12 +9,12 @@ result. They enter the plan as constants, so a retried task sees the same pieces
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.frames import array_literal, with_rank_among
+from gaugeflow.operators.frames import array_literal, stacked, with_rank_among
 
 PIECE = "_piece"
 
@@ -64,13 +64,22 @@ class Pieces:
         """The rows of one piece in order. Summary rows have a null order and so come first."""
         return Window.partitionBy(*self.keys, PIECE).orderBy(*self.order)
 
+    @property
+    def across(self) -> WindowSpec:
+        """The summary rows of one key, of which there are a few per piece."""
+        # Without keys they all form one small group. Naming it keeps Spark from warning about it.
+        return Window.partitionBy(*(self.keys or [F.expr(f"{PIECE} >= 0")]))
+
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `PIECE`, which never falls along the order of a key."""
         return with_rank_among(rows, PIECE, self._position, self._cuts, len(self._cut_hashes))
 
-    def label_cut_keys(self, rows: DataFrame) -> DataFrame:
-        """Like `label`, but keep only the keys whose pieces need summaries."""
-        return self.label(rows.where(self.is_cut))
+    def with_summaries(
+        self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The labelled rows, and the summary rows that `summarise` makes of the cut keys' rows."""
+        labelled = self.label(rows)
+        return stacked(labelled, summarise(labelled.where(self.is_cut)) if self.any_cut else None)
 
 
 def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:

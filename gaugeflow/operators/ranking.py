@@ -69,8 +69,8 @@ def running_highest(
     """
     pieces = Pieces(rows, keys, order)
     entries = stacked(rows.withColumn("_is_row", F.lit(True)), _saved_values(saved, keys, value))
-    summaries = _best_of_earlier_pieces(entries, pieces, value, k) if pieces.any_cut else None
-    placed = _with_holders(stacked(pieces.label(entries), summaries), pieces.within, value, k)
+    entries = pieces.with_summaries(entries, lambda cut: _earlier_best(cut, pieces, value, k))
+    placed = _with_holders(entries, pieces.within, value, k)
     tops = [
         F.greatest(f"_holder{place}", _challenger(value, place)).alias(f"top{place}")
         for place in range(1, k + 1)
@@ -94,10 +94,10 @@ def _with_holders(rows: DataFrame, window: WindowSpec, value: str, k: int) -> Da
     return rows
 
 
-def _best_of_earlier_pieces(entries: DataFrame, pieces: Pieces, value: str, k: int) -> DataFrame:
+def _earlier_best(entries: DataFrame, pieces: Pieces, value: str, k: int) -> DataFrame:
     keys = pieces.keys
-    best = first_per_group(pieces.label_cut_keys(entries), [*keys, PIECE], [F.desc(value)], k)
-    placed = _with_holders(best, Window.partitionBy(*keys).orderBy(PIECE, "rnk"), value, k)
+    best = first_per_group(entries, [*keys, PIECE], [F.desc(value)], k)
+    placed = _with_holders(best, pieces.across.orderBy(PIECE, "rnk"), value, k)
     holders = F.array(*(f"_holder{place}" for place in range(1, k + 1)))
     return placed.where("rnk = 1").select(*keys, PIECE, F.explode(holders).alias(value))
 

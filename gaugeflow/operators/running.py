@@ -59,19 +59,18 @@ def running_histogram(
     rows = rows.where(F.isnotnull(value)).select(*order, *keys, value)
     pieces = Pieces(rows, keys, order)
     entries = stacked(rows.withColumn("n", F.lit(1)), saved)
-    summaries = _counts_in_earlier_pieces(entries, pieces, value) if pieces.any_cut else None
+    entries = pieces.with_summaries(entries, lambda cut: _earlier_counts(cut, pieces, value))
     schema = StructType(list(rows.schema)).add("n", "long").add("counts", "string")
-    labelled = stacked(pieces.label(entries), summaries).select(*rows.columns, "n", PIECE)
+    labelled = entries.select(*rows.columns, "n", PIECE)
     return map_groups(labelled, [*keys, PIECE], order, _list_counts, schema)
 
 
-def _counts_in_earlier_pieces(entries: DataFrame, pieces: Pieces, value: str) -> DataFrame:
+def _earlier_counts(entries: DataFrame, pieces: Pieces, value: str) -> DataFrame:
     """Hand a value's count after each piece to the following pieces, until it changes again."""
     along_pieces = Window.partitionBy(*pieces.keys, value).orderBy(PIECE)
     valid_until = F.coalesce(F.lead(PIECE).over(along_pieces), pieces.last_piece)
     return (
-        pieces.label_cut_keys(entries)
-        .groupBy(*pieces.keys, value, PIECE)
+        entries.groupBy(*pieces.keys, value, PIECE)
         .agg(F.sum("n").alias("n"))
         .withColumns({"n": F.sum("n").over(along_pieces), "_until": valid_until})
         .where(f"{PIECE} < _until")

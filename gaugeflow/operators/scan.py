@@ -100,9 +100,8 @@ def _scan(
     rows: DataFrame, pieces: Pieces, folds: Folds, saved: DataFrame | None, frame_end: int
 ) -> DataFrame:
     contributions = stacked(_contributions(rows, folds).withColumn(_IS_ROW, F.lit(True)), saved)
-    summaries = _earlier_pieces(contributions, pieces, folds) if pieces.any_cut else None
     return (
-        stacked(pieces.label(contributions), summaries)
+        pieces.with_summaries(contributions, lambda cut: _earlier_pieces(cut, pieces, folds))
         .withColumns(_framed(folds, _up_to(pieces.within, frame_end)))
         .where(_IS_ROW)
         .drop(_IS_ROW)
@@ -114,10 +113,9 @@ def _earlier_pieces(contributions: DataFrame, pieces: Pieces, folds: Folds) -> D
 
     The window sees one pre-aggregated row per piece, however large the input is.
     """
-    earlier = _up_to(Window.partitionBy(*pieces.keys).orderBy(PIECE), -1)
+    earlier = _up_to(pieces.across.orderBy(PIECE), -1)
     return (
-        pieces.label_cut_keys(contributions)
-        .groupBy(*pieces.keys, PIECE)
+        contributions.groupBy(*pieces.keys, PIECE)
         .agg(*_grouped(folds, pieces.order))
         .withColumns({**_framed(folds, earlier), "_earlier": F.count("*").over(earlier)})
         .where("_earlier > 0")

@@ -69,23 +69,26 @@ def running_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_sensor(spark, data_dir, {"ts": folds.last("ts"), "vc": folds.total("vc")})
 
 
-def _extreme_reading_sql(extreme: str) -> str:
+def _extreme_reading_sql(extreme: str, readings: str = "readings") -> str:
     return f"""
-WITH reached AS (SELECT seq, id, {extreme}(vc) OVER so_far AS vc FROM readings {_SO_FAR}),
+WITH reached AS (SELECT seq, id, {extreme}(vc) OVER so_far AS vc FROM {readings} {_SO_FAR}),
 earliest AS (
-    SELECT * FROM readings QUALIFY row_number() OVER (PARTITION BY id, vc ORDER BY seq) = 1)
+    SELECT * FROM {readings} QUALIFY row_number() OVER (PARTITION BY id, vc ORDER BY seq) = 1)
 SELECT r.seq, r.id, e.seq AS best_seq, e.ts, r.vc
 FROM reached r LEFT JOIN earliest e ON r.id IS NOT DISTINCT FROM e.id AND r.vc = e.vc
 """
 
 
+def _unpack_best(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("seq", "id", "best.seq AS best_seq", "best.ts", "best.vc")
+
+
 LOWEST_READING_SQL = _extreme_reading_sql("min")
 
 
 def lowest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole reading with the lowest level so far; the earliest wins a tie."""
-    best = _per_sensor(spark, data_dir, lowest_row_folds("vc", "seq", ["ts"]))
-    return best.selectExpr("seq", "id", "best.seq AS best_seq", "best.ts", "best.vc")
+    return _unpack_best(_per_sensor(spark, data_dir, lowest_row_folds("vc", "seq", ["ts"])))
 
 
 HIGHEST_READING_SQL = _extreme_reading_sql("max")
@@ -93,8 +96,7 @@ HIGHEST_READING_SQL = _extreme_reading_sql("max")
 
 def highest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole reading with the highest level so far; the earliest wins a tie."""
-    best = _per_sensor(spark, data_dir, highest_row_folds("vc", "seq", ["ts"]))
-    return best.selectExpr("seq", "id", "best.seq AS best_seq", "best.ts", "best.vc")
+    return _unpack_best(_per_sensor(spark, data_dir, highest_row_folds("vc", "seq", ["ts"])))
 
 
 STREAMED_TOTALS_SQL = f"""
@@ -123,6 +125,17 @@ def streamed_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_appended(spark, job.output)
 
 
+STREAMED_HIGHEST_READING_SQL = _extreme_reading_sql("max", sql.readings_in())
+
+
+def streamed_highest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole reading with the highest level so far, from the stream of raw lines."""
+    highest = highest_row_folds("vc", "seq", ["ts"])
+    job = RunningAggregate(aggregates=highest, **job_paths(spark, "output", "rejects"))
+    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    return _unpack_best(read_appended(spark, job.output))
+
+
 STREAMED_TOP_THREE_SQL = f"""
 SELECT seq, id, top[1] AS top1, top[2] AS top2, top[3] AS top3
 FROM (SELECT seq, id, max(vc, 3) OVER so_far AS top FROM {sql.readings_in()} {_SO_FAR})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.quality import partition_clocks, topic_progress
-from gaugeflow.sinks.tables import KeyedTable, read_appended
+from gaugeflow.sinks.tables import KeyedTable, read_appended, read_last_batch
 from gaugeflow.sinks.topics import origin_of_record, read_published
 from gaugeflow.sources.feeds import read_feed
 from gaugeflow.sources.topics import Topic
@@ -15,6 +15,7 @@ from gaugeflow.streaming.topics import (
     PartitionCounts,
     PublishLines,
     RelayTopic,
+    TopicProgress,
     TopicWindowTotals,
 )
 
@@ -127,3 +128,13 @@ FROM (
 def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which partitions lag or have been idle for 5 s, and how far each topic has got."""
     return topic_progress(partition_clocks(read_feed(spark, data_dir, "topic_records")))
+
+
+STREAMED_PARTITION_PROGRESS_SQL = PARTITION_PROGRESS_SQL
+
+
+def streamed_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last of the `partition_progress` reports that a running job writes."""
+    job = TopicProgress(**job_paths(spark, "output"))
+    Replay.of(spark, data_dir, "topic_records", order="offset_no").through(job)
+    return read_last_batch(spark, job.output)

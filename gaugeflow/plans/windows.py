@@ -16,7 +16,7 @@ from gaugeflow.operators.windows import (
 from gaugeflow.plans import sql_fragments as sql
 from gaugeflow.sinks.tables import KeyedTable, read_appended
 from gaugeflow.sources.feeds import read_feed
-from gaugeflow.streaming.arrival_windows import ArrivalWindowLists, ArrivalWindowSums
+from gaugeflow.streaming.arrival_windows import ArrivalWindowLists, ArrivalWindowSums, Sessions
 from gaugeflow.streaming.replay import Replay, job_paths
 from gaugeflow.streaming.running import CountWindows
 
@@ -136,6 +136,16 @@ def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(readings, ["id"], "arrival_time", 5000, summary, tie_break=["seq"])
 
 
+STREAMED_SESSIONS_SQL = READING_SESSIONS_SQL
+
+
+def streamed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`reading_sessions` from a stream, where each session is written as soon as it has ended."""
+    job = Sessions(**job_paths(spark, "output"))
+    Replay.of(spark, data_dir, "readings", order=F.unix_millis("arrival_time")).through(job)
+    return read_appended(spark, job.output)
+
+
 CONNECTION_SESSIONS_SQL = _sessions_sql("keepalives", "ts::BIGINT * 1000", "count(*) AS n")
 
 
@@ -191,3 +201,19 @@ def groups_of_five(spark: SparkSession, data_dir: str) -> DataFrame:
     job = CountWindows(**job_paths(spark, "output", "rejects"))
     Replay.of(spark, data_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
+
+
+STREAMED_LAST_FIVE_SQL = f"""
+SELECT id, row_number() OVER recent // 2 AS window_no, seq AS last_seq,
+    string_agg(ts || ':' || vc, ',') OVER recent AS members
+FROM {sql.readings_in()}
+WINDOW recent AS (PARTITION BY id ORDER BY seq ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+QUALIFY row_number() OVER recent % 2 = 0
+"""
+
+
+def streamed_last_five(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every second reading of a sensor in the stream of raw lines, its last five."""
+    job = CountWindows(size=5, slide=2, **job_paths(spark, "output", "rejects"))
+    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    return read_appended(spark, job.output)

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.words import count_words
+from gaugeflow.operators.words import count_words, tokenize
 from gaugeflow.plans import sql_fragments as sql
 from gaugeflow.sinks.tables import KeyedTable, read_appended, read_last_batch
+from gaugeflow.sources.feeds import read_feed
 from gaugeflow.sources.text_files import read_lines
 from gaugeflow.streaming.replay import Replay, job_paths
 from gaugeflow.streaming.words import FrequentWords, RunningWordCount, TrendingWords, WordTotals
@@ -18,6 +19,14 @@ def count_words_in_files(spark: SparkSession, folder: str, output: str) -> DataF
     return spark.read.schema(counts.schema).parquet(output)
 
 
+WORD_POSITIONS_SQL = f"SELECT seq, pos, word FROM {sql.WORDS}"
+
+
+def word_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every line, with its place in the line."""
+    return tokenize(read_feed(spark, data_dir, "text_lines").select("seq", "line"))
+
+
 RUNNING_WORD_COUNTS_SQL = f"""
 SELECT seq, pos, word, row_number() OVER (PARTITION BY word ORDER BY seq, pos) AS n
 FROM {sql.WORDS}

@@ -35,12 +35,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
-    """Run independent Spark actions side by side, and raise the first error once all have ended.
+def run_together(spark: SparkSession, actions: Sequence[Callable]) -> list:
+    """Run independent Spark actions side by side, and return their results once all have ended.
 
     They inherit the caller's job group, so stopping a streaming query cancels them too.
     """
     with ThreadPoolExecutor() as pool:
         results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for result in results:
-        result.result()
+    return [result.result() for result in results]

@@ -32,16 +32,17 @@ class Database:
     text_type: str | None = None
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Self:
+    def of_session(cls, spark: SparkSession, or_embedded: bool = False) -> Self:
         """The database that `spark.gaugeflow.jdbc.url`, `.user`, `.password` and `.driver` name.
 
-        Without a URL, a local session gets an embedded database that only its own process sees.
+        With `or_embedded`, a local session without a URL gets a database in its own memory, which
+        no other process sees.
         """
         names = ("url", "user", "password", "driver")
         settings = {name: spark.conf.get(f"{_SETTINGS}.{name}", None) for name in names}
         if url := settings.pop("url"):
             return cls(url, {name: value for name, value in settings.items() if value is not None})
-        if not is_local(spark):
+        if not (or_embedded and is_local(spark)):
             raise ValueError(f"set {_SETTINGS}.url to a database that all executors can reach")
         return cls("jdbc:derby:memory:gaugeflow;create=true", text_type="VARCHAR(32672)")
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeflow.sinks.tables import append_batch
 from gaugeflow.sources.topics import Topic
 
 RECORDS = "topic string, key binary, value binary, headers array<struct<key: string, value: binary>>"
@@ -57,12 +56,9 @@ def topic_writer(records: DataFrame, topic: Topic) -> DataStreamWriter:
     return records.writeStream.format("parquet").option("path", topic.location)
 
 
-def write_records(records: DataFrame, topic: Topic, batch_id: int) -> None:
-    """Write one numbered batch of `RECORDS`."""
-    if topic.brokers:
-        records.write.format("kafka").options(**producer_options(topic)).save()
-    else:
-        append_batch(records, topic.location, batch_id)
+def send_records(records: DataFrame, topic: Topic) -> None:
+    """Send a table of `RECORDS` to the topic's brokers."""
+    records.write.format("kafka").options(**producer_options(topic)).save()
 
 
 def read_published(spark: SparkSession, topic: Topic) -> DataFrame:

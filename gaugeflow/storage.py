@@ -62,17 +62,25 @@ class Folder:
         `write` fills a hidden path, which is then renamed. Repeating the call after a crash is
         safe, and nothing is ever overwritten.
         """
-        if name in self:
-            return
+        if name not in self:
+            self.reveal(self.draft(write), name)
+
+    def draft(self, write: Callable[[str], None]) -> str:
+        """Have `write` fill a new hidden child, and return the child's name."""
         draft = f"_draft-{uuid.uuid4().hex}"
         self._made.add(draft)
         try:
             write(self / draft)
-            if name in self or not self._files.rename(self._child(draft), self._child(name)):
-                raise OSError(f"could not publish {self / name}; is another job writing there?")
-            self._made.add(name)
-        finally:
+        except BaseException:
             self.discard(draft)
+            raise
+        return draft
+
+    def reveal(self, draft: str, name: str) -> None:
+        if name in self or not self._files.rename(self._child(draft), self._child(name)):
+            raise OSError(f"could not publish {self / name}; is another job writing there?")
+        self._made.remove(draft)
+        self._made.add(name)
 
     def discard(self, name: str) -> None:
         """Remove the child `name` if this object made it; leave it alone otherwise."""

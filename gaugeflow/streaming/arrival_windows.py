@@ -1,8 +1,4 @@
-"""Windows over the receiver's clock.
-
-A wall clock can step back by any amount, so these windows never close. Each micro-batch upserts
-the windows it touches into `output`, a `KeyedTable`, and the job has no state besides that table.
-"""
+"""Windows and sessions over the receiver's clock."""
 
 from dataclasses import dataclass
 
@@ -11,14 +7,19 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
 from gaugeflow.functions.folds import Folds
-from gaugeflow.operators.windows import BOUNDS, TimeWindows, assign_windows
-from gaugeflow.streaming.job import LineJob
+from gaugeflow.operators.frames import stacked
+from gaugeflow.operators.windows import BOUNDS, TimeWindows, assign_windows, sessions
+from gaugeflow.streaming.job import LineJob, MicroBatchJob
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
 @dataclass(frozen=True, kw_only=True)
 class ArrivalWindowSums(LineJob):
-    """Keep the count and summed level of each sensor per window of arrival time."""
+    """Keep the count and summed level of each sensor per window of arrival time.
+
+    A wall clock can step back by any amount, so the windows never close. Each micro-batch upserts
+    those it touches into `output`, a `KeyedTable`, and the job has no state besides that table.
+    """
 
     keys = ("id", *BOUNDS)
 
@@ -41,3 +42,33 @@ class ArrivalWindowLists(ArrivalWindowSums):
 
     def aggregates(self) -> Folds:
         return {"n": folds.count(), "members": folds.sorted_list(F.struct("seq", "ts", "vc"))}
+
+
+@dataclass(frozen=True, kw_only=True)
+class Sessions(MicroBatchJob):
+    """Append each sensor's bursts of readings, once the feed's clock has passed their end.
+
+    `gap_ms` is a SQL expression, so a reading can set its own timeout, as in `ts * 1000`. Readings
+    must land in the order of their arrival.
+    """
+
+    feeds = ("readings",)
+    holds_back = True
+
+    output: str
+    gap_ms: str = "5000"
+
+    def prepare(self, readings: DataFrame) -> DataFrame:
+        span = "arrival_time", f"BIGINT({self.gap_ms}) AS gap_ms"
+        return readings.selectExpr("seq", "id", *span, "1 AS n", "vc AS vc_sum")
+
+    def step(self, rows: DataFrame, batch: MicroBatch) -> None:
+        batch.raise_marks(rows, clock=F.unix_millis("arrival_time"))
+        still_open = batch.carried("open")
+        if still_open is not None:
+            span = "timestamp_millis(start_ms) AS arrival_time", "end_ms - start_ms AS gap_ms"
+            rows = stacked(rows, still_open.selectExpr("0 AS seq", "id", *span, "n", "vc_sum"))
+        sums = {"n": folds.total("n"), "vc_sum": folds.total("vc_sum")}
+        merged = sessions(rows, ["id"], "arrival_time", F.col("gap_ms"), sums, tie_break=["seq"])
+        ended = F.col("end_ms") < batch.mark("clock")
+        batch.append(self.output, batch.hold_until("open", merged, ended))

@@ -10,8 +10,8 @@ to one checkpoint: start over with new folders for both.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.operators.parsing import accepted, parse_readings, rejected
-from gaugeflow.storage import Folder
-from gaugeflow.streaming.micro_batch import Checkpoint, MicroBatch
+from gaugeflow.streaming.checkpoint import PROGRESS, Checkpoint
+from gaugeflow.streaming.micro_batch import MicroBatch
 
-_FINISHED = "finished"
+_FINISHED = "the job was finished and takes no more input"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -41,21 +41,19 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Run a micro-batch every `trigger_s` seconds until the returned query is stopped."""
-        return self._checkpointed(streams).trigger(processingTime=f"{self.trigger_s} seconds").start()
+        return self._launch(self.writer(*streams), processingTime=f"{self.trigger_s} seconds")
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has landed, then stop."""
-        self._checkpointed(streams).trigger(availableNow=True).start().awaitTermination()
+        self._launch(self.writer(*streams), availableNow=True).awaitTermination()
 
     def finish(self, *streams: DataFrame) -> None:
         """Catch up with a feed that has ended, and emit whatever the job still holds back."""
         self.catch_up(*streams)
 
-    def _checkpointed(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
-        folder = Folder(streams[0].sparkSession, self.checkpoint)
-        if _FINISHED in folder:
-            raise ValueError(f"the job at {self.checkpoint} was finished and takes no more input")
-        return self.writer(*streams).option("checkpointLocation", folder / "progress")
+    def _launch(self, writer: DataStreamWriter, **trigger) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{PROGRESS}")
+        return writer.trigger(**trigger).start()
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -64,7 +62,7 @@ class MicroBatchJob(StreamJob):
 
     output_mode: ClassVar[str] = "append"
     holds_back: ClassVar[bool] = False
-    """Whether results wait for later input, so that the end of the feed must release them."""
+    """Whether results wait for later input. Such a job takes no more input once it is finished."""
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that runs as a plain streaming query."""
@@ -77,27 +75,48 @@ class MicroBatchJob(StreamJob):
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         checkpoint = Checkpoint(streams[0].sparkSession, self.checkpoint)
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(partial(checkpoint.run, self.step))
+        if checkpoint.final_id is not None:
+            raise ValueError(_FINISHED)
+        return self._stepping(streams, checkpoint)
 
     def finish(self, *streams: DataFrame) -> None:
+        if not self.holds_back:
+            return self.catch_up(*streams)
         spark = streams[0].sparkSession
         checkpoint = Checkpoint(spark, self.checkpoint)
-        if _FINISHED not in checkpoint.root:
+        if checkpoint.final_id is None and checkpoint.was_interrupted():
             self.catch_up(*streams)
-        if self.holds_back:
-            checkpoint.root.publish_text(_FINISHED, str(checkpoint.next_batch_id()))
+        checkpoint.make_next_batch_final()
+        # Unlike `availableNow`, `once` puts all that is left into a single micro-batch.
+        self._launch(self._stepping(streams, checkpoint), once=True).awaitTermination()
+        if not checkpoint.is_done(checkpoint.final_id):
             no_rows = [spark.createDataFrame([], stream.schema).limit(0) for stream in streams]
-            batch_id = int(checkpoint.root.read_text(_FINISHED))
-            checkpoint.run(self.step, self.prepare(*no_rows), batch_id, final=True)
+            self._close_with(no_rows, checkpoint)
 
     def run_batch(self, *tables: DataFrame) -> None:
         """Run the same job over complete tables instead of streams, with a new checkpoint."""
         checkpoint = Checkpoint(tables[0].sparkSession, self.checkpoint)
-        if "progress" in checkpoint.root:
+        if PROGRESS in checkpoint.root:
             raise ValueError(f"{self.checkpoint} belongs to a streaming run")
-        checkpoint.root.publish_text(_FINISHED, "0")
-        checkpoint.run(self.step, self.prepare(*tables), 0, final=True)
+        checkpoint.make_next_batch_final()
+        self._close_with(tables, checkpoint)
+
+    def _close_with(self, tables: Sequence[DataFrame], checkpoint: Checkpoint) -> None:
+        checkpoint.close_to_input()
+        rows = self.prepare(*tables)
+        MicroBatch(checkpoint, rows.sparkSession, checkpoint.final_id).run(self.step, rows)
+
+    def _stepping(self, streams: Sequence[DataFrame], checkpoint: Checkpoint) -> DataStreamWriter:
+        def on_batch(rows: DataFrame, batch_id: int) -> None:
+            if not checkpoint.takes_input(batch_id):
+                raise ValueError(_FINISHED)
+            batch = MicroBatch(checkpoint, rows.sparkSession, batch_id)
+            if self.output_mode != "append":
+                # An aggregate saves its state only as its rows are read, even on a repeat.
+                batch.cache(rows).count()
+            batch.run(self.step, rows)
+
+        return self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -2,12 +2,7 @@
 
 Spark's state store works key by key, in one task per key. That rules out a hot key and anything
 that depends on the whole feed's order. Jobs that need those run the table operators on each
-micro-batch, and carry what is left over as Parquet tables in their checkpoint folder:
-
-    progress/          Spark's own record of the input read so far
-    carried/<name>/    rows still open or pending, replaced by every micro-batch
-    tables/<name>/     state per key that never expires, changed by upserts
-    done/<batch>       written last; holds the marks
+micro-batch, and keep what is left over as Parquet tables in their `checkpoint`.
 
 A micro-batch that is run again reads the same input and state, and each of its writes is
 published at most once, so a crash at any point neither loses nor repeats a row.
@@ -15,7 +10,7 @@ published at most once, so a crash at any point neither loses nor repeats a row.
 
 import json
 from collections.abc import Callable, Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,37 +20,7 @@ from gaugeflow.functions.folds import Folds
 from gaugeflow.operators.scan import totals
 from gaugeflow.session import run_together
 from gaugeflow.sinks.tables import KeyedTable, append_batch
-from gaugeflow.storage import Folder
-
-
-class Checkpoint:
-    """A job's checkpoint folder during one run. It remembers what the run wrote, to tidy it up."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.root = Folder(spark, path)
-        self.done = Folder(spark, self.root / "done")
-        self.carried = cache(lambda name: Folder(spark, self.root / f"carried/{name}"))
-        self.table = cache(partial(KeyedTable, spark))
-
-    def next_batch_id(self) -> int:
-        return max(map(int, self.done.names()), default=-1) + 1
-
-    def run(
-        self,
-        step: Callable[[DataFrame, "MicroBatch"], None],
-        rows: DataFrame,
-        batch_id: int,
-        final: bool = False,
-    ) -> None:
-        """Apply `step` to one micro-batch and publish its writes, unless that is done already."""
-        if str(batch_id) in self.done:
-            return
-        batch = MicroBatch(self, rows.sparkSession, batch_id, final)
-        try:
-            step(rows, batch)
-            batch.commit()
-        finally:
-            batch.free_caches()
+from gaugeflow.streaming.checkpoint import Checkpoint
 
 
 class MicroBatch:
@@ -64,8 +29,8 @@ class MicroBatch:
     `final` is true for the closing micro-batch of a feed that has ended.
     """
 
-    def __init__(self, checkpoint: Checkpoint, spark: SparkSession, batch_id: int, final: bool):
-        self.spark, self.id, self.final = spark, batch_id, final
+    def __init__(self, checkpoint: Checkpoint, spark: SparkSession, batch_id: int):
+        self.spark, self.id, self.final = spark, batch_id, batch_id == checkpoint.final_id
         self._checkpoint = checkpoint
         self._before = {"marks": {}, "schemas": {}}
         if batch_id > 0:
@@ -74,6 +39,16 @@ class MicroBatch:
         self._writes: list[Callable[[], None]] = []
         self._cached: list[DataFrame] = []
 
+    def run(self, step: Callable[[DataFrame, "MicroBatch"], None], rows: DataFrame) -> None:
+        """Apply `step` to the rows and publish its writes, unless that is done already."""
+        try:
+            if not self._checkpoint.is_done(self.id):
+                step(rows, self)
+                self._commit()
+        finally:
+            for cached in reversed(self._cached):
+                cached.unpersist()
+
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once until the micro-batch ends."""
         self._cached.append(rows.persist())
@@ -131,10 +106,12 @@ class MicroBatch:
     def append(self, path: str | None, rows: DataFrame) -> None:
         """Add rows to an output table. Without a path they are not wanted."""
         if path is not None:
+            self._checkpoint.claim(path)
             self.write(partial(append_batch, rows, path, self.id))
 
     def upsert(self, path: str, keys: Sequence[str], changes: DataFrame) -> None:
         """Insert or replace rows of an output `KeyedTable`."""
+        self._checkpoint.claim(path)
         self.write(partial(self._checkpoint.table(path, tuple(keys)).upsert, changes, self.id))
 
     def fold_into(
@@ -149,16 +126,12 @@ class MicroBatch:
         """Add any other write. It must be safe to repeat."""
         self._writes.append(action)
 
-    def commit(self) -> None:
+    def _commit(self) -> None:
         run_together(self.spark, self._writes)
         self._checkpoint.done.publish_text(str(self.id), json.dumps(self._after))
         self._checkpoint.done.discard(str(self.id - 1))
         for name in self._before["schemas"]:
             self._checkpoint.carried(name).discard(str(self.id - 1))
 
-    def free_caches(self) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
-
     def _state_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
         return self._checkpoint.table(self._checkpoint.root / f"tables/{name}", tuple(keys))

@@ -1,18 +1,26 @@
 """Replaying recorded feeds through a streaming job, to backfill or to rehearse a change."""
 
-from collections.abc import Sequence
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import accumulate
+from math import ceil
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
 
+from gaugeflow.operators.frames import array_literal, with_rank_among
+from gaugeflow.session import run_together
 from gaugeflow.sources.feeds import read_feed, stream_landing
 from gaugeflow.storage import Folder
 from gaugeflow.streaming.job import StreamJob
 
-# Small row groups let several tasks share a landed file.
-_ROW_GROUP_BYTES = 4 << 20
+INSTALMENT_ROWS_SETTING = "spark.gaugeflow.instalmentRows"
+_INSTALMENT_ROWS = 5 * 10**9
+_MIN_FILE_ROWS = 10_000
+# Cuts are chosen among this many quantiles of the order.
+_GRID = 1000
 
 
 def job_paths(spark: SparkSession, *outputs: str) -> dict[str, str]:
@@ -25,19 +33,25 @@ class Replay:
     """Lands tables in instalments of about equal size, cut along the integer `order`.
 
     The rows are not changed. Each instalment is one micro-batch, and the job is stopped and
-    restarted from its checkpoint between them.
+    restarted from its checkpoint between them. There are at least two, and enough to keep each
+    within `spark.gaugeflow.instalmentRows` rows of the first table.
     """
 
-    def __init__(
-        self, tables: Sequence[DataFrame], order: Column | str = "seq", instalments: int = 2
-    ):
+    def __init__(self, tables: Sequence[DataFrame], order: Column | str = "seq"):
         self.tables = list(tables)
         self._spark = tables[0].sparkSession
         self.landings = [Folder.scratch(self._spark, "landing").create() for _ in tables]
         self._order = F.col(order) if isinstance(order, str) else order
-        shares = [number / instalments for number in range(1, instalments)]
-        cuts = shares and tables[0].agg(F.percentile_approx(order, shares, 100)).first()[0]
-        self._cuts = sorted(set(cuts or []))
+
+        shares = array_literal([str(step / _GRID) for step in range(_GRID)], DoubleType())
+        profile = tables[0].agg(F.count("*"), F.percentile_approx(order, shares, _GRID))
+        row_count, grid = profile.first()
+        most_rows = int(self._spark.conf.get(INSTALMENT_ROWS_SETTING, str(_INSTALMENT_ROWS)))
+        count = min(max(2, ceil(row_count / most_rows)), _GRID) if row_count else 1
+        self._cuts = sorted({grid[_GRID * number // count] for number in range(1, count)})
+        # Enough files to give every core a share of each instalment.
+        cores = self._spark.sparkContext.defaultParallelism
+        self._file_rows = max(_MIN_FILE_ROWS, ceil(1.1 * row_count / count / cores))
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *feeds: str, **options) -> Self:
@@ -48,10 +62,11 @@ class Replay:
 
         A job that expires state by the clock must keep it this much longer to be exact.
         """
-        instalment = sum(((self._order > cut).cast("int") for cut in self._cuts), F.lit(0))
+        cuts = array_literal(list(map(str, self._cuts)), LongType())
+        numbered = with_rank_among(self.tables[0], "instalment", self._order, cuts, len(self._cuts))
         arrival_ms = F.unix_millis("arrival_time")
-        spans = self.tables[0].groupBy(instalment.alias("instalment"))
-        spans = sorted(spans.agg(F.min(arrival_ms), F.max(arrival_ms)).collect())
+        spans = numbered.groupBy("instalment").agg(F.min(arrival_ms), F.max(arrival_ms))
+        spans = sorted(spans.collect())
         clocks = accumulate((latest for _, _, latest in spans), max)
         return max([0, *(clock - earliest for clock, (_, earliest, _) in zip(clocks, spans[1:]))])
 
@@ -60,16 +75,34 @@ class Replay:
 
         Pass `streams` only if the job reads the `landings` in a way of its own.
         """
-        feeds = list(zip(self.tables, self.landings))
         streams = streams or [
-            stream_landing(self._spark, landing.path, table.schema) for table, landing in feeds
+            stream_landing(self._spark, landing.path, table.schema)
+            for table, landing in zip(self.tables, self.landings)
+        ]
+        drafts = run_together(self._spark, self._drafting(0))
+        for number in range(len(self._cuts) + 1):
+            for landing, draft in zip(self.landings, drafts):
+                landing.reveal(draft, str(number))
+            if number < len(self._cuts):
+                work = [partial(job.catch_up, *streams), *self._drafting(number + 1)]
+                _, *drafts = run_together(self._spark, work)
+            else:
+                job.finish(*streams)
+            # A restarting query lists the files of its last micro-batch once more.
+            self._discard(number - 1)
+        self._discard(len(self._cuts))
+
+    def _discard(self, number: int) -> None:
+        for landing in self.landings:
+            landing.discard(str(number))
+
+    def _drafting(self, number: int) -> list[Callable[[], str]]:
+        """For each table, an action that writes one instalment where the job cannot see it yet."""
+        inside = F.lit(True) if number == 0 else self._order >= self._cuts[number - 1]
+        if number < len(self._cuts):
+            inside &= self._order < self._cuts[number]
+        writers = (table.where(inside).write for table in self.tables)
+        return [
+            partial(landing.draft, writer.option("maxRecordsPerFile", self._file_rows).parquet)
+            for writer, landing in zip(writers, self.landings)
         ]
-        for number, (above, up_to) in enumerate(pairwise([None, *self._cuts, None])):
-            for table, landing in feeds:
-                rows = table if above is None else table.where(self._order > above)
-                rows = rows if up_to is None else rows.where(self._order <= up_to)
-                writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-                landing.publish(str(number), writer.parquet)
-            (job.finish if up_to is None else job.catch_up)(*streams)
-            for landing in self.landings:
-                landing.discard(str(number))

@@ -4,16 +4,18 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions import folds
 from gaugeflow.functions.folds import Folds
 from gaugeflow.functions.text import pairs_text
 from gaugeflow.operators.frames import stacked
+from gaugeflow.operators.keyed_process import Process, process_by_key
 from gaugeflow.operators.ranking import first_per_group, highest_values, running_highest
 from gaugeflow.operators.running import histogram, running_histogram
 from gaugeflow.operators.scan import running, totals
 from gaugeflow.operators.windows import members, numbered_count_windows
-from gaugeflow.streaming.job import LineJob, UpsertJob
+from gaugeflow.streaming.job import LineJob, StreamJob, UpsertJob
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -124,3 +126,21 @@ class SensorState(UpsertJob):
             F.max("vc").alias("vc_max"),
             F.max_by("seq", highest_then_earliest).alias("peak_seq"),
         )
+
+
+@dataclass(frozen=True, kw_only=True)
+class ProcessSensors(StreamJob):
+    """Run the caller's `process` over each sensor's readings, and append what it emits.
+
+    A sensor's rows of one micro-batch pass through one task. To backfill a hot sensor, use
+    `process_by_key` on the table instead.
+    """
+
+    feeds = ("readings",)
+
+    output: str
+    process: Process
+
+    def writer(self, readings: DataFrame) -> DataStreamWriter:
+        emitted = process_by_key(readings, ["id"], ["seq"], self.process)
+        return emitted.writeStream.format("parquet").option("path", self.output)

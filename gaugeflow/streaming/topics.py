@@ -15,7 +15,7 @@ from gaugeflow.operators.parsing import accepted, parse_readings, rejected
 from gaugeflow.operators.quality import partition_clocks, topic_progress
 from gaugeflow.operators.scan import preceding, totals
 from gaugeflow.operators.windows import TimeWindows, assign_windows
-from gaugeflow.sinks.topics import as_records, topic_writer, write_records
+from gaugeflow.sinks.topics import as_records, send_records, topic_writer
 from gaugeflow.sources.topics import Topic, stream_topic
 from gaugeflow.streaming.job import MicroBatchJob, StreamJob, UpsertJob
 from gaugeflow.streaming.micro_batch import MicroBatch
@@ -102,7 +102,10 @@ class RelayTopic(ConsumerJob):
     def on_records(self, records: DataFrame, batch: MicroBatch) -> None:
         origin = F.concat_ws(":", "partition_no", "offset_no")
         copies = as_records(records, self.target.name, F.col("value_bytes"), origin)
-        batch.write(lambda: write_records(copies, self.target, batch.id))
+        if self.target.brokers:
+            batch.write(lambda: send_records(copies, self.target))
+        else:
+            batch.append(self.target.location, copies)
 
 
 @dataclass(frozen=True, kw_only=True)
