@@ -1,79 +1,83 @@
-"""How likely a sensor at a normal level is to pass the alert threshold at its next reading."""
+"""How likely a sensor at a normal level is to pass the alert threshold at its next reading.
+
+A sensor's situation after one reading is its situation before the next. So a single ordered pass
+yields both the cases to score and, one row later, the same cases with their outcome.
+"""
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
 from gaugeflow.operators.alerts import DEFAULT_THRESHOLD
-from gaugeflow.operators.scan import preceding
-
-FEATURES = ("level", "rise", "usual_level", "high_share", "seconds_since_high")
+from gaugeflow.operators.scan import before_and_after
 
-_NEVER_S = 1e9
+FEATURES = {
+    "level": "level",
+    "usual_level": "level_sum / seen",
+    "high_share": "highs / seen",
+    "seconds_since_high": "coalesce((arrival_ms - high_ms) / 1000, 1e9)",
+}
 
 
-def cases(readings: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """The readings at a normal level, with `FEATURES` from their sensor's past and an outcome.
+def situations(readings: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each reading with a summary of its sensor's past just `before` and just `after` it.
 
-    `label` is 1 if the sensor's next reading is high, else 0, and null without one. `known_at` is
-    when the last row that went into the features or the label had arrived.
+    `known_ms` is when the last row that went into a summary had arrived.
     """
-    high = F.col("vc") > threshold
+    high, arrival_ms = F.col("vc") > threshold, F.unix_millis("arrival_time")
     # Error codes and spikes would swamp a mean, so levels are clipped to the range of interest.
     level = F.greatest(F.lit(-1), F.least("vc", F.lit(2 * threshold)))
-    measured = readings.dropna(subset=["id", "vc"]).withColumn("_age", F.bitwise_not("seq"))
-    past = {
-        "_seen": folds.count(),
-        "_highs": folds.count(high),
-        "_level_sum": folds.total(level),
-        "_last_level": folds.last(level),
-        "_high_at": folds.highest(F.when(high, F.col("arrival_time"))),
-        "_past_at": folds.highest("arrival_time"),
+    summary = {
+        "seen": folds.count(),
+        "highs": folds.count(high),
+        "level_sum": folds.total(level),
+        "level": folds.last(level),
+        "is_high": folds.last(high),
+        "arrival_ms": folds.last(arrival_ms),
+        "high_ms": folds.highest(F.when(high, arrival_ms)),
+        "known_ms": folds.highest(arrival_ms),
     }
-    future = {"label": folds.last(high.cast("double")), "_next_at": folds.last("arrival_time")}
-    described = preceding(measured, ["id"], ["seq"], past).where(~high)
-    outcomes = preceding(measured, ["id"], ["_age"], future).select("seq", *future)
-    since_high_ms = F.unix_millis("arrival_time") - F.unix_millis("_high_at")
-    return described.join(outcomes, "seq").select(
-        "seq",
-        "id",
-        "arrival_time",
-        level.alias("level"),
-        F.coalesce(level - F.col("_last_level"), F.lit(0)).alias("rise"),
-        F.coalesce(F.expr("_level_sum / _seen"), level).alias("usual_level"),
-        F.coalesce(F.expr("_highs / (_seen + 1)"), F.lit(0)).alias("high_share"),
-        F.coalesce(since_high_ms / 1000, F.lit(_NEVER_S)).alias("seconds_since_high"),
-        "label",
-        F.greatest("arrival_time", "_past_at", "_next_at").alias("known_at"),
-    )
+    measured = readings.dropna(subset=["id", "vc"])
+    return before_and_after(measured, ["id"], ["seq"], summary).select("seq", "id", "before", "after")
 
 
-def train(history: DataFrame) -> DecisionTreeRegressionModel:
-    """Fit a regression tree to the labelled `cases`; each leaf holds its share of high outcomes.
+def cases(described: DataFrame) -> DataFrame:
+    """From `situations`, the readings at a normal level."""
+    return described.select("seq", "id", "after.*").where("NOT is_high")
 
-    With no labelled case, the model answers 0.
-    """
-    labelled = history.where("label IS NOT NULL")
-    if labelled.isEmpty():
-        zeros = [F.lit(0.0).alias(name) for name in (*FEATURES, "label")]
-        labelled = history.sparkSession.range(1).select(*zeros)
-    tree = DecisionTreeRegressor(predictionCol="risk", maxDepth=6, minInstancesPerNode=100, seed=0)
-    return tree.fit(_with_feature_vector(labelled))
+
+def labelled_cases(described: DataFrame) -> DataFrame:
+    """The `cases` that have a next reading. `label` is 1 if that was high, as of `label_ms`."""
+    outcome = "DOUBLE(after.is_high) AS label", "after.known_ms AS label_ms"
+    return described.selectExpr("before.*", *outcome).where("NOT is_high")
+
+
+def train(labelled: DataFrame) -> DecisionTreeRegressionModel:
+    """Fit a regression tree whose leaves hold shares of high outcomes. Without cases it says 0."""
+    examples = _with_features(labelled).select("features", "label")
+    if examples.isEmpty():
+        examples = labelled.sparkSession.createDataFrame(
+            [(Vectors.zeros(len(FEATURES)), 0.0)], examples.schema
+        )
+    tree = DecisionTreeRegressor(predictionCol="risk", maxDepth=5, minInstancesPerNode=100, seed=0)
+    return tree.fit(examples)
 
 
 def score(model: DecisionTreeRegressionModel, new_cases: DataFrame) -> DataFrame:
     """Add `risk`, from 0 to 1."""
-    return model.transform(_with_feature_vector(new_cases)).drop("features")
+    return model.transform(_with_features(new_cases)).select(*new_cases.columns, "risk")
 
 
-def evaluate(scored: DataFrame) -> DataFrame:
-    """One row: the mean squared error of `risk`, beside that of always answering the mean label."""
-    return scored.where("label IS NOT NULL").selectExpr(
+def evaluate(model: DecisionTreeRegressionModel, labelled: DataFrame) -> DataFrame:
+    """One row: the model's mean squared error, beside that of always answering the mean label."""
+    return score(model, labelled).selectExpr(
         "count(*) AS n", "avg(pow(risk - label, 2)) AS error", "var_pop(label) AS baseline_error"
     )
 
 
-def _with_feature_vector(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumns({name: F.expr(formula) for name, formula in FEATURES.items()})
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)

@@ -1,6 +1,6 @@
 """Small DataFrame helpers that several operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +23,33 @@ def array_literal(json_items: Sequence[str], item_type: DataType) -> Column:
 
 
 def with_rank_among(
-    rows: DataFrame, name: str, value: Column, bounds: Column, length: int
+    rows: DataFrame, name: str, bounds: Mapping[str, Column], length: int
 ) -> DataFrame:
-    """Add how many of the `length` sorted `bounds` are at or below `value`.
+    """Add how many of `length` sorted bounds are at or below the row.
 
-    This is a binary search with one projection per halving, so it stays in generated code.
+    `bounds` gives, for each column to compare in turn, the array of the bounds' values. This is a
+    binary search with one projection per halving. It stays in generated code, where plain arrays
+    are several times faster than an array of structs.
     """
-    rows = rows.withColumns({"_sought": value, "_bounds": bounds, "_below": F.lit(0)})
-    for power in reversed(range(length.bit_length())):
-        stride = 1 << power
-        step = f"_below + IF(get(_bounds, _below + {stride - 1}) <= _sought, {stride}, 0)"
-        rows = rows.withColumn("_below", F.expr(step))
-    return computed_once(rows, **{name: F.col("_below")}).drop("_sought", "_bounds", "_below")
+    arrays = {f"_bounds{number}": values for number, values in enumerate(bounds.values())}
+    rows = rows.withColumns({**arrays, "_below": F.lit(0)})
+    for stride in (1 << power for power in reversed(range(length.bit_length()))):
+        pairs = [(f"get({a}, _below + {stride - 1})", f"`{c}`") for a, c in zip(arrays, bounds)]
+        rows = rows.withColumn("_below", F.expr(f"_below + IF({_at_or_below(pairs)}, {stride}, 0)"))
+    return computed_once(rows, **{name: F.col("_below")}).drop(*arrays, "_below")
+
+
+def _at_or_below(pairs: Sequence[tuple[str, str]]) -> str:
+    (bound, value), *rest = pairs
+    if not rest:
+        return f"{bound} <= {value}"
+    return f"IF({bound} = {value}, {_at_or_below(rest)}, {bound} < {value})"
+
+
+def sorted_sample(rows: DataFrame, row_count: int, size: int) -> DataFrame:
+    """About `size` of the `row_count` rows, never over twice that, sorted by all columns."""
+    fraction = min(1.0, size / max(1, row_count))
+    return rows.sample(fraction, seed=0).orderBy(*rows.columns).limit(2 * size)
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:

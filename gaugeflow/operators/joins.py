@@ -98,12 +98,13 @@ def latest_join(
     """
     content = F.struct(order, *(name for name in versions.columns if name not in (time, order)))
     history = versions.select(time, order, content.alias("version"))
-    listed = history.orderBy(time, order).select(time, F.to_json("version")).take(max_inlined + 1)
+    as_json = history.orderBy(time, order).select(F.to_json(F.struct("*")))
+    listed = [version for (version,) in as_json.take(max_inlined + 1)]
     if len(listed) <= max_inlined:
-        times = array_literal([str(row[0]) for row in listed], history.schema[time].dataType)
-        contents = array_literal([row[1] for row in listed], history.schema["version"].dataType)
-        ranked = with_rank_among(rows, "_in_force", F.col(time), times, len(listed))
-        return ranked.withColumn("version", F.get(contents, F.expr("_in_force - 1"))).drop("_in_force")
+        inlined = array_literal(listed, history.schema)
+        ranked = with_rank_among(rows, "_begun", {time: inlined[time]}, len(listed))
+        in_force = F.get(inlined["version"], F.expr("_begun - 1"))
+        return ranked.select(*rows.columns, in_force.alias("version"))
 
     merged = stacked(rows.withColumn("_asks", F.lit(True)), history.withColumn("_asks", F.lit(False)))
     filled = running(merged, [], [time, "_asks", order], {"version": folds.last_known("version")})

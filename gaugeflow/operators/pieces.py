@@ -14,9 +14,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.frames import array_literal, stacked, with_rank_among
+from gaugeflow.operators.frames import array_literal, sorted_sample, stacked, with_rank_among
 
 PIECE = "_piece"
+_KEY_HASH = "_key_hash"
 
 MIN_PIECE_ROWS_SETTING = "spark.gaugeflow.minPieceRows"
 _MIN_PIECE_ROWS = 1000
@@ -37,11 +38,10 @@ class Pieces:
         self.keys = list(keys)
         self.order = list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
-        self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
-        positions = rows.select(self._position.alias("position"))
+        positions = rows.select(self._key_hash.alias(_KEY_HASH), *order)
         cuts = _cuts_in_hot_keys(positions)
-        self._cut_hashes = [cut.key_hash for cut in cuts]
-        self._cuts = array_literal([cut.json for cut in cuts], positions.schema[0].dataType)
+        self._cut_hashes = [key_hash for key_hash, _ in cuts]
+        self._cuts = array_literal([position for _, position in cuts], positions.schema)
 
     @property
     def any_cut(self) -> bool:
@@ -72,7 +72,10 @@ class Pieces:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `PIECE`, which never falls along the order of a key."""
-        return with_rank_among(rows, PIECE, self._position, self._cuts, len(self._cut_hashes))
+        compared = [_KEY_HASH, *self.order] if self.keys else self.order
+        bounds = {name: self._cuts[name] for name in compared}
+        hashed = rows.withColumn(_KEY_HASH, self._key_hash)
+        return with_rank_among(hashed, PIECE, bounds, len(self._cut_hashes)).drop(_KEY_HASH)
 
     def with_summaries(
         self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame]
@@ -83,7 +86,10 @@ class Pieces:
 
 
 def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:
-    """Evenly spaced positions of a sorted sample, within the keys that outgrow one piece."""
+    """Evenly spaced positions of a sorted sample, within the keys that outgrow one piece.
+
+    Each is the hash of its key and the whole position as JSON.
+    """
     settings = positions.sparkSession.conf
     row_count = positions.count()
     piece_count = min(
@@ -93,13 +99,8 @@ def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:
     )
     if piece_count < 2:
         return []
-    sample_size = piece_count * _SAMPLES_PER_PIECE
-    sample = (
-        positions.sample(min(1.0, sample_size / row_count), seed=0)
-        .orderBy("position")
-        .selectExpr("position._key_hash AS key_hash", "to_json(position) AS json")
-        .take(2 * sample_size)
-    )
+    sampled = sorted_sample(positions, row_count, piece_count * _SAMPLES_PER_PIECE)
+    sample = sampled.select(_KEY_HASH, F.to_json(F.struct("*"))).collect()
     stride = max(1, len(sample) // piece_count)
-    sampled_rows = Counter(row.key_hash for row in sample)
-    return [row for row in sample[stride::stride] if sampled_rows[row.key_hash] > stride]
+    sampled_rows = Counter(key_hash for key_hash, _ in sample)
+    return [row for row in sample[stride::stride] if sampled_rows[row[0]] > stride]

@@ -27,7 +27,8 @@ def running(
     saved: DataFrame | None = None,
 ) -> DataFrame:
     """Add or replace a column per fold, over the key's rows up to and including each row."""
-    return _scan(rows, Pieces(rows, keys, order), folds, saved, Window.currentRow).drop(PIECE)
+    pieces = Pieces(rows, keys, order)
+    return _scan(rows, pieces, folds, saved, _framed(folds, _through(pieces.within))).drop(PIECE)
 
 
 def preceding(
@@ -38,7 +39,20 @@ def preceding(
     saved: DataFrame | None = None,
 ) -> DataFrame:
     """Add a column per fold, over the key's rows before each row; null where there are none."""
-    return _scan(rows, Pieces(rows, keys, order), folds, saved, -1).drop(PIECE)
+    pieces = Pieces(rows, keys, order)
+    return _scan(rows, pieces, folds, saved, _framed(folds, _before(pieces.within))).drop(PIECE)
+
+
+def before_and_after(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Folds
+) -> DataFrame:
+    """`preceding` and `running` in one pass, as the structs `before` and `after`."""
+    pieces = Pieces(rows, keys, order)
+    structs = {
+        name: F.struct(*(value.alias(field) for field, value in _framed(folds, frame).items()))
+        for name, frame in (("before", _before(pieces.within)), ("after", _through(pieces.within)))
+    }
+    return _scan(rows, pieces, folds, None, structs).drop(PIECE, *folds)
 
 
 def totals(
@@ -71,8 +85,8 @@ def runs(
     pieces = Pieces(rows, keys, order)
     start = F.when(F.coalesce(opens, F.lit(True)), F.struct(*order))
     fragments = (
-        _scan(rows, pieces, context, None, -1)
-        .withColumn(_RUN, F.last(start, ignorenulls=True).over(_up_to(pieces.within, 0)))
+        _scan(rows, pieces, context, None, _framed(context, _before(pieces.within)))
+        .withColumn(_RUN, F.last(start, ignorenulls=True).over(_through(pieces.within)))
         .transform(_contributions, folds)
         .groupBy(*keys, PIECE, _RUN)
         .agg(*_grouped(folds, order))
@@ -90,19 +104,24 @@ def _join_fragments(fragments: DataFrame, keys: Sequence[str], folds: Folds) ->
     along_edges = Window.partitionBy(*keys, "_inner_run").orderBy(PIECE, _RUN)
     return (
         fragments.withColumn("_inner_run", F.when(F.col(_RUN) < last_of_piece, F.col(_RUN)))
-        .withColumn(_RUN, F.last(_RUN, ignorenulls=True).over(_up_to(along_edges, 0)))
+        .withColumn(_RUN, F.last(_RUN, ignorenulls=True).over(_through(along_edges)))
         .groupBy(*keys, "_inner_run", _RUN)
         .agg(*_grouped(folds, [PIECE]))
     )
 
 
 def _scan(
-    rows: DataFrame, pieces: Pieces, folds: Folds, saved: DataFrame | None, frame_end: int
+    rows: DataFrame,
+    pieces: Pieces,
+    folds: Folds,
+    saved: DataFrame | None,
+    framed: dict[str, Column],
 ) -> DataFrame:
+    """Add the `framed` window columns, computed with each piece's summary row in place."""
     contributions = stacked(_contributions(rows, folds).withColumn(_IS_ROW, F.lit(True)), saved)
     return (
         pieces.with_summaries(contributions, lambda cut: _earlier_pieces(cut, pieces, folds))
-        .withColumns(_framed(folds, _up_to(pieces.within, frame_end)))
+        .withColumns(framed)
         .where(_IS_ROW)
         .drop(_IS_ROW)
     )
@@ -113,7 +132,7 @@ def _earlier_pieces(contributions: DataFrame, pieces: Pieces, folds: Folds) -> D
 
     The window sees one pre-aggregated row per piece, however large the input is.
     """
-    earlier = _up_to(pieces.across.orderBy(PIECE), -1)
+    earlier = _before(pieces.across.orderBy(PIECE))
     return (
         contributions.groupBy(*pieces.keys, PIECE)
         .agg(*_grouped(folds, pieces.order))
@@ -136,5 +155,9 @@ def _grouped(folds: Folds, order: Sequence[str]) -> list[Column]:
     return [fold.by_position(F.col(name), position).alias(name) for name, fold in folds.items()]
 
 
-def _up_to(window: WindowSpec, frame_end: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, frame_end)
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _through(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

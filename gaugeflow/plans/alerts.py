@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.alerts import above_rules, episodes, jumps, sustained_highs
 from gaugeflow.operators.parsing import accepted, parse_numbers
 from gaugeflow.plans import sql_fragments as sql
-from gaugeflow.sinks.tables import read_appended
+from gaugeflow.sinks.tables import read_appended, stored
 from gaugeflow.sources.feeds import read_feed
+from gaugeflow.storage import Folder
 from gaugeflow.streaming.alerts import JumpAlerts, RuleAlerts
 from gaugeflow.streaming.replay import Replay, job_paths
 
@@ -76,7 +77,8 @@ GROUP BY id, episode
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """History checked against the thresholds then in force, with bursts of alerts bundled."""
     rules = accepted(parse_numbers(read_feed(spark, data_dir, "threshold_rules")))
-    return episodes(above_rules(read_feed(spark, data_dir, "readings"), rules))
+    alerts = above_rules(read_feed(spark, data_dir, "readings").drop("ts"), rules)
+    return episodes(stored(alerts, Folder.scratch(spark, "alerts").path))
 
 
 SUSTAINED_ALERTS_SQL = """

@@ -11,6 +11,7 @@ from gaugeflow.functions.clock import floor_to
 from gaugeflow.operators import early_warning
 from gaugeflow.operators.sketches import distinct_per_window, exact_integers, quantiles
 from gaugeflow.operators.windows import TimeWindows
+from gaugeflow.sinks.tables import stored
 from gaugeflow.sources.feeds import read_feed
 from gaugeflow.storage import Folder
 
@@ -46,24 +47,23 @@ def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_early_warning(readings: DataFrame, output: str) -> DataFrame:
     """Train on the first half of the recording's time span, and score the second half.
 
-    The new folder `output` gets the `cases`, the saved `model` and a `report` of its error on the
-    held-out cases.
+    The new folder `output` gets the sensors' `situations`, the saved `model`, and `report.json`
+    with its error on the held-out cases.
     """
     spark, folder = readings.sparkSession, Folder(readings.sparkSession, output)
-    described = early_warning.cases(readings)
-    described.write.parquet(folder / "cases")
-    cases = spark.read.schema(described.schema).parquet(folder / "cases")
+    situations = stored(early_warning.situations(readings), folder / "situations")
+    labelled = early_warning.labelled_cases(situations)
 
-    span = F.unix_micros(F.min("arrival_time")) + F.unix_micros(F.max("arrival_time"))
-    cut = F.timestamp_micros(F.lit((readings.agg(span).first()[0] or 0) // 2))
-    early_warning.train(cases.where(F.col("known_at") < cut)).save(folder / "model")
+    midway = "(unix_millis(min(arrival_time)) + unix_millis(max(arrival_time))) / 2"
+    (cut_ms,) = readings.selectExpr(midway).first()
+    early_warning.train(labelled.where(F.col("label_ms") < cut_ms)).save(folder / "model")
 
-    model = DecisionTreeRegressionModel.load(folder / "model")
-    scored = early_warning.score(model, cases.where(F.col("arrival_time") >= cut))
-    report = json.dumps(early_warning.evaluate(scored).first().asDict())
+    model, held_out = DecisionTreeRegressionModel.load(folder / "model"), F.col("arrival_ms") >= cut_ms
+    report = json.dumps(early_warning.evaluate(model, labelled.where(held_out)).first().asDict())
     folder.publish_text("report.json", report)
     log.info("early warning on held-out cases: %s", report)
-    return scored.select("seq", "id", "risk")
+    risks = early_warning.score(model, early_warning.cases(situations).where(held_out))
+    return risks.select("seq", "id", "risk")
 
 
 def high_level_risks(spark: SparkSession, data_dir: str) -> DataFrame:

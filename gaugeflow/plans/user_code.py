@@ -11,7 +11,7 @@ from gaugeflow.operators.keyed_process import Process, process_by_key
 from gaugeflow.operators.user_code import Aggregator, aggregate_with, flat_map, map_with_lifecycle
 from gaugeflow.operators.windows import TimeWindows, assign_windows
 from gaugeflow.plans import sql_fragments as sql
-from gaugeflow.sinks.tables import store_by_tag
+from gaugeflow.sinks.tables import stored
 from gaugeflow.sources.feeds import read_feed
 from gaugeflow.storage import Folder
 
@@ -50,11 +50,11 @@ def _tag_values(reading: tuple) -> Iterator[tuple[str, int | None]]:
 
 
 def tagged_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values that each reading sends to the outputs `s1`, `s2` and `alert`, stored by tag."""
+    """Values that each reading sends to the outputs `s1`, `s2` and `alert`, a folder each."""
     readings = read_feed(spark, data_dir, "readings").drop("arrival_time")
     values = flat_map(readings, _tag_values, "tag string, item bigint", keep=["seq"])
-    stored = store_by_tag(values, "tag", Folder.scratch(spark, "tagged").path)
-    return stored.withColumn("item", F.col("item").cast("string"))
+    by_tag = stored(values, Folder.scratch(spark, "tagged").path, partition_by=["tag"])
+    return by_tag.withColumn("item", F.col("item").cast("string"))
 
 
 def _report_moves(reported: int, reading: tuple) -> tuple[int, list[tuple]]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.words import count_words, tokenize
 from gaugeflow.plans import sql_fragments as sql
-from gaugeflow.sinks.tables import KeyedTable, read_appended, read_last_batch
+from gaugeflow.sinks.tables import KeyedTable, read_appended, read_last_batch, stored
 from gaugeflow.sources.feeds import read_feed
 from gaugeflow.sources.text_files import read_lines
 from gaugeflow.streaming.replay import Replay, job_paths
@@ -14,9 +14,7 @@ from gaugeflow.streaming.words import FrequentWords, RunningWordCount, TrendingW
 
 def count_words_in_files(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Count the words of a folder of text files into the new table `output`, and return that."""
-    counts = count_words(read_lines(spark, folder))
-    counts.write.parquet(output)
-    return spark.read.schema(counts.schema).parquet(output)
+    return stored(count_words(read_lines(spark, folder)), output)
 
 
 WORD_POSITIONS_SQL = f"SELECT seq, pos, word FROM {sql.WORDS}"

@@ -13,12 +13,15 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Micro-batches are cached for seconds only, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state lives on the executors' disks instead of in their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Jobs build their plans anew for every micro-batch; recording call sites triples that cost.
+    # Jobs build their plans anew for every micro-batch, and recording call sites slows that.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

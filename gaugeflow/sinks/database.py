@@ -3,7 +3,7 @@
 import logging
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Self
@@ -20,6 +20,24 @@ _SETTINGS = "spark.gaugeflow.jdbc"
 _DATABASE_ERRORS = (Py4JJavaError, PySparkException)
 
 
+class _Connection:
+    """The few statements that a load needs besides Spark's own reads and writes."""
+
+    def __init__(self, jdbc_connection):
+        self._statement = jdbc_connection.createStatement()
+        self._quote = jdbc_connection.getMetaData().getIdentifierQuoteString()
+
+    def quoted(self, name: str) -> str:
+        return self._quote + name.replace(self._quote, 2 * self._quote) + self._quote
+
+    def execute(self, sql: str) -> None:
+        self._statement.executeUpdate(sql)
+
+    def finds(self, sql: str) -> bool:
+        with closing(self._statement.executeQuery(sql)) as rows:
+            return rows.next()
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL and its connection properties, such as `user`, `password` and `driver`.
@@ -47,7 +65,7 @@ class Database:
         return cls("jdbc:derby:memory:gaugeflow;create=true", text_type="VARCHAR(32672)")
 
     @contextmanager
-    def transaction(self, spark: SparkSession) -> Iterator:
+    def transaction(self, spark: SparkSession) -> Iterator[_Connection]:
         """A JDBC connection whose statements take effect together or not at all."""
         properties = spark._jvm.java.util.Properties()
         for name, value in self.properties.items():
@@ -56,7 +74,7 @@ class Database:
         with closing(opened) as connection:
             connection.setAutoCommit(False)
             try:
-                yield connection
+                yield _Connection(connection)
                 connection.commit()
             finally:
                 connection.rollback()
@@ -95,7 +113,7 @@ class DatabaseTable:
     def read(self, spark: SparkSession, split_by: str) -> DataFrame:
         """The table, read over several connections by the remainders of an integer column."""
         with self.database.transaction(spark) as connection:
-            column = _quoted(connection, split_by)
+            column = connection.quoted(split_by)
         slices = [
             f"COALESCE(ABS(MOD({column}, {self.connections})), 0) = {remainder}"
             for remainder in range(self.connections)
@@ -108,23 +126,27 @@ class DatabaseTable:
         loads, staging = f"{self.name}_loads", f"{self.name}_{uuid.uuid4().hex[:12]}"
         self._append(spark.range(0).toDF("load_id"), loads)
         with self.database.transaction(spark) as connection:
-            noted = f"SELECT 1 FROM {loads} WHERE {_quoted(connection, 'load_id')} = {load_id:d}"
-            if connection.createStatement().executeQuery(noted).next():
+            noted = f"SELECT 1 FROM {loads} WHERE {connection.quoted('load_id')} = {load_id:d}"
+            if connection.finds(noted):
                 return
         self._append(stored.limit(0), self.name)
         try:
             self._append(rows, staging)
             with self.database.transaction(spark) as connection:
-                columns = ", ".join(_quoted(connection, name) for name in stored.columns)
-                statement = connection.createStatement()
-                statement.executeUpdate(f"INSERT INTO {loads} VALUES ({load_id:d})")
-                statement.executeUpdate(
-                    f"INSERT INTO {self.name} ({columns})"
-                    f" SELECT {columns} FROM (SELECT DISTINCT * FROM {staging}) staged"
-                )
+                connection.execute(f"INSERT INTO {loads} VALUES ({load_id:d})")
+                self._move_staged(connection, staging, stored.columns, row_id)
         finally:
             with suppress(*_DATABASE_ERRORS), self.database.transaction(spark) as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {staging}")
+                connection.execute(f"DROP TABLE {staging}")
+
+    def _move_staged(
+        self, connection: _Connection, staging: str, columns: Sequence[str], row_id: str
+    ) -> None:
+        # Sorting whole rows is costly, and not allowed for every text type, so it is done on need.
+        repeats = f"SELECT 1 FROM {staging} GROUP BY {connection.quoted(row_id)} HAVING COUNT(*) > 1"
+        source = f"(SELECT DISTINCT * FROM {staging}) d" if connection.finds(repeats) else staging
+        names = ", ".join(map(connection.quoted, columns))
+        connection.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {source}")
 
     def _append(self, rows: DataFrame, table: str) -> None:
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
@@ -133,8 +155,3 @@ class DatabaseTable:
             types = ", ".join(f"`{name}` {self.database.text_type}" for name in texts)
             writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.database.url, table, "append", dict(self.database.properties))
-
-
-def _quoted(connection, name: str) -> str:
-    quote = connection.getMetaData().getIdentifierQuoteString()
-    return quote + name.replace(quote, 2 * quote) + quote

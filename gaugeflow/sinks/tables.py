@@ -38,9 +38,9 @@ def read_last_batch(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder / newest)
 
 
-def store_by_tag(rows: DataFrame, tag: str, path: str) -> DataFrame:
-    """Write a new table with one folder per tag, so that each can be read alone, and return it."""
-    rows.write.partitionBy(tag).parquet(path)
+def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write `rows` as a new table and return that, so that they are not computed again."""
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

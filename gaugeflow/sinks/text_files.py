@@ -42,6 +42,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
     Rolling keeps the files small, so each is read whole, which also keeps a byte order mark.
     """
-    files = spark.read.schema("value string, bucket string").text(folder, wholetext=True)
-    without_last_break = F.expr("left(value, length(value) - 1)")
-    return files.select("bucket", F.explode(F.split(without_last_break, "\n")).alias("line"))
+    return spark.read.schema("value string").text(folder, wholetext=True).select(
+        F.regexp_extract("_metadata.file_path", "bucket=([^/]+)/[^/]+$", 1).alias("bucket"),
+        F.explode(F.split(F.expr("left(value, length(value) - 1)"), "\n")).alias("line"),
+    )

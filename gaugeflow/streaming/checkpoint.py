@@ -37,13 +37,13 @@ class Checkpoint:
     def is_done(self, batch_id: int) -> bool:
         return str(batch_id) in self.done
 
-    def was_interrupted(self) -> bool:
-        """Whether Spark began a micro-batch that it will run again before any new one."""
+    def interrupted_id(self) -> int | None:
+        """The micro-batch that Spark began and will run again before any new one, if any."""
         begun, committed = (
-            Folder(self.root.spark, self.root / f"{PROGRESS}/{log}").names()
+            _next_id(Folder(self.root.spark, self.root / f"{PROGRESS}/{log}").names())
             for log in ("offsets", "commits")
         )
-        return _next_id(begun) > _next_id(committed)
+        return committed if begun > committed else None
 
     def make_next_batch_final(self) -> None:
         if self.final_id is None:

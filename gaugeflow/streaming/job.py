@@ -84,7 +84,7 @@ class MicroBatchJob(StreamJob):
             return self.catch_up(*streams)
         spark = streams[0].sparkSession
         checkpoint = Checkpoint(spark, self.checkpoint)
-        if checkpoint.final_id is None and checkpoint.was_interrupted():
+        if checkpoint.final_id is None and checkpoint.interrupted_id() is not None:
             self.catch_up(*streams)
         checkpoint.make_next_batch_final()
         # Unlike `availableNow`, `once` puts all that is left into a single micro-batch.
@@ -107,14 +107,15 @@ class MicroBatchJob(StreamJob):
         MicroBatch(checkpoint, rows.sparkSession, checkpoint.final_id).run(self.step, rows)
 
     def _stepping(self, streams: Sequence[DataFrame], checkpoint: Checkpoint) -> DataStreamWriter:
+        interrupted_id = checkpoint.interrupted_id()
+
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             if not checkpoint.takes_input(batch_id):
                 raise ValueError(_FINISHED)
-            batch = MicroBatch(checkpoint, rows.sparkSession, batch_id)
-            if self.output_mode != "append":
-                # An aggregate saves its state only as its rows are read, even on a repeat.
-                batch.cache(rows).count()
-            batch.run(self.step, rows)
+            if batch_id == interrupted_id and self.output_mode != "append":
+                # An aggregate saves its state as its rows are read, which a repeat may not do.
+                rows.write.format("noop").mode("append").save()
+            MicroBatch(checkpoint, rows.sparkSession, batch_id).run(self.step, rows)
 
         return self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
 

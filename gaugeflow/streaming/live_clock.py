@@ -10,13 +10,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.parsing import accepted, parse_readings
 from gaugeflow.streaming.job import StreamJob
 
-_POLL_S = 0.1
+_POLL_S = 0.25
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -53,22 +53,19 @@ class LiveClockJob(StreamJob):
 
     def catch_up(self, lines: DataFrame) -> None:
         """Run until the feed has nothing new and all that it brought has fallen due."""
-        query = self.start(lines)
+        query, needed_s = self.start(lines), None
         try:
-            while not query.awaitTermination(_POLL_S) and not self._drained(query):
-                pass
+            while not query.awaitTermination(_POLL_S):
+                batches = [batch for batch in query.recentProgress if "max" in batch.eventTime]
+                for batch in batches:
+                    # State restored from an earlier run arrived before the first micro-batch.
+                    if needed_s is None or batch.sources[0].numInputRows:
+                        needed_s = self.releasing_watermark(_epoch_s(batch.eventTime["max"]))
+                if batches and _epoch_s(batches[-1].eventTime["watermark"]) >= needed_s:
+                    break
         finally:
             query.stop()
 
-    def _drained(self, query: StreamingQuery) -> bool:
-        batches = [batch for batch in query.recentProgress if "watermark" in batch.eventTime]
-        if not batches:
-            return False
-        # State restored from an earlier run arrived before this run's first micro-batch.
-        with_input = [batches[0], *(batch for batch in batches if batch.sources[0].numInputRows)]
-        needed = self.releasing_watermark(_epoch_s(with_input[-1].eventTime["max"]))
-        return _epoch_s(batches[-1].eventTime["watermark"]) >= needed
-
 
 @dataclass(frozen=True, kw_only=True)
 class LiveWindows(LiveClockJob):

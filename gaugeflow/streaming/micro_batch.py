@@ -41,10 +41,11 @@ class MicroBatch:
 
     def run(self, step: Callable[[DataFrame, "MicroBatch"], None], rows: DataFrame) -> None:
         """Apply `step` to the rows and publish its writes, unless that is done already."""
+        if self._checkpoint.is_done(self.id):
+            return
         try:
-            if not self._checkpoint.is_done(self.id):
-                step(rows, self)
-                self._commit()
+            step(rows, self)
+            self._commit()
         finally:
             for cached in reversed(self._cached):
                 cached.unpersist()

@@ -8,9 +8,9 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import LongType
 
-from gaugeflow.operators.frames import array_literal, with_rank_among
+from gaugeflow.operators.frames import array_literal, sorted_sample, with_rank_among
 from gaugeflow.session import run_together
 from gaugeflow.sources.feeds import read_feed, stream_landing
 from gaugeflow.storage import Folder
@@ -19,8 +19,7 @@ from gaugeflow.streaming.job import StreamJob
 INSTALMENT_ROWS_SETTING = "spark.gaugeflow.instalmentRows"
 _INSTALMENT_ROWS = 5 * 10**9
 _MIN_FILE_ROWS = 10_000
-# Cuts are chosen among this many quantiles of the order.
-_GRID = 1000
+_SAMPLES_PER_INSTALMENT = 200
 
 
 def job_paths(spark: SparkSession, *outputs: str) -> dict[str, str]:
@@ -43,12 +42,13 @@ class Replay:
         self.landings = [Folder.scratch(self._spark, "landing").create() for _ in tables]
         self._order = F.col(order) if isinstance(order, str) else order
 
-        shares = array_literal([str(step / _GRID) for step in range(_GRID)], DoubleType())
-        profile = tables[0].agg(F.count("*"), F.percentile_approx(order, shares, _GRID))
-        row_count, grid = profile.first()
+        row_count = tables[0].count()
         most_rows = int(self._spark.conf.get(INSTALMENT_ROWS_SETTING, str(_INSTALMENT_ROWS)))
-        count = min(max(2, ceil(row_count / most_rows)), _GRID) if row_count else 1
-        self._cuts = sorted({grid[_GRID * number // count] for number in range(1, count)})
+        count = max(2, ceil(row_count / most_rows))
+        orders = tables[0].select(self._order.alias("position"))
+        sample = sorted_sample(orders, row_count, count * _SAMPLES_PER_INSTALMENT).collect()
+        places = (len(sample) * number // count for number in range(1, count))
+        self._cuts = sorted({sample[place].position for place in places}) if sample else []
         # Enough files to give every core a share of each instalment.
         cores = self._spark.sparkContext.defaultParallelism
         self._file_rows = max(_MIN_FILE_ROWS, ceil(1.1 * row_count / count / cores))
@@ -63,7 +63,8 @@ class Replay:
         A job that expires state by the clock must keep it this much longer to be exact.
         """
         cuts = array_literal(list(map(str, self._cuts)), LongType())
-        numbered = with_rank_among(self.tables[0], "instalment", self._order, cuts, len(self._cuts))
+        placed = self.tables[0].withColumn("position", self._order)
+        numbered = with_rank_among(placed, "instalment", {"position": cuts}, len(self._cuts))
         arrival_ms = F.unix_millis("arrival_time")
         spans = numbered.groupBy("instalment").agg(F.min(arrival_ms), F.max(arrival_ms))
         spans = sorted(spans.collect())

@@ -7,6 +7,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gaugeflow.plans import delivery, estimates, joins, layout, timers, topics, user_code, words
@@ -22,6 +23,18 @@ def recording(recordings) -> str:
     return str(recordings / "sf0.01")
 
 
+@pytest.fixture(params=["odd_dir", "recording"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def readings_of(data_dir: str) -> list[tuple]:
+    """`seq`, `id`, `ts`, `vc` and the arrival time in milliseconds, in `seq` order."""
+    *columns, arrival = pq.read_table(f"{data_dir}/readings.parquet").sort_by("seq").columns
+    arrival_ms = [micros // 1000 for micros in arrival.cast("int64").to_pylist()]
+    return list(zip(*(column.to_pylist() for column in columns), arrival_ms))
+
+
 def level_records() -> list[tuple]:
     distinct = {record[1:3]: record for record in FEEDS["topic_records"] if record[0] == "levels"}
     return [distinct[place] for place in sorted(distinct)]
@@ -63,9 +76,8 @@ def test_a_sensor_lies_in_one_partition(spark, odd_dir):
 @pytest.mark.parametrize("at_random", [False, True])
 def test_spreading_fills_partitions_evenly(spark, recording, at_random):
     rows = layout.readings_spread_evenly(spark, recording, at_random).collect()
-    _, original = run_sql("SELECT seq, id, ts, vc FROM readings", recording)
     sizes, mean = Counter(row.slot for row in rows), len(rows) / 24
-    assert bag(row[:4] for row in rows) == original
+    assert bag(row[:4] for row in rows) == bag(row[:4] for row in readings_of(recording))
     assert all(abs(sizes[slot] - mean) <= 5 * math.sqrt(mean) for slot in range(24))
 
 
@@ -120,81 +132,98 @@ def test_reported_moves(spark, odd_dir):
     assert bag(user_code.reported_moves(spark, odd_dir)) == bag(expected)
 
 
-def test_frequent_words_stay_within_their_bounds(spark, recordings):
-    # Only the largest recording has more distinct words than the sketch has counters.
-    largest = str(recordings / "sf0.1")
-    true_counts = dict(run_sql(words.WORD_TOTALS_SQL, largest)[1].keys())
-    total, report = sum(true_counts.values()), words.frequent_words(spark, largest).collect()
-    assert {word for word, n in true_counts.items() if n >= total / 1000} <= {r.word for r in report}
+@pytest.mark.parametrize("more_words_than_counters", [False, True])
+def test_frequent_words_keep_their_bounds(spark, odd_dir, recordings, more_words_than_counters):
+    data_dir = str(recordings / "sf0.1") if more_words_than_counters else odd_dir
+    counts = dict(run_sql(words.WORD_TOTALS_SQL, data_dir)[1].keys())
+    total, report = sum(counts.values()), words.frequent_words(spark, data_dir).collect()
+    assert {word for word, n in counts.items() if n >= total / 1000} <= {r.word for r in report}
     for word, estimate, reported_total in report:
         assert reported_total == total
-        assert abs(estimate - true_counts[word]) <= total / 2000 <= true_counts[word]
-
+        assert abs(estimate - counts[word]) <= total / 2000 <= counts[word]
 
-def test_active_sensors_stay_within_their_bounds(spark, recording):
-    _, exact = run_sql(
-        """SELECT window_end, count(*), count(DISTINCT id) FROM (
-            SELECT id, epoch_ms(arrival_time) // 300000 * 300 + unnest(range(300, 3601, 300))
-                AS window_end FROM readings WHERE id IS NOT NULL) GROUP BY window_end""",
-        recording,
-    )
-    estimated = {row[:2]: row.sensors_est for row in estimates.active_sensors(spark, recording).collect()}
-    assert len(estimated) == len(exact)
-    assert all(abs(estimated[end, n] - true) <= max(2, 0.05 * true) for end, n, true in exact)
 
-
-def sorted_groups(statement: str, data_dir: str) -> dict:
-    groups = defaultdict(list)
-    for key, value in run_sql(statement, data_dir)[1].elements():
-        groups[key].append(value)
-    return {key: sorted(values) for key, values in groups.items()}
+def test_active_sensors_keep_their_bounds(spark, data_dir):
+    seen = defaultdict(list)
+    for _, sensor, _, _, arrival_ms in readings_of(data_dir):
+        for slides_ahead in range(1, 13) if sensor is not None else ():
+            seen[300 * (arrival_ms // 300_000 + slides_ahead)].append(sensor)
+    rows = estimates.active_sensors(spark, data_dir).collect()
+    assert bag(row[:2] for row in rows) == bag((end, len(ids)) for end, ids in seen.items())
+    for end, _, estimate in rows:
+        assert estimate == pytest.approx(len(set(seen[end])), rel=0.05, abs=2)
 
 
 def is_percentile(value: int, values: list[int], percent: float, slack: float) -> bool:
-    below, up_to = bisect_left(values, value), bisect_right(values, value)
+    below, up_to = sum(other < value for other in values), sum(other <= value for other in values)
     lowest, highest = ((percent + side * slack) / 100 * len(values) + side for side in (-1, 1))
     return below < up_to and up_to >= lowest and below <= highest
 
 
-def test_level_quantiles_stay_within_their_bounds(spark, recording):
-    levels = sorted_groups("SELECT id, vc FROM readings WHERE vc IS NOT NULL", recording)
-    rows = estimates.level_quantiles(spark, recording).collect()
-    assert bag((row.id, row.n) for row in rows) == bag((key, len(v)) for key, v in levels.items())
+def test_level_quantiles_keep_their_bounds(spark, data_dir):
+    levels = defaultdict(list)
+    for _, sensor, _, level, _ in readings_of(data_dir):
+        if level is not None:
+            levels[sensor].append(level)
+    rows = estimates.level_quantiles(spark, data_dir).collect()
+    assert bag(row[:2] for row in rows) == bag((key, len(own)) for key, own in levels.items())
     assert all(is_percentile(r[f"p{p}"], levels[r.id], p, 1) for r in rows for p in (50, 90, 99))
 
 
-@pytest.mark.parametrize("huge_delays", [False, True])
-def test_delay_quantiles_are_real_delays_of_about_that_rank(spark, recording, tmp_path, huge_delays):
-    if huge_delays:
-        recording = str(tmp_path)
-        readings = [(seq, "s1", -(10**15) * seq, 1, 1000 * (2 * seq + 1)) for seq in range(5)]
-        odd_feeds.write(tmp_path, {"readings": readings})
-    delays = sorted_groups(
-        """SELECT epoch_ms(arrival_time) // 3600000 * 3600, epoch_ms(arrival_time) - ts * 1000
-        FROM readings WHERE ts IS NOT NULL""",
-        recording,
-    )
-    rows = estimates.delay_quantiles(spark, recording).collect()
+def check_delay_quantiles(spark, data_dir: str) -> None:
+    delays = defaultdict(list)
+    for _, _, second, _, arrival_ms in readings_of(data_dir):
+        if second is not None:
+            delays[arrival_ms // 3_600_000 * 3600].append(arrival_ms - 1000 * second)
+    rows = estimates.delay_quantiles(spark, data_dir).collect()
     expected = [(hour, pct, len(delays[hour])) for hour in delays for pct in (50, 90, 95, 99)]
     assert bag(row[:3] for row in rows) == bag(expected)
     assert all(is_percentile(row.delay_ms, delays[row.hour_start], row.pct, 0.1) for row in rows)
 
 
+def test_delay_quantiles_keep_their_bounds(spark, data_dir):
+    check_delay_quantiles(spark, data_dir)
+
+
+def test_delays_too_large_for_a_double_come_back_exactly(spark, tmp_path):
+    readings = [(seq, "s1", -(10**15) * seq, 1, 1000 * (2 * seq + 1)) for seq in range(5)]
+    odd_feeds.write(tmp_path, {"readings": readings})
+    check_delay_quantiles(spark, str(tmp_path))
+
+
+def held_out_labels(data_dir: str) -> dict[int, bool | None]:
+    """For each normal reading of the second half, whether its sensor's next one is high."""
+    readings, next_is_high, labels = readings_of(data_dir), {}, {}
+    cut_ms = (min(row[4] for row in readings) + max(row[4] for row in readings)) / 2
+    for seq, sensor, _, level, arrival_ms in reversed(readings):
+        if sensor is not None and level is not None:
+            if level <= 10 and arrival_ms >= cut_ms:
+                labels[seq] = next_is_high.get(sensor)
+            next_is_high[sensor] = level > 10
+    return labels
+
+
 def test_early_warning_beats_the_mean_on_held_out_cases(spark, recording, tmp_path):
-    _, cases = run_sql(
-        """SELECT seq, (lead(vc) OVER (PARTITION BY id ORDER BY seq) > 10)::INT
-        FROM readings WHERE id IS NOT NULL AND vc IS NOT NULL
-        QUALIFY vc <= 10 AND 2 * epoch_ms(arrival_time)
-            >= (SELECT epoch_ms(min(arrival_time)) + epoch_ms(max(arrival_time)) FROM readings)""",
-        recording,
-    )
     readings, output = read_feed(spark, recording, "readings"), str(tmp_path / "backtest")
-    risks = {row.seq: row.risk for row in estimates.backtest_early_warning(readings, output).collect()}
-    assert risks.keys() == {seq for seq, _ in cases}
-    assert all(0 <= risk <= 1 for risk in risks.values())
-
-    labels = {seq: label for seq, label in cases if label is not None}
+    risks = dict(estimates.backtest_early_warning(readings, output).drop("id").collect())
+    labels = {seq: label for seq, label in held_out_labels(recording).items() if label is not None}
     mean = sum(labels.values()) / len(labels)
     error = sum((risks[seq] - label) ** 2 for seq, label in labels.items()) / len(labels)
     assert error <= 0.95 * mean * (1 - mean)
     assert json.loads(Path(output, "report.json").read_text())["error"] == pytest.approx(error)
+
+
+def test_a_risk_does_not_depend_on_later_readings(spark, odd_dir, tmp_path):
+    risks = dict(estimates.high_level_risks(spark, odd_dir).drop("id").collect())
+    assert risks.keys() == held_out_labels(odd_dir).keys()
+    assert all(0 <= risk <= 1 for risk in risks.values())
+
+    seq, *_, arrival = FEEDS["readings"][-50]
+    flooded = [
+        (*row[:3], 99, row[4]) if row[0] > seq and row[4] > arrival else row
+        for row in FEEDS["readings"]
+    ]
+    odd_feeds.write(tmp_path, {"readings": flooded})
+    again = dict(estimates.high_level_risks(spark, str(tmp_path)).drop("id").collect())
+    assert len(again) < len(risks)
+    assert all(again[case] == risk for case, risk in risks.items() if case <= seq)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.keyed_process import Process, process_by_key
 from gaugeflow.operators.transforms import by_tag
 from gaugeflow.operators.user_code import Aggregator, aggregate_with, flat_map, map_with_lifecycle
-from gaugeflow.sinks.tables import read_appended, store_by_tag
+from gaugeflow.sinks.tables import read_appended, stored
 from gaugeflow.streaming.running import ProcessSensors
 from tests.helpers import Landing, bag, numbered, paths
 
@@ -45,7 +45,7 @@ def test_each_tag_can_be_read_alone(spark, tmp_path):
         "tag string, item string",
         keep=["seq"],
     )
-    outputs = by_tag(store_by_tag(emitted, "tag", str(tmp_path / "t")), "tag", ["digit", "letter"])
+    outputs = by_tag(stored(emitted, f"{tmp_path}/t", ["tag"]), "tag", ["digit", "letter"])
     assert bag(outputs["digit"]) == bag([(1, 2, "1"), (3, 0, "2")])
     assert bag(spark.read.parquet(f"{tmp_path}/t/tag=letter")) == bag([(1, 0, "a"), (1, 1, "b")])
 
