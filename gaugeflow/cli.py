@@ -142,7 +142,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _top_values(spark: SparkSession, options: argparse.Namespace) -> None:
-    events, windows = spark.read.parquet(options.input), TimeWindows(options.size_s, options.slide_s)
+    events = spark.read.parquet(options.input)
+    windows = TimeWindows(options.size_s, options.slide_s)
     top = top_levels(events, options.time, options.value, windows, options.top)
     top.write.parquet(options.output)
 

@@ -20,11 +20,6 @@ def floor_to(time: Column | str, step: int, offset: int = 0) -> Column:
     return F.try_subtract(time, F.pmod(shifted(time, -offset), F.lit(step)))
 
 
-def next_multiple(time: Column | str, step: int) -> Column:
-    """The lowest multiple of `step` above `time`."""
-    return shifted(floor_to(time, step), step)
-
-
 def watermark_ms(highest_s: Column | str, disorder_s: int) -> Column:
     """The last millisecond taken as complete once a feed has shown the second `highest_s`."""
     return shifted(F.try_multiply(shifted(highest_s, -disorder_s), F.lit(1000)), -1)

@@ -70,6 +70,11 @@ def last_known(value: Column | str) -> Fold:
     )
 
 
+def count_and_sum(value: str = "vc") -> Folds:
+    """The usual summary of readings: their number `n`, and `<value>_sum`."""
+    return {"n": count(), f"{value}_sum": total(value)}
+
+
 def _unordered(value: Column | str, aggregate: Callable[[Column], Column]) -> Fold:
     return Fold(_column(value), aggregate, lambda values, _position: aggregate(values))
 

@@ -68,7 +68,8 @@ def episodes(alerts: DataFrame, gap_ms: int = 5000) -> DataFrame:
     """Bundle each sensor's alerts for as long as they arrive at most `gap_ms` apart."""
     summary = {"n": folds.count(), "peak_vc": folds.highest("vc")}
     bursts = sessions(alerts, ["id"], "arrival_time", gap_ms, summary, tie_break=["seq"])
-    return bursts.selectExpr("id", "start_ms AS first_ms", f"end_ms - {gap_ms} AS last_ms", *summary)
+    span = "start_ms AS first_ms", f"end_ms - {gap_ms} AS last_ms"
+    return bursts.selectExpr("id", *span, *summary)
 
 
 def sustained_highs(

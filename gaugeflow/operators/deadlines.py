@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from gaugeflow.functions import folds
 from gaugeflow.functions.clock import floor_to, shifted
 from gaugeflow.operators.frames import stacked
-from gaugeflow.operators.scan import running, totals
+from gaugeflow.operators.scan import running
+
+
+def timer_requests(rows: DataFrame, keys: Sequence[str], deadline: Column) -> DataFrame:
+    """The keys and `deadline` of the rows that name one, with the row's `seq` as `set_seq`."""
+    named = deadline.cast("bigint").alias("deadline"), F.col("seq").alias("set_seq")
+    return rows.select(*keys, *named).where("deadline IS NOT NULL")
 
 
 def set_timers(
-    rows: DataFrame, keys: Sequence[str], deadline: Column, pending: DataFrame | None = None
+    requests: DataFrame, keys: Sequence[str], cancelled: DataFrame | None = None
 ) -> DataFrame:
-    """One timer per key and non-null `deadline`. `set_seq` names the first row that set it."""
-    requests = rows.withColumn("deadline", deadline).where("deadline IS NOT NULL")
-    return totals(requests, [*keys, "deadline"], [], {"set_seq": folds.lowest("seq")}, pending)
+    """One timer per key and `deadline`, set by the first request that was not `cancelled`."""
+    timer = [*keys, "deadline"]
+    if cancelled is not None:
+        requests = requests.join(cancelled, timer, "left")
+        requests = requests.where("cancel_seq IS NULL OR set_seq > cancel_seq")
+    return requests.groupBy(*timer).agg(F.min("set_seq").alias("set_seq"))
 
 
 def clock_ticks(rows: DataFrame, time: str = "ts", order: str = "seq") -> DataFrame:
@@ -29,21 +38,38 @@ def fire_by_event_time(timers: DataFrame, ticks: DataFrame, disorder_s: int) ->
     """Add `fired_seq`: the row at which each timer fires, or null while it is pending.
 
     That is the first row more than `disorder_s` past the deadline, or the row that set the timer
-    if the feed had passed it by then. Walking back through time, the first such row is a running
-    minimum, so timers and `clock_ticks` are never joined.
+    if the feed had passed it by then.
+    """
+    fired_seq = F.when(F.isnotnull("due_seq"), F.greatest("due_seq", "set_seq")).alias("fired_seq")
+    return _with_due_seq(timers, ticks, disorder_s).select(*timers.columns, fired_seq)
+
+
+def cancelled_in_time(
+    requests: DataFrame, keys: Sequence[str], ticks: DataFrame, disorder_s: int
+) -> DataFrame:
+    """Per timer, `cancel_seq`: the last of the requests to cancel it that came before it was due.
+
+    A row is handled before it moves the clock, so the row that makes a timer due can still stop it.
+    """
+    reached = _with_due_seq(requests, ticks, disorder_s)
+    in_time = reached.where("due_seq IS NULL OR set_seq <= due_seq")
+    return in_time.groupBy(*keys, "deadline").agg(F.max("set_seq").alias("cancel_seq"))
+
+
+def _with_due_seq(timers: DataFrame, ticks: DataFrame, disorder_s: int) -> DataFrame:
+    """Add the first row more than `disorder_s` past each deadline, or null.
+
+    Walking back through time, that row is a running minimum, so timers and ticks are never joined.
     """
     events = stacked(timers.withColumn("time", shifted("deadline", disorder_s + 1)), ticks)
-    backwards = events.where("time IS NOT NULL").withColumns(
-        {
-            "_age": F.bitwise_not("time"),
-            "_is_timer": F.isnotnull("set_seq"),
-            "_seq": F.coalesce("set_seq", "first_seq"),
-        }
-    )
-    order = ["_age", "_is_timer", "_seq"]
-    reached = running(backwards, [], order, {"first_seq": folds.lowest("first_seq")})
-    fired_seq = F.when(F.isnotnull("first_seq"), F.greatest("first_seq", "set_seq"))
-    return reached.where("_is_timer").select(*timers.columns, fired_seq.alias("fired_seq"))
+    order = {
+        "_age": F.bitwise_not("time"),
+        "_is_timer": F.isnotnull("set_seq"),
+        "_seq": F.coalesce("set_seq", "first_seq"),
+    }
+    backwards = events.where("time IS NOT NULL").withColumns(order)
+    reached = running(backwards, [], list(order), {"due_seq": folds.lowest("first_seq")})
+    return reached.where("_is_timer").select(*timers.columns, "due_seq")
 
 
 def uncancelled_timers(signs: DataFrame, keys: Sequence[str], timeout_ms: int) -> DataFrame:
@@ -51,7 +77,7 @@ def uncancelled_timers(signs: DataFrame, keys: Sequence[str], timeout_ms: int) -
 
     `signs` has `last_seen_ms` and `last_seq`, and the result adds `deadline_ms`. With time cut
     into slots of one timeout, only the last sign of a slot can survive, and only the first sign of
-    the next slot can cancel it. So one pre-aggregated grouping does the work, without a sort by key.
+    the next slot can cancel it. So one pre-aggregated grouping does the work.
     """
     slot = floor_to("last_seen_ms", timeout_ms)
     in_slot = F.col("_slots_back") == 0

@@ -41,7 +41,8 @@ def situations(readings: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataF
         "known_ms": folds.highest(arrival_ms),
     }
     measured = readings.dropna(subset=["id", "vc"])
-    return before_and_after(measured, ["id"], ["seq"], summary).select("seq", "id", "before", "after")
+    described = before_and_after(measured, ["id"], ["seq"], summary)
+    return described.select("seq", "id", "before", "after")
 
 
 def cases(described: DataFrame) -> DataFrame:

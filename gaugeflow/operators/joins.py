@@ -8,7 +8,7 @@ A null key or time matches nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
@@ -39,7 +39,7 @@ def window_join(
     def side(rows: DataFrame, prefix: str) -> DataFrame:
         rows = rows.where(F.isnotnull(time)).withColumn("window_start", floor_to(time, size_s))
         if disorder_s is not None:
-            moved = shifted(time, _EPOCH_SHIFT_S - _EPOCH_SHIFT_S % size_s)
+            moved = F.greatest(shifted(time, _EPOCH_SHIFT_S - _EPOCH_SHIFT_S % size_s), F.lit(0))
             rows = with_event_time(rows, moved, disorder_s, "_moved")
             rows = rows.withColumn("window", F.window("_moved", f"{size_s} seconds")).drop("_moved")
         return prefixed(rows, prefix, on)
@@ -106,7 +106,8 @@ def latest_join(
         in_force = F.get(inlined["version"], F.expr("_begun - 1"))
         return ranked.select(*rows.columns, in_force.alias("version"))
 
-    merged = stacked(rows.withColumn("_asks", F.lit(True)), history.withColumn("_asks", F.lit(False)))
+    asking = rows.withColumn("_asks", F.lit(True))
+    merged = stacked(asking, history.withColumn("_asks", F.lit(False)))
     filled = running(merged, [], [time, "_asks", order], {"version": folds.last_known("version")})
     return filled.where("_asks").drop("_asks")
 
@@ -127,7 +128,8 @@ def salted_join(
     hot_on_right = [value for value in hot_on_right if value not in hot_on_left]
 
     def side(rows: DataFrame, prefix: str, dealt: Sequence, copied: Sequence) -> DataFrame:
-        own_group = F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int")
+        # The input partition tells even identical rows apart, and is the same on a retry.
+        own_group = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
         groups = (
             F.when(F.col(key).isin(*dealt), F.array(own_group))
             .when(F.col(key).isin(*copied), F.sequence(F.lit(0), F.lit(ways - 1)))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.frames import array_literal, sorted_sample, stacked, with_rank_among
+from gaugeflow.session import SHUFFLE_PARTITIONS
 
 PIECE = "_piece"
 _KEY_HASH = "_key_hash"
@@ -93,7 +94,7 @@ def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:
     settings = positions.sparkSession.conf
     row_count = positions.count()
     piece_count = min(
-        int(settings.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION,
+        int(settings.get(SHUFFLE_PARTITIONS)) * _PIECES_PER_PARTITION,
         row_count // int(settings.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))),
         _MAX_PIECES,
     )

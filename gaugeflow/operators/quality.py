@@ -66,9 +66,9 @@ def health_by_hour(parsed: DataFrame, disorder_s: int = 3, zone: str = NETWORK_Z
 def agreement(
     readings: DataFrame, controls: DataFrame, within_s: int = 2, tolerance: int = 10
 ) -> DataFrame:
-    """Per sensor, how often a control reading lies within `within_s`, and how far the two differ."""
+    """Per sensor, how often a control reading lies within `within_s`, and how far it differs."""
     main, control = (rows.dropna(subset=list(READING_CONTENT)) for rows in (readings, controls))
-    paired = nearest_join(main, control.select("seq", "id", "ts", "vc"), ["id"], "ts", "seq", within_s)
+    paired = nearest_join(main, control.drop("arrival_time"), ["id"], "ts", "seq", within_s)
     difference = F.expr("CAST(vc AS BIGINT) - partner.vc")
     return paired.groupBy("id").agg(
         F.count("*").alias("n"),

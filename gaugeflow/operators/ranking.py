@@ -63,7 +63,7 @@ def running_highest(
     k: int,
     saved: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `top1` to `top<k>`: the key's highest non-null values so far, null until there are enough.
+    """Add `top1` to `top<k>`: the key's highest non-null values so far; null while too few.
 
     Equal values each take a place. `saved` is what `highest_values` gave for earlier rows.
     """

@@ -24,7 +24,9 @@ def quantiles(
     return (
         rows.where(F.isnotnull(value))
         .groupBy(*keys)
-        .agg(F.count("*").alias("n"), F.percentile_approx(value, shares, accuracy).alias("quantiles"))
+        .agg(
+            F.count("*").alias("n"), F.percentile_approx(value, shares, accuracy).alias("quantiles")
+        )
     )
 
 
@@ -69,7 +71,7 @@ def frequency_summary(rows: DataFrame, value: str, one_in: int) -> DataFrame:
 
     It keeps about `10 * one_in` counters, on a stream too, however many values there are.
     """
-    candidates = F.call_function("approx_top_k", F.col(value), F.lit(2 * one_in), F.lit(10 * one_in))
+    candidates = F.expr(f"approx_top_k(`{value}`, {2 * one_in}, {10 * one_in})")
     known = rows.where(F.isnotnull(value))
     return known.agg(F.count("*").alias("total"), candidates.alias("candidates"))
 

@@ -15,8 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
+from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.python_rows import Schema, as_struct, map_groups, map_rows, python_values
 
 _MAX_OPEN_ACCUMULATORS = 100_000
@@ -84,12 +85,17 @@ class Aggregator:
 
 
 def aggregate_with(
-    rows: DataFrame, keys: Sequence[str], value: str, aggregator: Aggregator, name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    aggregator: Aggregator,
+    saved: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per group with its number of rows `n` and the aggregate of `value` as `name`.
+    """Per group, its number of rows `n`, the pickled `accumulator` of `value`, and its `result`.
 
     Each task adds up its own rows first. Only accumulators are shuffled and merged, so a hot
     group costs no more than any other. To aggregate per window, use `assign_windows` first.
+    `saved` is an earlier outcome to add to.
     """
     width = len(keys)
 
@@ -114,12 +120,12 @@ def aggregate_with(
             lambda a, b: (a[0] + b[0], aggregator.merge(a[1], b[1])),
             ((partial[width], pickle.loads(partial[width + 1])) for partial in partials),
         )
-        yield *key, count, aggregator.finish(accumulator)
+        yield *key, count, pickle.dumps(accumulator), aggregator.finish(accumulator)
 
-    partial_schema = _extended(rows, keys, "n bigint, accumulator binary")
-    result = StructType([StructField(name, DataType.fromDDL(aggregator.result_type))])
-    partials = map_rows(rows.select(*keys, value), accumulate, partial_schema)
-    return map_groups(partials, keys, [], merge, _extended(rows, keys, "n bigint", result))
+    partial = "n bigint, accumulator binary"
+    partials = map_rows(rows.select(*keys, value), accumulate, _extended(rows, keys, partial))
+    schema = _extended(rows, keys, partial, f"result {aggregator.result_type}")
+    return map_groups(stacked(partials, saved).select(*partials.columns), keys, [], merge, schema)
 
 
 def _extended(rows: DataFrame, columns: Sequence[str], *schemas: Schema) -> StructType:

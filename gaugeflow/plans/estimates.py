@@ -58,7 +58,8 @@ def backtest_early_warning(readings: DataFrame, output: str) -> DataFrame:
     (cut_ms,) = readings.selectExpr(midway).first()
     early_warning.train(labelled.where(F.col("label_ms") < cut_ms)).save(folder / "model")
 
-    model, held_out = DecisionTreeRegressionModel.load(folder / "model"), F.col("arrival_ms") >= cut_ms
+    model = DecisionTreeRegressionModel.load(folder / "model")
+    held_out = F.col("arrival_ms") >= cut_ms
     report = json.dumps(early_warning.evaluate(model, labelled.where(held_out)).first().asDict())
     folder.publish_text("report.json", report)
     log.info("early warning on held-out cases: %s", report)

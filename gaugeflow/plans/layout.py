@@ -16,7 +16,9 @@ def readings_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.with_slot(layout.place_by_key(readings, ["id"], PARTITIONS))
 
 
-def readings_spread_evenly(spark: SparkSession, data_dir: str, at_random: bool = False) -> DataFrame:
+def readings_spread_evenly(
+    spark: SparkSession, data_dir: str, at_random: bool = False
+) -> DataFrame:
     """Readings dealt out in turn, or at random, whatever their sensor."""
     readings = read_feed(spark, data_dir, "readings").drop("arrival_time")
     if at_random:
@@ -38,5 +40,6 @@ def ticks_by_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line in the partition that the JVM's hash of its text names."""
-    placed = layout.place_by_string_hash(read_feed(spark, data_dir, "text_lines"), "line", PARTITIONS)
+    lines = read_feed(spark, data_dir, "text_lines")
+    placed = layout.place_by_string_hash(lines, "line", PARTITIONS)
     return layout.with_slot(placed.select("seq", "hash_code"))

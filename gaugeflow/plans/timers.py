@@ -71,10 +71,12 @@ def live_windows_and_timers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It returns once the last of them has fired, so it takes 5 s at the least.
     """
+    cores = spark.sparkContext.defaultParallelism
     jobs = {
-        "window": LiveWindows(**job_paths(spark, "output")),
-        "timer": LiveTimers(**job_paths(spark, "output")),
+        "window": LiveWindows(partitions=cores, **job_paths(spark, "output")),
+        "timer": LiveTimers(partitions=cores, **job_paths(spark, "output")),
     }
     lines = stream_feed(spark, data_dir, "sensor_lines")
     run_together(spark, [partial(job.finish, lines) for job in jobs.values()])
-    return merge_feeds({kind: read_appended(spark, job.output) for kind, job in jobs.items()}, "kind")
+    fired = {kind: read_appended(spark, job.output) for kind, job in jobs.items()}
+    return merge_feeds(fired, "kind")

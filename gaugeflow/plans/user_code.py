@@ -92,4 +92,5 @@ def text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's summed level per 10 s of arrival time, by an aggregate that ends in text."""
     readings = read_feed(spark, data_dir, "readings")
     windowed = assign_windows(readings, F.unix_seconds("arrival_time"), TimeWindows(10))
-    return aggregate_with(windowed, ["id", "window_start"], "vc", TOTAL_AS_TEXT, "total_text")
+    totals = aggregate_with(windowed, ["id", "window_start"], "vc", TOTAL_AS_TEXT)
+    return totals.selectExpr("id", "window_start", "n", "result AS total_text")

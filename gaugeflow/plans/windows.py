@@ -132,7 +132,7 @@ READING_SESSIONS_SQL = _sessions_sql("readings", "5000", sql.COUNT_AND_SUM)
 def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's bursts of readings, which end after 5 s of silence."""
     readings = read_feed(spark, data_dir, "readings")
-    summary = {"n": folds.count(), "vc_sum": folds.total("vc")}
+    summary = folds.count_and_sum()
     return sessions(readings, ["id"], "arrival_time", 5000, summary, tie_break=["seq"])
 
 

@@ -1,11 +1,14 @@
 """A Spark session with the settings that suit the library's jobs."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -13,9 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Micro-batches are cached for seconds only, which does not repay compressing them.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streaming state lives on the executors' disks instead of in their heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +30,24 @@ def build_session(
     name: str = "gaugeflow", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. No result depends on `SETTINGS`; `settings` overrides them."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def is_local(spark: SparkSession) -> bool:

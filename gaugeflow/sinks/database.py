@@ -119,7 +119,8 @@ class DatabaseTable:
             for remainder in range(self.connections)
         ]
         properties = dict(self.database.properties)
-        return spark.read.jdbc(self.database.url, self.name, predicates=slices, properties=properties)
+        url = self.database.url
+        return spark.read.jdbc(url, self.name, predicates=slices, properties=properties)
 
     def _try_load(self, rows: DataFrame, row_id: str, load_id: int) -> None:
         spark, stored = rows.sparkSession, rows.drop(row_id)
@@ -143,7 +144,8 @@ class DatabaseTable:
         self, connection: _Connection, staging: str, columns: Sequence[str], row_id: str
     ) -> None:
         # Sorting whole rows is costly, and not allowed for every text type, so it is done on need.
-        repeats = f"SELECT 1 FROM {staging} GROUP BY {connection.quoted(row_id)} HAVING COUNT(*) > 1"
+        key = connection.quoted(row_id)
+        repeats = f"SELECT 1 FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1"
         source = f"(SELECT DISTINCT * FROM {staging}) d" if connection.finds(repeats) else staging
         names = ", ".join(map(connection.quoted, columns))
         connection.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {source}")

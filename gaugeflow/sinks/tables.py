@@ -81,7 +81,7 @@ class KeyedTable:
     def lookup(
         self, wanted: DataFrame, before: int | None = None, time_key: str | None = None
     ) -> DataFrame | None:
-        """The rows that match `wanted`, which has some or all key columns; None if none was written.
+        """The rows that match `wanted` in some or all key columns; None if nothing was written.
 
         `before` hides that upsert and later ones. Naming a key of epoch seconds as `time_key`
         avoids reading periods that `wanted` does not touch.

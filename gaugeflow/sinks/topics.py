@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.sources.topics import Topic
 
-RECORDS = "topic string, key binary, value binary, headers array<struct<key: string, value: binary>>"
+RECORDS = "topic string, key binary, value binary, headers array<struct<key string, value binary>>"
 
 _ORIGIN = "origin"
 
@@ -20,7 +20,8 @@ def as_records(
     rows: DataFrame, topic: str, value: Column, origin: Column, key: Column | None = None
 ) -> DataFrame:
     """Shape rows as `RECORDS`, with text encoded as UTF-8. `origin` must identify the row."""
-    header = F.struct(F.lit(_ORIGIN).alias("key"), origin.cast("string").cast("binary").alias("value"))
+    origin_bytes = origin.cast("string").cast("binary")
+    header = F.struct(F.lit(_ORIGIN).alias("key"), origin_bytes.alias("value"))
     return rows.select(
         F.lit(topic).alias("topic"),
         F.lit(key).cast("binary").alias("key"),

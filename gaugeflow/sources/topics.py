@@ -69,7 +69,8 @@ def stream_topic(
     """
     if topic.brokers:
         options = consumer_options(topic, group, start_at, committed_only)
-        return from_kafka(spark.readStream.format("kafka").options(**options).load(), committed_only)
+        reader = spark.readStream.format("kafka").options(**options)
+        return from_kafka(reader.load(), committed_only)
     records = stream_landing(spark, topic.location, TOPIC_RECORDS)
     records = records.where(F.col("topic") == topic.name)
     return records.where("txn_committed") if committed_only else records

@@ -78,12 +78,13 @@ class SilenceAlerts(MicroBatchJob):
     timeout_ms: int = 5000
 
     def prepare(self, readings: DataFrame) -> DataFrame:
-        return readings.selectExpr("id", "unix_millis(arrival_time) AS last_seen_ms", "seq AS last_seq")
+        sign = "unix_millis(arrival_time) AS last_seen_ms", "seq AS last_seq"
+        return readings.selectExpr("id", *sign)
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
         batch.raise_marks(rows, clock="last_seen_ms")
-        timers = uncancelled_timers(stacked(rows, batch.carried("pending")), ["id"], self.timeout_ms)
+        signs = stacked(rows, batch.carried("pending"))
+        timers = batch.cache(uncancelled_timers(signs, ["id"], self.timeout_ms))
         overdue = F.col("deadline_ms") < batch.mark("clock")
-        timers = batch.cache(timers)
         batch.append(self.output, timers.where(overdue))
         batch.carry("pending", timers.where(~overdue).drop("deadline_ms"))

@@ -1,6 +1,6 @@
 """Windows and sessions over the receiver's clock."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from gaugeflow.functions import folds
 from gaugeflow.functions.folds import Folds
 from gaugeflow.operators.frames import stacked
+from gaugeflow.operators.user_code import Aggregator, aggregate_with
 from gaugeflow.operators.windows import BOUNDS, TimeWindows, assign_windows, sessions
 from gaugeflow.streaming.job import LineJob, MicroBatchJob
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
 @dataclass(frozen=True, kw_only=True)
-class ArrivalWindowSums(LineJob):
-    """Keep the count and summed level of each sensor per window of arrival time.
+class ArrivalWindowJob(LineJob):
+    """A job that keeps one row per sensor and window of arrival time.
 
     A wall clock can step back by any amount, so the windows never close. Each micro-batch upserts
     those it touches into `output`, a `KeyedTable`, and the job has no state besides that table.
@@ -27,21 +28,42 @@ class ArrivalWindowSums(LineJob):
     slide_s: int | None = None
     offset_s: int = 0
 
-    def aggregates(self) -> Folds:
-        return {"n": folds.count(), "vc_sum": folds.total("vc")}
+    def windowed(self, readings: DataFrame) -> DataFrame:
+        windows = TimeWindows(self.size_s, self.slide_s, self.offset_s)
+        return assign_windows(readings, F.unix_seconds("arrival_time"), windows)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ArrivalWindowSums(ArrivalWindowJob):
+    """Keep each sensor's `aggregates` per window of arrival time: by default, count and sum."""
+
+    aggregates: Folds = field(default_factory=folds.count_and_sum)
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        windows = TimeWindows(self.size_s, self.slide_s, self.offset_s)
-        windowed = assign_windows(rows, F.unix_seconds("arrival_time"), windows)
-        batch.fold_into(self.output, self.keys, windowed, self.aggregates(), "window_start")
+        windowed = self.windowed(rows)
+        batch.fold_into_windows(self.output, self.keys, windowed, self.aggregates, ["seq"])
 
 
 @dataclass(frozen=True, kw_only=True)
-class ArrivalWindowLists(ArrivalWindowSums):
+class ArrivalWindowLists(ArrivalWindowJob):
     """Keep each sensor's readings per window of arrival time, as an array in `seq` order."""
 
-    def aggregates(self) -> Folds:
-        return {"n": folds.count(), "members": folds.sorted_list(F.struct("seq", "ts", "vc"))}
+    def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
+        listed = {"n": folds.count(), "members": folds.sorted_list(F.struct("seq", "ts", "vc"))}
+        batch.fold_into_windows(self.output, self.keys, self.windowed(rows), listed)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ArrivalWindowAggregate(ArrivalWindowJob):
+    """Keep the `result` of the caller's `aggregator` over each sensor's levels per window."""
+
+    aggregator: Aggregator
+
+    def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
+        windowed = self.windowed(rows)
+        stored = batch.stored_windows(self.output, self.keys, windowed)
+        results = aggregate_with(windowed, self.keys, "vc", self.aggregator, stored)
+        batch.upsert(self.output, self.keys, results)
 
 
 @dataclass(frozen=True, kw_only=True)

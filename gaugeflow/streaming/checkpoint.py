@@ -6,6 +6,7 @@
     done/<batch>       written last by each micro-batch; holds its marks
     final              once the feed has ended, the number of the last micro-batch
     closed             present if that micro-batch had no input left to take
+    _owner             a random name, which the job's outputs carry too
 """
 
 import uuid
@@ -32,6 +33,8 @@ class Checkpoint:
         self.carried = cache(lambda name: Folder(spark, self.root / f"carried/{name}"))
         self.table = cache(partial(KeyedTable, spark))
         self.final_id = int(self.root.read_text(_FINAL)) if _FINAL in self.root else None
+        self.root.publish_text(_OWNER, uuid.uuid4().hex)
+        self._owner = self.root.read_text(_OWNER)
         self._claimed: set[str] = set()
 
     def is_done(self, batch_id: int) -> bool:
@@ -63,10 +66,9 @@ class Checkpoint:
         """
         if path in self._claimed:
             return
-        self.root.publish_text(_OWNER, uuid.uuid4().hex)
-        output, owner = Folder(self.root.spark, path), self.root.read_text(_OWNER)
-        output.publish_text(_OWNER, owner)
-        if output.read_text(_OWNER) != owner:
+        output = Folder(self.root.spark, path)
+        output.publish_text(_OWNER, self._owner)
+        if output.read_text(_OWNER) != self._owner:
             raise ValueError(f"{path} was written under another checkpoint; choose a new folder")
         self._claimed.add(path)
 

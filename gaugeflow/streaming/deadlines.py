@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
 from gaugeflow.functions.clock import shifted
-from gaugeflow.operators.deadlines import clock_ticks, fire_by_event_time, set_timers
-from gaugeflow.operators.frames import having_keys
+from gaugeflow.operators.deadlines import (
+    cancelled_in_time,
+    clock_ticks,
+    fire_by_event_time,
+    set_timers,
+    timer_requests,
+)
+from gaugeflow.operators.frames import having_keys, stacked
 from gaugeflow.operators.scan import totals
 from gaugeflow.sinks.tables import near, read_appended
 from gaugeflow.streaming.job import LineJob
@@ -20,21 +26,29 @@ class EventDeadlines(LineJob):
     """Let each reading set a timer in event time, and append it when the feed has passed it.
 
     `deadline` is a SQL expression over a reading's `id`, `ts` and `vc` that gives epoch seconds,
-    or null for no timer. A timer fires once the feed is more than `disorder_s` beyond it.
+    or null for no timer. `cancel` names in the same way a pending timer that the reading removes.
+    A timer fires once the feed is more than `disorder_s` beyond it.
     """
 
     deadline: str = "try_add(ts, 5 - pmod(ts, 5))"
+    cancel: str | None = None
     disorder_s: int = 3
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        batch.raise_marks(rows, ts="ts")
-        deadline = F.expr(self.deadline).cast("bigint")
-        timers = batch.cache(set_timers(rows, ["id"], deadline, batch.carried("pending")))
-        passed = F.col("deadline") < shifted(batch.mark_before("ts"), -self.disorder_s)
-        overdue = self._never_fired(timers.where(passed), batch)
-
-        ahead = timers.where(~F.coalesce(passed, F.lit(False)))
         ticks = batch.cache(clock_ticks(rows))
+        batch.raise_marks(ticks, ts="time")
+        watermark = shifted(batch.mark_before("ts"), -self.disorder_s)
+        passed = F.coalesce(F.col("deadline") < watermark, F.lit(False))
+
+        cancelled = None
+        if self.cancel is not None:
+            cancels = timer_requests(rows, ["id"], F.expr(self.cancel)).where(~passed)
+            cancelled = cancelled_in_time(cancels, ["id"], ticks, self.disorder_s)
+        requests = timer_requests(rows, ["id"], F.expr(self.deadline))
+        requests = stacked(requests, batch.carried("pending"))
+        timers = batch.cache(set_timers(requests, ["id"], cancelled))
+
+        overdue, ahead = self._never_fired(timers.where(passed), batch), timers.where(~passed)
         outcome = batch.cache(fire_by_event_time(ahead, ticks, self.disorder_s))
         at_once = overdue.withColumn("fired_seq", F.col("set_seq"))
         batch.append(self.output, outcome.where("fired_seq IS NOT NULL").unionByName(at_once))
@@ -71,5 +85,6 @@ class ArrivalDeadlines(LineJob):
 
         due = F.col("deadline_ms") <= batch.mark("clock")
         batch.append(self.output, timers.where(due & ~F.col("fired")).drop("fired"))
-        may_recur = F.col("deadline_ms") - self.delay_ms >= batch.mark("clock") - self.clock_slack_ms
+        earliest_to_come = batch.mark("clock") - self.clock_slack_ms + self.delay_ms
+        may_recur = F.col("deadline_ms") >= earliest_to_come
         batch.carry("timers", timers.where(~due | may_recur).withColumn("fired", due))

@@ -78,7 +78,8 @@ class EventWindows(LineJob):
         known = stacked(in_time, batch.carried("open"))
         closed = batch.hold_until("open", known, has_passed(batch.mark("ts"), self.disorder_s))
         listing = pairs_text(members("seq", "ts", "vc"), "ts", "vc").alias("members")
-        batch.append(self.output, closed.groupBy("id", *BOUNDS).agg(F.count("*").alias("n"), listing))
+        windows = closed.groupBy("id", *BOUNDS).agg(F.count("*").alias("n"), listing)
+        batch.append(self.output, windows)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -95,10 +96,12 @@ class LateReadings(LineJob):
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         windowed = assign_windows(marked(rows, batch), "ts", TimeWindows(self.size_s))
-        judged = batch.cache(windowed.withColumn("verdict", verdict(self.disorder_s, self.lateness_s)))
+        outcome = verdict(self.disorder_s, self.lateness_s)
+        judged = batch.cache(windowed.withColumn("verdict", outcome))
         too_late = F.col("verdict") == DROPPED
         watermark = watermark_ms("mark", self.disorder_s).alias("watermark_ms")
-        batch.append(self.late, judged.where(too_late).select(*rows.columns, "window_start", watermark))
+        missed = judged.where(too_late).select(*rows.columns, "window_start", watermark)
+        batch.append(self.late, missed)
         self.on_accepted(judged.where(~too_late).drop("mark"), batch)
 
     def on_accepted(self, judged: DataFrame, batch: MicroBatch) -> None:
@@ -112,7 +115,7 @@ class WindowRevisions(LateReadings):
     holds_back = True
 
     def on_accepted(self, judged: DataFrame, batch: MicroBatch) -> None:
-        sums = {"n": folds.count(), "vc_sum": folds.total("vc")}
+        sums = folds.count_and_sum()
         news = {**sums, "unsent": folds.highest(F.lit(True))}
         steps = batch.cache(revision_steps(judged, ["id"], news, batch.carried("open")))
         fired = has_passed(batch.mark("ts"), self.disorder_s) | F.lit(batch.final)
@@ -147,7 +150,7 @@ class OrderedFeedWindows(MicroBatchJob):
             "n_dropped": folds.count(dropped),
             "vc_sum": folds.total(F.when(~dropped, F.col("vc"))),
         }
-        batch.fold_into(self.output, self.keys, windowed, counts, "window_start")
+        batch.fold_into_windows(self.output, self.keys, windowed, counts)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -175,9 +178,10 @@ class ParityWindows(LineJob):
         outcome = verdict(0, self.lateness_s)
         counts = {f"n_{name}": folds.count(outcome == name) for name in (ON_TIME, LATE, DROPPED)}
         windows = totals(windowed, ["parity", *BOUNDS], [], counts, batch.carried("open"))
-        closed = batch.hold_until("open", windows, has_passed(batch.mark("progress"), self.lateness_s))
+        is_closed = has_passed(batch.mark("progress"), self.lateness_s)
+        closed = batch.hold_until("open", windows, is_closed)
         sums = {name: folds.total(name) for name in counts}
-        batch.fold_into(self.output, self.keys, closed, sums, "window_start")
+        batch.fold_into_windows(self.output, self.keys, closed, sums)
 
     def _with_progress(self, ticks: DataFrame, batch: MicroBatch) -> DataFrame:
         arrival_ms = F.unix_millis("arrival_time")

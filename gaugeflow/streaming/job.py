@@ -12,18 +12,28 @@ to one checkpoint: start over with new folders for both.
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.operators.parsing import accepted, parse_readings, rejected
+from gaugeflow.session import SHUFFLE_PARTITIONS, session_settings
 from gaugeflow.streaming.checkpoint import PROGRESS, Checkpoint
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 _FINISHED = "the job was finished and takes no more input"
 
+# What a step caches lives for seconds, which repays neither compression nor many small partitions.
+_STEP_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
+_starting = Lock()
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
@@ -34,6 +44,8 @@ class StreamJob(ABC):
 
     checkpoint: str
     trigger_s: int = 10
+    partitions: int | None = None
+    """Overrides the session's shuffle partitions. Spark's state keeps those of the first run."""
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -41,19 +53,23 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
         """Run a micro-batch every `trigger_s` seconds until the returned query is stopped."""
-        return self._launch(self.writer(*streams), processingTime=f"{self.trigger_s} seconds")
+        writer = self.writer(*streams).trigger(processingTime=f"{self.trigger_s} seconds")
+        return self._launch(streams[0].sparkSession, writer)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has landed, then stop."""
-        self._launch(self.writer(*streams), availableNow=True).awaitTermination()
+        writer = self.writer(*streams).trigger(availableNow=True)
+        self._launch(streams[0].sparkSession, writer).awaitTermination()
 
     def finish(self, *streams: DataFrame) -> None:
         """Catch up with a feed that has ended, and emit whatever the job still holds back."""
         self.catch_up(*streams)
 
-    def _launch(self, writer: DataStreamWriter, **trigger) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", f"{self.checkpoint}/{PROGRESS}")
-        return writer.trigger(**trigger).start()
+    def _launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        # A query takes its own copy of the session's settings as it starts.
+        own = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
+        with _starting, session_settings(spark, own):
+            return writer.start(checkpointLocation=f"{self.checkpoint}/{PROGRESS}")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -88,7 +104,8 @@ class MicroBatchJob(StreamJob):
             self.catch_up(*streams)
         checkpoint.make_next_batch_final()
         # Unlike `availableNow`, `once` puts all that is left into a single micro-batch.
-        self._launch(self._stepping(streams, checkpoint), once=True).awaitTermination()
+        writer = self._stepping(streams, checkpoint).trigger(once=True)
+        self._launch(spark, writer).awaitTermination()
         if not checkpoint.is_done(checkpoint.final_id):
             no_rows = [spark.createDataFrame([], stream.schema).limit(0) for stream in streams]
             self._close_with(no_rows, checkpoint)
@@ -115,9 +132,11 @@ class MicroBatchJob(StreamJob):
             if batch_id == interrupted_id and self.output_mode != "append":
                 # An aggregate saves its state as its rows are read, which a repeat may not do.
                 rows.write.format("noop").mode("append").save()
-            MicroBatch(checkpoint, rows.sparkSession, batch_id).run(self.step, rows)
+            with session_settings(rows.sparkSession, _STEP_SETTINGS):
+                MicroBatch(checkpoint, rows.sparkSession, batch_id).run(self.step, rows)
 
-        return self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(on_batch)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(on_batch)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -107,26 +107,41 @@ class MicroBatch:
     def append(self, path: str | None, rows: DataFrame) -> None:
         """Add rows to an output table. Without a path they are not wanted."""
         if path is not None:
-            self._checkpoint.claim(path)
-            self.write(partial(append_batch, rows, path, self.id))
+            self._write_output(path, partial(append_batch, rows, path, self.id))
 
     def upsert(self, path: str, keys: Sequence[str], changes: DataFrame) -> None:
         """Insert or replace rows of an output `KeyedTable`."""
-        self._checkpoint.claim(path)
-        self.write(partial(self._checkpoint.table(path, tuple(keys)).upsert, changes, self.id))
+        table = self._checkpoint.table(path, tuple(keys))
+        self._write_output(path, partial(table.upsert, changes, self.id))
 
-    def fold_into(
-        self, path: str, keys: Sequence[str], rows: DataFrame, folds: Folds, time_key: str
-    ) -> None:
-        """Add rows to the totals in an output `KeyedTable`, upserting the keys that change."""
+    def stored_windows(self, path: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
+        """What an output `KeyedTable` with the key `window_start` holds for the keys of `rows`."""
         table = self._checkpoint.table(path, tuple(keys))
-        stored = table.lookup(rows.select(*keys), before=self.id, time_key=time_key)
-        self.upsert(path, keys, totals(rows, keys, [], folds, stored))
+        return table.lookup(rows.select(*keys), before=self.id, time_key="window_start")
+
+    def fold_into_windows(
+        self,
+        path: str,
+        keys: Sequence[str],
+        rows: DataFrame,
+        folds: Folds,
+        order: Sequence[str] = (),
+    ) -> None:
+        """Add rows to the totals in such a table, and upsert the windows that change."""
+        stored = self.stored_windows(path, keys, rows)
+        self.upsert(path, keys, totals(rows, keys, order, folds, stored))
 
     def write(self, action: Callable[[], None]) -> None:
         """Add any other write. It must be safe to repeat."""
         self._writes.append(action)
 
+    def _write_output(self, path: str, action: Callable[[], None]) -> None:
+        def claim_and_write() -> None:
+            self._checkpoint.claim(path)
+            action()
+
+        self.write(claim_and_write)
+
     def _commit(self) -> None:
         run_together(self.spark, self._writes)
         self._checkpoint.done.publish_text(str(self.id), json.dumps(self._after))

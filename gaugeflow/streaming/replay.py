@@ -1,6 +1,7 @@
 """Replaying recorded feeds through a streaming job, to backfill or to rehearse a change."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 from math import ceil
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from gaugeflow.operators.frames import array_literal, sorted_sample, with_rank_among
-from gaugeflow.session import run_together
+from gaugeflow.session import SHUFFLE_PARTITIONS, run_together
 from gaugeflow.sources.feeds import read_feed, stream_landing
 from gaugeflow.storage import Folder
 from gaugeflow.streaming.job import StreamJob
 
 INSTALMENT_ROWS_SETTING = "spark.gaugeflow.instalmentRows"
 _INSTALMENT_ROWS = 5 * 10**9
-_MIN_FILE_ROWS = 10_000
+_MIN_TASK_ROWS = 10_000
 _SAMPLES_PER_INSTALMENT = 200
 
 
@@ -51,7 +52,10 @@ class Replay:
         self._cuts = sorted({sample[place].position for place in places}) if sample else []
         # Enough files to give every core a share of each instalment.
         cores = self._spark.sparkContext.defaultParallelism
-        self._file_rows = max(_MIN_FILE_ROWS, ceil(1.1 * row_count / count / cores))
+        self._file_rows = max(_MIN_TASK_ROWS, ceil(1.1 * row_count / count / cores))
+        # Each state partition costs files in every micro-batch, so a small recording gets few.
+        useful_partitions = max(cores, row_count // _MIN_TASK_ROWS)
+        self._partitions = min(int(self._spark.conf.get(SHUFFLE_PARTITIONS)), useful_partitions)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *feeds: str, **options) -> Self:
@@ -76,6 +80,7 @@ class Replay:
 
         Pass `streams` only if the job reads the `landings` in a way of its own.
         """
+        job = replace(job, partitions=job.partitions or self._partitions)
         streams = streams or [
             stream_landing(self._spark, landing.path, table.schema)
             for table, landing in zip(self.tables, self.landings)

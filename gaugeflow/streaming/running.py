@@ -19,15 +19,11 @@ from gaugeflow.streaming.job import LineJob, StreamJob, UpsertJob
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
-def _count_and_sum() -> Folds:
-    return {"n": folds.count(), "vc_sum": folds.total("vc")}
-
-
 @dataclass(frozen=True, kw_only=True)
 class RunningAggregate(LineJob):
     """Append every reading with its sensor's `aggregates` so far: by default, count and sum."""
 
-    aggregates: Folds = field(default_factory=_count_and_sum)
+    aggregates: Folds = field(default_factory=folds.count_and_sum)
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         saved = batch.recall("totals", ["id"], rows.select("id"))
@@ -85,8 +81,10 @@ class CountWindows(LineJob):
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         saved = batch.recall("recent", ["id"], rows.select("id"))
-        counted = saved and saved.select("id", F.array_max("recent.row_no").alias("row_no"))
-        earlier = saved and saved.select("id", F.inline("recent"))
+        counted = earlier = None
+        if saved is not None:
+            counted = saved.select("id", F.array_max("recent.row_no").alias("row_no"))
+            earlier = saved.select("id", F.inline("recent"))
         readings = rows.selectExpr("seq", "id", "ts", "vc", "true AS is_new")
         numbered = running(readings, ["id"], ["seq"], {"row_no": folds.count()}, counted)
         known = stacked(batch.cache(numbered), earlier)

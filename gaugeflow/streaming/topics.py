@@ -127,13 +127,12 @@ class TopicWindowTotals(ConsumerJob):
         parsed = batch.cache(parse_readings(lines).drop("line"))
         batch.append(self.rejects, rejected(parsed))
         windowed = assign_windows(accepted(parsed), "ts", TimeWindows(self.size_s))
-        sums = {"n": folds.count(), "vc_sum": folds.total("vc")}
-        batch.fold_into(self.output, self.keys, windowed, sums, "window_start")
+        batch.fold_into_windows(self.output, self.keys, windowed, folds.count_and_sum())
 
 
 @dataclass(frozen=True, kw_only=True)
 class PublishLines(StreamJob):
-    """Publish every line as one record. With `keyed`, its key is the text before the first comma."""
+    """Publish every line as a record. With `keyed`, its key is the text before the first comma."""
 
     feeds = ("sensor_lines",)
 

@@ -68,7 +68,8 @@ class TrendingWords(MicroBatchJob):
         words = tokenize(windowed).where("word != ''")
         count = {"n": folds.count()}
         counts = totals(words, ["window_end", "word"], [], count, batch.carried("open"))
-        ended = batch.hold_until("open", counts, has_passed(batch.mark("clock"), self.clock_slack_s))
+        has_ended = has_passed(batch.mark("clock"), self.clock_slack_s)
+        ended = batch.hold_until("open", counts, has_ended)
         batch.append(self.output, most_frequent(ended, "word", self.top))
 
 

@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gaugeflow.operators.pieces import MIN_PIECE_ROWS_SETTING
-from gaugeflow.session import build_session
+from gaugeflow.session import SHUFFLE_PARTITIONS, build_session, session_settings
 from tests import odd_feeds
-from tests.helpers import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "gaugeflow-tests",
         {
             "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
+            SHUFFLE_PARTITIONS: "8",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
             "spark.checkpoint.dir": str(scratch / "shared"),
@@ -50,5 +49,5 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_batches(spark) -> Iterator[None]:
     """Fewer tasks and the usual piece size, for tests that run many micro-batches of a few rows."""
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2", MIN_PIECE_ROWS_SETTING: "1000"}):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "2", MIN_PIECE_ROWS_SETTING: "1000"}):
         yield

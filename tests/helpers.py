@@ -1,7 +1,6 @@
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -42,20 +41,6 @@ def parse_reading(line: str) -> tuple[str, int, int] | None:
     return None
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name)
-            if value is not None:
-                spark.conf.set(name, value)
-
-
 class Landing:
     """A folder into which a test drops the rows of one feed, a file at a time."""
 

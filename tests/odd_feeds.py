@@ -16,7 +16,8 @@ INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 IDS = ["s1"] * 8 + ["s2", "s2", "s3", "S1", " s1", "s1 ", "", '"q"/=', "水位", "x" * 400, "\ufeffs1"]
 BROKEN_LINES = [
     *("", " ", "s1", "s1,1", "id,ts,vc", "s1;1;2", "s1,,", "s1,null,3", "s1,1.0,3", "s1, 1,3"),
-    *("s1,1,3 ", "s1,1,3\u2028", "s1,1,\t3", "s1,+-1,3", "s1,-,3", "s1,١,3", "s1,1,0x1", "s1,1e1,3"),
+    *("s1,1,3 ", "s1,1,3\N{LINE SEPARATOR}", "s1,1,\t3", "s1,+-1,3", "s1,-,3"),
+    *("s1,\N{ARABIC-INDIC DIGIT ONE},3", "s1,1,0x1", "s1,1e1,3"),
     *("s1,1,2147483648", "s1,9223372036854775808,3", "\ufeff", "s1,1,2s2,3,4", "\0", "z" * 5000),
 ]
 BROKEN_NUMBERS = ["", " 7", "7 ", "7.0", "seven", "+", "2147483648", "-2147483649", "7\x85", "７"]
@@ -38,7 +39,12 @@ _COLUMNS = {
     "threshold_rules": _LINES,
     "number_lines": _LINES,
     "text_lines": _LINES,
-    "keepalives": {"seq": pa.int64(), "id": pa.string(), "ts": pa.int32(), "arrival_time": _INSTANT},
+    "keepalives": {
+        "seq": pa.int64(),
+        "id": pa.string(),
+        "ts": pa.int32(),
+        "arrival_time": _INSTANT,
+    },
     "site_labels": {"site_id": pa.int64(), "label": pa.string(), "arrival_time": _INSTANT},
     "site_tallies": {
         "site_id": pa.int64(),
@@ -103,7 +109,9 @@ class _Generator(random.Random):
         return form.format(self.choice(IDS), self.event_second(arrival_us), self.level())
 
     def number_line(self, number: int) -> str:
-        return self.choice(BROKEN_NUMBERS) if self.random() < 0.1 else f"{number:{self.choice('+-')}}"
+        if self.random() < 0.1:
+            return self.choice(BROKEN_NUMBERS)
+        return format(number, self.choice("+-"))
 
     def tick(self, arrival_us: int) -> str:
         second = self.event_second(arrival_us)
@@ -122,7 +130,8 @@ class _Generator(random.Random):
             damage = self.choice([b""] * 12 + [b"\xff", b"\xe6\xb0", b"\xf0\x9f\x98"])
             value = self.maybe(damage + self.sensor_line(arrival).encode())
             sent = arrival - 1000 * self.choice([0, 0, 9000, 10_000, 10_001, 30_000])
-            rows.append((*log, logs[log], self.maybe(b"k"), value, sent, self.random() > 0.1, arrival))
+            key, committed = self.maybe(b"k"), self.random() > 0.1
+            rows.append((*log, logs[log], key, value, sent, committed, arrival))
         return rows + self.choices(rows, k=60)
 
     def site_rows(self, hot_site: int, with_count: bool) -> list[tuple]:
@@ -137,7 +146,12 @@ class _Generator(random.Random):
         odd = [float("nan"), float("inf"), -float("inf"), 2.0**31, INT_MAX + 0.5, INT_MIN - 0.5]
         values = [*odd, float(INT_MIN), -0.5, -0.0, 0.5, 1.0, 1.9, 2.0]
         times = [0, -1, 18_000 * 10**6, 18_000 * 10**6 - 1, 1000 * START_MS, 1_741_487_400 * 10**6]
-        return [(1, self.maybe(self.choice(times)), self.maybe(self.choice(values))) for _ in range(200)]
+        return [
+            (1, self.maybe(self.choice(times)), self.maybe(self.choice(values))) for _ in range(200)
+        ]
+
+    def text_line(self, _arrival_us: int) -> str:
+        return " ".join(self.choices(WORDS, k=self.randint(0, 6)))
 
 
 def build(seed: int = 1) -> dict[str, list[tuple]]:
@@ -150,7 +164,7 @@ def build(seed: int = 1) -> dict[str, list[tuple]]:
         "sensor_lines": make.lines(600, make.sensor_line),
         "threshold_rules": make.lines(40, lambda _: make.number_line(make.level()))[3:],
         "number_lines": make.lines(300, make.tick),
-        "text_lines": make.lines(150, lambda _: " ".join(make.choices(WORDS, k=make.randint(0, 6)))),
+        "text_lines": make.lines(150, make.text_line),
         "keepalives": [
             (seq, make.maybe(make.choice(IDS)), make.choice(timeouts), arrival)
             for seq, arrival in make.arrivals(300)

@@ -41,10 +41,15 @@ def test_jobs_chain_from_text_files_to_rankings(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, text in (("b", "s,1,7\ns,2,8\ns,3,8\n"), ("a", "s,4,9\ns,3,7\njunk\n")):
         (tmp_path / "in" / name).write_text(text)
-        run(f"receive-lines --input {tmp_path}/in --output {tmp_path}/lines"
-            f" --checkpoint {tmp_path}/received --mode catch-up")
-    run(f"top-levels --input {tmp_path}/lines --output {tmp_path}/top --rejects {tmp_path}/bad"
-        f" --checkpoint {tmp_path}/ranked --size-s 4 --slide-s 4 --disorder-s 0 --top 1 --mode finish")
+        run(
+            f"receive-lines --input {tmp_path}/in --output {tmp_path}/lines"
+            f" --checkpoint {tmp_path}/received --mode catch-up"
+        )
+    run(
+        f"top-levels --input {tmp_path}/lines --output {tmp_path}/top --rejects {tmp_path}/bad"
+        f" --checkpoint {tmp_path}/ranked --mode finish"
+        " --size-s 4 --slide-s 4 --disorder-s 0 --top 1"
+    )
     assert bag(read_appended(spark, f"{tmp_path}/top")) == bag([(4, 1, 8, 2), (8, 1, 9, 1)])
     assert bag(read_appended(spark, f"{tmp_path}/bad").select("seq", "line")) == bag([(6, "junk")])
 
@@ -53,8 +58,10 @@ def test_jobs_chain_from_text_files_to_rankings(spark, tmp_path):
 def test_one_word_count_serves_tables_and_streams(spark, tmp_path, mode):
     landing = Landing(spark, tmp_path, "text_lines")
     landing.add_lines("a b", "a")
-    run(f"running-word-count --input {landing.folder} --output {tmp_path}/out"
-        f" --checkpoint {tmp_path}/checkpoint --mode {mode}")
+    run(
+        f"running-word-count --input {landing.folder} --output {tmp_path}/out"
+        f" --checkpoint {tmp_path}/checkpoint --mode {mode}"
+    )
     expected = [(1, 0, "a", 1), (1, 1, "b", 1), (2, 0, "a", 2)]
     assert bag(read_appended(spark, f"{tmp_path}/out")) == bag(expected)
 
@@ -62,9 +69,12 @@ def test_one_word_count_serves_tables_and_streams(spark, tmp_path, mode):
 def test_a_topic_is_relayed(spark, tmp_path):
     landing = Landing(spark, tmp_path, "topic_records")
     landing.add([(topic, 0, 0, None, b"x", 0, True, 0) for topic in ("levels", "notes")])
-    run(f"relay-topic --source levels@{landing.folder} --target copy@{tmp_path}/copy"
-        f" --checkpoint {tmp_path}/checkpoint --mode catch-up")
-    assert bag(read_appended(spark, f"{tmp_path}/copy").select("topic", "value")) == bag([("copy", b"x")])
+    run(
+        f"relay-topic --source levels@{landing.folder} --target copy@{tmp_path}/copy"
+        f" --checkpoint {tmp_path}/checkpoint --mode catch-up"
+    )
+    copies = read_appended(spark, f"{tmp_path}/copy")
+    assert bag(copies.select("topic", "value")) == bag([("copy", b"x")])
 
 
 def test_merging_the_same_late_rows_again_changes_nothing(spark, odd_dir, tmp_path):

@@ -43,7 +43,8 @@ def test_a_folder_removes_only_what_it_made(spark, tmp_path):
 def test_upserts_replace_rows_and_merge_their_folders(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], fan_in=2), {}
     for version, key in enumerate([1, None, 1, 2, None, 3, 1]):
-        changes = spark.range(1).select(F.lit(key).cast("int").alias("key"), F.lit(version).alias("v"))
+        changes = spark.range(version, version + 1).select(F.lit(key).cast("int"), "id")
+        changes = changes.toDF("key", "v")
         table.upsert(changes, version)
         table.upsert(changes.withColumn("v", F.lit(-1)), version)
         expected[key] = version
@@ -99,7 +100,9 @@ def test_broker_settings_and_columns(spark):
         "kafka.isolation.level": "read_committed",
         "kafka.group.id": "team",
     }
-    connector = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    connector = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     renamed = from_kafka(spark.createDataFrame([], connector), committed_only=True)
     assert renamed.dtypes == spark.createDataFrame([], TOPIC_RECORDS).dtypes
 
@@ -181,7 +184,8 @@ def disturb_staging(monkeypatch, failures: int) -> list:
 def test_a_retried_or_repeated_load_inserts_each_row_once(spark, table, monkeypatch):
     attempts = disturb_staging(monkeypatch, failures=3)
     for _ in range(2):
-        table.load(numbered(spark, "id string, ts bigint", [("a ", -1), ("a ", -1), ("a", None)]), "seq")
+        rows = numbered(spark, "id string, ts bigint", [("a ", -1), ("a ", -1), ("a", None)])
+        table.load(rows, "seq")
     assert len(attempts) == 4
     assert bag(table.read(spark, "ts")) == bag([("a ", -1), ("a ", -1), ("a", None)])
 

@@ -4,8 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import clock, folds, text
-from gaugeflow.operators import alerts, joins, lateness, layout, ranking, running, transforms, windows
-from gaugeflow.operators import scan
+from gaugeflow.operators import (
+    alerts,
+    joins,
+    lateness,
+    layout,
+    ranking,
+    running,
+    scan,
+    transforms,
+    windows,
+)
 from gaugeflow.operators.parsing import parse_readings
 from gaugeflow.operators.windows import TimeWindows
 from gaugeflow.plans.rankings import top_levels
@@ -76,7 +85,8 @@ def test_partition_sizes_show_where_remainders_went(spark):
 
 def test_a_running_field_keeps_the_first_row_and_a_running_row_moves_whole(spark):
     rows = numbered(spark, "ts int, vc int", [(None, None), (1, 4), (2, 11), (3, 11), (4, 8)])
-    one_field = scan.running(rows, [], ["seq"], running.one_field_folds(folds.highest, "vc", ["ts"]))
+    highest_level = running.one_field_folds(folds.highest, "vc", ["ts"])
+    one_field = scan.running(rows, [], ["seq"], highest_level)
     assert in_order(one_field, "ts", "vc") == [(None, None), (None, 4), *[(None, 11)] * 3]
     whole = scan.running(rows, [], ["seq"], running.highest_row_folds("vc", "seq", ["ts"]))
     assert in_order(whole, "best.ts", "best.vc") == [(None, None), (1, 4), *[(2, 11)] * 3]
@@ -133,7 +143,8 @@ def test_window_and_interval_joins_differ_at_the_edges(spark):
     left = spark.createDataFrame([("d", 4), ("e", 5), ("f", 8), (None, 1)], "id string, ts int")
     right = spark.createDataFrame([("d", 5), ("e", 9), ("f", 4), (None, 1)], "id string, ts int")
     assert bag(joins.window_join(left, right, ["id"], "ts", 5)) == bag([("e", 5, 5, 9)])
-    assert bag(joins.interval_join(left, right, ["id"], "ts", -4, 2)) == bag([("d", 4, 5), ("f", 8, 4)])
+    in_interval = joins.interval_join(left, right, ["id"], "ts", -4, 2)
+    assert bag(in_interval) == bag([("d", 4, 5), ("f", 8, 4)])
 
 
 def test_a_forgotten_level_counts_as_zero(spark):
@@ -150,7 +161,8 @@ def test_late_rows_revise_a_window_until_it_closes(spark):
     judged = judged.withColumn("verdict", lateness.verdict(3, 5))
     unpunctual = in_order(judged.where("verdict != 'on_time'"), "ts", "verdict")
     assert unpunctual == [(4, "late"), (6, "late"), (2, "dropped")]
-    revised = lateness.revisions(lateness.revision_steps(judged, [], {"n": folds.count()}), [], ["n"])
+    steps = lateness.revision_steps(judged, [], {"n": folds.count()})
+    revised = lateness.revisions(steps, [], ["n"])
     expected = [(0, 0, 4), (0, 1, 5), (0, 2, 6), (10, 0, 6)]
     assert bag(revised.select("window_start", "revision", "n")) == bag(expected)
 

@@ -20,6 +20,7 @@ few_examples = settings(
 keys = st.sampled_from(["hot", "hot", "hot", "", None])
 levels = st.sampled_from([None, -(2**31), -3, 0, 1, 2, 2, 9, 10, 2**31 - 1])
 readings = st.lists(st.tuples(keys, levels), min_size=20, max_size=150)
+span_lengths = st.sampled_from([0, 1, 2, 5, 90])
 moments = st.lists(st.tuples(keys, st.integers(-12, 12)), min_size=10, max_size=50)
 
 
@@ -63,8 +64,10 @@ def test_folds_continue_from_saved_totals(spark, rows):
 @given(rows=readings)
 def test_highest_values_so_far(spark, rows):
     earlier, later, cut = halves(spark, rows)
-    tops = running_highest(later, ["id"], ["seq"], "vc", 4, highest_values(earlier, ["id"], "vc", 4))
-    expected = [(*sorted(known(values), reverse=True), *[None] * 4)[:4] for values in histories(rows)]
+    saved = highest_values(earlier, ["id"], "vc", 4)
+    tops = running_highest(later, ["id"], ["seq"], "vc", 4, saved)
+    descending = (sorted(known(values), reverse=True) for values in histories(rows))
+    expected = [(*values, None, None, None, None)[:4] for values in descending]
     assert in_order(tops, "top1", "top2", "top3", "top4") == expected[cut:]
 
 
@@ -77,12 +80,13 @@ def test_histogram_so_far(spark, rows):
     for values in histories(rows)[cut:]:
         if values[-1] is not None:
             counts = Counter(known(values))
-            expected.append((counts[values[-1]], ",".join(f"{v}:{counts[v]}" for v in sorted(counts))))
+            listing = ",".join(f"{value}:{counts[value]}" for value in sorted(counts))
+            expected.append((counts[values[-1]], listing))
     assert in_order(listed, "n", "counts") == expected
 
 
 @few_examples
-@given(spans=st.lists(st.tuples(st.integers(0, 300), st.sampled_from([0, 1, 2, 5, 90])), min_size=30))
+@given(spans=st.lists(st.tuples(st.integers(0, 300), span_lengths), min_size=30))
 def test_long_spans_bridge_sessions_across_pieces(spark, spans):
     expected = []
     for start, length in sorted(span for span in spans if span[1] > 0):
@@ -90,7 +94,8 @@ def test_long_spans_bridge_sessions_across_pieces(spark, spans):
             expected.append([start, start, 0])
         expected[-1][1:] = max(expected[-1][1], start + length), expected[-1][2] + 1
     rows = numbered(spark, "ms bigint, gap int", spans).withColumn("at", F.timestamp_millis("ms"))
-    assert bag(sessions(rows, [], "at", F.col("gap"), {"n": folds.count()}, ["seq"])) == bag(expected)
+    found = sessions(rows, [], "at", F.col("gap"), {"n": folds.count()}, ["seq"])
+    assert bag(found) == bag(expected)
 
 
 @few_examples
@@ -114,7 +119,8 @@ def test_both_ways_to_the_latest_version_agree(spark, rows, versions):
     expected = [
         max((v for v in history if v[0] <= time), default=(None,) * 3)[1:] for _, time in rows
     ]
-    tables = numbered(spark, "id string, ts int", rows), numbered(spark, "note string, ts int", versions)
+    asking = numbered(spark, "id string, ts int", rows)
+    tables = asking, numbered(spark, "note string, ts int", versions)
     for max_inlined in (0, 1000):
         joined = latest_join(*tables, "ts", "seq", max_inlined)
         assert in_order(joined, "version.seq", "version.note") == expected

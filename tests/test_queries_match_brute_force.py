@@ -3,7 +3,6 @@
 import json
 import math
 import time
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from pathlib import Path
 

@@ -45,7 +45,8 @@ def results(request, spark, folders):
         rows = query(spark, folders[data])
         return rows.columns, bag(rows)
 
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    tests = [item for item in request.session.items if item.parent is request.node]
+    selected = [test.callspec.params for test in tests]
     pool = ThreadPoolExecutor(6)
     yield {(case["query"], case["data"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeflow.plans import lateness, running, timers, windows
+from gaugeflow.session import session_settings
 from gaugeflow.sinks.tables import KeyedTable, read_appended
 from gaugeflow.sources.feeds import read_feed
 from gaugeflow.storage import Folder
@@ -14,7 +15,7 @@ from gaugeflow.streaming.event_windows import EventWindows
 from gaugeflow.streaming.replay import INSTALMENT_ROWS_SETTING, Replay
 from gaugeflow.streaming.running import CountWindows, RunningTopLevels
 from gaugeflow.streaming.words import RunningWordCount, WordTotals
-from tests.helpers import Landing, bag, paths, run_sql, session_settings
+from tests.helpers import Landing, bag, paths, run_sql
 
 pytestmark = pytest.mark.usefixtures("small_batches")
 
@@ -52,12 +53,14 @@ def test_state_store_and_table_stay_in_step_after_a_crash(spark, tmp_path, monke
     crash(job.catch_up, landing.add_lines("a b a"), monkeypatch, *point)
     job.catch_up(landing.add_lines("a c"))
     job.catch_up(landing.stream)
-    assert bag(KeyedTable(spark, job.output, job.keys).read()) == bag([("a", 3), ("b", 1), ("c", 1)])
+    totals = KeyedTable(spark, job.output, job.keys).read()
+    assert bag(totals) == bag([("a", 3), ("b", 1), ("c", 1)])
 
 
 @pytest.mark.parametrize("point", [("done", False), ("done", True)])
 def test_finishing_survives_crashes_before_and_during_it(spark, tmp_path, monkeypatch, point):
-    landing, job = Landing(spark, tmp_path, "sensor_lines"), EventWindows(**paths(tmp_path, "output"))
+    landing = Landing(spark, tmp_path, "sensor_lines")
+    job = EventWindows(**paths(tmp_path, "output"))
     crash(job.catch_up, landing.add_lines("s,1,1"), monkeypatch, *point)
     crash(job.finish, landing.add_lines("s,2,2"), monkeypatch, *point)
     job.finish(landing.stream)
@@ -68,7 +71,7 @@ def test_a_new_checkpoint_cannot_write_into_an_old_output(spark, tmp_path):
     landing, output = Landing(spark, tmp_path, "text_lines"), str(tmp_path / "output")
     RunningWordCount(output=output, checkpoint=f"{tmp_path}/old").catch_up(landing.add_lines("a"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
-        RunningWordCount(output=output, checkpoint=f"{tmp_path}/new").catch_up(landing.add_lines("b"))
+        RunningWordCount(output=output, checkpoint=f"{tmp_path}/new").catch_up(landing.stream)
 
 
 @pytest.mark.parametrize(

@@ -12,7 +12,7 @@ from gaugeflow.operators.pieces import PIECE, Pieces
 from gaugeflow.operators.scan import running
 from gaugeflow.plans import alerts, joins, lateness, quality, rankings, transforms, windows
 from gaugeflow.plans import running as running_plans
-from tests.helpers import session_settings
+from gaugeflow.session import session_settings
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -60,7 +60,8 @@ def test_revisions_carry_on_across_restarts(spark, tmp_path):
 
 
 def test_windows_close_while_a_sender_is_idle(spark, tmp_path):
-    landing, job = Landing(spark, tmp_path, "number_lines"), ParityWindows(**paths(tmp_path, "output"))
+    landing = Landing(spark, tmp_path, "number_lines")
+    job = ParityWindows(**paths(tmp_path, "output"))
     job.catch_up(landing.add_lines("1", "2", "40"))
     assert bag(KeyedTable(spark, job.output, job.keys).read()) == bag([])
     job.catch_up(landing.add_lines("42", at_ms=5000))
@@ -77,6 +78,15 @@ def test_a_timer_by_the_callers_rule_fires_once(spark, tmp_path):
     assert carried(spark, job, "pending").isEmpty()
 
 
+def test_a_timer_can_be_cancelled_until_it_is_due(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "sensor_lines")
+    rules = {"deadline": "if(vc > 0, 5, NULL)", "cancel": "if(vc < 0, 5, NULL)"}
+    job = EventDeadlines(**rules, **paths(tmp_path, "output"))
+    job.catch_up(landing.add_lines("again,1,1", "gone,1,1", "just,1,1", "kept,1,1", "again,2,-1"))
+    job.catch_up(landing.add_lines("gone,2,-1", "again,3,1", "just,9,-1", "kept,9,-1"))
+    assert written(spark, job.output) == [("again", 5, 7, 8), ("kept", 5, 4, 8)]
+
+
 def test_another_sensors_reading_reveals_a_silence(spark, tmp_path):
     landing, job = Landing(spark, tmp_path, "readings"), SilenceAlerts(**paths(tmp_path, "output"))
     job.catch_up(landing.add([reading(1, "quiet", 0), reading(2, "b", 0), reading(3, "c", 0, 5)]))
@@ -109,7 +119,8 @@ def test_a_running_job_takes_up_a_rule_that_lands_after_its_readings(spark, tmp_
         query.processAllAvailable()
     finally:
         query.stop()
-    assert written(spark, job.output, "vc", "threshold", "rule_seq") == [(11, 10, None), (25, 20, 2)]
+    alerts = written(spark, job.output, "vc", "threshold", "rule_seq")
+    assert alerts == [(11, 10, None), (25, 20, 2)]
     assert written(spark, job.rejects, "feed", "line") == [("rules", "high")]
     assert [path.name for path in Path(job.checkpoint, "carried/waiting").iterdir()] == ["2"]
 
@@ -161,7 +172,9 @@ def test_strict_ingest_fails_before_it_writes(spark, tmp_path):
     ("operator", "expected"),
     [
         (
-            lambda rows: aggregate_windows(rows, ["id"], "event_time", TimeWindows(10), n=F.count("*")),
+            lambda rows: aggregate_windows(
+                rows, ["id"], "event_time", TimeWindows(10), n=F.count("*")
+            ),
             [("s", 100, 110, 2), ("s", 110, 120, 1)],
         ),
         (

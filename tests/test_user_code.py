@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.keyed_process import Process, process_by_key
 from gaugeflow.operators.transforms import by_tag
 from gaugeflow.operators.user_code import Aggregator, aggregate_with, flat_map, map_with_lifecycle
-from gaugeflow.sinks.tables import read_appended, stored
+from gaugeflow.sinks.tables import KeyedTable, read_appended, stored
+from gaugeflow.streaming.arrival_windows import ArrivalWindowAggregate
 from gaugeflow.streaming.running import ProcessSensors
 from tests.helpers import Landing, bag, numbered, paths
 
@@ -21,19 +22,23 @@ def logged_map(folder, apply):
     def set_up(task_index):
         return (folder / str(task_index)).open("x")
 
-    return map_with_lifecycle("id", set_up=set_up, apply=apply, clean_up=clean_up, result_type="long")
+    return map_with_lifecycle(
+        "id", set_up=set_up, apply=apply, clean_up=clean_up, result_type="long"
+    )
 
 
 def test_set_up_and_clean_up_run_once_per_task(spark, tmp_path):
     doubled = logged_map(tmp_path, lambda _log, number: 2 * number)
     rows = spark.range(0, 50_000, numPartitions=2).select(doubled.alias("x")).where("x % 4 = 0")
     assert rows.agg(F.sum("x")).first()[0] == sum(range(0, 100_000, 4))
-    assert {log.name: log.read_text() for log in tmp_path.iterdir()} == {"0": "closed", "1": "closed"}
+    logs = {log.name: log.read_text() for log in tmp_path.iterdir()}
+    assert logs == {"0": "closed", "1": "closed"}
 
 
 def test_clean_up_runs_after_an_error(spark, tmp_path):
     with pytest.raises(PythonException, match="ZeroDivisionError"):
-        spark.range(0, 1, numPartitions=1).select(logged_map(tmp_path, lambda _, x: 1 // x)).collect()
+        inverse = logged_map(tmp_path, lambda _log, number: 1 // number)
+        spark.range(0, 1, numPartitions=1).select(inverse).collect()
     assert (tmp_path / "0").read_text() == "closed"
 
 
@@ -52,11 +57,22 @@ def test_each_tag_can_be_read_alone(spark, tmp_path):
 
 def test_accumulators_of_different_tasks_are_merged(spark):
     distinct = Aggregator(set, lambda seen, x: seen | {x}, set.union, sorted, "array<bigint>")
-    rows = spark.range(0, 90, numPartitions=4).selectExpr("nullif(id % 2, 0) AS odd", "id DIV 30 AS x")
-    results = aggregate_with(rows, ["odd"], "x", distinct, "seen").collect()
+    numbers = spark.range(0, 90, numPartitions=4)
+    rows = numbers.selectExpr("nullif(id % 2, 0) AS odd", "id DIV 30 AS x")
+    results = aggregate_with(rows, ["odd"], "x", distinct).drop("accumulator").collect()
     assert {row.odd: row[1:] for row in results} == {None: (45, [0, 1, 2]), 1: (45, [0, 1, 2])}
 
 
+def test_accumulators_carry_on_across_micro_batches(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "sensor_lines")
+    distinct = Aggregator(set, lambda seen, level: seen | {level}, set.union, len, "int")
+    job = ArrivalWindowAggregate(aggregator=distinct, **paths(tmp_path, "output"))
+    for lines in (["s,0,1", "s,0,2"], ["s,0,2", "s,0,3"]):
+        job.catch_up(landing.add_lines(*lines))
+    windows = KeyedTable(spark, job.output, job.keys).read()
+    assert bag(windows.drop("accumulator")) == bag([("s", 0, 10, 4, 3)])
+
+
 def checksum_process() -> Process:
     """It never forgets its start, and it changes its state in place."""
 
