@@ -1,7 +1,6 @@
 """Running the caller's stateful Python over each key's rows in order."""
 
 import pickle
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
@@ -81,7 +80,7 @@ def process_by_key(
     if rows.isStreaming:
         return _process_stream(rows, keys, order, process, schema)
 
-    starts: dict[tuple, _Progress] = {}
+    columns, starts = rows.columns, {}
     if split_hot_keys and (pieces := Pieces(rows, keys, order)).any_cut:
         rows, keys = pieces.label(rows), [*keys, PIECE]
         starts = _progress_at_cuts(rows, pieces, process)
@@ -89,7 +88,7 @@ def process_by_key(
     def walk(group: tuple, group_rows: Iterator[tuple]) -> Iterator[tuple]:
         return _Walk(process, starts.get(group)).over(group_rows)
 
-    return map_groups(rows, keys, order, walk, schema)
+    return map_groups(rows, keys, order, columns, walk, schema)
 
 
 def _progress_at_cuts(rows: DataFrame, pieces: Pieces, process: Process) -> dict[tuple, _Progress]:
@@ -99,34 +98,32 @@ def _progress_at_cuts(rows: DataFrame, pieces: Pieces, process: Process) -> dict
     ended differently than they assumed. Most processes soon forget where they started, so two
     passes are usually enough. For one that does not, later passes run one piece per key.
     """
-    hot_rows = rows.where(pieces.is_cut).persist()
+    hot_rows, initial = rows.where(pieces.is_cut).persist(), pickle.dumps(process.initial)
     try:
-        ends = _run_pieces(hot_rows, pieces, process, {})
-        initial = pickle.dumps(process.initial)
-        assumed = dict.fromkeys(ends, initial)
-        by_key = defaultdict(list)
-        for piece in sorted(ends, key=lambda piece: piece[-1]):
-            by_key[piece[:-1]].append(piece)
-
+        ends, assumed = _run_pieces(hot_rows, pieces, process, {}), {}
         for passes in count(1):
-            starts, rerun = {}, {}
-            for chain in by_key.values():
-                progress = _Progress(initial, 0)
-                for piece in chain:
-                    starts[piece] = progress
-                    progress = _Progress(ends[piece].state, progress.emitted + ends[piece].emitted)
-                wrong = [piece for piece in chain if starts[piece].state != assumed[piece]]
-                for piece in wrong if passes < _PARALLEL_PASSES else wrong[:1]:
-                    rerun[piece] = starts[piece].state
-            if not rerun:
+            starts = _chained(ends, initial)
+            wrong = [p for p, start in starts.items() if start.state != assumed.get(p, initial)]
+            if not wrong:
                 return starts
-            assumed |= rerun
-            chosen = hot_rows.where(F.col(PIECE).isin([piece[-1] for piece in rerun]))
+            if passes >= _PARALLEL_PASSES:
+                wrong = {piece[:-1]: piece for piece in reversed(wrong)}.values()
+            assumed |= {piece: starts[piece].state for piece in wrong}
+            chosen = hot_rows.where(F.col(PIECE).isin([piece[-1] for piece in wrong]))
             ends |= _run_pieces(chosen, pieces, process, assumed)
     finally:
         hot_rows.unpersist()
 
 
+def _chained(ends: dict[tuple, _Progress], initial: bytes) -> dict[tuple, _Progress]:
+    """Where each piece starts, in order, if the pieces before it end as in `ends`."""
+    starts, reached = {}, {}
+    for piece in sorted(ends, key=lambda piece: piece[-1]):
+        start = starts[piece] = reached.get(piece[:-1], _Progress(initial, 0))
+        reached[piece[:-1]] = _Progress(ends[piece].state, start.emitted + ends[piece].emitted)
+    return starts
+
+
 def _run_pieces(
     rows: DataFrame, pieces: Pieces, process: Process, states: dict[tuple, bytes]
 ) -> dict[tuple, _Progress]:
@@ -139,7 +136,8 @@ def _run_pieces(
         yield pickle.dumps(piece), *walk.progress
 
     schema = "piece binary, state binary, emitted bigint"
-    ends = map_groups(rows, [*pieces.keys, PIECE], pieces.order, end_of, schema).collect()
+    columns = [name for name in rows.columns if name != PIECE]
+    ends = map_groups(rows, [*pieces.keys, PIECE], pieces.order, columns, end_of, schema).collect()
     return {pickle.loads(end.piece): _Progress(bytes(end.state), end.emitted) for end in ends}
 
 

@@ -73,6 +73,8 @@ class Pieces:
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `PIECE`, which never falls along the order of a key."""
+        if self.keys and not self.any_cut:
+            return rows.withColumn(PIECE, F.lit(0))
         compared = [_KEY_HASH, *self.order] if self.keys else self.order
         bounds = {name: self._cuts[name] for name in compared}
         hashed = rows.withColumn(_KEY_HASH, self._key_hash)
@@ -87,14 +89,14 @@ class Pieces:
 
 
 def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:
-    """Evenly spaced positions of a sorted sample, within the keys that outgrow one piece.
+    """Evenly spaced positions of a sorted sample, within the keys that outgrow one partition.
 
     Each is the hash of its key and the whole position as JSON.
     """
     settings = positions.sparkSession.conf
-    row_count = positions.count()
+    row_count, partitions = positions.count(), int(settings.get(SHUFFLE_PARTITIONS))
     piece_count = min(
-        int(settings.get(SHUFFLE_PARTITIONS)) * _PIECES_PER_PARTITION,
+        partitions * _PIECES_PER_PARTITION,
         row_count // int(settings.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))),
         _MAX_PIECES,
     )
@@ -104,4 +106,5 @@ def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:
     sample = sampled.select(_KEY_HASH, F.to_json(F.struct("*"))).collect()
     stride = max(1, len(sample) // piece_count)
     sampled_rows = Counter(key_hash for key_hash, _ in sample)
-    return [row for row in sample[stride::stride] if sampled_rows[row[0]] > stride]
+    fair_share = max(stride, len(sample) / partitions)
+    return [row for row in sample[stride::stride] if sampled_rows[row[0]] > fair_share]

@@ -3,6 +3,7 @@
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,33 +26,48 @@ def map_rows(
 
     Rows stream through a batch at a time, so memory does not grow with the partition.
     """
-    struct = as_struct(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(chain.from_iterable(map(named_tuples, batches)))
-        for chunk in batched(results, _ROWS_PER_BATCH):
-            columns = zip(zip(*chunk, strict=True), arrow_schema.types, strict=True)
-            yield pa.record_batch([pa.array(*column) for column in columns], schema=arrow_schema)
-
-    return rows.mapInArrow(run, struct)
+    return _map_batches(
+        rows, lambda batches: convert(chain.from_iterable(map(named_tuples, batches))), schema
+    )
 
 
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
+    columns: Sequence[str],
     convert: Callable[[tuple, Iterator[tuple]], Iterable[tuple]],
     schema: Schema,
 ) -> DataFrame:
-    """Run `convert(key, rows)` on each group in order. Spark sorts; no group is held in memory."""
-    places = [rows.columns.index(key) for key in keys]
+    """Run `convert(key, rows)` on the `columns` of each group, in order.
+
+    Spark does the sorting, and no group is held in memory.
+    """
+
+    def with_keys(batch: pa.RecordBatch) -> Iterator[tuple[tuple, tuple]]:
+        key_values = zip(*(python_values(batch[key]) for key in keys))
+        return zip(key_values, named_tuples(batch.select(columns)))
+
+    def each_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, group in groupby(chain.from_iterable(map(with_keys, batches)), itemgetter(0)):
+            yield from convert(key, map(itemgetter(1), group))
+
+    arranged = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+    return _map_batches(arranged, each_group, schema)
+
+
+def _map_batches(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: Schema
+) -> DataFrame:
+    struct = as_struct(schema)
+    arrow_schema = to_arrow_schema(struct)
 
-    def each_group(task_rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, group in groupby(task_rows, lambda row: [row[place] for place in places]):
-            yield from convert(tuple(key), group)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(convert(batches), _ROWS_PER_BATCH):
+            columns = zip(zip(*chunk, strict=True), arrow_schema.types, strict=True)
+            yield pa.record_batch([pa.array(*column) for column in columns], schema=arrow_schema)
 
-    return map_rows(rows.repartition(*keys).sortWithinPartitions(*keys, *order), each_group, schema)
+    return rows.mapInArrow(run, struct)
 
 
 def named_tuples(batch: pa.RecordBatch) -> Iterator[tuple]:

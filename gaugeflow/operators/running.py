@@ -61,8 +61,7 @@ def running_histogram(
     entries = stacked(rows.withColumn("n", F.lit(1)), saved)
     entries = pieces.with_summaries(entries, lambda cut: _earlier_counts(cut, pieces, value))
     schema = StructType(list(rows.schema)).add("n", "long").add("counts", "string")
-    labelled = entries.select(*rows.columns, "n", PIECE)
-    return map_groups(labelled, [*keys, PIECE], order, _list_counts, schema)
+    return map_groups(entries, [*keys, PIECE], order, [*rows.columns, "n"], _list_counts, schema)
 
 
 def _earlier_counts(entries: DataFrame, pieces: Pieces, value: str) -> DataFrame:
@@ -82,7 +81,7 @@ def _earlier_counts(entries: DataFrame, pieces: Pieces, value: str) -> DataFrame
 def _list_counts(_key: tuple, entries: Iterator[tuple]) -> Iterator[tuple]:
     """Count along one piece. Entries without an order are earlier counts and are not listed."""
     values, counts, labels = [], [], []
-    for *row, weight, _piece in entries:
+    for *row, weight in entries:
         value = row[-1]
         place = bisect_left(values, value)
         if place == len(values) or values[place] != value:

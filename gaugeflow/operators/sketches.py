@@ -87,7 +87,7 @@ def frequent_values(summary: DataFrame, value: str, one_in: int) -> DataFrame:
     )
 
 
-def hot_values(rows: DataFrame, value: str, one_in: int = 50) -> list:
+def hot_values(rows: DataFrame, value: str, one_in: int) -> list:
     """The `frequent_values` of a table as a list, which has at most `2 * one_in` items."""
     frequent = frequent_values(frequency_summary(rows, value, one_in), value, one_in)
     return sorted(row[value] for row in frequent.collect())

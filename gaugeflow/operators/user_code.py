@@ -7,7 +7,6 @@ columns that it needs. Spark may run a task again, so the code must be safe to r
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -116,16 +115,17 @@ def aggregate_with(
         yield from drain()
 
     def merge(key: tuple, partials: Iterator[tuple]) -> Iterator[tuple]:
-        count, accumulator = reduce(
-            lambda a, b: (a[0] + b[0], aggregator.merge(a[1], b[1])),
-            ((partial[width], pickle.loads(partial[width + 1])) for partial in partials),
-        )
+        first = next(partials)
+        count, accumulator = first.n, pickle.loads(first.accumulator)
+        for other in partials:
+            count += other.n
+            accumulator = aggregator.merge(accumulator, pickle.loads(other.accumulator))
         yield *key, count, pickle.dumps(accumulator), aggregator.finish(accumulator)
 
     partial = "n bigint, accumulator binary"
     partials = map_rows(rows.select(*keys, value), accumulate, _extended(rows, keys, partial))
     schema = _extended(rows, keys, partial, f"result {aggregator.result_type}")
-    return map_groups(stacked(partials, saved).select(*partials.columns), keys, [], merge, schema)
+    return map_groups(stacked(partials, saved), keys, [], ["n", "accumulator"], merge, schema)
 
 
 def _extended(rows: DataFrame, columns: Sequence[str], *schemas: Schema) -> StructType:

@@ -91,7 +91,9 @@ def site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label of a site with every tally of it, whichever arrived first."""
     by_arrival = F.unix_millis("arrival_time")
     replay = Replay.of(spark, data_dir, "site_labels", "site_tallies", order=by_arrival)
-    labels, tallies = (tuple(hot_values(table, "site_id")) for table in replay.tables)
-    job = JoinSites(hot_label_sites=labels, hot_tally_sites=tallies, **job_paths(spark, "output"))
+    ways = 4 * replay.partitions
+    labels, tallies = (tuple(hot_values(table, "site_id", one_in=ways)) for table in replay.tables)
+    paths = job_paths(spark, "output")
+    job = JoinSites(hot_label_sites=labels, hot_tally_sites=tallies, ways=ways, **paths)
     replay.through(job)
     return read_appended(spark, job.output)

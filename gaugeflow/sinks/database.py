@@ -62,6 +62,9 @@ class Database:
             return cls(url, {name: value for name, value in settings.items() if value is not None})
         if not (or_embedded and is_local(spark)):
             raise ValueError(f"set {_SETTINGS}.url to a database that all executors can reach")
+        # Left alone, the embedded database writes a log into the working directory.
+        no_log = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+        spark._jvm.java.lang.System.setProperty(*no_log)
         return cls("jdbc:derby:memory:gaugeflow;create=true", text_type="VARCHAR(32672)")
 
     @contextmanager

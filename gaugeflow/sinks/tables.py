@@ -63,10 +63,21 @@ class KeyedTable:
     An upsert writes only the changed rows, to a folder named `<first>-<last>` after the upserts it
     holds, and readers take each key's newest row. Every `fan_in`-th upsert also absorbs the
     folders since the last such one, and so on upwards, which keeps the number of folders small.
+
+    If `time_key` names a key of epoch seconds, files are sorted by it, and a lookup skips the
+    periods that it does not need.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fan_in: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        time_key: str | None = None,
+        fan_in: int = 8,
+    ):
         self.keys = list(keys)
+        self._time_key = time_key
         self._folder = Folder(spark, path)
         self._fan_in = fan_in
         self._absorbed: list[str] = []
@@ -78,21 +89,18 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been written to {self._folder.path}")
         return self._newest(self._load(names), len(names)).drop(_VERSION)
 
-    def lookup(
-        self, wanted: DataFrame, before: int | None = None, time_key: str | None = None
-    ) -> DataFrame | None:
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame | None:
         """The rows that match `wanted` in some or all key columns; None if nothing was written.
 
-        `before` hides that upsert and later ones. Naming a key of epoch seconds as `time_key`
-        avoids reading periods that `wanted` does not touch.
+        `before` hides that upsert and later ones.
         """
         names = self._current_folders(before)
         if not names:
             return None
-        stored = self._load(names)
-        if time_key:
-            stored = stored.where(near(wanted, time_key))
-        return self._newest(having_keys(stored, wanted), len(names)).drop(_VERSION)
+        rows = self._load(names)
+        if self._time_key:
+            rows = rows.where(near(wanted, self._time_key))
+        return self._newest(having_keys(rows, wanted), len(names)).drop(_VERSION)
 
     def next_version(self) -> int:
         return max((_span(name)[1] + 1 for name in self._folder.names()), default=0)
@@ -111,6 +119,8 @@ class KeyedTable:
         absorbed = [name for name in self._current_folders() if _span(name)[0] >= first]
         rows = changes.withColumn(_VERSION, F.lit(version).cast("bigint"))
         rows = self._newest(stacked(rows, self._load(absorbed)), len(absorbed) + 1)
+        if self._time_key:
+            rows = rows.sortWithinPartitions(self._time_key)
         self._folder.publish(f"{first:010}-{version:010}", rows.write.parquet)
         self._absorbed = absorbed
 

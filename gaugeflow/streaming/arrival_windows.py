@@ -41,7 +41,7 @@ class ArrivalWindowSums(ArrivalWindowJob):
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         windowed = self.windowed(rows)
-        batch.fold_into_windows(self.output, self.keys, windowed, self.aggregates, ["seq"])
+        batch.fold_into(self.output, self.keys, windowed, self.aggregates, ["seq"])
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -50,7 +50,7 @@ class ArrivalWindowLists(ArrivalWindowJob):
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         listed = {"n": folds.count(), "members": folds.sorted_list(F.struct("seq", "ts", "vc"))}
-        batch.fold_into_windows(self.output, self.keys, self.windowed(rows), listed)
+        batch.fold_into(self.output, self.keys, self.windowed(rows), listed)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -61,7 +61,7 @@ class ArrivalWindowAggregate(ArrivalWindowJob):
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         windowed = self.windowed(rows)
-        stored = batch.stored_windows(self.output, self.keys, windowed)
+        stored = batch.current(self.output, self.keys, windowed)
         results = aggregate_with(windowed, self.keys, "vc", self.aggregator, stored)
         batch.upsert(self.output, self.keys, results)
 

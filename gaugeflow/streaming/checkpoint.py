@@ -11,7 +11,6 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import cache, partial
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +29,23 @@ class Checkpoint:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
         self.done = Folder(spark, self.root / "done")
-        self.carried = cache(lambda name: Folder(spark, self.root / f"carried/{name}"))
-        self.table = cache(partial(KeyedTable, spark))
         self.final_id = int(self.root.read_text(_FINAL)) if _FINAL in self.root else None
         self.root.publish_text(_OWNER, uuid.uuid4().hex)
         self._owner = self.root.read_text(_OWNER)
         self._claimed: set[str] = set()
+        self._carried: dict[str, Folder] = {}
+        self._tables: dict[str, KeyedTable] = {}
+
+    def carried(self, name: str) -> Folder:
+        if name not in self._carried:
+            self._carried[name] = Folder(self.root.spark, self.root / f"carried/{name}")
+        return self._carried[name]
+
+    def table(self, path: str, keys: Sequence[str]) -> KeyedTable:
+        if path not in self._tables:
+            time_key = "window_start" if "window_start" in keys else None
+            self._tables[path] = KeyedTable(self.root.spark, path, keys, time_key)
+        return self._tables[path]
 
     def is_done(self, batch_id: int) -> bool:
         return str(batch_id) in self.done

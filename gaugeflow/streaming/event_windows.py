@@ -150,7 +150,7 @@ class OrderedFeedWindows(MicroBatchJob):
             "n_dropped": folds.count(dropped),
             "vc_sum": folds.total(F.when(~dropped, F.col("vc"))),
         }
-        batch.fold_into_windows(self.output, self.keys, windowed, counts)
+        batch.fold_into(self.output, self.keys, windowed, counts)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -181,7 +181,7 @@ class ParityWindows(LineJob):
         is_closed = has_passed(batch.mark("progress"), self.lateness_s)
         closed = batch.hold_until("open", windows, is_closed)
         sums = {name: folds.total(name) for name in counts}
-        batch.fold_into_windows(self.output, self.keys, closed, sums)
+        batch.fold_into(self.output, self.keys, closed, sums)
 
     def _with_progress(self, ticks: DataFrame, batch: MicroBatch) -> DataFrame:
         arrival_ms = F.unix_millis("arrival_time")

@@ -26,12 +26,16 @@ class ReceiveLines(MicroBatchJob):
     output: str
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
-        lines = batch.cache(rows.withColumn("place", F.monotonically_increasing_id()))
-        order = ["arrival_time", "file", "split_start", "place"]
-        number, received = {"seq": folds.count()}, batch.carried("received")
-        numbered = running(lines, [], order, number, received)
-        batch.append(self.output, numbered.select("seq", "line", "arrival_time"))
-        batch.carry("received", totals(lines, [], [], number, received))
+        # Lines are consecutive within a split, so only the splits need to be put in order.
+        split = ["arrival_time", "file", "split_start"]
+        lines = rows.withColumn("place", F.monotonically_increasing_id())
+        extent = {"n": folds.count(), "last_place": folds.highest("place")}
+        splits = batch.cache(totals(lines, split, [], extent))
+        count, received = {"last_seq": folds.total("n")}, batch.carried("received")
+        numbered = lines.join(running(splits, [], split, count, received), split)
+        seq = "last_seq - (last_place - place) AS seq"
+        batch.append(self.output, numbered.selectExpr(seq, "line", "arrival_time"))
+        batch.carry("received", totals(splits, [], [], count, received))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -25,8 +25,8 @@ _READING = ("seq", "id", "ts", "vc")
 class JoinSites(StreamJob):
     """Append every pair of a site's label and tally, however far apart the two arrive.
 
-    Both sides stay in Spark's state store for good. Sites listed as hot are spread over several
-    state partitions; the lists must not change for the life of the checkpoint.
+    Both sides stay in Spark's state store for good. Sites listed as hot are spread over `ways`
+    groups. Neither the lists nor `ways` may change for the life of the checkpoint.
     """
 
     feeds = ("site_labels", "site_tallies")
@@ -34,9 +34,11 @@ class JoinSites(StreamJob):
     output: str
     hot_label_sites: tuple[int, ...] = ()
     hot_tally_sites: tuple[int, ...] = ()
+    ways: int = 32
 
     def writer(self, labels: DataFrame, tallies: DataFrame) -> DataStreamWriter:
-        pairs = salted_join(labels, tallies, "site_id", self.hot_label_sites, self.hot_tally_sites)
+        hot_sites = self.hot_label_sites, self.hot_tally_sites
+        pairs = salted_join(labels, tallies, "site_id", *hot_sites, self.ways)
         pairs = pairs.selectExpr("site_id", "left_label", "right_label", "right_n AS n")
         return pairs.writeStream.format("parquet").option("path", self.output)
 

@@ -111,15 +111,14 @@ class MicroBatch:
 
     def upsert(self, path: str, keys: Sequence[str], changes: DataFrame) -> None:
         """Insert or replace rows of an output `KeyedTable`."""
-        table = self._checkpoint.table(path, tuple(keys))
+        table = self._checkpoint.table(path, keys)
         self._write_output(path, partial(table.upsert, changes, self.id))
 
-    def stored_windows(self, path: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
-        """What an output `KeyedTable` with the key `window_start` holds for the keys of `rows`."""
-        table = self._checkpoint.table(path, tuple(keys))
-        return table.lookup(rows.select(*keys), before=self.id, time_key="window_start")
+    def current(self, path: str, keys: Sequence[str], rows: DataFrame) -> DataFrame | None:
+        """What an output `KeyedTable` holds so far for the keys of `rows`."""
+        return self._checkpoint.table(path, keys).lookup(rows.select(*keys), before=self.id)
 
-    def fold_into_windows(
+    def fold_into(
         self,
         path: str,
         keys: Sequence[str],
@@ -127,9 +126,8 @@ class MicroBatch:
         folds: Folds,
         order: Sequence[str] = (),
     ) -> None:
-        """Add rows to the totals in such a table, and upsert the windows that change."""
-        stored = self.stored_windows(path, keys, rows)
-        self.upsert(path, keys, totals(rows, keys, order, folds, stored))
+        """Add rows to the totals in an output `KeyedTable`, and upsert the keys that change."""
+        self.upsert(path, keys, totals(rows, keys, order, folds, self.current(path, keys, rows)))
 
     def write(self, action: Callable[[], None]) -> None:
         """Add any other write. It must be safe to repeat."""
@@ -150,4 +148,4 @@ class MicroBatch:
             self._checkpoint.carried(name).discard(str(self.id - 1))
 
     def _state_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return self._checkpoint.table(self._checkpoint.root / f"tables/{name}", tuple(keys))
+        return self._checkpoint.table(self._checkpoint.root / f"tables/{name}", keys)

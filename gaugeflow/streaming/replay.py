@@ -55,7 +55,7 @@ class Replay:
         self._file_rows = max(_MIN_TASK_ROWS, ceil(1.1 * row_count / count / cores))
         # Each state partition costs files in every micro-batch, so a small recording gets few.
         useful_partitions = max(cores, row_count // _MIN_TASK_ROWS)
-        self._partitions = min(int(self._spark.conf.get(SHUFFLE_PARTITIONS)), useful_partitions)
+        self.partitions = min(int(self._spark.conf.get(SHUFFLE_PARTITIONS)), useful_partitions)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *feeds: str, **options) -> Self:
@@ -80,7 +80,7 @@ class Replay:
 
         Pass `streams` only if the job reads the `landings` in a way of its own.
         """
-        job = replace(job, partitions=job.partitions or self._partitions)
+        job = replace(job, partitions=job.partitions or self.partitions)
         streams = streams or [
             stream_landing(self._spark, landing.path, table.schema)
             for table, landing in zip(self.tables, self.landings)

@@ -127,7 +127,7 @@ class TopicWindowTotals(ConsumerJob):
         parsed = batch.cache(parse_readings(lines).drop("line"))
         batch.append(self.rejects, rejected(parsed))
         windowed = assign_windows(accepted(parsed), "ts", TimeWindows(self.size_s))
-        batch.fold_into_windows(self.output, self.keys, windowed, folds.count_and_sum())
+        batch.fold_into(self.output, self.keys, windowed, folds.count_and_sum())
 
 
 @dataclass(frozen=True, kw_only=True)

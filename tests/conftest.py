@@ -12,16 +12,21 @@ from tests import odd_feeds
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "gaugeflow-tests",
         {
             "spark.master": "local[*]",
             SHUFFLE_PARTITIONS: "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
-            "spark.checkpoint.dir": str(scratch / "shared"),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
+            # The tests run thousands of tiny jobs, whose cost is mostly compiling code.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+            ),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so it is an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",
             # Even tiny inputs are cut into pieces, as hot keys are at scale.
