@@ -99,7 +99,6 @@ _OPTION_BY_FIELD_TYPE = {
     int | None: {"type": _int_or_none},
     bool: {"action": "store_true"},
     tuple[str, ...]: {"nargs": "*"},
-    tuple[int, ...]: {"type": int, "nargs": "*"},
     Topic: {"type": Topic.parse, "metavar": "NAME@LOCATION"},
 }
 
@@ -180,6 +179,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: type[StreamJob]) ->
         command.add_argument("--input", required=True, nargs=len(folders), metavar=folders)
     if _reads_typed_files(job):
         command.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
+        command.add_argument("--max-files", type=int, help="per micro-batch; default: no limit")
         if issubclass(job, MicroBatchJob):
             modes.append("batch")
     command.add_argument("--mode", choices=modes, default="live", help="default: live")
@@ -216,7 +216,8 @@ def _open_inputs(
         return [job.subscribe(spark)]
     if isinstance(job, ingest.ReceiveLines):
         return [stream_lines(spark, *options.input)]
-    read = read_landing if options.mode == "batch" else stream_landing
+    stream = partial(stream_landing, max_files=options.max_files)
+    read = read_landing if options.mode == "batch" else stream
     return [
         read(spark, folder, SCHEMAS[feed], options.format)
         for folder, feed in zip(options.input, job.feeds)

@@ -8,7 +8,7 @@ A null key or time matches nothing.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
@@ -17,6 +17,8 @@ from gaugeflow.operators.frames import array_literal, stacked, with_rank_among
 from gaugeflow.operators.lateness import with_event_time
 from gaugeflow.operators.scan import running
 
+SALT = "_salt"
+
 # Spark's watermark starts at the epoch. Event times are moved by this much to lie after it.
 _EPOCH_SHIFT_S = 4 * 10**12
 
@@ -112,34 +114,33 @@ def latest_join(
     return filled.where("_asks").drop("_asks")
 
 
-def salted_join(
+def salted(
     left: DataFrame,
     right: DataFrame,
-    key: str,
-    hot_on_left: Sequence = (),
-    hot_on_right: Sequence = (),
-    ways: int = 32,
-) -> DataFrame:
-    """Pair all rows with equal `key`, spreading the listed keys over `ways` groups.
-
-    The hot side's rows are dealt out, and the other side's are copied to every group. Streams
-    need this, because Spark does not adapt stateful joins to skew.
+    group: Column,
+    hot_on_left: Sequence,
+    hot_on_right: Sequence,
+    ways: int,
+) -> tuple[DataFrame, DataFrame]:
+    """Add `SALT` to both sides. As one more join key, it spreads hot groups `ways`-fold.
+
+    `group` must be equal in rows that match. The hot side's rows are dealt out, and the other
+    side's are copied to every share. Streams need this, because Spark does not adapt stateful
+    joins to skew.
     """
     hot_on_right = [value for value in hot_on_right if value not in hot_on_left]
 
-    def side(rows: DataFrame, prefix: str, dealt: Sequence, copied: Sequence) -> DataFrame:
+    def side(rows: DataFrame, dealt: Sequence, copied: Sequence) -> DataFrame:
         # The input partition tells even identical rows apart, and is the same on a retry.
-        own_group = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
-        groups = (
-            F.when(F.col(key).isin(*dealt), F.array(own_group))
-            .when(F.col(key).isin(*copied), F.sequence(F.lit(0), F.lit(ways - 1)))
+        own_share = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
+        shares = (
+            F.when(group.isin(*dealt), F.array(own_share))
+            .when(group.isin(*copied), F.sequence(F.lit(0), F.lit(ways - 1)))
             .otherwise(F.lit([0]))
         )
-        return prefixed(rows.withColumn("_salt", F.explode(groups)), prefix, [key, "_salt"])
+        return rows.withColumn(SALT, F.explode(shares))
 
-    left = side(left, "left", hot_on_left, hot_on_right)
-    right = side(right, "right", hot_on_right, hot_on_left)
-    return left.join(right, [key, "_salt"]).drop("_salt")
+    return side(left, hot_on_left, hot_on_right), side(right, hot_on_right, hot_on_left)
 
 
 def prefixed(rows: DataFrame, prefix: str, but: Sequence[str]) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
-from gaugeflow.functions.clock import NETWORK_ZONE, floor_to, hour_label
+from gaugeflow.functions.clock import NETWORK_ZONE, floor_to, hour_label, shifted
 from gaugeflow.functions.folds import Folds
 from gaugeflow.operators.joins import nearest_join
 from gaugeflow.operators.lateness import is_late
-from gaugeflow.operators.scan import preceding
+from gaugeflow.operators.scan import preceding, runs
 
 READING_CONTENT = ("id", "ts", "vc")
 
@@ -79,6 +79,49 @@ def agreement(
     )
 
 
+def flat_spells(readings: DataFrame, min_readings: int) -> DataFrame:
+    """The spells in which a sensor sent the same level `vc` at least `min_readings` times running.
+
+    That points to a jammed float or a frozen gauge. Readings without a level do not end a spell.
+    """
+    arrival_ms = F.unix_millis("arrival_time")
+    spells = runs(
+        readings.where("vc IS NOT NULL"),
+        ["id"],
+        ["seq"],
+        context={"prev_vc": folds.last("vc")},
+        opens=F.expr("vc != prev_vc"),
+        folds={
+            "vc": folds.highest("vc"),
+            "n": folds.count(),
+            "first_ms": folds.lowest(arrival_ms),
+            "last_ms": folds.highest(arrival_ms),
+        },
+    )
+    return spells.where(F.col("n") >= min_readings).withColumnRenamed("seq", "start_seq")
+
+
+def clock_setbacks(readings: DataFrame, min_setback_s: int) -> DataFrame:
+    """The readings whose time is `min_setback_s` or more below `prev_ts`, their sensor's last.
+
+    Such a clock has been reset, and event-time windows will drop the sensor until it is set again.
+    """
+    timed = readings.where("ts IS NOT NULL")
+    compared = preceding(timed, ["id"], ["seq"], {"prev_ts": folds.last("ts")})
+    return compared.where(F.col("ts") <= shifted("prev_ts", -min_setback_s))
+
+
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """The offsets `first_missing` to `last_missing` that a partition skipped between records."""
+    log = ["topic", "partition_no"]
+    delivered = records.select(*log, "offset_no").distinct()
+    return (
+        preceding(delivered, log, ["offset_no"], {"previous": folds.highest("offset_no")})
+        .selectExpr(*log, "previous + 1 AS first_missing", "offset_no - 1 AS last_missing")
+        .where("first_missing <= last_missing")
+    )
+
+
 def partition_clocks(records: DataFrame) -> DataFrame:
     """The highest record and arrival time of each partition of each topic; works on streams."""
     return records.groupBy("topic", "partition_no").agg(

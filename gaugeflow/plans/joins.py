@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.joins import interval_join, prefixed, window_join
-from gaugeflow.operators.sketches import hot_values
 from gaugeflow.plans import sql_fragments as sql
 from gaugeflow.sinks.tables import read_appended
 from gaugeflow.sources.feeds import read_feed
-from gaugeflow.streaming.joins import JoinInInterval, JoinInWindows, JoinSites
+from gaugeflow.streaming.joins import JoinInInterval, JoinInWindows, JoinSites, StateStoreJoin
 from gaugeflow.streaming.replay import Replay, job_paths
 
 _GAUGES = ("readings", "control_readings")
+_MAX_WAYS = 4096
 
 PAIRS_IN_WINDOW_SQL = f"""
 SELECT l.seq AS left_seq, r.seq AS right_seq, l.id, {sql.floor_to("l.ts", 5)} AS window_start,
@@ -32,8 +32,7 @@ def pairs_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_pairs_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """`pairs_in_window` with bounded state. Rows more than 3 s late may lose their matches."""
     job = JoinInWindows(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, *_GAUGES).through(job)
-    return read_appended(spark, job.output)
+    return _replayed_join(spark, Replay.of(spark, data_dir, *_GAUGES), job)
 
 
 PAIRS_IN_INTERVAL_SQL = """
@@ -91,9 +90,9 @@ def site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label of a site with every tally of it, whichever arrived first."""
     by_arrival = F.unix_millis("arrival_time")
     replay = Replay.of(spark, data_dir, "site_labels", "site_tallies", order=by_arrival)
-    ways = 4 * replay.partitions
-    labels, tallies = (tuple(hot_values(table, "site_id", one_in=ways)) for table in replay.tables)
-    paths = job_paths(spark, "output")
-    job = JoinSites(hot_label_sites=labels, hot_tally_sites=tallies, ways=ways, **paths)
-    replay.through(job)
+    return _replayed_join(spark, replay, JoinSites(**job_paths(spark, "output")))
+
+
+def _replayed_join(spark: SparkSession, replay: Replay, job: StateStoreJoin) -> DataFrame:
+    replay.through(job.tuned_to(*replay.tables, ways=min(4 * replay.partitions, _MAX_WAYS)))
     return read_appended(spark, job.output)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.parsing import parse_readings
-from gaugeflow.operators.quality import agreement, health_by_hour
+from gaugeflow.operators.quality import agreement, clock_setbacks, flat_spells, health_by_hour
 from gaugeflow.plans import sql_fragments as sql
 from gaugeflow.sinks.tables import read_appended
 from gaugeflow.sources.feeds import read_feed
@@ -79,3 +79,31 @@ def gauge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each main gauge is read together with its control gauge, and how they differ."""
     main, control = (read_feed(spark, data_dir, feed) for feed in ("readings", "control_readings"))
     return agreement(main, control)
+
+
+STUCK_GAUGES_SQL = """
+SELECT id, min(seq) AS start_seq, vc, count(*) AS n,
+    epoch_ms(min(arrival_time)) AS first_ms, epoch_ms(max(arrival_time)) AS last_ms
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq)
+        - row_number() OVER (PARTITION BY id, vc ORDER BY seq) AS spell
+    FROM readings WHERE vc IS NOT NULL)
+GROUP BY id, vc, spell HAVING n >= 10
+"""
+
+
+def stuck_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which a gauge sent the same level ten or more times running."""
+    return flat_spells(read_feed(spark, data_dir, "readings"), min_readings=10)
+
+
+CLOCK_RESETS_SQL = """
+SELECT seq, id, ts, lag(ts) OVER (PARTITION BY id ORDER BY seq) AS prev_ts
+FROM readings WHERE ts IS NOT NULL QUALIFY ts <= prev_ts - 86400
+"""
+
+
+def clock_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings at which a sensor's clock jumped back by a day or more."""
+    readings = read_feed(spark, data_dir, "readings").select("seq", "id", "ts")
+    return clock_setbacks(readings, min_setback_s=86_400)

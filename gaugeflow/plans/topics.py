@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.quality import partition_clocks, topic_progress
+from gaugeflow.operators.quality import offset_gaps, partition_clocks, topic_progress
 from gaugeflow.sinks.tables import KeyedTable, read_appended, read_last_batch
 from gaugeflow.sinks.topics import origin_of_record, read_published
 from gaugeflow.sources.feeds import read_feed
@@ -138,3 +138,16 @@ def streamed_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame
     job = TopicProgress(**job_paths(spark, "output"))
     Replay.of(spark, data_dir, "topic_records", order="offset_no").through(job)
     return read_last_batch(spark, job.output)
+
+
+MISSING_OFFSETS_SQL = """
+SELECT topic, partition_no,
+    lag(offset_no) OVER (PARTITION BY topic, partition_no ORDER BY offset_no) + 1 AS first_missing,
+    offset_no - 1 AS last_missing
+FROM topic_records QUALIFY first_missing <= last_missing
+"""
+
+
+def missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that were never delivered, to check a recording for lost records."""
+    return offset_gaps(read_feed(spark, data_dir, "topic_records"))

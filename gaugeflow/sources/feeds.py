@@ -5,6 +5,7 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 LINES = "seq bigint, line string, arrival_time timestamp"
 READINGS = "seq bigint, id string, ts bigint, vc int, arrival_time timestamp"
@@ -27,6 +28,8 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double",
 }
 
+_BATCH_BYTES = 100 << 30
+
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The recording `<data_dir>/<feed>.parquet`, which is one file or a folder of them."""
@@ -35,15 +38,26 @@ def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 def stream_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     """The same recording as a stream, read in place and in no particular order."""
+    reader = spark.readStream.schema(SCHEMAS[feed]).option("maxBytesPerTrigger", _BATCH_BYTES)
     # A file stream takes a folder or a pattern, but not the name of a single file.
-    return spark.readStream.schema(SCHEMAS[feed]).parquet(f"{data_dir}/{{{feed}}}.parquet")
+    return reader.parquet(f"{data_dir}/{{{feed}}}.parquet")
 
 
 def stream_landing(
-    spark: SparkSession, folder: str, schema: str, file_format: str = "parquet"
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    max_files: int | None = None,
 ) -> DataFrame:
-    """The rows of all files that land in `folder` or below. Files must appear whole."""
+    """The rows of all files that land in `folder` or below. Files must appear whole.
+
+    `max_files` works off a backlog in several micro-batches, oldest files first. For a job that
+    goes by row order, that is right only if no two files overlap in that order.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.option("recursiveFileLookup", True).load(folder)
 
 

@@ -1,17 +1,20 @@
 """Joins of two live feeds."""
 
-from dataclasses import dataclass
+from abc import abstractmethod
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions import folds
-from gaugeflow.functions.clock import shifted
+from gaugeflow.functions.clock import floor_to, shifted
 from gaugeflow.operators.frames import stacked
-from gaugeflow.operators.joins import interval_join, salted_join, window_join
+from gaugeflow.operators.joins import SALT, interval_join, prefixed, salted, window_join
 from gaugeflow.operators.lateness import is_late
 from gaugeflow.operators.scan import preceding
+from gaugeflow.operators.sketches import hot_values
 from gaugeflow.operators.transforms import merge_feeds
 from gaugeflow.streaming.alignment import in_step
 from gaugeflow.streaming.job import MicroBatchJob, StreamJob
@@ -22,45 +25,74 @@ _READING = ("seq", "id", "ts", "vc")
 
 
 @dataclass(frozen=True, kw_only=True)
-class JoinSites(StreamJob):
+class StateStoreJoin(StreamJob):
+    """A join whose two sides wait for each other in Spark's state store.
+
+    Groups listed as hot on a side are spread `ways`-fold. Neither the lists nor `ways` may change
+    for the life of the checkpoint.
+    """
+
+    output: str
+    hot_on_left: tuple[str, ...] = ()
+    hot_on_right: tuple[str, ...] = ()
+    ways: int = 32
+
+    @abstractmethod
+    def group(self) -> Column:
+        """The name of the group of rows that may match a row."""
+
+    @abstractmethod
+    def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The join, which must have `SALT` among its keys."""
+
+    def tuned_to(self, left: DataFrame, right: DataFrame, ways: int) -> Self:
+        """This job, with the groups listed that fill one in `ways` rows of a recorded side."""
+        named = (rows.select(self.group().alias("name")) for rows in (left, right))
+        on_left, on_right = (tuple(hot_values(rows, "name", ways)) for rows in named)
+        return replace(self, hot_on_left=on_left, hot_on_right=on_right, ways=ways)
+
+    def writer(self, left: DataFrame, right: DataFrame) -> DataStreamWriter:
+        sides = salted(left, right, self.group(), self.hot_on_left, self.hot_on_right, self.ways)
+        return self.pairs(*sides).writeStream.format("parquet").option("path", self.output)
+
+
+@dataclass(frozen=True, kw_only=True)
+class JoinSites(StateStoreJoin):
     """Append every pair of a site's label and tally, however far apart the two arrive.
 
-    Both sides stay in Spark's state store for good. Sites listed as hot are spread over `ways`
-    groups. Neither the lists nor `ways` may change for the life of the checkpoint.
+    Both sides are kept for good. A hot group is named by its `site_id`.
     """
 
     feeds = ("site_labels", "site_tallies")
 
-    output: str
-    hot_label_sites: tuple[int, ...] = ()
-    hot_tally_sites: tuple[int, ...] = ()
-    ways: int = 32
+    def group(self) -> Column:
+        return F.col("site_id").cast("string")
 
-    def writer(self, labels: DataFrame, tallies: DataFrame) -> DataStreamWriter:
-        hot_sites = self.hot_label_sites, self.hot_tally_sites
-        pairs = salted_join(labels, tallies, "site_id", *hot_sites, self.ways)
-        pairs = pairs.selectExpr("site_id", "left_label", "right_label", "right_n AS n")
-        return pairs.writeStream.format("parquet").option("path", self.output)
+    def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        on = ["site_id", SALT]
+        pairs = prefixed(left, "left", on).join(prefixed(right, "right", on), on)
+        return pairs.selectExpr("site_id", "left_label", "right_label", "right_n AS n")
 
 
 @dataclass(frozen=True, kw_only=True)
-class JoinInWindows(StreamJob):
+class JoinInWindows(StateStoreJoin):
     """Append the pairs of a sensor's main and control readings that share a window.
 
     Spark releases a window once both feeds are `disorder_s` past it, so later rows may lose their
-    matches.
+    matches. A hot group, as a stuck clock causes, is named `<window_start>:<id>`.
     """
 
     feeds = ("readings", "control_readings")
 
-    output: str
     size_s: int = 5
     disorder_s: int = 3
 
-    def writer(self, left: DataFrame, right: DataFrame) -> DataStreamWriter:
-        pairs = window_join(left, right, ["id"], "ts", self.size_s, self.disorder_s)
-        pairs = pairs.select("left_seq", "right_seq", "id", "window_start", "left_vc", "right_vc")
-        return pairs.writeStream.format("parquet").option("path", self.output)
+    def group(self) -> Column:
+        return F.concat_ws(":", floor_to("ts", self.size_s), "id")
+
+    def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        pairs = window_join(left, right, ["id", SALT], "ts", self.size_s, self.disorder_s)
+        return pairs.select("left_seq", "right_seq", "id", "window_start", "left_vc", "right_vc")
 
 
 @dataclass(frozen=True, kw_only=True)

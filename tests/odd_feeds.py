@@ -1,7 +1,8 @@
 """Small feeds, all made up for the tests, that are as awkward as their schemas allow.
 
-One sensor sends over a third of the rows. The receiver's clock stands still, lands on window
-edges and steps back, and it crosses a change to summer time. Lines are deliberately corrupted.
+One sensor sends over a third of the rows, and sticks at a high level for a while. The receiver's
+clock stands still, lands on window edges, steps back and crosses a change to summer time. Lines
+are deliberately corrupted.
 """
 
 import random
@@ -99,6 +100,8 @@ class _Generator(random.Random):
             content = tuple(map(self.maybe, content))
             if rows and self.random() < 0.15:
                 content = self.choice(rows[-self.choice([3, 200]) :])[1:4]
+            if 200 <= len(rows) < 240 and content[0] == "s1":
+                content = *content[:2], 12
             rows.append((seq, *content, arrival))
         return rows
 

@@ -1,5 +1,8 @@
 """The command line, from files to tables."""
 
+import os
+import time
+
 import pytest
 
 from gaugeflow.cli import JOBS, main
@@ -54,10 +57,12 @@ def test_jobs_chain_from_text_files_to_rankings(spark, tmp_path):
     assert bag(read_appended(spark, f"{tmp_path}/bad").select("seq", "line")) == bag([(6, "junk")])
 
 
-@pytest.mark.parametrize("mode", ["batch", "catch-up"])
+@pytest.mark.parametrize("mode", ["batch", "catch-up --max-files 1"])
 def test_one_word_count_serves_tables_and_streams(spark, tmp_path, mode):
     landing = Landing(spark, tmp_path, "text_lines")
-    landing.add_lines("a b", "a")
+    landing.add_lines("a b")
+    landing.add_lines("a")
+    os.utime(landing.folder / "0.parquet", (0, time.time() - 60))
     run(
         f"running-word-count --input {landing.folder} --output {tmp_path}/out"
         f" --checkpoint {tmp_path}/checkpoint --mode {mode}"

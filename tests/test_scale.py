@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
+from gaugeflow.operators.joins import SALT, interval_join, salted
 from gaugeflow.operators.pieces import PIECE, Pieces
 from gaugeflow.operators.scan import running
+from gaugeflow.operators.sketches import hot_values
 from gaugeflow.plans import alerts, joins, lateness, quality, rankings, transforms, windows
 from gaugeflow.plans import running as running_plans
 from gaugeflow.session import session_settings
+from tests.helpers import bag
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -33,6 +36,31 @@ def test_a_table_without_hot_keys_gets_a_plain_window(spark):
     assert plan_of(running(rows, ["key"], ["seq"], {"n": folds.count()})).count("Exchange") == 1
 
 
+def test_spark_splits_a_flooded_instant_of_a_timed_join(spark):
+    rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id AS seq", "'s' AS id")
+    flooded = rows.withColumn("ts", F.expr("if(seq % 3 = 0, 0, seq)"))
+    pairs = interval_join(flooded, rows.withColumn("ts", F.col("seq")), ["id"], "ts", 0, 0)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, as_if_large):
+        assert pairs.toArrow().num_rows == 90_000
+    assert "skew=true" in plan_of(pairs)
+
+
+def test_salting_spreads_identical_rows_and_keeps_every_pair(spark):
+    left = spark.range(0, 900, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) AS site")
+    right = spark.range(0, 900, numPartitions=16).selectExpr("if(id % 3 = 1, 1, id) AS site")
+    hot = hot_values(left, "site", 10), hot_values(right, "site", 10)
+    assert hot == ([0], [1])
+    dealt, copied = salted(left, right, F.col("site"), *hot, ways=32)
+    assert dealt.groupBy("site", SALT).count().agg(F.max("count")).first()[0] < 100
+    assert bag(dealt.join(copied, ["site", SALT]).drop(SALT)) == bag(left.join(right, "site"))
+
+
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     plan = plan_of(transforms.one_sensor(spark, odd_dir))
     assert "EqualTo(id,s1)" in plan
