@@ -21,6 +21,7 @@ from gaugeflow.plans.words import count_words_in_files
 from gaugeflow.session import build_session
 from gaugeflow.sinks.database import Database
 from gaugeflow.sources.feeds import READINGS, SCHEMAS, read_landing, stream_landing
+from gaugeflow.sources.sequence import generate_lines
 from gaugeflow.sources.text_files import stream_lines
 from gaugeflow.sources.topics import Topic
 from gaugeflow.streaming import (
@@ -132,6 +133,9 @@ def build_parser() -> argparse.ArgumentParser:
     top.add_argument("--slide-s", type=int, default=EVENT_WINDOWS.slide_s)
     top.add_argument("--top", type=int, default=2)
     add("count-words", _count_words, count_words_in_files, "input", "output")
+    generate = add("generate-lines", _generate_lines, generate_lines, "output", "checkpoint")
+    generate.add_argument("--count", type=int, required=True)
+    generate.add_argument("--rows-per-second", type=int, default=10)
     add("publish-windows", _publish_windows, publish_windows, "input", "windows", "late")
     add("merge-late-rows", _merge_late_rows, merge_late_rows, "windows", "late")
     add("early-warning", _early_warning, backtest_early_warning, "input", "output")
@@ -151,6 +155,11 @@ def _count_words(spark: SparkSession, options: argparse.Namespace) -> None:
     count_words_in_files(spark, options.input, options.output)
 
 
+def _generate_lines(spark: SparkSession, options: argparse.Namespace) -> None:
+    limits = options.count, options.rows_per_second
+    generate_lines(spark, options.output, options.checkpoint, *limits)
+
+
 def _publish_windows(spark: SparkSession, options: argparse.Namespace) -> None:
     publish_windows(read_landing(spark, options.input, READINGS), options.windows, options.late)
 

@@ -49,7 +49,7 @@ def has_passed(mark: Column | str, wait_s: int) -> Column:
     return F.coalesce(shifted(mark, -wait_s) >= F.col("window_end"), F.lit(False))
 
 
-def verdict(disorder_s: int, lateness_s: int) -> Column:
+def status(disorder_s: int, lateness_s: int) -> Column:
     """`ON_TIME` until a row's window has fired, `LATE` until it has closed, then `DROPPED`."""
     return (
         F.when(has_passed("mark", disorder_s + lateness_s), DROPPED)
@@ -82,7 +82,7 @@ def sweep_settings(
     time: str = "ts",
     order: str = "seq",
 ) -> DataFrame:
-    """For every pair of disorder bound and allowed lateness, count the rows by verdict.
+    """For every pair of disorder bound and allowed lateness, count the rows by status.
 
     One pass counts the rows beyond each total wait; the pairs are differences of those counts.
     """
@@ -103,14 +103,14 @@ def sweep_settings(
 
 
 def revision_steps(
-    judged: DataFrame, keys: Sequence[str], sums: Folds, saved: DataFrame | None = None
+    tagged: DataFrame, keys: Sequence[str], sums: Folds, saved: DataFrame | None = None
 ) -> DataFrame:
     """What each revision adds to its window: all on-time rows at once, then each late row alone.
 
-    `judged` has `seq`, window bounds and a `verdict`. `saved` holds earlier steps.
+    `tagged` has `seq`, window bounds and a `status`. `saved` holds earlier steps.
     """
-    late_seq = F.when(F.col("verdict") == LATE, F.col("seq"))
-    kept = judged.where(F.col("verdict") != DROPPED).withColumn("late_seq", late_seq)
+    late_seq = F.when(F.col("status") == LATE, F.col("seq"))
+    kept = tagged.where(F.col("status") != DROPPED).withColumn("late_seq", late_seq)
     aggregates = {**sums, "last_seq": folds.highest("seq")}
     return totals(kept, [*keys, *BOUNDS, "late_seq"], [], aggregates, saved)
 

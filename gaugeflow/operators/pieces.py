@@ -23,8 +23,9 @@ _KEY_HASH = "_key_hash"
 MIN_PIECE_ROWS_SETTING = "spark.gaugeflow.minPieceRows"
 _MIN_PIECE_ROWS = 1000
 _PIECES_PER_PARTITION = 4
-_MAX_PIECES = 1 << 16
 _SAMPLES_PER_PIECE = 16
+# Bounds the sample that is collected, and the size of the plan that holds the cuts.
+_MAX_PIECES = 1 << 14
 
 
 class Pieces:

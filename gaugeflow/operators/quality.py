@@ -34,7 +34,7 @@ def drop_resends(readings: DataFrame, memory_ms: int, saved: DataFrame | None =
 def health_by_hour(parsed: DataFrame, disorder_s: int = 3, zone: str = NETWORK_ZONE) -> DataFrame:
     """Count lines, rejects, sensors, late readings and resends per hour of arrival.
 
-    `parsed` comes from `parse_readings`. Late and resent are judged against the whole feed.
+    `parsed` comes from `parse_readings`. Late and resent refer to the whole feed.
     """
     valid = F.isnull("reason")
     local_seconds = F.unix_seconds(F.from_utc_timestamp("arrival_time", zone))

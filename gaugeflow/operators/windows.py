@@ -44,10 +44,18 @@ def assign_windows(rows: DataFrame, seconds: Column | str, windows: TimeWindows)
     size, step = windows.size_s, windows.step_s
     rows = rows.withColumn("window_start", floor_to(seconds, step, windows.offset_s))
     if step < size:
-        starts = [shifted("window_start", -back) for back in range(0, size, step)]
-        rows = rows.withColumn("window_start", F.explode(F.array(*starts)))
+        rows = (
+            rows.withColumn("_back", _each_step(size, step))
+            .withColumn("window_start", F.try_subtract("window_start", "_back"))
+            .drop("_back")
+        )
     rows = rows.withColumn("window_end", shifted("window_start", size))
-    return rows.where(F.isnotnull(seconds) & (F.try_subtract("window_end", seconds) > 0))
+    return rows.where(F.isnotnull(seconds) & (F.try_subtract(seconds, "window_start") < size))
+
+
+def _each_step(size: int, step: int) -> Column:
+    """One row for each multiple of `step` below `size`."""
+    return F.explode(F.expr(f"sequence(0, {size - 1}, {step})"))
 
 
 def aggregate_windows(
@@ -106,9 +114,9 @@ def numbered_count_windows(
     if size <= 0 or slide <= 0:
         raise ValueError(f"size and slide must be positive, got {size} and {slide}")
     next_closing_row = floor_to(shifted("row_no", slide - 1), slide)
-    closing_rows = [next_closing_row + ahead for ahead in range(0, size, slide)]
     return (
-        rows.withColumn("_closing_row", F.explode(F.array(*closing_rows)))
+        rows.withColumn("_ahead", _each_step(size, slide))
+        .withColumn("_closing_row", next_closing_row + F.col("_ahead"))
         .where(f"_closing_row - row_no < {size}")
         .groupBy(*keys, "_closing_row")
         .agg(

@@ -52,7 +52,7 @@ def pairs_in_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 MATCHES_AND_LATE_ROWS_SQL = """
 WITH merged AS (
     SELECT 0 AS side, * FROM readings UNION ALL SELECT 1, * FROM control_readings),
-judged AS (
+tagged AS (
     SELECT *, coalesce(ts < max(ts) FILTER (side = 0) OVER earlier - 3
         AND ts < max(ts) FILTER (side = 1) OVER earlier - 3, false) AS late
     FROM merged WHERE ts IS NOT NULL
@@ -60,12 +60,12 @@ judged AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
 SELECT 'match' AS kind, l.seq AS left_seq, r.seq AS right_seq, l.id,
     l.ts AS left_ts, r.ts AS right_ts, l.vc AS left_vc, r.vc AS right_vc
-FROM judged l JOIN judged r ON l.id = r.id AND r.ts BETWEEN l.ts - 2 AND l.ts + 2
+FROM tagged l JOIN tagged r ON l.id = r.id AND r.ts BETWEEN l.ts - 2 AND l.ts + 2
 WHERE l.side = 0 AND r.side = 1 AND NOT l.late AND NOT r.late
 UNION ALL
-SELECT 'left_late', seq, NULL, id, ts, NULL, vc, NULL FROM judged WHERE late AND side = 0
+SELECT 'left_late', seq, NULL, id, ts, NULL, vc, NULL FROM tagged WHERE late AND side = 0
 UNION ALL
-SELECT 'right_late', NULL, seq, id, NULL, ts, NULL, vc FROM judged WHERE late AND side = 1
+SELECT 'right_late', NULL, seq, id, NULL, ts, NULL, vc FROM tagged WHERE late AND side = 1
 """
 
 

@@ -45,7 +45,7 @@ def without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOURLY_HEALTH_SQL = f"""
 WITH lines AS (SELECT *, ts IS NOT NULL AND vc IS NOT NULL AS valid FROM {sql.parsed()}),
-judged AS (
+tagged AS (
     SELECT *, ts < max(ts) FILTER (valid) OVER (ORDER BY seq) - 3 AS late,
         seq > min(seq) OVER (PARTITION BY id, ts, vc) AS resent
     FROM lines)
@@ -53,7 +53,7 @@ SELECT strftime(timezone('Asia/Shanghai', arrival_time), '%Y-%m-%d--%H') AS buck
     count(*) AS n_lines, count(*) FILTER (NOT valid) AS n_rejected,
     count(DISTINCT id) FILTER (valid) AS n_sensors, count(*) FILTER (valid AND late) AS n_late,
     count(*) FILTER (valid AND resent) AS n_resent
-FROM judged GROUP BY bucket
+FROM tagged GROUP BY bucket
 """
 
 

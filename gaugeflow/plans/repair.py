@@ -20,13 +20,13 @@ def publish_windows(
     """
     windowed = assign_windows(with_mark(readings), "ts", TimeWindows(size_s))
     missed = has_passed("mark", wait_s).alias("missed")
-    judged = windowed.select("seq", *WINDOW_KEY, "ts", "vc", missed).persist()
+    tagged = windowed.select("seq", *WINDOW_KEY, "ts", "vc", missed).persist()
     try:
-        append_batch(judged.where("missed").drop("missed"), late, 0)
-        totals = window_totals(judged.where("NOT missed"))
+        append_batch(tagged.where("missed").drop("missed"), late, 0)
+        totals = window_totals(tagged.where("NOT missed"))
         KeyedTable(readings.sparkSession, windows, WINDOW_KEY).upsert(totals, 0)
     finally:
-        judged.unpersist()
+        tagged.unpersist()
 
 
 def merge_late_rows(spark: SparkSession, windows: str, late: str) -> None:

@@ -24,18 +24,25 @@ class _Connection:
     """The few statements that a load needs besides Spark's own reads and writes."""
 
     def __init__(self, jdbc_connection):
-        self._statement = jdbc_connection.createStatement()
-        self._quote = jdbc_connection.getMetaData().getIdentifierQuoteString()
+        self._jdbc = jdbc_connection
 
     def quoted(self, name: str) -> str:
-        return self._quote + name.replace(self._quote, 2 * self._quote) + self._quote
+        quote = self._jdbc.getMetaData().getIdentifierQuoteString()
+        return quote + name.replace(quote, 2 * quote) + quote
 
-    def execute(self, sql: str) -> None:
-        self._statement.executeUpdate(sql)
+    def execute(self, sql: str, *texts: str) -> None:
+        with self._prepared(sql, texts) as statement:
+            statement.executeUpdate()
 
-    def finds(self, sql: str) -> bool:
-        with closing(self._statement.executeQuery(sql)) as rows:
-            return rows.next()
+    def finds(self, sql: str, *texts: str) -> bool:
+        with self._prepared(sql, texts) as statement:
+            return statement.executeQuery().next()
+
+    def _prepared(self, sql: str, texts: Sequence[str]) -> closing:
+        statement = self._jdbc.prepareStatement(sql)
+        for place, text in enumerate(texts, 1):
+            statement.setString(place, text)
+        return closing(statement)
 
 
 @dataclass(frozen=True)
@@ -99,8 +106,8 @@ class DatabaseTable:
     retry_pause_s: float = 1.0
     connections: int = 8
 
-    def load(self, rows: DataFrame, row_id: str, load_id: int = 0) -> None:
-        """Insert `rows`, unless load `load_id` is in already.
+    def load(self, rows: DataFrame, row_id: str, load_id: str) -> None:
+        """Insert `rows`, unless the load named `load_id` is in already.
 
         The column `row_id` tells equal rows apart while they are staged; it is not stored.
         """
@@ -110,7 +117,7 @@ class DatabaseTable:
             except _DATABASE_ERRORS:
                 if attempt == self.retries:
                     raise
-                log.warning("load %d into %s failed; trying again", load_id, self.name)
+                log.warning("load %s into %s failed; trying again", load_id, self.name)
                 time.sleep(self.retry_pause_s * 2**attempt)
 
     def read(self, spark: SparkSession, split_by: str) -> DataFrame:
@@ -125,19 +132,19 @@ class DatabaseTable:
         url = self.database.url
         return spark.read.jdbc(url, self.name, predicates=slices, properties=properties)
 
-    def _try_load(self, rows: DataFrame, row_id: str, load_id: int) -> None:
+    def _try_load(self, rows: DataFrame, row_id: str, load_id: str) -> None:
         spark, stored = rows.sparkSession, rows.drop(row_id)
         loads, staging = f"{self.name}_loads", f"{self.name}_{uuid.uuid4().hex[:12]}"
-        self._append(spark.range(0).toDF("load_id"), loads)
+        self._append(spark.range(0).selectExpr("'' AS load_id"), loads, "VARCHAR(200)")
         with self.database.transaction(spark) as connection:
-            noted = f"SELECT 1 FROM {loads} WHERE {connection.quoted('load_id')} = {load_id:d}"
-            if connection.finds(noted):
+            noted = f"SELECT 1 FROM {loads} WHERE {connection.quoted('load_id')} = ?"
+            if connection.finds(noted, load_id):
                 return
-        self._append(stored.limit(0), self.name)
+        self._append(stored.limit(0), self.name, self.database.text_type)
         try:
-            self._append(rows, staging)
+            self._append(rows, staging, self.database.text_type)
             with self.database.transaction(spark) as connection:
-                connection.execute(f"INSERT INTO {loads} VALUES ({load_id:d})")
+                connection.execute(f"INSERT INTO {loads} VALUES (?)", load_id)
                 self._move_staged(connection, staging, stored.columns, row_id)
         finally:
             with suppress(*_DATABASE_ERRORS), self.database.transaction(spark) as connection:
@@ -153,10 +160,10 @@ class DatabaseTable:
         names = ", ".join(map(connection.quoted, columns))
         connection.execute(f"INSERT INTO {self.name} ({names}) SELECT {names} FROM {source}")
 
-    def _append(self, rows: DataFrame, table: str) -> None:
+    def _append(self, rows: DataFrame, table: str, text_type: str | None) -> None:
         writer = rows.write.options(batchsize=self.batch_size, numPartitions=self.connections)
         texts = [name for name, sql_type in rows.dtypes if sql_type == "string"]
-        if texts and self.database.text_type:
-            types = ", ".join(f"`{name}` {self.database.text_type}" for name in texts)
+        if texts and text_type:
+            types = ", ".join(f"`{name}` {text_type}" for name in texts)
             writer = writer.option("createTableColumnTypes", types)
         writer.jdbc(self.database.url, table, "append", dict(self.database.properties))

@@ -26,11 +26,11 @@ class RowWriter(Protocol):
         """Called once after `open` has succeeded, with the error if the task has failed."""
 
 
-def deliver(rows: DataFrame, writer: RowWriter, batch_id: int = 0) -> None:
-    """Hand every row to `writer`, in parallel and without a shuffle."""
+def deliver(rows: DataFrame, writer: RowWriter, name: str = "part") -> None:
+    """Hand every row to `writer`, without a shuffle. Tasks are named `<name>-<partition>`."""
 
     def run_task(task_rows: Iterator[tuple]) -> list[tuple]:
-        writer.open(f"{batch_id}-{TaskContext.get().partitionId()}")
+        writer.open(f"{name}-{TaskContext.get().partitionId()}")
         try:
             for row in task_rows:
                 writer.write(row)

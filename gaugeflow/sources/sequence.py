@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_POLL_S = 0.25
+
 
 def numbered_lines(spark: SparkSession, count: int, prefix: str = "Number") -> DataFrame:
     """`count` rows of `idx` and `line`, generated in parallel."""
@@ -17,5 +19,22 @@ def stream_numbered_lines(
     return _labelled(ticks.select(F.col("value").alias("idx")).where(F.col("idx") < count), prefix)
 
 
+def generate_lines(
+    spark: SparkSession, output: str, checkpoint: str, count: int, rows_per_second: int
+) -> None:
+    """Land `count` numbered lines at a limited rate, as a feed that the jobs can read."""
+    lines = stream_numbered_lines(spark, count, rows_per_second)
+    feed = lines.selectExpr("idx AS seq", "line", "current_timestamp() AS arrival_time")
+    query = feed.writeStream.start(output, "parquet", checkpointLocation=checkpoint)
+    try:
+        while not query.awaitTermination(_POLL_S):
+            # The rate source's offset is the number of seconds that it has covered.
+            progress = query.lastProgress
+            if progress and int(progress.sources[0].endOffset) * rows_per_second >= count:
+                break
+    finally:
+        query.stop()
+
+
 def _labelled(numbers: DataFrame, prefix: str) -> DataFrame:
     return numbers.withColumn("line", F.concat(F.lit(prefix), F.col("idx").cast("string")))

@@ -10,7 +10,7 @@ from gaugeflow.functions.folds import Folds
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.user_code import Aggregator, aggregate_with
 from gaugeflow.operators.windows import BOUNDS, TimeWindows, assign_windows, sessions
-from gaugeflow.streaming.job import LineJob, MicroBatchJob
+from gaugeflow.streaming.job import LineJob, MicroBatchJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -24,9 +24,9 @@ class ArrivalWindowJob(LineJob):
 
     keys = ("id", *BOUNDS)
 
-    size_s: int = 10
-    slide_s: int | None = None
-    offset_s: int = 0
+    size_s: int = pinned(10)
+    slide_s: int | None = pinned(None)
+    offset_s: int = pinned(0)
 
     def windowed(self, readings: DataFrame) -> DataFrame:
         windows = TimeWindows(self.size_s, self.slide_s, self.offset_s)

@@ -6,11 +6,13 @@
     done/<batch>       written last by each micro-batch; holds its marks
     final              once the feed has ended, the number of the last micro-batch
     closed             present if that micro-batch had no input left to take
+    settings.json      the settings that the state depends on
     _owner             a random name, which the job's outputs carry too
 """
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,15 @@ PROGRESS = "progress"
 _FINAL = "final"
 _CLOSED = "closed"
 _OWNER = "_owner"
+_SETTINGS = "settings.json"
+
+
+def keep_settings(spark: SparkSession, path: str, settings: Mapping) -> None:
+    """Record settings at a job's first start, and refuse different ones at any later start."""
+    folder, text = Folder(spark, path), json.dumps(settings, sort_keys=True)
+    folder.publish_text(_SETTINGS, text)
+    if (recorded := folder.read_text(_SETTINGS)) != text:
+        raise ValueError(f"the state in {path} was built with {recorded}, not with {text}")
 
 
 class Checkpoint:
@@ -31,7 +42,7 @@ class Checkpoint:
         self.done = Folder(spark, self.root / "done")
         self.final_id = int(self.root.read_text(_FINAL)) if _FINAL in self.root else None
         self.root.publish_text(_OWNER, uuid.uuid4().hex)
-        self._owner = self.root.read_text(_OWNER)
+        self.owner = self.root.read_text(_OWNER)
         self._claimed: set[str] = set()
         self._carried: dict[str, Folder] = {}
         self._tables: dict[str, KeyedTable] = {}
@@ -77,8 +88,8 @@ class Checkpoint:
         if path in self._claimed:
             return
         output = Folder(self.root.spark, path)
-        output.publish_text(_OWNER, self._owner)
-        if output.read_text(_OWNER) != self._owner:
+        output.publish_text(_OWNER, self.owner)
+        if output.read_text(_OWNER) != self.owner:
             raise ValueError(f"{path} was written under another checkpoint; choose a new folder")
         self._claimed.add(path)
 

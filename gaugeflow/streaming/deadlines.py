@@ -17,7 +17,7 @@ from gaugeflow.operators.deadlines import (
 from gaugeflow.operators.frames import having_keys, stacked
 from gaugeflow.operators.scan import totals
 from gaugeflow.sinks.tables import near, read_appended
-from gaugeflow.streaming.job import LineJob
+from gaugeflow.streaming.job import LineJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -32,7 +32,7 @@ class EventDeadlines(LineJob):
 
     deadline: str = "try_add(ts, 5 - pmod(ts, 5))"
     cancel: str | None = None
-    disorder_s: int = 3
+    disorder_s: int = pinned(3)
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         ticks = batch.cache(clock_ticks(rows))
@@ -43,7 +43,7 @@ class EventDeadlines(LineJob):
         cancelled = None
         if self.cancel is not None:
             cancels = timer_requests(rows, ["id"], F.expr(self.cancel)).where(~passed)
-            cancelled = cancelled_in_time(cancels, ["id"], ticks, self.disorder_s)
+            cancelled = batch.cache(cancelled_in_time(cancels, ["id"], ticks, self.disorder_s))
         requests = timer_requests(rows, ["id"], F.expr(self.deadline))
         requests = stacked(requests, batch.carried("pending"))
         timers = batch.cache(set_timers(requests, ["id"], cancelled))
@@ -51,7 +51,8 @@ class EventDeadlines(LineJob):
         overdue, ahead = self._never_fired(timers.where(passed), batch), timers.where(~passed)
         outcome = batch.cache(fire_by_event_time(ahead, ticks, self.disorder_s))
         at_once = overdue.withColumn("fired_seq", F.col("set_seq"))
-        batch.append(self.output, outcome.where("fired_seq IS NOT NULL").unionByName(at_once))
+        fired = outcome.where("fired_seq IS NOT NULL").unionByName(at_once)
+        batch.append(self.output, fired.sortWithinPartitions("deadline"))
         batch.carry("pending", outcome.where("fired_seq IS NULL").drop("fired_seq"))
 
     def _never_fired(self, overdue: DataFrame, batch: MicroBatch) -> DataFrame:

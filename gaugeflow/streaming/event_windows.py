@@ -1,6 +1,6 @@
 """Windows over the sensors' own clocks.
 
-Each reading is judged by the highest time among all readings before it (its `mark`), so the
+Each reading is compared with the highest time among all readings before it (its `mark`), so the
 results are the same however the feed is cut into micro-batches.
 """
 
@@ -22,14 +22,14 @@ from gaugeflow.operators.lateness import (
     revisions,
     slowest_active,
     source_folds,
-    verdict,
+    status,
     with_mark,
 )
 from gaugeflow.operators.parsing import parse_numbers
 from gaugeflow.operators.ranking import most_frequent
 from gaugeflow.operators.scan import running, totals
 from gaugeflow.operators.windows import BOUNDS, TimeWindows, assign_windows, members
-from gaugeflow.streaming.job import LineJob, MicroBatchJob
+from gaugeflow.streaming.job import LineJob, MicroBatchJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -49,9 +49,9 @@ class TopLevels(LineJob):
 
     holds_back = True
 
-    size_s: int = 10
-    slide_s: int = 5
-    disorder_s: int = 3
+    size_s: int = pinned(10)
+    slide_s: int = pinned(5)
+    disorder_s: int = pinned(3)
     top: int = 2
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
@@ -69,8 +69,8 @@ class EventWindows(LineJob):
 
     holds_back = True
 
-    size_s: int = 10
-    disorder_s: int = 3
+    size_s: int = pinned(10)
+    disorder_s: int = pinned(3)
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         windowed = assign_windows(marked(rows, batch), "ts", TimeWindows(self.size_s))
@@ -90,22 +90,22 @@ class LateReadings(LineJob):
     """
 
     late: str
-    size_s: int = 10
-    disorder_s: int = 3
-    lateness_s: int = 5
+    size_s: int = pinned(10)
+    disorder_s: int = pinned(3)
+    lateness_s: int = pinned(5)
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         windowed = assign_windows(marked(rows, batch), "ts", TimeWindows(self.size_s))
-        outcome = verdict(self.disorder_s, self.lateness_s)
-        judged = batch.cache(windowed.withColumn("verdict", outcome))
-        too_late = F.col("verdict") == DROPPED
+        outcome = status(self.disorder_s, self.lateness_s)
+        tagged = batch.cache(windowed.withColumn("status", outcome))
+        too_late = F.col("status") == DROPPED
         watermark = watermark_ms("mark", self.disorder_s).alias("watermark_ms")
-        missed = judged.where(too_late).select(*rows.columns, "window_start", watermark)
+        missed = tagged.where(too_late).select(*rows.columns, "window_start", watermark)
         batch.append(self.late, missed)
-        self.on_accepted(judged.where(~too_late).drop("mark"), batch)
+        self.on_accepted(tagged.where(~too_late).drop("mark"), batch)
 
-    def on_accepted(self, judged: DataFrame, batch: MicroBatch) -> None:
-        batch.append(self.output, judged)
+    def on_accepted(self, tagged: DataFrame, batch: MicroBatch) -> None:
+        batch.append(self.output, tagged)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -114,10 +114,10 @@ class WindowRevisions(LateReadings):
 
     holds_back = True
 
-    def on_accepted(self, judged: DataFrame, batch: MicroBatch) -> None:
+    def on_accepted(self, tagged: DataFrame, batch: MicroBatch) -> None:
         sums = folds.count_and_sum()
         news = {**sums, "unsent": folds.highest(F.lit(True))}
-        steps = batch.cache(revision_steps(judged, ["id"], news, batch.carried("open")))
+        steps = batch.cache(revision_steps(tagged, ["id"], news, batch.carried("open")))
         fired = has_passed(batch.mark("ts"), self.disorder_s) | F.lit(batch.final)
         due = revisions(steps.where(fired), ["id"], list(sums)).where("unsent")
         batch.append(self.output, due.select("id", "window_start", "revision", *sums, "last_seq"))
@@ -138,7 +138,7 @@ class OrderedFeedWindows(MicroBatchJob):
 
     output: str
     rejects: str | None = None
-    size_s: int = 10
+    size_s: int = pinned(10)
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
         rows = batch.cache(rows)
@@ -165,8 +165,8 @@ class ParityWindows(LineJob):
     holds_back = True
     keys = ("parity", "window_start")
 
-    size_s: int = 10
-    lateness_s: int = 5
+    size_s: int = pinned(10)
+    lateness_s: int = pinned(5)
     idle_ms: int = 5000
 
     def prepare(self, lines: DataFrame) -> DataFrame:
@@ -175,7 +175,7 @@ class ParityWindows(LineJob):
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         ticks = self._with_progress(rows.withColumn("parity", F.expr("pmod(num, 2)")), batch)
         windowed = assign_windows(marked(ticks, batch, "progress"), "num", TimeWindows(self.size_s))
-        outcome = verdict(0, self.lateness_s)
+        outcome = status(0, self.lateness_s)
         counts = {f"n_{name}": folds.count(outcome == name) for name in (ON_TIME, LATE, DROPPED)}
         windows = totals(windowed, ["parity", *BOUNDS], [], counts, batch.carried("open"))
         is_closed = has_passed(batch.mark("progress"), self.lateness_s)

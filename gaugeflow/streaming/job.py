@@ -11,9 +11,9 @@ to one checkpoint: start over with new folders for both.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
 from threading import Lock
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeflow.operators.parsing import accepted, parse_readings, rejected
 from gaugeflow.session import SHUFFLE_PARTITIONS, session_settings
-from gaugeflow.streaming.checkpoint import PROGRESS, Checkpoint
+from gaugeflow.streaming.checkpoint import PROGRESS, Checkpoint, keep_settings
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 _FINISHED = "the job was finished and takes no more input"
@@ -35,6 +35,11 @@ _STEP_SETTINGS = {
 _starting = Lock()
 
 
+def pinned(default: Any) -> Any:
+    """A job's field that shapes its saved state, and so must not change between runs."""
+    return field(default=default, metadata={"pinned": True})
+
+
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
     """A job that Spark's own streaming operators and sinks can run from end to end."""
@@ -65,7 +70,12 @@ class StreamJob(ABC):
         """Catch up with a feed that has ended, and emit whatever the job still holds back."""
         self.catch_up(*streams)
 
+    def _check_pinned(self, spark: SparkSession) -> None:
+        names = [each.name for each in fields(self) if each.metadata.get("pinned")]
+        keep_settings(spark, self.checkpoint, {name: getattr(self, name) for name in names})
+
     def _launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        self._check_pinned(spark)
         # A query takes its own copy of the session's settings as it starts.
         own = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
         with _starting, session_settings(spark, own):
@@ -99,6 +109,7 @@ class MicroBatchJob(StreamJob):
         if not self.holds_back:
             return self.catch_up(*streams)
         spark = streams[0].sparkSession
+        self._check_pinned(spark)
         checkpoint = Checkpoint(spark, self.checkpoint)
         if checkpoint.final_id is None and checkpoint.interrupted_id() is not None:
             self.catch_up(*streams)

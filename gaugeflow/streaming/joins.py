@@ -17,7 +17,7 @@ from gaugeflow.operators.scan import preceding
 from gaugeflow.operators.sketches import hot_values
 from gaugeflow.operators.transforms import merge_feeds
 from gaugeflow.streaming.alignment import in_step
-from gaugeflow.streaming.job import MicroBatchJob, StreamJob
+from gaugeflow.streaming.job import MicroBatchJob, StreamJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 _SIDES = ("left", "right")
@@ -28,14 +28,13 @@ _READING = ("seq", "id", "ts", "vc")
 class StateStoreJoin(StreamJob):
     """A join whose two sides wait for each other in Spark's state store.
 
-    Groups listed as hot on a side are spread `ways`-fold. Neither the lists nor `ways` may change
-    for the life of the checkpoint.
+    Groups listed as hot on a side are spread `ways`-fold.
     """
 
     output: str
-    hot_on_left: tuple[str, ...] = ()
-    hot_on_right: tuple[str, ...] = ()
-    ways: int = 32
+    hot_on_left: tuple[str, ...] = pinned(())
+    hot_on_right: tuple[str, ...] = pinned(())
+    ways: int = pinned(32)
 
     @abstractmethod
     def group(self) -> Column:
@@ -84,8 +83,8 @@ class JoinInWindows(StateStoreJoin):
 
     feeds = ("readings", "control_readings")
 
-    size_s: int = 5
-    disorder_s: int = 3
+    size_s: int = pinned(5)
+    disorder_s: int = pinned(3)
 
     def group(self) -> Column:
         return F.concat_ws(":", floor_to("ts", self.size_s), "id")
@@ -111,9 +110,9 @@ class JoinInInterval(MicroBatchJob):
     left_late: str
     right_late: str
     rejects: str | None = None
-    lower_s: int = -2
-    upper_s: int = 2
-    disorder_s: int = 3
+    lower_s: int = pinned(-2)
+    upper_s: int = pinned(2)
+    disorder_s: int = pinned(3)
     patience_ms: int | None = None
 
     def prepare(self, left: DataFrame, right: DataFrame) -> DataFrame:
@@ -122,11 +121,11 @@ class JoinInInterval(MicroBatchJob):
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
         batch.append(self.rejects, rows.where("ts IS NULL"))
         ready = in_step(rows.where("ts IS NOT NULL"), batch, _SIDES, self.patience_ms)
-        judged = batch.cache(self._judged(ready, batch))
-        batch.append(self.left_late, judged.where("late AND feed = 'left'").select(*_READING))
-        batch.append(self.right_late, judged.where("late AND feed = 'right'").select(*_READING))
+        tagged = batch.cache(self._tagged(ready, batch))
+        batch.append(self.left_late, tagged.where("late AND feed = 'left'").select(*_READING))
+        batch.append(self.right_late, tagged.where("late AND feed = 'right'").select(*_READING))
 
-        fresh = judged.where("NOT late AND id IS NOT NULL").drop("late")
+        fresh = tagged.where("NOT late AND id IS NOT NULL").drop("late")
         known = stacked(fresh.withColumn("is_new", F.lit(True)), batch.carried("matchable"))
         left, right = (known.where(F.col("feed") == side) for side in _SIDES)
         pairs = interval_join(left, right, ["id"], "ts", self.lower_s, self.upper_s)
@@ -134,7 +133,7 @@ class JoinInInterval(MicroBatchJob):
         batch.append(self.output, pairs.where("left_is_new OR right_is_new").select(columns))
         batch.carry("matchable", known.where(self._can_still_match(batch)).drop("is_new"))
 
-    def _judged(self, ready: DataFrame, batch: MicroBatch) -> DataFrame:
+    def _tagged(self, ready: DataFrame, batch: MicroBatch) -> DataFrame:
         times = {side: F.when(F.col("feed") == side, F.col("ts")) for side in _SIDES}
         batch.raise_marks(ready, **times)
         highest = {side: folds.highest(time) for side, time in times.items()}

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.parsing import accepted, parse_readings
-from gaugeflow.streaming.job import StreamJob
+from gaugeflow.streaming.job import StreamJob, pinned
 
 _POLL_S = 0.25
 
@@ -71,7 +71,7 @@ class LiveClockJob(StreamJob):
 class LiveWindows(LiveClockJob):
     """Count and sum each sensor's readings per `size_s` of real time, as each window ends."""
 
-    size_s: int = 10
+    size_s: int = pinned(10)
 
     def due_groups(self, stamped: DataFrame) -> DataFrame:
         return (

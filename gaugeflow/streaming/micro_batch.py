@@ -26,11 +26,13 @@ from gaugeflow.streaming.checkpoint import Checkpoint
 class MicroBatch:
     """Handed to a job's step. Writes are collected, and run side by side when the step returns.
 
-    `final` is true for the closing micro-batch of a feed that has ended.
+    `id` counts from 0. `name` is unique even among checkpoints, for destinations that several may
+    write to. `final` is true for the closing micro-batch of a feed that has ended.
     """
 
     def __init__(self, checkpoint: Checkpoint, spark: SparkSession, batch_id: int):
         self.spark, self.id, self.final = spark, batch_id, batch_id == checkpoint.final_id
+        self.name = f"{checkpoint.owner}-{batch_id}"
         self._checkpoint = checkpoint
         self._before = {"marks": {}, "schemas": {}}
         if batch_id > 0:

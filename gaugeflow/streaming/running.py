@@ -15,7 +15,7 @@ from gaugeflow.operators.ranking import first_per_group, highest_values, running
 from gaugeflow.operators.running import histogram, running_histogram
 from gaugeflow.operators.scan import running, totals
 from gaugeflow.operators.windows import members, numbered_count_windows
-from gaugeflow.streaming.job import LineJob, StreamJob, UpsertJob
+from gaugeflow.streaming.job import LineJob, StreamJob, UpsertJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -47,7 +47,7 @@ class RunningAverage(RunningAggregate):
 class RunningTopLevels(LineJob):
     """Append every reading with its sensor's `top` highest levels so far."""
 
-    top: int = 3
+    top: int = pinned(3)
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         levels = rows.select("seq", "id", "vc")
@@ -76,8 +76,8 @@ class CountWindows(LineJob):
     `size` readings with their numbers.
     """
 
-    size: int = 5
-    slide: int | None = None
+    size: int = pinned(5)
+    slide: int | None = pinned(None)
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         saved = batch.recall("recent", ["id"], rows.select("id"))

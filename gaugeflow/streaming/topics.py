@@ -17,7 +17,7 @@ from gaugeflow.operators.scan import preceding, totals
 from gaugeflow.operators.windows import TimeWindows, assign_windows
 from gaugeflow.sinks.topics import as_records, send_records, topic_writer
 from gaugeflow.sources.topics import Topic, stream_topic
-from gaugeflow.streaming.job import MicroBatchJob, StreamJob, UpsertJob
+from gaugeflow.streaming.job import MicroBatchJob, StreamJob, UpsertJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -120,7 +120,7 @@ class TopicWindowTotals(ConsumerJob):
 
     output: str
     rejects: str
-    size_s: int = 10
+    size_s: int = pinned(10)
 
     def on_records(self, records: DataFrame, batch: MicroBatch) -> None:
         lines = records.withColumn("line", utf8_text(F.col("value_bytes")))

@@ -12,7 +12,7 @@ from gaugeflow.operators.scan import running, totals
 from gaugeflow.operators.sketches import frequency_summary, frequent_values
 from gaugeflow.operators.windows import TimeWindows, assign_windows
 from gaugeflow.operators.words import count_words, tokenize
-from gaugeflow.streaming.job import MicroBatchJob, UpsertJob
+from gaugeflow.streaming.job import MicroBatchJob, UpsertJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -56,8 +56,8 @@ class TrendingWords(MicroBatchJob):
     holds_back = True
 
     output: str
-    size_s: int = 10
-    slide_s: int = 5
+    size_s: int = pinned(10)
+    slide_s: int = pinned(5)
     top: int = 2
     clock_slack_s: int = 0
 
@@ -84,7 +84,7 @@ class FrequentWords(MicroBatchJob):
     output_mode = "complete"
 
     output: str
-    one_in: int = 1000
+    one_in: int = pinned(1000)
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         return frequency_summary(tokenize(lines), "word", self.one_in)

@@ -10,6 +10,7 @@ from gaugeflow.operators.repair import WINDOW_KEY
 from gaugeflow.plans.rankings import TOP_EVENT_LEVELS_SQL
 from gaugeflow.plans.repair import COMPLETED_WINDOWS_SQL
 from gaugeflow.sinks.tables import KeyedTable, read_appended
+from gaugeflow.sinks.text_files import read_archive
 from tests.helpers import Landing, bag, run_sql
 
 pytestmark = pytest.mark.usefixtures("small_batches")
@@ -71,6 +72,21 @@ def test_one_word_count_serves_tables_and_streams(spark, tmp_path, mode):
     assert bag(read_appended(spark, f"{tmp_path}/out")) == bag(expected)
 
 
+def test_generated_lines_keep_to_their_limits_and_can_be_archived(spark, tmp_path):
+    started = time.monotonic()
+    run(
+        f"generate-lines --output {tmp_path}/lines --checkpoint {tmp_path}/generated"
+        " --count 11 --rows-per-second 4"
+    )
+    assert time.monotonic() - started >= 11 / 4
+    run(
+        f"archive-lines --input {tmp_path}/lines --output {tmp_path}/archive"
+        f" --checkpoint {tmp_path}/archived --mode catch-up"
+    )
+    archived = read_archive(spark, f"{tmp_path}/archive").select("line")
+    assert bag(archived) == bag((f"Number{number}",) for number in range(11))
+
+
 def test_a_topic_is_relayed(spark, tmp_path):
     landing = Landing(spark, tmp_path, "topic_records")
     landing.add([(topic, 0, 0, None, b"x", 0, True, 0) for topic in ("levels", "notes")])

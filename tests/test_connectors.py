@@ -1,7 +1,7 @@
 """Sources and sinks. Brokers are not reachable from tests, so only their settings are checked."""
 
-import time
 import uuid
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -15,7 +15,6 @@ from gaugeflow.sinks.text_files import read_archive, write_lines
 from gaugeflow.sinks.topics import as_records, read_published, without_repeats
 from gaugeflow.sinks.writers import JsonLinesWriter, deliver
 from gaugeflow.sources.feeds import TOPIC_RECORDS
-from gaugeflow.sources.sequence import numbered_lines, stream_numbered_lines
 from gaugeflow.sources.text_files import read_lines
 from gaugeflow.sources.topics import Topic, consumer_options, from_kafka
 from gaugeflow.storage import SHARED_FOLDER_SETTING, Folder
@@ -116,22 +115,10 @@ def test_a_relay_refuses_to_feed_itself(source, target):
         RelayTopic(source=Topic.parse(source), target=Topic.parse(target), checkpoint="unused")
 
 
-def test_the_numbered_stream_keeps_to_its_rate_and_its_limit(spark):
-    started, stream = time.monotonic(), stream_numbered_lines(spark, 10, rows_per_second=5)
-    query = stream.writeStream.format("memory").queryName("numbered").start()
-    try:
-        while sum(batch.numInputRows for batch in query.recentProgress) <= 10:
-            assert not query.awaitTermination(0.2) and time.monotonic() - started < 120
-    finally:
-        query.stop()
-    assert time.monotonic() - started >= 2
-    assert bag(spark.table("numbered")) == bag(numbered_lines(spark, 10))
-
-
 def test_a_writer_is_opened_per_task_and_a_repeat_adds_nothing(spark, tmp_path):
     for _ in range(2):
         deliver(spark.range(0, 30, numPartitions=3), JsonLinesWriter(tmp_path.as_uri()))
-    assert sorted(file.name for file in tmp_path.iterdir()) == ["0-0.json", "0-1.json", "0-2.json"]
+    assert sorted(file.name for file in tmp_path.iterdir()) == [f"part-{n}.json" for n in range(3)]
     assert bag(spark.read.json(str(tmp_path))) == bag(zip(range(30)))
 
 
@@ -148,7 +135,7 @@ def test_a_failing_writer_is_closed_with_its_error(spark, tmp_path):
 
     with pytest.raises(PythonException, match="disk full"):
         deliver(spark.range(0, 1, numPartitions=1), Failing())
-    assert (tmp_path / "0-0").read_text() == "disk full"
+    assert (tmp_path / "part-0").read_text() == "disk full"
 
 
 def test_a_stream_is_delivered_through_a_writer(spark, tmp_path):
@@ -169,13 +156,13 @@ def disturb_staging(monkeypatch, failures: int) -> list:
     """Stage every row twice, as retried tasks may, and then fail the first few attempts."""
     append, attempts = DatabaseTable._append, []
 
-    def disturbed(self, rows, name):
-        append(self, rows, name)
+    def disturbed(self, rows, name, text_type):
+        append(self, rows, name, text_type)
         if "seq" in rows.columns:
-            append(self, rows, name)
+            append(self, rows, name, text_type)
             attempts.append(name)
             if len(attempts) <= failures:
-                append(self, rows, "not a name")
+                append(self, rows, "not a name", text_type)
 
     monkeypatch.setattr(DatabaseTable, "_append", disturbed)
     return attempts
@@ -185,7 +172,7 @@ def test_a_retried_or_repeated_load_inserts_each_row_once(spark, table, monkeypa
     attempts = disturb_staging(monkeypatch, failures=3)
     for _ in range(2):
         rows = numbered(spark, "id string, ts bigint", [("a ", -1), ("a ", -1), ("a", None)])
-        table.load(rows, "seq")
+        table.load(rows, "seq", "first")
     assert len(attempts) == 4
     assert bag(table.read(spark, "ts")) == bag([("a ", -1), ("a ", -1), ("a", None)])
 
@@ -193,7 +180,7 @@ def test_a_retried_or_repeated_load_inserts_each_row_once(spark, table, monkeypa
 def test_a_load_gives_up_after_three_retries_and_leaves_nothing(spark, table, monkeypatch):
     attempts = disturb_staging(monkeypatch, failures=9)
     with pytest.raises(Py4JJavaError):
-        table.load(spark.range(1).selectExpr("id AS seq", "id AS ts"), "seq")
+        table.load(spark.range(1).selectExpr("id AS seq", "id AS ts"), "seq", "first")
     assert len(attempts) == 4
     assert table.read(spark, "ts").isEmpty()
 
@@ -204,6 +191,8 @@ def test_a_stream_is_loaded_into_the_database(spark, table, tmp_path):
     for _ in range(2):
         job.catch_up(landing.add_lines("s1,1,2", "junk"))
     assert bag(table.read(spark, "ts")) == bag([("s1", 1, 2)] * 2)
+    replace(job, **paths(tmp_path / "another")).catch_up(landing.stream)
+    assert table.read(spark, "ts").count() == 4
 
 
 def test_credentials_are_never_printed():

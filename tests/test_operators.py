@@ -157,11 +157,11 @@ def test_a_forgotten_level_counts_as_zero(spark):
 def test_late_rows_revise_a_window_until_it_closes(spark):
     seconds = [1, 5, 10, 11, 8, 9, 13, 4, 14, 6, 18, 19, 2]
     marked = lateness.with_mark(numbered(spark, "ts bigint", [(second,) for second in seconds]))
-    judged = windows.assign_windows(marked, "ts", TimeWindows(10))
-    judged = judged.withColumn("verdict", lateness.verdict(3, 5))
-    unpunctual = in_order(judged.where("verdict != 'on_time'"), "ts", "verdict")
+    tagged = windows.assign_windows(marked, "ts", TimeWindows(10))
+    tagged = tagged.withColumn("status", lateness.status(3, 5))
+    unpunctual = in_order(tagged.where("status != 'on_time'"), "ts", "status")
     assert unpunctual == [(4, "late"), (6, "late"), (2, "dropped")]
-    steps = lateness.revision_steps(judged, [], {"n": folds.count()})
+    steps = lateness.revision_steps(tagged, [], {"n": folds.count()})
     revised = lateness.revisions(steps, [], ["n"])
     expected = [(0, 0, 4), (0, 1, 5), (0, 2, 6), (10, 0, 6)]
     assert bag(revised.select("window_start", "revision", "n")) == bag(expected)

@@ -1,5 +1,6 @@
 """Crashes, repeats and other cuts of the input change nothing in a job's results."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -67,6 +68,15 @@ def test_finishing_survives_crashes_before_and_during_it(spark, tmp_path, monkey
     assert bag(read_appended(spark, job.output)) == bag([("s", 0, 10, 2, "1:1,2:2")])
 
 
+def test_saved_state_is_not_resumed_with_other_windows(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "sensor_lines")
+    job = EventWindows(**paths(tmp_path, "output"))
+    job.catch_up(landing.stream)
+    with pytest.raises(ValueError, match="size_s"):
+        replace(job, size_s=60).finish(landing.stream)
+    replace(job, trigger_s=60).catch_up(landing.stream)
+
+
 def test_a_new_checkpoint_cannot_write_into_an_old_output(spark, tmp_path):
     landing, output = Landing(spark, tmp_path, "text_lines"), str(tmp_path / "output")
     RunningWordCount(output=output, checkpoint=f"{tmp_path}/old").catch_up(landing.add_lines("a"))
