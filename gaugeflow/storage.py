@@ -77,9 +77,12 @@ class Folder:
         return draft
 
     def reveal(self, draft: str, name: str) -> None:
+        """Rename a draft of this object's, or a part of one, to the new child `name`."""
+        if draft.partition("/")[0] not in self._made:
+            raise ValueError(f"{self / draft} is not a draft of this run")
         if name in self or not self._files.rename(self._child(draft), self._child(name)):
             raise OSError(f"could not publish {self / name}; is another job writing there?")
-        self._made.remove(draft)
+        self._made.discard(draft)
         self._made.add(name)
 
     def discard(self, name: str) -> None:

@@ -124,8 +124,8 @@ class MicroBatchJob(StreamJob):
     def run_batch(self, *tables: DataFrame) -> None:
         """Run the same job over complete tables instead of streams, with a new checkpoint."""
         checkpoint = Checkpoint(tables[0].sparkSession, self.checkpoint)
-        if PROGRESS in checkpoint.root:
-            raise ValueError(f"{self.checkpoint} belongs to a streaming run")
+        if PROGRESS in checkpoint.root or checkpoint.is_done(0):
+            raise ValueError(f"{self.checkpoint} belongs to an earlier run")
         checkpoint.make_next_batch_final()
         self._close_with(tables, checkpoint)
 

@@ -1,13 +1,13 @@
 """Replaying recorded feeds through a streaming job, to backfill or to rehearse a change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 from itertools import accumulate
 from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -18,8 +18,8 @@ from gaugeflow.storage import Folder
 from gaugeflow.streaming.job import StreamJob
 
 INSTALMENT_ROWS_SETTING = "spark.gaugeflow.instalmentRows"
-_INSTALMENT_ROWS = 5 * 10**9
 _MIN_TASK_ROWS = 10_000
+_MAX_TASK_ROWS = 2_000_000
 _SAMPLES_PER_INSTALMENT = 200
 
 
@@ -39,23 +39,19 @@ class Replay:
 
     def __init__(self, tables: Sequence[DataFrame], order: Column | str = "seq"):
         self.tables = list(tables)
-        self._spark = tables[0].sparkSession
-        self.landings = [Folder.scratch(self._spark, "landing").create() for _ in tables]
+        self._spark = spark = tables[0].sparkSession
+        self.landings = [Folder.scratch(spark, "landing").create() for _ in tables]
         self._order = F.col(order) if isinstance(order, str) else order
 
-        row_count = tables[0].count()
-        most_rows = int(self._spark.conf.get(INSTALMENT_ROWS_SETTING, str(_INSTALMENT_ROWS)))
+        row_count, cores = tables[0].count(), spark.sparkContext.defaultParallelism
+        partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
+        most_rows = int(spark.conf.get(INSTALMENT_ROWS_SETTING, str(partitions * _MAX_TASK_ROWS)))
         count = max(2, ceil(row_count / most_rows))
-        orders = tables[0].select(self._order.alias("position"))
-        sample = sorted_sample(orders, row_count, count * _SAMPLES_PER_INSTALMENT).collect()
-        places = (len(sample) * number // count for number in range(1, count))
-        self._cuts = sorted({sample[place].position for place in places}) if sample else []
+        self._cuts = _even_cuts(tables[0].select(self._order.alias("position")), row_count, count)
         # Enough files to give every core a share of each instalment.
-        cores = self._spark.sparkContext.defaultParallelism
         self._file_rows = max(_MIN_TASK_ROWS, ceil(1.1 * row_count / count / cores))
         # Each state partition costs files in every micro-batch, so a small recording gets few.
-        useful_partitions = max(cores, row_count // _MIN_TASK_ROWS)
-        self.partitions = min(int(self._spark.conf.get(SHUFFLE_PARTITIONS)), useful_partitions)
+        self.partitions = min(partitions, max(cores, row_count // _MIN_TASK_ROWS))
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *feeds: str, **options) -> Self:
@@ -66,12 +62,9 @@ class Replay:
 
         A job that expires state by the clock must keep it this much longer to be exact.
         """
-        cuts = array_literal(list(map(str, self._cuts)), LongType())
-        placed = self.tables[0].withColumn("position", self._order)
-        numbered = with_rank_among(placed, "instalment", {"position": cuts}, len(self._cuts))
         arrival_ms = F.unix_millis("arrival_time")
-        spans = numbered.groupBy("instalment").agg(F.min(arrival_ms), F.max(arrival_ms))
-        spans = sorted(spans.collect())
+        by_instalment = self._numbered(self.tables[0]).groupBy("instalment")
+        spans = sorted(by_instalment.agg(F.min(arrival_ms), F.max(arrival_ms)).collect())
         clocks = accumulate((latest for _, _, latest in spans), max)
         return max([0, *(clock - earliest for clock, (_, earliest, _) in zip(clocks, spans[1:]))])
 
@@ -81,34 +74,46 @@ class Replay:
         Pass `streams` only if the job reads the `landings` in a way of its own.
         """
         job = replace(job, partitions=job.partitions or self.partitions)
+        feeds = list(zip(self.tables, self.landings))
         streams = streams or [
-            stream_landing(self._spark, landing.path, table.schema)
-            for table, landing in zip(self.tables, self.landings)
+            stream_landing(self._spark, landing.path, table.schema) for table, landing in feeds
         ]
-        drafts = run_together(self._spark, self._drafting(0))
-        for number in range(len(self._cuts) + 1):
+        run_together(self._spark, [partial(self._land_first, *feed) for feed in feeds])
+        drafting = [partial(self._draft_the_rest, *feed) for feed in feeds]
+        _, *drafts = run_together(self._spark, [partial(job.catch_up, *streams), *drafting])
+
+        last = len(self._cuts)
+        for number in range(1, last + 1):
             for landing, draft in zip(self.landings, drafts):
-                landing.reveal(draft, str(number))
-            if number < len(self._cuts):
-                work = [partial(job.catch_up, *streams), *self._drafting(number + 1)]
-                _, *drafts = run_together(self._spark, work)
-            else:
-                job.finish(*streams)
-            # A restarting query lists the files of its last micro-batch once more.
-            self._discard(number - 1)
-        self._discard(len(self._cuts))
-
-    def _discard(self, number: int) -> None:
-        for landing in self.landings:
-            landing.discard(str(number))
-
-    def _drafting(self, number: int) -> list[Callable[[], str]]:
-        """For each table, an action that writes one instalment where the job cannot see it yet."""
-        inside = F.lit(True) if number == 0 else self._order >= self._cuts[number - 1]
-        if number < len(self._cuts):
-            inside &= self._order < self._cuts[number]
-        writers = (table.where(inside).write for table in self.tables)
-        return [
-            partial(landing.draft, writer.option("maxRecordsPerFile", self._file_rows).parquet)
-            for writer, landing in zip(writers, self.landings)
-        ]
+                if (instalment := f"{draft}/instalment={number}") in landing:
+                    landing.reveal(instalment, str(number))
+            (job.finish if number == last else job.catch_up)(*streams)
+            # Only now: a restarting query lists the files of its last micro-batch once more.
+            for landing in self.landings:
+                landing.discard(str(number - 1))
+        for landing, draft in zip(self.landings, drafts):
+            landing.discard(str(last))
+            landing.discard(draft)
+
+    def _land_first(self, table: DataFrame, landing: Folder) -> None:
+        landing.publish("0", self._writer(table.where(self._order < self._cuts[0])).parquet)
+
+    def _draft_the_rest(self, table: DataFrame, landing: Folder) -> str:
+        """Write all later instalments in one pass, where the job cannot see them yet."""
+        rest = self._numbered(table.where(self._order >= self._cuts[0]))
+        return landing.draft(self._writer(rest).partitionBy("instalment").parquet)
+
+    def _numbered(self, table: DataFrame) -> DataFrame:
+        cuts = {"_position": array_literal(list(map(str, self._cuts)), LongType())}
+        placed = table.withColumn("_position", self._order)
+        return with_rank_among(placed, "instalment", cuts, len(self._cuts)).drop("_position")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", self._file_rows)
+
+
+def _even_cuts(positions: DataFrame, row_count: int, parts: int) -> list[int]:
+    """Where each part but the first begins. There is one cut even if there are no rows."""
+    sample = sorted_sample(positions, row_count, parts * _SAMPLES_PER_INSTALMENT).collect()
+    values = [position for (position,) in sample] or [0]
+    return sorted({values[len(values) * number // parts] for number in range(1, parts)})

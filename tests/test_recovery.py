@@ -98,6 +98,8 @@ def test_one_batch_and_many_instalments_agree(spark, odd_dir, tmp_path, job_type
     lines, (_, expected) = read_feed(spark, odd_dir, "sensor_lines"), run_sql(statement, odd_dir)
     at_once, in_parts = (job_type(**paths(tmp_path / name, "output")) for name in ("one", "many"))
     at_once.run_batch(lines)
+    with pytest.raises(ValueError, match="earlier run"):
+        at_once.run_batch(lines)
     with session_settings(spark, {INSTALMENT_ROWS_SETTING: "150"}):
         Replay([lines]).through(in_parts)
     assert len(Folder(spark, in_parts.output).names()) == 4
