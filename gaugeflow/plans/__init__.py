@@ -1,4 +1,4 @@
-"""Ready-made queries over a folder of recorded feeds. Each takes `(spark, data_dir)`.
+"""Ready-made queries. Each takes `(spark, sf_dir)`, where `sf_dir` holds the recorded feeds.
 
 Those that use a streaming job replay the recording through it and return what the job wrote.
 A `*_SQL` constant states the result of the query beside it in DuckDB's SQL; the tests compare

@@ -18,9 +18,9 @@ FROM readings WHERE vc IS NOT NULL QUALIFY abs(vc::BIGINT - prev_vc) > 10
 """
 
 
-def level_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that differ by more than 10 from their sensor's previous one."""
-    return jumps(read_feed(spark, data_dir, "readings")).drop("arrival_time")
+    return jumps(read_feed(spark, sf_dir, "readings")).drop("arrival_time")
 
 
 RECENT_LEVEL_JUMPS_SQL = f"""
@@ -32,9 +32,9 @@ QUALIFY abs(vc::BIGINT - prev_vc) > 10
 """
 
 
-def recent_level_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_level_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Jumps in the stream of raw lines, where a sensor's level is forgotten after 5 s."""
-    replay = Replay.of(spark, data_dir, "sensor_lines")
+    replay = Replay.of(spark, sf_dir, "sensor_lines")
     paths = job_paths(spark, "output", "rejects")
     job = JumpAlerts(clock_slack_ms=replay.clock_setback_ms(), **paths)
     replay.through(job)
@@ -56,10 +56,10 @@ SELECT seq, id, ts, vc, threshold, rule_seq FROM {_above_rules_sql(sql.readings_
 """
 
 
-def rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streamed readings above the threshold that the rule feed had set when they arrived."""
     job = RuleAlerts(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, *job.feeds, order=F.unix_millis("arrival_time")).through(job)
+    Replay.of(spark, sf_dir, *job.feeds, order=F.unix_millis("arrival_time")).through(job)
     return read_appended(spark, job.output)
 
 
@@ -74,10 +74,10 @@ GROUP BY id, episode
 """
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """History checked against the thresholds then in force, with bursts of alerts bundled."""
-    rules = accepted(parse_numbers(read_feed(spark, data_dir, "threshold_rules")))
-    alerts = above_rules(read_feed(spark, data_dir, "readings").drop("ts"), rules)
+    rules = accepted(parse_numbers(read_feed(spark, sf_dir, "threshold_rules")))
+    alerts = above_rules(read_feed(spark, sf_dir, "readings").drop("ts"), rules)
     return episodes(stored(alerts, Folder.scratch(spark, "alerts").path))
 
 
@@ -94,6 +94,6 @@ HAVING (cleared_ts IS NULL OR cleared_ts > deadline)
 """
 
 
-def sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sustained_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The spells in which a sensor stayed above 10 for 5 s of event time."""
-    return sustained_highs(read_feed(spark, data_dir, "readings"))
+    return sustained_highs(read_feed(spark, sf_dir, "readings"))

@@ -18,23 +18,23 @@ from gaugeflow.storage import Folder
 log = logging.getLogger(__name__)
 
 
-def active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_sensors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every five minutes, about how many distinct sensors reported in the last hour."""
-    readings, hours = read_feed(spark, data_dir, "readings"), TimeWindows(3600, 300)
+    readings, hours = read_feed(spark, sf_dir, "readings"), TimeWindows(3600, 300)
     active = distinct_per_window(readings, F.unix_seconds("arrival_time"), "id", hours)
     return active.selectExpr("window_end", "n", "distinct_est AS sensors_est")
 
 
-def level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's median, 90th and 99th percentile level, to choose alert thresholds."""
-    levels = quantiles(read_feed(spark, data_dir, "readings"), ["id"], "vc", [50, 90, 99], 0.01)
+    levels = quantiles(read_feed(spark, sf_dir, "readings"), ["id"], "vc", [50, 90, 99], 0.01)
     return levels.selectExpr("id", "n", "quantiles[0] p50", "quantiles[1] p90", "quantiles[2] p99")
 
 
-def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hour, percentiles of how long readings took to arrive, to choose the disorder bound."""
     percents = [50, 90, 95, 99]
-    delays = read_feed(spark, data_dir, "readings").select(
+    delays = read_feed(spark, sf_dir, "readings").select(
         floor_to(F.unix_seconds("arrival_time"), 3600).alias("hour_start"),
         F.expr("try_subtract(unix_millis(arrival_time), try_multiply(ts, 1000)) AS delay_ms"),
     )
@@ -67,7 +67,7 @@ def backtest_early_warning(readings: DataFrame, output: str) -> DataFrame:
     return risks.select("seq", "id", "risk")
 
 
-def high_level_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_level_risks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each held-out reading at a normal level, the chance that the next one is above 10."""
     output = Folder.scratch(spark, "early-warning").path
-    return backtest_early_warning(read_feed(spark, data_dir, "readings"), output)
+    return backtest_early_warning(read_feed(spark, sf_dir, "readings"), output)

@@ -22,17 +22,17 @@ FROM readings l JOIN control_readings r
 """
 
 
-def pairs_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_in_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sensor's main and control readings that fall in the same 5 s of event time."""
-    left, right = (read_feed(spark, data_dir, feed) for feed in _GAUGES)
+    left, right = (read_feed(spark, sf_dir, feed) for feed in _GAUGES)
     pairs = window_join(left, right, ["id"], "ts", size_s=5)
     return pairs.select("left_seq", "right_seq", "id", "window_start", "left_vc", "right_vc")
 
 
-def streamed_pairs_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_pairs_in_window(spark: SparkSession, sf_dir: str) -> DataFrame:
     """`pairs_in_window` with bounded state. Rows more than 3 s late may lose their matches."""
     job = JoinInWindows(**job_paths(spark, "output"))
-    return _replayed_join(spark, Replay.of(spark, data_dir, *_GAUGES), job)
+    return _replayed_join(spark, Replay.of(spark, sf_dir, *_GAUGES), job)
 
 
 PAIRS_IN_INTERVAL_SQL = """
@@ -42,9 +42,9 @@ FROM readings l JOIN control_readings r ON l.id = r.id AND r.ts BETWEEN l.ts - 4
 """
 
 
-def pairs_in_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+def pairs_in_interval(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each main reading with its sensor's control readings from 4 s before to 2 s after."""
-    left, right = (read_feed(spark, data_dir, feed) for feed in _GAUGES)
+    left, right = (read_feed(spark, sf_dir, feed) for feed in _GAUGES)
     pairs = interval_join(left, right, ["id"], "ts", lower=-4, upper=2)
     return pairs.select("left_seq", "right_seq", "id", "left_ts", "right_ts", "left_vc", "right_vc")
 
@@ -69,10 +69,10 @@ SELECT 'right_late', NULL, seq, id, NULL, ts, NULL, vc FROM tagged WHERE late AN
 """
 
 
-def matches_and_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def matches_and_late_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Streamed readings paired within 2 s of each other, and the late rows of each side."""
     job = JoinInInterval(**job_paths(spark, "output", "left_late", "right_late", "rejects"))
-    Replay.of(spark, data_dir, *_GAUGES, order=F.unix_millis("arrival_time")).through(job)
+    Replay.of(spark, sf_dir, *_GAUGES, order=F.unix_millis("arrival_time")).through(job)
     result = read_appended(spark, job.output).selectExpr("'match' AS kind", "*")
     for side, path in (("left", job.left_late), ("right", job.right_late)):
         late = prefixed(read_appended(spark, path), side, but=["id"])
@@ -86,10 +86,10 @@ FROM site_labels l JOIN site_tallies r USING (site_id)
 """
 
 
-def site_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every label of a site with every tally of it, whichever arrived first."""
     by_arrival = F.unix_millis("arrival_time")
-    replay = Replay.of(spark, data_dir, "site_labels", "site_tallies", order=by_arrival)
+    replay = Replay.of(spark, sf_dir, "site_labels", "site_tallies", order=by_arrival)
     return _replayed_join(spark, replay, JoinSites(**job_paths(spark, "output")))
 
 

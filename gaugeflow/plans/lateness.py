@@ -27,9 +27,9 @@ FROM {sql.marked("readings")}
 """
 
 
-def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def lateness_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading with the watermark it met and how far it lagged, given 3 s of disorder."""
-    return audit(read_feed(spark, data_dir, "readings").select("seq", "id", "ts"), disorder_s=3)
+    return audit(read_feed(spark, sf_dir, "readings").select("seq", "id", "ts"), disorder_s=3)
 
 
 DELAY_SWEEP_SQL = f"""
@@ -45,9 +45,9 @@ GROUP BY delay_s, lateness_s
 """
 
 
-def delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def delay_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each choice of disorder bound and allowed lateness would cost 10 s windows."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     return sweep_settings(readings, 10, SWEPT_DELAYS_S, SWEPT_LATENESSES_S)
 
 
@@ -57,10 +57,10 @@ FROM {_MARKED_LINES} WHERE mark IS NULL OR mark < window_start + 13 GROUP BY id,
 """
 
 
-def event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's readings per 10 s of event time, waiting 3 s for stragglers."""
     job = EventWindows(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -76,10 +76,10 @@ GROUP BY id, window_start, revision
 """
 
 
-def window_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each 10 s window as it fires after 3 s, and again for each reading up to 5 s later."""
     job = WindowRevisions(**job_paths(spark, "output", "late", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -89,10 +89,10 @@ FROM {_MARKED_LINES} WHERE mark >= window_start + 18
 """
 
 
-def too_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def too_late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that arrived after their window had closed for good."""
     job = LateReadings(**job_paths(spark, "output", "late", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.late).drop("arrival_time")
 
 
@@ -105,10 +105,10 @@ GROUP BY id, window_start
 """
 
 
-def ordered_feed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_feed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The control feed in 10 s windows that wait for nothing, and what that loses."""
     job = OrderedFeedWindows(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "control_readings").through(job)
+    Replay.of(spark, sf_dir, "control_readings").through(job)
     return KeyedTable(spark, job.output, job.keys).read()
 
 
@@ -132,8 +132,8 @@ GROUP BY parity, window_start
 """
 
 
-def parity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def parity_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ticks of two senders per 10 s window, going by the slower one unless it is idle for 5 s."""
     job = ParityWindows(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "number_lines").through(job)
+    Replay.of(spark, sf_dir, "number_lines").through(job)
     return KeyedTable(spark, job.output, job.keys).read()

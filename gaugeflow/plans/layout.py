@@ -10,17 +10,15 @@ from gaugeflow.sources.feeds import read_feed
 PARTITIONS = 24
 
 
-def readings_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_by_sensor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All readings of a sensor in one partition."""
-    readings = read_feed(spark, data_dir, "readings").drop("arrival_time")
+    readings = read_feed(spark, sf_dir, "readings").drop("arrival_time")
     return layout.with_slot(layout.place_by_key(readings, ["id"], PARTITIONS))
 
 
-def readings_spread_evenly(
-    spark: SparkSession, data_dir: str, at_random: bool = False
-) -> DataFrame:
+def readings_spread_evenly(spark: SparkSession, sf_dir: str, at_random: bool = False) -> DataFrame:
     """Readings dealt out in turn, or at random, whatever their sensor."""
-    readings = read_feed(spark, data_dir, "readings").drop("arrival_time")
+    readings = read_feed(spark, sf_dir, "readings").drop("arrival_time")
     if at_random:
         return layout.with_slot(layout.spread_at_random(readings, PARTITIONS, ["seq"]))
     return layout.with_slot(layout.spread_in_turn(readings, PARTITIONS))
@@ -32,14 +30,14 @@ FROM {sql.numbers_in("number_lines")}
 """
 
 
-def ticks_by_remainder(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticks_by_remainder(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid tick in the partition that its remainder names."""
-    ticks = accepted(parse_numbers(read_feed(spark, data_dir, "number_lines"))).select("seq", "num")
+    ticks = accepted(parse_numbers(read_feed(spark, sf_dir, "number_lines"))).select("seq", "num")
     return layout.with_slot(layout.place_by_remainder(ticks, "num", PARTITIONS))
 
 
-def lines_by_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_by_hash(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line in the partition that the JVM's hash of its text names."""
-    lines = read_feed(spark, data_dir, "text_lines")
+    lines = read_feed(spark, sf_dir, "text_lines")
     placed = layout.place_by_string_hash(lines, "line", PARTITIONS)
     return layout.with_slot(placed.select("seq", "hash_code"))

@@ -20,10 +20,10 @@ FROM {sql.parsed()} WHERE ts IS NULL OR vc IS NULL
 """
 
 
-def ingested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingested_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What became of every raw line: a typed reading, or a quarantined line with its reason."""
     job = IngestReadings(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     both = stacked(read_appended(spark, job.output), read_appended(spark, job.rejects))
     return both.select("seq", "id", "ts", "vc", "reason", "line")
 
@@ -35,9 +35,9 @@ QUALIFY coalesce(epoch_ms(arrival_time)
 """
 
 
-def without_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+def without_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The streamed readings, less those that repeat one from the last 60 s."""
-    replay = Replay.of(spark, data_dir, "readings")
+    replay = Replay.of(spark, sf_dir, "readings")
     job = DropResends(clock_slack_ms=replay.clock_setback_ms(), **job_paths(spark, "output"))
     replay.through(job)
     return read_appended(spark, job.output).drop("arrival_time")
@@ -57,9 +57,9 @@ FROM tagged GROUP BY bucket
 """
 
 
-def hourly_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hour, how many raw lines arrived, and how many were broken, late or resent."""
-    return health_by_hour(parse_readings(read_feed(spark, data_dir, "sensor_lines")))
+    return health_by_hour(parse_readings(read_feed(spark, sf_dir, "sensor_lines")))
 
 
 GAUGE_AGREEMENT_SQL = """
@@ -75,9 +75,9 @@ GROUP BY id
 """
 
 
-def gauge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def gauge_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each main gauge is read together with its control gauge, and how they differ."""
-    main, control = (read_feed(spark, data_dir, feed) for feed in ("readings", "control_readings"))
+    main, control = (read_feed(spark, sf_dir, feed) for feed in ("readings", "control_readings"))
     return agreement(main, control)
 
 
@@ -92,9 +92,9 @@ GROUP BY id, vc, spell HAVING n >= 10
 """
 
 
-def stuck_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_gauges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every spell in which a gauge sent the same level ten or more times running."""
-    return flat_spells(read_feed(spark, data_dir, "readings"), min_readings=10)
+    return flat_spells(read_feed(spark, sf_dir, "readings"), min_readings=10)
 
 
 CLOCK_RESETS_SQL = """
@@ -103,7 +103,7 @@ FROM readings WHERE ts IS NOT NULL QUALIFY ts <= prev_ts - 86400
 """
 
 
-def clock_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+def clock_resets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings at which a sensor's clock jumped back by a day or more."""
-    readings = read_feed(spark, data_dir, "readings").select("seq", "id", "ts")
+    readings = read_feed(spark, sf_dir, "readings").select("seq", "id", "ts")
     return clock_setbacks(readings, min_setback_s=86_400)

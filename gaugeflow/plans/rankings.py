@@ -42,9 +42,9 @@ TOP_EVENT_LEVELS_SQL = sql.top_two(
 )
 
 
-def top_event_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_event_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every 5 hours, the two most frequent levels of the last 10 in the general event table."""
-    return top_levels(read_feed(spark, data_dir, "events"))
+    return top_levels(read_feed(spark, sf_dir, "events"))
 
 
 _WINDOWED_LEVELS = f"""(
@@ -57,9 +57,9 @@ FROM ({sql.top_two("vc", _WINDOWED_LEVELS)}) GROUP BY window_end
 """
 
 
-def top_level_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_level_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A backfill, late readings included: one report line per 10 s window, every 5 s."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     reports = as_reports(top_per_window(readings, "ts", "vc", TimeWindows(10, 5), 2), "vc")
     return reports.select("window_end", pairs_text("top", "vc", "n").alias("top_levels"))
 
@@ -73,8 +73,8 @@ STREAMED_TOP_LEVELS_SQL = sql.top_two(
 )
 
 
-def streamed_top_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_top_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every 5 s, the two most frequent levels of the last 10 s, waiting 3 s for stragglers."""
     job = TopLevels(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)

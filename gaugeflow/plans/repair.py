@@ -45,11 +45,11 @@ FROM {sql.marked("readings")} GROUP BY id, window_start
 """
 
 
-def completed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's 10 s totals after the repair, and what the repair did to each."""
     folder = Folder.scratch(spark, "repair")
     windows, late = folder / "windows", folder / "late"
-    publish_windows(read_feed(spark, data_dir, "readings"), windows, late)
+    publish_windows(read_feed(spark, sf_dir, "readings"), windows, late)
     merge_late_rows(spark, windows, late)
     completed = KeyedTable(spark, windows, WINDOW_KEY).read()
     return completed.select(*WINDOW_KEY, "n", "n_repaired", "vc_sum", "outcome")

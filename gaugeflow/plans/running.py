@@ -21,8 +21,8 @@ from gaugeflow.streaming.running import (
 _SO_FAR = "WINDOW so_far AS (PARTITION BY id ORDER BY seq)"
 
 
-def _per_sensor(spark: SparkSession, data_dir: str, aggregates: Folds) -> DataFrame:
-    readings = read_feed(spark, data_dir, "readings").drop("arrival_time")
+def _per_sensor(spark: SparkSession, sf_dir: str, aggregates: Folds) -> DataFrame:
+    readings = read_feed(spark, sf_dir, "readings").drop("arrival_time")
     return running(readings, ["id"], ["seq"], aggregates)
 
 
@@ -32,9 +32,9 @@ FROM readings {_SO_FAR}
 """
 
 
-def running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_sum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summed level so far, with the time of the sensor's first reading."""
-    return _per_sensor(spark, data_dir, one_field_folds(folds.total, "vc", ["ts"]))
+    return _per_sensor(spark, sf_dir, one_field_folds(folds.total, "vc", ["ts"]))
 
 
 RUNNING_MIN_SQL = f"""
@@ -43,9 +43,9 @@ FROM readings {_SO_FAR}
 """
 
 
-def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_min(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lowest level so far, with the time of the sensor's first reading."""
-    return _per_sensor(spark, data_dir, one_field_folds(folds.lowest, "vc", ["ts"]))
+    return _per_sensor(spark, sf_dir, one_field_folds(folds.lowest, "vc", ["ts"]))
 
 
 RUNNING_MAX_SQL = f"""
@@ -54,9 +54,9 @@ FROM readings {_SO_FAR}
 """
 
 
-def running_max(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The highest level so far, with the time of the sensor's first reading."""
-    return _per_sensor(spark, data_dir, one_field_folds(folds.highest, "vc", ["ts"]))
+    return _per_sensor(spark, sf_dir, one_field_folds(folds.highest, "vc", ["ts"]))
 
 
 RUNNING_READING_SQL = f"""
@@ -64,9 +64,9 @@ SELECT seq, id, ts, (sum(vc) OVER so_far)::BIGINT AS vc FROM readings {_SO_FAR}
 """
 
 
-def running_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_reading(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings so far folded into one, by a rule per column: newest time, summed level."""
-    return _per_sensor(spark, data_dir, {"ts": folds.last("ts"), "vc": folds.total("vc")})
+    return _per_sensor(spark, sf_dir, {"ts": folds.last("ts"), "vc": folds.total("vc")})
 
 
 def _extreme_reading_sql(extreme: str, readings: str = "readings") -> str:
@@ -86,17 +86,17 @@ def _unpack_best(rows: DataFrame) -> DataFrame:
 LOWEST_READING_SQL = _extreme_reading_sql("min")
 
 
-def lowest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_reading(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole reading with the lowest level so far; the earliest wins a tie."""
-    return _unpack_best(_per_sensor(spark, data_dir, lowest_row_folds("vc", "seq", ["ts"])))
+    return _unpack_best(_per_sensor(spark, sf_dir, lowest_row_folds("vc", "seq", ["ts"])))
 
 
 HIGHEST_READING_SQL = _extreme_reading_sql("max")
 
 
-def highest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_reading(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole reading with the highest level so far; the earliest wins a tie."""
-    return _unpack_best(_per_sensor(spark, data_dir, highest_row_folds("vc", "seq", ["ts"])))
+    return _unpack_best(_per_sensor(spark, sf_dir, highest_row_folds("vc", "seq", ["ts"])))
 
 
 STREAMED_TOTALS_SQL = f"""
@@ -104,11 +104,11 @@ SELECT seq, id, (sum(vc) OVER so_far)::BIGINT AS vc_sum FROM {sql.readings_in()}
 """
 
 
-def streamed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The summed level so far, from the stream of raw lines."""
     total = {"vc_sum": folds.total("vc")}
     job = RunningAggregate(aggregates=total, **job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -118,21 +118,21 @@ FROM {sql.readings_in()} {_SO_FAR}
 """
 
 
-def streamed_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The mean level so far, from the stream of raw lines."""
     job = RunningAverage(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
 STREAMED_HIGHEST_READING_SQL = _extreme_reading_sql("max", sql.readings_in())
 
 
-def streamed_highest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_highest_reading(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole reading with the highest level so far, from the stream of raw lines."""
     highest = highest_row_folds("vc", "seq", ["ts"])
     job = RunningAggregate(aggregates=highest, **job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return _unpack_best(read_appended(spark, job.output))
 
 
@@ -142,10 +142,10 @@ FROM (SELECT seq, id, max(vc, 3) OVER so_far AS top FROM {sql.readings_in()} {_S
 """
 
 
-def streamed_top_three(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_top_three(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three highest levels so far, from the stream of raw lines."""
     job = RunningTopLevels(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -160,10 +160,10 @@ GROUP BY r.seq, r.id, r.vc, r.n
 """
 
 
-def streamed_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_histograms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each level has been shown so far, from the stream of raw lines."""
     job = RunningHistogram(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -176,8 +176,8 @@ FROM readings GROUP BY id
 """
 
 
-def sensor_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_states(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per sensor, kept up to date by upserts."""
     job = SensorState(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "readings").through(job)
+    Replay.of(spark, sf_dir, "readings").through(job)
     return KeyedTable(spark, job.output, job.keys).read()

@@ -25,10 +25,10 @@ FROM timers ASOF JOIN advances ON deadline + 4 <= ts
 """
 
 
-def event_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_deadlines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Timers that readings set for the next multiple of 5 s, and the reading that fired each."""
     job = EventDeadlines(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -40,9 +40,9 @@ GROUP BY id, deadline_ms
 """
 
 
-def follow_ups(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_ups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The follow-ups that fell due, 5 s after each reading arrived."""
-    replay = Replay.of(spark, data_dir, "sensor_lines")
+    replay = Replay.of(spark, sf_dir, "sensor_lines")
     paths = job_paths(spark, "output", "rejects")
     job = ArrivalDeadlines(clock_slack_ms=replay.clock_setback_ms(), **paths)
     replay.through(job)
@@ -59,14 +59,14 @@ QUALIFY coalesce(lead(last_seen_ms) OVER (PARTITION BY id ORDER BY last_seen_ms)
 """
 
 
-def silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def silences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every time that a sensor sent nothing for 5 s."""
     job = SilenceAlerts(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "readings", order=F.unix_millis("arrival_time")).through(job)
+    Replay.of(spark, sf_dir, "readings", order=F.unix_millis("arrival_time")).through(job)
     return read_appended(spark, job.output)
 
 
-def live_windows_and_timers(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_windows_and_timers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines taken as arriving now: 10 s windows and 5 s timers, fired by the real clock.
 
     It returns once the last of them has fired, so it takes 5 s at the least.
@@ -76,7 +76,7 @@ def live_windows_and_timers(spark: SparkSession, data_dir: str) -> DataFrame:
         "window": LiveWindows(partitions=cores, **job_paths(spark, "output")),
         "timer": LiveTimers(partitions=cores, **job_paths(spark, "output")),
     }
-    lines = stream_feed(spark, data_dir, "sensor_lines")
+    lines = stream_feed(spark, sf_dir, "sensor_lines")
     run_together(spark, [partial(job.finish, lines) for job in jobs.values()])
     fired = {kind: read_appended(spark, job.output) for kind, job in jobs.items()}
     return merge_feeds(fired, "kind")

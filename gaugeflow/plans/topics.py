@@ -20,9 +20,9 @@ from gaugeflow.streaming.topics import (
 )
 
 
-def _replayed_levels(spark: SparkSession, data_dir: str) -> tuple[Replay, Topic]:
+def _replayed_levels(spark: SparkSession, sf_dir: str) -> tuple[Replay, Topic]:
     """The recorded topic `levels`, handed out in offset order as a broker would."""
-    replay = Replay.of(spark, data_dir, "topic_records", order="offset_no")
+    replay = Replay.of(spark, sf_dir, "topic_records", order="offset_no")
     return replay, Topic("levels", replay.landings[0].path)
 
 
@@ -30,17 +30,17 @@ def _new_topic(spark: SparkSession, name: str) -> Topic:
     return Topic(name, Folder.scratch(spark, "topic").path)
 
 
-def consumed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumed_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each record of `levels` once, as text, flagged if it lags over 10 s in its partition."""
-    replay, source = _replayed_levels(spark, data_dir)
+    replay, source = _replayed_levels(spark, sf_dir)
     job = IngestTopic(source=source, start_at="earliest", **job_paths(spark, "output"))
     replay.through(job, job.subscribe(spark))
     return read_appended(spark, job.output)
 
 
-def consumed_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumed_window_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's count and sum per 10 s, from the committed records of `levels`."""
-    replay, source = _replayed_levels(spark, data_dir)
+    replay, source = _replayed_levels(spark, sf_dir)
     paths = job_paths(spark, "output", "rejects")
     job = TopicWindowTotals(source=source, start_at="earliest", **paths)
     replay.through(job, job.subscribe(spark))
@@ -53,9 +53,9 @@ FROM topic_records r WHERE r.topic = 'levels' AND txn_committed
 """
 
 
-def relayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def relayed_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The topic `levels_copy` after the relay, with each record's place in the source."""
-    replay, source = _replayed_levels(spark, data_dir)
+    replay, source = _replayed_levels(spark, sf_dir)
     target = _new_topic(spark, "levels_copy")
     job = RelayTopic(source=source, target=target, start_at="earliest", **job_paths(spark))
     replay.through(job, job.subscribe(spark))
@@ -68,9 +68,9 @@ def relayed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _published(spark: SparkSession, data_dir: str, feed: str, topic: str, keyed: bool) -> DataFrame:
+def _published(spark: SparkSession, sf_dir: str, feed: str, topic: str, keyed: bool) -> DataFrame:
     job = PublishLines(target=_new_topic(spark, topic), keyed=keyed, **job_paths(spark))
-    Replay.of(spark, data_dir, feed).through(job)
+    Replay.of(spark, sf_dir, feed).through(job)
     return (
         read_published(spark, job.target)
         .groupBy("topic", "key", "value")
@@ -85,9 +85,9 @@ FROM text_lines GROUP BY line
 """
 
 
-def published_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a reader sees after the text lines were published without keys, counted by value."""
-    return _published(spark, data_dir, "text_lines", "lines_out", keyed=False)
+    return _published(spark, sf_dir, "text_lines", "lines_out", keyed=False)
 
 
 PUBLISHED_SENSOR_LINES_SQL = """
@@ -97,9 +97,9 @@ FROM sensor_lines GROUP BY line
 """
 
 
-def published_sensor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_sensor_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What a reader sees after the sensor lines were published keyed by sensor."""
-    return _published(spark, data_dir, "sensor_lines", "levels_out", keyed=True)
+    return _published(spark, sf_dir, "sensor_lines", "levels_out", keyed=True)
 
 
 PARTITION_COUNTS_SQL = """
@@ -107,10 +107,10 @@ SELECT topic, partition_no, count(*) AS n FROM topic_records GROUP BY topic, par
 """
 
 
-def partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many records each partition delivered, repeats included, counted across a restart."""
     job = PartitionCounts(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "topic_records", order="offset_no").through(job)
+    Replay.of(spark, sf_dir, "topic_records", order="offset_no").through(job)
     return KeyedTable(spark, job.output, job.keys).read()
 
 
@@ -125,18 +125,18 @@ FROM (
 """
 
 
-def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which partitions lag or have been idle for 5 s, and how far each topic has got."""
-    return topic_progress(partition_clocks(read_feed(spark, data_dir, "topic_records")))
+    return topic_progress(partition_clocks(read_feed(spark, sf_dir, "topic_records")))
 
 
 STREAMED_PARTITION_PROGRESS_SQL = PARTITION_PROGRESS_SQL
 
 
-def streamed_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_partition_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last of the `partition_progress` reports that a running job writes."""
     job = TopicProgress(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "topic_records", order="offset_no").through(job)
+    Replay.of(spark, sf_dir, "topic_records", order="offset_no").through(job)
     return read_last_batch(spark, job.output)
 
 
@@ -148,6 +148,6 @@ FROM topic_records QUALIFY first_missing <= last_missing
 """
 
 
-def missing_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranges of offsets that were never delivered, to check a recording for lost records."""
-    return offset_gaps(read_feed(spark, data_dir, "topic_records"))
+    return offset_gaps(read_feed(spark, sf_dir, "topic_records"))

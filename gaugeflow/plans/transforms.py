@@ -13,17 +13,17 @@ from gaugeflow.streaming.routing import RouteBySensor, SplitEvenOdd, ThresholdAl
 SENSOR_IDS_SQL = "SELECT seq, id FROM readings"
 
 
-def sensor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sensor of each reading."""
-    return read_feed(spark, data_dir, "readings").select("seq", "id")
+    return read_feed(spark, sf_dir, "readings").select("seq", "id")
 
 
 ONE_SENSOR_SQL = "SELECT seq, id, ts, vc FROM readings WHERE id = 's1'"
 
 
-def one_sensor(spark: SparkSession, data_dir: str, sensor: str = "s1") -> DataFrame:
+def one_sensor(spark: SparkSession, sf_dir: str, sensor: str = "s1") -> DataFrame:
     """All readings of one sensor."""
-    return read_feed(spark, data_dir, "readings").where(F.col("id") == sensor).drop("arrival_time")
+    return read_feed(spark, sf_dir, "readings").where(F.col("id") == sensor).drop("arrival_time")
 
 
 VALUES_BY_SENSOR_SQL = """
@@ -33,11 +33,11 @@ UNION ALL SELECT seq, 1, vc::VARCHAR FROM readings WHERE id = 's2'
 """
 
 
-def values_by_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+def values_by_sensor(spark: SparkSession, sf_dir: str) -> DataFrame:
     """As text, the level of each reading of `s1`, and the time and level of each of `s2`."""
     time, level = F.col("ts").cast("string"), F.col("vc").cast("string")
     cases = [(F.col("id") == "s1", [level]), (F.col("id") == "s2", [time, level])]
-    return expand_cases(read_feed(spark, data_dir, "readings"), cases).select("seq", "pos", "item")
+    return expand_cases(read_feed(spark, sf_dir, "readings"), cases).select("seq", "pos", "item")
 
 
 ALL_READINGS_SQL = f"""
@@ -47,10 +47,10 @@ UNION ALL SELECT 'sensor_lines', seq, id, ts, vc FROM {sql.readings_in()}
 """
 
 
-def all_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings of the two typed feeds and of the text feed, with nothing removed."""
-    feeds = {feed: read_feed(spark, data_dir, feed) for feed in ("readings", "control_readings")}
-    feeds["sensor_lines"] = accepted(parse_readings(read_feed(spark, data_dir, "sensor_lines")))
+    feeds = {feed: read_feed(spark, sf_dir, feed) for feed in ("readings", "control_readings")}
+    feeds["sensor_lines"] = accepted(parse_readings(read_feed(spark, sf_dir, "sensor_lines")))
     return merge_feeds(feeds).drop("arrival_time")
 
 
@@ -60,10 +60,10 @@ UNION ALL SELECT 'number_lines', seq, line FROM number_lines
 """
 
 
-def levels_and_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def levels_and_ticks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A numeric feed and a text feed as one feed of text."""
-    levels = read_feed(spark, data_dir, "readings").selectExpr("seq", "STRING(vc) AS item")
-    ticks = read_feed(spark, data_dir, "number_lines").selectExpr("seq", "line AS item")
+    levels = read_feed(spark, sf_dir, "readings").selectExpr("seq", "STRING(vc) AS item")
+    ticks = read_feed(spark, sf_dir, "number_lines").selectExpr("seq", "line AS item")
     return merge_feeds({"readings": levels, "number_lines": ticks})
 
 
@@ -72,10 +72,10 @@ SELECT seq, if(id IN ('s1', 's2'), id, 'main') AS route, id, ts, vc FROM {sql.re
 """
 
 
-def routed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def routed_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading with the one output it was sent to: `s1`, `s2` or `main`."""
     job = RouteBySensor(**job_paths(spark, "output", "rejects"))
-    job.finish(stream_feed(spark, data_dir, "sensor_lines"))
+    job.finish(stream_feed(spark, sf_dir, "sensor_lines"))
     return read_outputs(spark, job.output, "route").select("seq", "route", "id", "ts", "vc")
 
 
@@ -84,10 +84,10 @@ SELECT if(num % 2 = 0, 'even', 'odd') AS branch, seq, num FROM {sql.numbers_in("
 """
 
 
-def even_and_odd(spark: SparkSession, data_dir: str) -> DataFrame:
+def even_and_odd(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid tick with the branch that took it."""
     job = SplitEvenOdd(**job_paths(spark, "output", "rejects"))
-    job.finish(stream_feed(spark, data_dir, "number_lines"))
+    job.finish(stream_feed(spark, sf_dir, "number_lines"))
     return read_outputs(spark, job.output, "branch").select("branch", "seq", "num")
 
 
@@ -97,8 +97,8 @@ UNION ALL SELECT 'alert', seq, id, ts, vc FROM {sql.readings_in()} WHERE vc > 10
 """
 
 
-def readings_and_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_and_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every reading on the main channel, and those above 10 also on the alert channel."""
     job = ThresholdAlerts(**job_paths(spark, "output", "rejects"))
-    job.finish(stream_feed(spark, data_dir, "sensor_lines"))
+    job.finish(stream_feed(spark, sf_dir, "sensor_lines"))
     return read_outputs(spark, job.output, "channel").select("channel", "seq", "id", "ts", "vc")

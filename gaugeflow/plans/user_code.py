@@ -18,7 +18,7 @@ from gaugeflow.storage import Folder
 DEAD_BAND = 10
 
 
-def raised_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def raised_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every level plus one, with the index of the task whose set-up served the row."""
     result = map_with_lifecycle(
         "vc",
@@ -27,7 +27,7 @@ def raised_levels(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_up=dict.clear,
         result_type="mapped bigint, task_index int",
     )
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     return readings.withColumn("result", result).select("seq", "result.*")
 
 
@@ -49,9 +49,9 @@ def _tag_values(reading: tuple) -> Iterator[tuple[str, int | None]]:
         yield "alert", reading.vc
 
 
-def tagged_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def tagged_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Values that each reading sends to the outputs `s1`, `s2` and `alert`, a folder each."""
-    readings = read_feed(spark, data_dir, "readings").drop("arrival_time")
+    readings = read_feed(spark, sf_dir, "readings").drop("arrival_time")
     values = flat_map(readings, _tag_values, "tag string, item bigint", keep=["seq"])
     by_tag = stored(values, Folder.scratch(spark, "tagged").path, partition_by=["tag"])
     return by_tag.withColumn("item", F.col("item").cast("string"))
@@ -66,9 +66,9 @@ def _report_moves(reported: int, reading: tuple) -> tuple[int, list[tuple]]:
 REPORT_MOVES = Process(0, _report_moves, "seq bigint, id string, vc int, prev_reported int")
 
 
-def reported_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sensor's level, each time it has moved by more than 10 since it was last reported."""
-    readings = read_feed(spark, data_dir, "readings").select("seq", "id", "vc")
+    readings = read_feed(spark, sf_dir, "readings").select("seq", "id", "vc")
     reports = process_by_key(readings, ["id"], ["seq"], REPORT_MOVES, split_hot_keys=True)
     return reports.withColumnRenamed("output_no", "report_no")
 
@@ -88,9 +88,9 @@ FROM readings GROUP BY id, window_start
 """
 
 
-def text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's summed level per 10 s of arrival time, by an aggregate that ends in text."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     windowed = assign_windows(readings, F.unix_seconds("arrival_time"), TimeWindows(10))
     totals = aggregate_with(windowed, ["id", "window_start"], "vc", TOTAL_AS_TEXT)
     return totals.selectExpr("id", "window_start", "n", "result AS total_text")

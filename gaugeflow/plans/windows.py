@@ -37,27 +37,27 @@ GROUP BY {keys} window_start
 SLIDING_TOTALS_SQL = _sliding_sql("id,", "ts", 10, 5)
 
 
-def sliding_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every 5 s, each sensor's count and sum over the last 10 s of event time."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     return aggregate_windows(readings, ["id"], "ts", TimeWindows(10, 5), **_count_and_sum())
 
 
 NETWORK_TOTALS_SQL = _sliding_sql("", "ts", 10, 5)
 
 
-def network_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every 5 s, the whole network's count and sum over the last 10 s of event time."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     return aggregate_windows(readings, [], "ts", TimeWindows(10, 5), **_count_and_sum())
 
 
 SLIDING_DELIVERIES_SQL = _sliding_sql("id,", sql.ARRIVAL_S, 10, 2)
 
 
-def sliding_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_deliveries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every 2 s, each sensor's count and sum over the last 10 s of arrival time."""
-    readings, windows = read_feed(spark, data_dir, "readings"), TimeWindows(10, 2)
+    readings, windows = read_feed(spark, sf_dir, "readings"), TimeWindows(10, 2)
     return aggregate_windows(readings, ["id"], "arrival_time", windows, **_count_and_sum())
 
 
@@ -69,9 +69,9 @@ GROUP BY id, local_s
 """
 
 
-def daily_totals(spark: SparkSession, data_dir: str, utc_offset_h: int = 8) -> DataFrame:
+def daily_totals(spark: SparkSession, sf_dir: str, utc_offset_h: int = 8) -> DataFrame:
     """Each sensor's count and sum per local day of arrival."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     days = TimeWindows(86_400, offset_s=-3600 * utc_offset_h)
     local_day = day_label(F.timestamp_seconds("window_start"), f"{utc_offset_h:+03}:00")
     totals = aggregate_windows(readings, ["id"], "arrival_time", days, **_count_and_sum())
@@ -85,9 +85,9 @@ FROM readings GROUP BY id, window_start
 """
 
 
-def condensed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def condensed_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One reading per sensor and 10 s of arrival time: the last one's time, the summed level."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     rules = {"ts": F.max_by("ts", "seq"), "vc": F.sum("vc")}
     condensed = aggregate_windows(readings, ["id"], "arrival_time", TimeWindows(10), **rules)
     return condensed.drop("window_end")
@@ -103,9 +103,9 @@ QUALIFY row_number() OVER recent % 2 = 0
 """
 
 
-def last_five(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_five(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At every second reading of a sensor, the count and sum of its last five."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     summary = {"first_seq": F.min("seq"), "last_seq": F.max("seq"), **_count_and_sum()}
     windows = count_windows(readings, ["id"], ["seq"], size=5, slide=2, **summary)
     return windows.select("last_seq", "id", "window_no", "first_seq", "n", "vc_sum")
@@ -129,9 +129,9 @@ GROUP BY id, session
 READING_SESSIONS_SQL = _sessions_sql("readings", "5000", sql.COUNT_AND_SUM)
 
 
-def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's bursts of readings, which end after 5 s of silence."""
-    readings = read_feed(spark, data_dir, "readings")
+    readings = read_feed(spark, sf_dir, "readings")
     summary = folds.count_and_sum()
     return sessions(readings, ["id"], "arrival_time", 5000, summary, tie_break=["seq"])
 
@@ -139,19 +139,19 @@ def reading_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAMED_SESSIONS_SQL = READING_SESSIONS_SQL
 
 
-def streamed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """`reading_sessions` from a stream, where each session is written as soon as it has ended."""
     job = Sessions(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "readings", order=F.unix_millis("arrival_time")).through(job)
+    Replay.of(spark, sf_dir, "readings", order=F.unix_millis("arrival_time")).through(job)
     return read_appended(spark, job.output)
 
 
 CONNECTION_SESSIONS_SQL = _sessions_sql("keepalives", "ts::BIGINT * 1000", "count(*) AS n")
 
 
-def connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def connection_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How long each sensor stayed connected, when every keepalive names its own timeout."""
-    keepalives = read_feed(spark, data_dir, "keepalives")
+    keepalives = read_feed(spark, sf_dir, "keepalives")
     timeout_ms, count = F.col("ts").cast("bigint") * 1000, {"n": folds.count()}
     return sessions(keepalives, ["id"], "arrival_time", timeout_ms, count, tie_break=["seq"])
 
@@ -163,10 +163,10 @@ FROM {sql.readings_in()} GROUP BY id, window_start
 """
 
 
-def arrival_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's readings listed per 10 s of arrival time, from the stream of raw lines."""
     job = ArrivalWindowLists(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     windows = KeyedTable(spark, job.output, job.keys).read()
     return windows.withColumn("members", pairs_text("members", "ts", "vc"))
 
@@ -180,10 +180,10 @@ GROUP BY id, start
 """
 
 
-def arrival_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrival_sums(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's count and sum per 10 s of arrival time, labelled with the bounds in UTC."""
     job = ArrivalWindowSums(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     windows = KeyedTable(spark, job.output, job.keys).read()
     return windows.withColumns({name: instant_label(F.timestamp_seconds(name)) for name in BOUNDS})
 
@@ -196,10 +196,10 @@ GROUP BY id, window_no HAVING count(*) = 5
 """
 
 
-def groups_of_five(spark: SparkSession, data_dir: str) -> DataFrame:
+def groups_of_five(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sensor's readings in full groups of five, from the stream of raw lines."""
     job = CountWindows(**job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -212,8 +212,8 @@ QUALIFY row_number() OVER recent % 2 = 0
 """
 
 
-def streamed_last_five(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_last_five(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At every second reading of a sensor in the stream of raw lines, its last five."""
     job = CountWindows(size=5, slide=2, **job_paths(spark, "output", "rejects"))
-    Replay.of(spark, data_dir, "sensor_lines").through(job)
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)

@@ -20,9 +20,9 @@ def count_words_in_files(spark: SparkSession, folder: str, output: str) -> DataF
 WORD_POSITIONS_SQL = f"SELECT seq, pos, word FROM {sql.WORDS}"
 
 
-def word_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_positions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every word of every line, with its place in the line."""
-    return tokenize(read_feed(spark, data_dir, "text_lines").select("seq", "line"))
+    return tokenize(read_feed(spark, sf_dir, "text_lines").select("seq", "line"))
 
 
 RUNNING_WORD_COUNTS_SQL = f"""
@@ -31,20 +31,20 @@ FROM {sql.WORDS}
 """
 
 
-def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every occurrence of a word with its count so far."""
     job = RunningWordCount(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "text_lines").through(job)
+    Replay.of(spark, sf_dir, "text_lines").through(job)
     return read_appended(spark, job.output)
 
 
 WORD_TOTALS_SQL = f"SELECT word, count(*) AS n FROM {sql.WORDS} GROUP BY word"
 
 
-def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The count of every word, kept up to date across a stop and restart."""
     job = WordTotals(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "text_lines").through(job)
+    Replay.of(spark, sf_dir, "text_lines").through(job)
     return KeyedTable(spark, job.output, job.keys).read()
 
 
@@ -56,15 +56,15 @@ TRENDING_WORDS_SQL = sql.top_two(
 )
 
 
-def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every 5 s, the two most frequent words that arrived in the last 10 s."""
     job = TrendingWords(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "text_lines", order=F.unix_millis("arrival_time")).through(job)
+    Replay.of(spark, sf_dir, "text_lines", order=F.unix_millis("arrival_time")).through(job)
     return read_appended(spark, job.output)
 
 
-def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that make up a thousandth of the stream, with estimated counts."""
     job = FrequentWords(**job_paths(spark, "output"))
-    Replay.of(spark, data_dir, "text_lines").through(job)
+    Replay.of(spark, sf_dir, "text_lines").through(job)
     return read_last_batch(spark, job.output)

@@ -72,8 +72,13 @@ class DropResends(MicroBatchJob):
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
         rows, recent = batch.cache(rows), batch.carried("recent")
-        batch.raise_marks(rows, clock=F.unix_millis("arrival_time"))
+        arrival_ms = F.unix_millis("arrival_time")
+        batch.raise_marks(rows, clock=arrival_ms)
         batch.append(self.output, drop_resends(rows, self.memory_ms, recent))
-        seen = totals(rows, READING_CONTENT, ["seq"], previous_copy_folds(), recent)
+
+        # If all older entries have expired, so has everything before the first unexpired row.
         expired_ms = batch.mark("clock") - (self.memory_ms + self.clock_slack_ms)
+        first_unexpired = rows.where(arrival_ms > expired_ms).select(F.min("seq")).scalar()
+        matters = (F.col("seq") >= first_unexpired) | (batch.mark_before("clock") > expired_ms)
+        seen = totals(rows.where(matters), READING_CONTENT, ["seq"], previous_copy_folds(), recent)
         batch.carry("recent", seen.where(F.col("copy_ms") > expired_ms))

@@ -100,7 +100,8 @@ class JoinInInterval(MicroBatchJob):
 
     A right row matches from `lower_s` to `upper_s` after a left one. A row is late if it lags more
     than `disorder_s` behind the slower feed. Late rows match nothing and go to `left_late` or
-    `right_late`, and rows without a time go to `rejects`. See `in_step` for `patience_ms`.
+    `right_late`, and rows without a time go to `rejects`. A row waits for the other feed to reach
+    its arrival time, but no longer than `patience_ms` of arrival time if that is given.
     """
 
     feeds = ("readings", "control_readings")

@@ -9,6 +9,8 @@ published at most once, so a crash at any point neither loses nor repeats a row.
 """
 
 import json
+import logging
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -22,6 +24,8 @@ from gaugeflow.session import run_together
 from gaugeflow.sinks.tables import KeyedTable, append_batch
 from gaugeflow.streaming.checkpoint import Checkpoint
 
+log = logging.getLogger(__name__)
+
 
 class MicroBatch:
     """Handed to a job's step. Writes are collected, and run side by side when the step returns.
@@ -45,12 +49,15 @@ class MicroBatch:
         """Apply `step` to the rows and publish its writes, unless that is done already."""
         if self._checkpoint.is_done(self.id):
             return
+        started = time.monotonic()
         try:
             step(rows, self)
             self._commit()
         finally:
             for cached in reversed(self._cached):
                 cached.unpersist()
+        seconds = time.monotonic() - started
+        log.info("micro-batch %d took %.1f s; marks: %s", self.id, seconds, self._after["marks"])
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that are used more than once until the micro-batch ends."""
