@@ -75,16 +75,31 @@ def nearest_join(
     """Add to every left row the struct `partner`: its key's nearest right row, or null.
 
     A partner is at most `within` steps of integer time away, and the lowest `order` wins a tie.
-    The winner for each instant is chosen before the join, so repeats never multiply rows. That
-    costs `2 * within + 1` copies of the right side, so it suits small distances.
+    The right side is reduced to one row per instant and then to one small map per bucket of time,
+    so repeats never multiply rows. Each left row probes its map `2 * within + 1` times, which suits
+    small distances.
     """
-    partner = F.struct(order, *(name for name in right.columns if name not in (*keys, order)))
-    winners = (
-        right.withColumn("_step", F.explode(F.lit(list(range(-within, within + 1)))))
-        .groupBy(*keys, F.try_add(time, "_step").alias(time))
-        .agg(F.min(F.struct(F.abs("_step"), partner.alias("row")))["row"].alias("partner"))
+    width = 8 * within + 1
+    others = [name for name in right.columns if name not in (*keys, time, order)]
+    firsts = (F.min_by(name, order).alias(name) for name in (order, *others))
+    reach = [floor_to(shifted(time, step), width) for step in (-within, within)]
+    entry = F.struct(time, F.struct(order, time, *others))
+    buckets = (
+        right.where(F.isnotnull(time))
+        .groupBy(*keys, time)
+        .agg(*firsts)
+        .withColumn("_bucket", F.explode(F.array_distinct(F.array(*reach))))
+        .groupBy(*keys, "_bucket")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("_near"))
     )
-    return left.join(winners, [*keys, time], "left")
+
+    def at(step: int) -> Column:
+        return F.try_element_at("_near", F.try_add(time, F.lit(step)))
+
+    nearest = F.coalesce(at(0), *(F.least(at(-step), at(step)) for step in range(1, within + 1)))
+    placed = left.withColumn("_bucket", floor_to(time, width))
+    joined = placed.join(buckets, [*keys, "_bucket"], "left")
+    return joined.select(*left.columns, nearest.alias("partner"))
 
 
 def latest_join(

@@ -21,7 +21,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Jobs build their plans anew for every micro-batch, and recording call sites slows that.
+    # Jobs build and compile their plans anew for every micro-batch; these make that cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

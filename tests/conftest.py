@@ -25,7 +25,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
                 "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
             ),
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.explainMode": "simple",
             # No result may depend on the session's zone, so it is an awkward one.
             "spark.sql.session.timeZone": "America/St_Johns",

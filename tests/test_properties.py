@@ -1,4 +1,4 @@
-"""The operators that cut keys into pieces agree with a plain loop, on any rows."""
+"""The ordered operators and the joins agree with a plain loop, on any rows."""
 
 from collections import Counter
 
@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
-from gaugeflow.operators.joins import interval_join, latest_join
+from gaugeflow.operators.joins import interval_join, latest_join, nearest_join
 from gaugeflow.operators.ranking import highest_values, running_highest
 from gaugeflow.operators.running import histogram, running_histogram
 from gaugeflow.operators.scan import preceding, running, totals
@@ -111,6 +111,20 @@ def test_interval_join_finds_each_pair_once(spark, left, right, lower, length):
     )
 
 
+@few_examples
+@given(left=moments, right=moments, within=st.integers(0, 3))
+@example(left=[("", 8), ("", 9)], right=[("", 9), ("", 7), ("", 9)], within=1)
+def test_nearest_join_prefers_the_closer_and_then_the_earlier_row(spark, left, right, within):
+    def partner(key, time):
+        own = [(abs(t - time), seq) for seq, (k, t) in enumerate(right, 1) if k == key]
+        distance, seq = min(own, default=(0, None))
+        return seq if key is not None and distance <= within else None
+
+    tables = (numbered(spark, "id string, ts int", side) for side in (left, right))
+    joined = nearest_join(*tables, ["id"], "ts", "seq", within)
+    assert in_order(joined, "partner.seq") == [(partner(*row),) for row in left]
+
+
 @few_examples
 @given(rows=moments, versions=moments)
 @example(rows=[("hot", 1)], versions=[])
