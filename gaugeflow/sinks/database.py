@@ -72,7 +72,7 @@ class Database:
         # Left alone, the embedded database writes a log into the working directory.
         no_log = "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
         spark._jvm.java.lang.System.setProperty(*no_log)
-        return cls("jdbc:derby:memory:gaugeflow;create=true", text_type="VARCHAR(32672)")
+        return cls("jdbc:derby:memory:gaugeflow;create=true")
 
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator[_Connection]:
@@ -153,7 +153,8 @@ class DatabaseTable:
     def _move_staged(
         self, connection: _Connection, staging: str, columns: Sequence[str], row_id: str
     ) -> None:
-        # Sorting whole rows is costly, and not allowed for every text type, so it is done on need.
+        # Comparing whole rows is costly, so it is done only if a task has written twice. For a text
+        # type that cannot be compared it fails, and the load is tried again from the start.
         key = connection.quoted(row_id)
         repeats = f"SELECT 1 FROM {staging} GROUP BY {key} HAVING COUNT(*) > 1"
         source = f"(SELECT DISTINCT * FROM {staging}) d" if connection.finds(repeats) else staging

@@ -148,19 +148,20 @@ def test_a_stream_is_delivered_through_a_writer(spark, tmp_path):
 
 @pytest.fixture
 def table(spark) -> DatabaseTable:
-    database = Database.of_session(spark, or_embedded=True)
+    database = replace(Database.of_session(spark, or_embedded=True), text_type="VARCHAR(400)")
     return DatabaseTable(database, f"t_{uuid.uuid4().hex}", retry_pause_s=0, connections=2)
 
 
-def disturb_staging(monkeypatch, failures: int) -> list:
-    """Stage every row twice, as retried tasks may, and then fail the first few attempts."""
+def disturb_staging(monkeypatch, failures: int, doublings: int = 9) -> list:
+    """In the first few attempts, stage every row twice, as retried tasks may, or fail."""
     append, attempts = DatabaseTable._append, []
 
     def disturbed(self, rows, name, text_type):
         append(self, rows, name, text_type)
         if "seq" in rows.columns:
-            append(self, rows, name, text_type)
             attempts.append(name)
+            if len(attempts) <= doublings:
+                append(self, rows, name, text_type)
             if len(attempts) <= failures:
                 append(self, rows, "not a name", text_type)
 
@@ -177,6 +178,14 @@ def test_a_retried_or_repeated_load_inserts_each_row_once(spark, table, monkeypa
     assert bag(table.read(spark, "ts")) == bag([("a ", -1), ("a ", -1), ("a", None)])
 
 
+def test_text_too_long_to_compare_is_staged_again_after_a_repeat(spark, table, monkeypatch):
+    table = replace(table, database=replace(table.database, text_type=None))
+    attempts = disturb_staging(monkeypatch, failures=0, doublings=1)
+    table.load(numbered(spark, "id string, ts bigint", [("水" * 70_000, 1)]), "seq", "first")
+    assert len(attempts) == 2
+    assert bag(table.read(spark, "ts")) == bag([("水" * 70_000, 1)])
+
+
 def test_a_load_gives_up_after_three_retries_and_leaves_nothing(spark, table, monkeypatch):
     attempts = disturb_staging(monkeypatch, failures=9)
     with pytest.raises(Py4JJavaError):
