@@ -141,10 +141,11 @@ def streamed_partition_progress(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 MISSING_OFFSETS_SQL = """
-SELECT topic, partition_no,
-    lag(offset_no) OVER (PARTITION BY topic, partition_no ORDER BY offset_no) + 1 AS first_missing,
-    offset_no - 1 AS last_missing
-FROM topic_records QUALIFY first_missing <= last_missing
+SELECT topic, partition_no, previous + 1 AS first_missing, offset_no - 1 AS last_missing
+FROM (
+    SELECT *, lag(offset_no) OVER (PARTITION BY topic, partition_no ORDER BY offset_no) AS previous
+    FROM topic_records)
+WHERE offset_no::HUGEINT - previous > 1
 """
 
 
