@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from contextlib import closing
+from functools import cache
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -30,8 +31,7 @@ class Folder:
         if root is None:
             if not is_local(spark):
                 raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors see")
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
-            root = spark.sparkContext.getCheckpointDir()
+            root = _local_root()
         return cls(spark, f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")
 
     def __truediv__(self, name: str) -> str:
@@ -52,6 +52,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._files.listStatus(here))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of the file at the path, or of all files below it."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def uri(self) -> str:
         """The absolute form of the path, with the scheme of its file system."""
         return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toString()
@@ -104,3 +108,9 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self / name)
+
+
+@cache
+def _local_root() -> str:
+    """Stands in for the shared folder when all tasks run inside this process."""
+    return tempfile.mkdtemp(prefix="gaugeflow-")
