@@ -6,13 +6,16 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from math import ceil
 from typing import Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.session import is_local
+from gaugeflow.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -95,8 +98,8 @@ class DatabaseTable:
     """A table without a key, which is created if it is missing.
 
     Spark commits each task's inserts on their own, so a retried task or job would insert rows
-    twice. Executors therefore fill a staging table. One transaction then moves its distinct rows
-    to the table and notes the load in `<name>_loads`.
+    twice. Executors therefore fill a staging table, with a slice of about `slice_rows` at a time.
+    One transaction then moves its distinct rows to the table and notes the slice in `<name>_loads`.
     """
 
     database: Database
@@ -105,12 +108,28 @@ class DatabaseTable:
     retries: int = 3
     retry_pause_s: float = 1.0
     connections: int = 8
+    slice_rows: int = 100_000
 
     def load(self, rows: DataFrame, row_id: str, load_id: str) -> None:
-        """Insert `rows`, unless the load named `load_id` is in already.
+        """Insert the slices of `rows` that a load named `load_id` has not yet inserted.
 
         The column `row_id` tells equal rows apart while they are staged; it is not stored.
         """
+        slices = ceil(rows.count() / self.slice_rows)
+        if slices <= 1:
+            return self._load_slice(rows, row_id, load_id)
+        spark, folder = rows.sparkSession, Folder.scratch(rows.sparkSession, "load")
+        sliced = rows.withColumn("slice", F.pmod(F.xxhash64(row_id), F.lit(slices)))
+        draft = folder.draft(sliced.repartition("slice").write.partitionBy("slice").parquet)
+        try:
+            for name in Folder(spark, folder / draft).names():
+                part = spark.read.schema(rows.schema).parquet(folder / f"{draft}/{name}")
+                spread = part.repartition(self.connections, row_id)
+                self._load_slice(spread, row_id, f"{load_id}/{name}/{slices}")
+        finally:
+            folder.discard(draft)
+
+    def _load_slice(self, rows: DataFrame, row_id: str, load_id: str) -> None:
         for attempt in range(self.retries + 1):
             try:
                 return self._try_load(rows, row_id, load_id)
