@@ -19,6 +19,7 @@ from gaugeflow.plans.rankings import EVENT_WINDOWS, top_levels
 from gaugeflow.plans.repair import merge_late_rows, publish_windows
 from gaugeflow.plans.words import count_words_in_files
 from gaugeflow.session import build_session
+from gaugeflow.sinks.compaction import compact_archive
 from gaugeflow.sinks.database import Database
 from gaugeflow.sources.feeds import READINGS, SCHEMAS, read_landing, stream_landing
 from gaugeflow.sources.sequence import generate_lines
@@ -27,6 +28,7 @@ from gaugeflow.sources.topics import Topic
 from gaugeflow.streaming import (
     alerts,
     arrival_windows,
+    chains,
     deadlines,
     delivery,
     event_windows,
@@ -38,11 +40,11 @@ from gaugeflow.streaming import (
     topics,
     words,
 )
-from gaugeflow.streaming.job import MicroBatchJob, StreamJob
+from gaugeflow.streaming.job import Job, MicroBatchJob
 
 DEFAULT_COMMAND = "top-values"
 
-JOBS: dict[str, type[StreamJob]] = {
+JOBS: dict[str, type[Job]] = {
     "receive-lines": ingest.ReceiveLines,
     "ingest-readings": ingest.IngestReadings,
     "drop-resends": ingest.DropResends,
@@ -69,6 +71,8 @@ JOBS: dict[str, type[StreamJob]] = {
     "sessions": arrival_windows.Sessions,
     "live-windows": live_clock.LiveWindows,
     "live-timers": live_clock.LiveTimers,
+    "live-sessions": live_clock.LiveSessions,
+    "visit-totals": chains.VisitTotals,
     "threshold-alerts": routing.ThresholdAlerts,
     "jump-alerts": alerts.JumpAlerts,
     "rule-alerts": alerts.RuleAlerts,
@@ -79,6 +83,8 @@ JOBS: dict[str, type[StreamJob]] = {
     "join-in-windows": joins.JoinInWindows,
     "join-in-interval": joins.JoinInInterval,
     "ingest-topic": topics.IngestTopic,
+    "topic-readings": topics.TopicReadings,
+    "topic-top-levels": chains.TopicTopLevels,
     "relay-topic": topics.RelayTopic,
     "topic-window-totals": topics.TopicWindowTotals,
     "partition-counts": topics.PartitionCounts,
@@ -88,6 +94,8 @@ JOBS: dict[str, type[StreamJob]] = {
     "load-database": delivery.LoadDatabase,
 }
 
+_SUBSCRIBERS = (topics.ConsumerJob, chains.TopicTopLevels)
+
 
 def _int_or_none(text: str) -> int | None:
     return None if text == "none" else int(text)
@@ -138,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     generate.add_argument("--rows-per-second", type=int, default=10)
     add("publish-windows", _publish_windows, publish_windows, "input", "windows", "late")
     add("merge-late-rows", _merge_late_rows, merge_late_rows, "windows", "late")
+    add("compact-archive", _compact_archive, compact_archive, "input", "output")
     add("early-warning", _early_warning, backtest_early_warning, "input", "output")
     for name, job in JOBS.items():
         _add_job_options(add(name, partial(_run_job, job), job), job)
@@ -168,28 +177,35 @@ def _merge_late_rows(spark: SparkSession, options: argparse.Namespace) -> None:
     merge_late_rows(spark, options.windows, options.late)
 
 
+def _compact_archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    compact_archive(spark, options.input, options.output)
+
+
 def _early_warning(spark: SparkSession, options: argparse.Namespace) -> None:
     risks = backtest_early_warning(read_landing(spark, options.input, READINGS), options.output)
     risks.write.parquet(f"{options.output}/risks")
 
 
-def _option_fields(job: type[StreamJob]) -> list[Field]:
+def _option_fields(job: type[Job]) -> list[Field]:
     return [field for field in fields(job) if field.type in _OPTION_BY_FIELD_TYPE]
 
 
-def _reads_typed_files(job: type[StreamJob]) -> bool:
-    return not issubclass(job, (topics.ConsumerJob, ingest.ReceiveLines))
+def _reads_typed_files(job: type[Job]) -> bool:
+    return not issubclass(job, (*_SUBSCRIBERS, ingest.ReceiveLines))
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: type[StreamJob]) -> None:
+def _add_job_options(command: argparse.ArgumentParser, job: type[Job]) -> None:
     modes = ["live", "catch-up", "finish"]
-    if not issubclass(job, topics.ConsumerJob):
+    if not issubclass(job, _SUBSCRIBERS):
         folders = tuple(feed.upper() for feed in job.feeds)
         command.add_argument("--input", required=True, nargs=len(folders), metavar=folders)
     if _reads_typed_files(job):
         command.add_argument("--format", default="parquet", choices=["parquet", "orc", "json"])
+        command.add_argument(
+            "--schema", help="of the first input: a feed's name, or columns as DDL"
+        )
         command.add_argument("--max-files", type=int, help="per micro-batch; default: no limit")
-        if issubclass(job, MicroBatchJob):
+        if issubclass(job, MicroBatchJob) and job is not live_clock.LiveSessions:
             modes.append("batch")
     command.add_argument("--mode", choices=modes, default="live", help="default: live")
     for field in _option_fields(job):
@@ -201,7 +217,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: type[StreamJob]) ->
         command.add_argument(f"--{field.name.replace('_', '-')}", **option)
 
 
-def _run_job(job_type: type[StreamJob], spark: SparkSession, options: argparse.Namespace) -> None:
+def _run_job(job_type: type[Job], spark: SparkSession, options: argparse.Namespace) -> None:
     values = {field.name: getattr(options, field.name) for field in _option_fields(job_type)}
     if job_type is delivery.LoadDatabase:
         values["database"] = Database.of_session(spark)
@@ -209,7 +225,8 @@ def _run_job(job_type: type[StreamJob], spark: SparkSession, options: argparse.N
     inputs = _open_inputs(job, spark, options)
     match options.mode:
         case "live":
-            job.start(*inputs).awaitTermination()
+            job.start(*inputs)
+            spark.streams.awaitAnyTermination()
         case "catch-up":
             job.catch_up(*inputs)
         case "finish":
@@ -219,15 +236,16 @@ def _run_job(job_type: type[StreamJob], spark: SparkSession, options: argparse.N
 
 
 def _open_inputs(
-    job: StreamJob, spark: SparkSession, options: argparse.Namespace
+    job: Job, spark: SparkSession, options: argparse.Namespace
 ) -> list[DataFrame]:
-    if isinstance(job, topics.ConsumerJob):
+    if isinstance(job, _SUBSCRIBERS):
         return [job.subscribe(spark)]
     if isinstance(job, ingest.ReceiveLines):
         return [stream_lines(spark, *options.input)]
     stream = partial(stream_landing, max_files=options.max_files)
     read = read_landing if options.mode == "batch" else stream
+    schemas = options.schema or job.feeds[0], *job.feeds[1:]
     return [
-        read(spark, folder, SCHEMAS[feed], options.format)
-        for folder, feed in zip(options.input, job.feeds)
+        read(spark, folder, SCHEMAS.get(schema, schema), options.format)
+        for folder, schema in zip(options.input, schemas)
     ]

@@ -7,6 +7,9 @@ micro-batches of a stream.
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from itertools import chain
+from operator import itemgetter
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +20,14 @@ class Fold:
     """What each row contributes, and how to combine contributions.
 
     `in_order` is the aggregate for a sorted window frame. `by_position` is the one for a plain
-    grouping, and is also given each row's position.
+    grouping, and is also given each row's position. `in_python` combines a list of contributions
+    in order, where a stream's state store cannot run either.
     """
 
     value: Column
     in_order: Callable[[Column], Column]
     by_position: Callable[[Column, Column], Column]
+    in_python: Callable[[list], Any]
 
 
 Folds = Mapping[str, Fold]
@@ -30,7 +35,7 @@ Folds = Mapping[str, Fold]
 
 def total(value: Column | str) -> Fold:
     """The sum of the non-null values, or null while there is none."""
-    return _unordered(value, F.sum)
+    return _unordered(value, F.sum, sum)
 
 
 def count(condition: Column | None = None) -> Fold:
@@ -39,26 +44,30 @@ def count(condition: Column | None = None) -> Fold:
 
 
 def lowest(value: Column | str) -> Fold:
-    return _unordered(value, F.min)
+    return _unordered(value, F.min, lambda values: min(values, key=_sort_key))
 
 
 def highest(value: Column | str) -> Fold:
-    return _unordered(value, F.max)
+    return _unordered(value, F.max, lambda values: max(values, key=_sort_key))
 
 
 def sorted_list(value: Column | str) -> Fold:
     """All values as a sorted array, which grows with the group."""
-    return _unordered(F.array(value), lambda lists: F.sort_array(F.flatten(F.collect_list(lists))))
+    return _unordered(
+        F.array(value),
+        lambda lists: F.sort_array(F.flatten(F.collect_list(lists))),
+        lambda lists: sorted(chain(*lists), key=_sort_key),
+    )
 
 
 def first(value: Column | str) -> Fold:
     """The value of the earliest row, even if null."""
-    return Fold(_column(value), F.first, F.min_by)
+    return Fold(_column(value), F.first, F.min_by, itemgetter(0))
 
 
 def last(value: Column | str) -> Fold:
     """The value of the latest row, even if null."""
-    return Fold(_column(value), F.last, F.max_by)
+    return Fold(_column(value), F.last, F.max_by, itemgetter(-1))
 
 
 def last_known(value: Column | str) -> Fold:
@@ -67,6 +76,7 @@ def last_known(value: Column | str) -> Fold:
         _column(value),
         lambda values: F.last(values, ignorenulls=True),
         lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
+        _skipping_nulls(itemgetter(-1)),
     )
 
 
@@ -75,8 +85,28 @@ def count_and_sum(value: str = "vc") -> Folds:
     return {"n": count(), f"{value}_sum": total(value)}
 
 
-def _unordered(value: Column | str, aggregate: Callable[[Column], Column]) -> Fold:
-    return Fold(_column(value), aggregate, lambda values, _position: aggregate(values))
+def _unordered(
+    value: Column | str, aggregate: Callable[[Column], Column], combine: Callable[[list], Any]
+) -> Fold:
+    def by_position(values: Column, _position: Column) -> Column:
+        return aggregate(values)
+
+    return Fold(_column(value), aggregate, by_position, _skipping_nulls(combine))
+
+
+def _skipping_nulls(combine: Callable[[list], Any]) -> Callable[[list], Any]:
+    def combined(values: list) -> Any:
+        known = [value for value in values if value is not None]
+        return combine(known) if known else None
+
+    return combined
+
+
+def _sort_key(value: Any) -> tuple:
+    """Orders values as Spark does: null first, NaN last, structs and arrays field by field."""
+    if isinstance(value, dict | list):
+        return 1, [_sort_key(part) for part in (value.values() if type(value) is dict else value)]
+    return (0,) if value is None else (2,) if value != value else (1, value)
 
 
 def _column(value: Column | str) -> Column:

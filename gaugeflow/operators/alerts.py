@@ -14,8 +14,8 @@ DEFAULT_THRESHOLD = 10
 
 
 def previous_reading_folds() -> Folds:
-    """What `jumps` remembers of a sensor."""
-    return {"prev_vc": folds.last("vc"), "prev_ms": folds.last(F.unix_millis("arrival_time"))}
+    """What `jumps` remembers of a sensor whose level expires."""
+    return {"prev_vc": folds.last("vc"), "prev_ms": folds.last("clock_ms")}
 
 
 def jumps(
@@ -27,16 +27,16 @@ def jumps(
 ) -> DataFrame:
     """The readings that differ by more than `limit` from `prev_vc`, their sensor's last level.
 
-    `initial` stands in where there is no such level, or it arrived `forget_after_ms` or more ago.
-    `saved` holds the totals of `previous_reading_folds` over earlier readings.
+    `initial` stands in where there is no such level, or where the column `clock_ms` has since
+    advanced by `forget_after_ms`. `saved` holds the totals of `previous_reading_folds` so far.
     """
-    previous = F.col("prev_vc")
+    previous, remembered = F.col("prev_vc"), {"prev_vc": folds.last("vc")}
     if forget_after_ms is not None:
-        age_ms = F.unix_millis("arrival_time") - F.col("prev_ms")
-        previous = F.when(age_ms < forget_after_ms, previous)
+        previous = F.when(F.col("clock_ms") - F.col("prev_ms") < forget_after_ms, previous)
+        remembered = previous_reading_folds()
     measured = readings.where("vc IS NOT NULL")
     return (
-        preceding(measured, ["id"], ["seq"], previous_reading_folds(), saved)
+        preceding(measured, ["id"], ["seq"], remembered, saved)
         .withColumn("prev_vc", F.coalesce(previous, F.lit(initial)))
         .where(f"abs(CAST(vc AS BIGINT) - prev_vc) > {limit}")
         .drop("prev_ms")

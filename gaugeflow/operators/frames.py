@@ -54,9 +54,17 @@ def sorted_sample(rows: DataFrame, row_count: int, size: int) -> DataFrame:
 
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal a row of `wanted` in all of its columns. Null equals null."""
-    keys = wanted.distinct().toDF(*(f"_wanted_{name}" for name in wanted.columns))
-    same = [F.equal_null(name, f"_wanted_{name}") for name in wanted.columns]
-    return rows.join(keys, same, "left_semi")
+    return _matched(rows, wanted, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows that `having_keys` leaves out."""
+    return _matched(rows, unwanted, "left_anti")
+
+
+def _matched(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    keys = others.distinct().toDF(*(f"_other_{name}" for name in others.columns))
+    return rows.join(keys, [F.equal_null(name, f"_other_{name}") for name in others.columns], how)
 
 
 def stacked(rows: DataFrame, more: DataFrame | None) -> DataFrame:

@@ -1,9 +1,11 @@
 """Running the caller's stateful Python over each key's rows in order."""
 
+import heapq
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import batched, chain
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import pandas as pd
@@ -11,13 +13,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from gaugeflow.operators.pieces import PIECE, Pieces
-from gaugeflow.operators.python_rows import Schema, as_struct, map_groups, named_tuples
+from gaugeflow.operators.python_rows import Schema, as_struct, map_groups, named_tuples, record_type
 
-_PARALLEL_PASSES = 4
+_START = "_start"
+_ROWS_PER_PAGE = 500
+_ROWS_PER_OUTPUT = 10_000
+
+
+class Shortcut(NamedTuple):
+    """How to get over a stretch of rows without knowing the state at its start.
+
+    `summarise(rows)` returns something small and picklable. From that, `skip(state, summary)`
+    returns the state after the rows and how many tuples they would emit.
+    """
+
+    summarise: Callable[[Iterator[tuple]], Any]
+    skip: Callable[[Any, Any], tuple[Any, int]]
 
 
 @dataclass(frozen=True)
@@ -30,115 +45,123 @@ class Process:
     initial: Any
     step: Callable[[Any, tuple], tuple[Any, Iterable[tuple]]]
     schema: Schema
-
-
-class _Progress(NamedTuple):
-    """Where a key stands: its pickled state, and how many tuples it has emitted."""
-
-    state: bytes
-    emitted: int
+    shortcut: Shortcut | None = None
 
 
 class _Walk:
     """One pass of a process over consecutive rows of a key."""
 
-    def __init__(self, process: Process, start: _Progress | None):
-        state, self._emitted = start or (pickle.dumps(process.initial), 0)
-        self._state = pickle.loads(state)
-        self._step = process.step
+    def __init__(self, process: Process, progress: bytes | None = None):
+        self._state, self._emitted = pickle.loads(progress or pickle.dumps((process.initial, 0)))
+        self._process = process
 
     def over(self, rows: Iterable[tuple]) -> Iterator[tuple]:
+        step = self._process.step
         for row in rows:
-            self._state, results = self._step(self._state, row)
+            self._state, results = step(self._state, row)
             for result in results:
                 self._emitted += 1
                 yield *result, self._emitted
 
+    def skip(self, summary: Any) -> None:
+        self._state, emitted = self._process.shortcut.skip(self._state, summary)
+        self._emitted += emitted
+
     @property
-    def progress(self) -> _Progress:
-        return _Progress(pickle.dumps(self._state), self._emitted)
+    def progress(self) -> bytes:
+        return pickle.dumps((self._state, self._emitted))
 
 
 def process_by_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    process: Process,
-    *,
-    split_hot_keys: bool = False,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], process: Process
 ) -> DataFrame:
     """What `process` emits, with `output_no` numbering each key's tuples from 1.
 
-    A key's rows normally stream through one task. With `split_hot_keys`, the pieces of a hot key
-    run side by side, once the state at each cut is known (see `_progress_at_cuts`). The result is
-    the same, but `step` is also tried on states that prove wrong, so it must have no side effects,
-    and states must be small.
+    A key's rows stream through one task. If the process has a `shortcut`, the pieces of a table's
+    hot keys run side by side instead, in two passes however many there are.
 
-    On a stream, states live in Spark's state store and `order` applies within each micro-batch.
+    On a stream, states live in Spark's RocksDB state store, and `order` applies within each
+    micro-batch.
     """
     schema = StructType(list(as_struct(process.schema))).add("output_no", "long")
     if rows.isStreaming:
         return _process_stream(rows, keys, order, process, schema)
-
-    columns, starts = rows.columns, {}
-    if split_hot_keys and (pieces := Pieces(rows, keys, order)).any_cut:
-        rows, keys = pieces.label(rows), [*keys, PIECE]
-        starts = _progress_at_cuts(rows, pieces, process)
-
-    def walk(group: tuple, group_rows: Iterator[tuple]) -> Iterator[tuple]:
-        return _Walk(process, starts.get(group)).over(group_rows)
-
-    return map_groups(rows, keys, order, columns, walk, schema)
+    if process.shortcut and (pieces := Pieces(rows, keys, order)).any_cut:
+        return _process_pieces(rows, pieces, process, schema)
+    return map_groups(rows, keys, order, rows.columns, lambda _, r: _Walk(process).over(r), schema)
 
 
-def _progress_at_cuts(rows: DataFrame, pieces: Pieces, process: Process) -> dict[tuple, _Progress]:
-    """The true start of every piece of the hot keys, by `(*key, piece)`.
-
-    All pieces first run from the initial state. Each pass then reruns the pieces whose predecessor
-    ended differently than they assumed. Most processes soon forget where they started, so two
-    passes are usually enough. For one that does not, later passes run one piece per key.
-    """
-    hot_rows, initial = rows.where(pieces.is_cut).persist(), pickle.dumps(process.initial)
-    try:
-        ends, assumed = _run_pieces(hot_rows, pieces, process, {}), {}
-        for passes in count(1):
-            starts = _chained(ends, initial)
-            wrong = [p for p, start in starts.items() if start.state != assumed.get(p, initial)]
-            if not wrong:
-                return starts
-            if passes >= _PARALLEL_PASSES:
-                wrong = {piece[:-1]: piece for piece in reversed(wrong)}.values()
-            assumed |= {piece: starts[piece].state for piece in wrong}
-            chosen = hot_rows.where(F.col(PIECE).isin([piece[-1] for piece in wrong]))
-            ends |= _run_pieces(chosen, pieces, process, assumed)
-    finally:
-        hot_rows.unpersist()
-
-
-def _chained(ends: dict[tuple, _Progress], initial: bytes) -> dict[tuple, _Progress]:
-    """Where each piece starts, in order, if the pieces before it end as in `ends`."""
-    starts, reached = {}, {}
-    for piece in sorted(ends, key=lambda piece: piece[-1]):
-        start = starts[piece] = reached.get(piece[:-1], _Progress(initial, 0))
-        reached[piece[:-1]] = _Progress(ends[piece].state, start.emitted + ends[piece].emitted)
-    return starts
-
-
-def _run_pieces(
-    rows: DataFrame, pieces: Pieces, process: Process, states: dict[tuple, bytes]
-) -> dict[tuple, _Progress]:
-    """How each piece ends if it starts from its entry in `states`. Collects one row per piece."""
-
-    def end_of(piece: tuple, piece_rows: Iterator[tuple]) -> Iterator[tuple]:
-        walk = _Walk(process, _Progress(states[piece], 0) if piece in states else None)
-        for _ in walk.over(piece_rows):
-            pass
-        yield pickle.dumps(piece), *walk.progress
-
-    schema = "piece binary, state binary, emitted bigint"
-    columns = [name for name in rows.columns if name != PIECE]
-    ends = map_groups(rows, [*pieces.keys, PIECE], pieces.order, columns, end_of, schema).collect()
-    return {pickle.loads(end.piece): _Progress(bytes(end.state), end.emitted) for end in ends}
+def _process_pieces(
+    rows: DataFrame, pieces: Pieces, process: Process, schema: StructType
+) -> DataFrame:
+    """Summarise each piece, chain a key's summaries into starting states, and run from those."""
+    columns, piece_key = rows.columns, [*pieces.keys, PIECE]
+
+    def summary_of(piece: tuple, piece_rows: Iterator[tuple]) -> Iterator[tuple]:
+        yield *piece, pickle.dumps(process.shortcut.summarise(piece_rows))
+
+    def chained(key: tuple, summaries: Iterator[tuple]) -> Iterator[tuple]:
+        walk = _Walk(process)
+        for piece, summary in summaries:
+            yield *key, piece, walk.progress
+            walk.skip(pickle.loads(summary))
+
+    def starts(hot: DataFrame) -> DataFrame:
+        per_piece = StructType([hot.schema[name] for name in piece_key]).add(_START, "binary")
+        summaries = map_groups(hot, piece_key, pieces.order, columns, summary_of, per_piece)
+        return map_groups(summaries, pieces.keys, [PIECE], [PIECE, _START], chained, per_piece)
+
+    def run(_piece: tuple, entries: Iterator[tuple]) -> Iterator[tuple]:
+        first = next(entries)
+        entries = entries if first[-1] else chain([first], entries)
+        return _Walk(process, first[-1]).over(record._make(entry[:-1]) for entry in entries)
+
+    record, entries = record_type(columns), pieces.with_summaries(rows, starts)
+    return map_groups(entries, piece_key, pieces.order, [*columns, _START], run, schema)
+
+
+class _InOrder(StatefulProcessor):
+    """Runs a process over a key's rows of one micro-batch, which Spark hands over unsorted."""
+
+    def __init__(
+        self,
+        process: Process,
+        order: Sequence[str],
+        to_arrow: Callable[[pd.DataFrame], pa.RecordBatch],
+        outputs: list[str],
+    ):
+        self._process, self._order = process, order
+        self._to_arrow, self._outputs = to_arrow, outputs
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._progress = handle.getValueState("progress", "progress binary")
+        self._pages = handle.getMapState("pages", "run int, start int", "page binary")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        walk = _Walk(self._process, *(self._progress.get() or ()))
+        for results in batched(walk.over(self._merged(rows)), _ROWS_PER_OUTPUT):
+            yield pd.DataFrame(results, columns=self._outputs, dtype=object)
+        self._progress.update((walk.progress,))
+
+    def _merged(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        """Sort each chunk, park all but the last in the state store, and merge them from there."""
+        runs, batch = [], None
+        for chunk in chunks:
+            if batch is not None:
+                places = [(len(runs), start) for start in range(0, len(batch), _ROWS_PER_PAGE)]
+                for run, start in places:
+                    page = batch.slice(start, _ROWS_PER_PAGE).serialize().to_pybytes()
+                    self._pages.updateValue((run, start), (page,))
+                runs.append(self._parked(places, batch.schema))
+            batch = self._to_arrow(chunk).sort_by([(name, "ascending") for name in self._order])
+        position = itemgetter(*map(batch.schema.get_field_index, self._order))
+        return heapq.merge(*runs, named_tuples(batch), key=position)
+
+    def _parked(self, places: list[tuple[int, int]], schema: pa.Schema) -> Iterator[tuple]:
+        for place in places:
+            (page,) = self._pages.getValue(place)
+            self._pages.removeKey(place)
+            yield from named_tuples(pa.ipc.read_record_batch(page, schema))
 
 
 def _process_stream(
@@ -150,14 +173,8 @@ def _process_stream(
     )
     sent, original = to_arrow_schema(exact.schema), to_arrow_schema(rows.schema)
 
-    def advance(_key: tuple, chunks: Iterator[pd.DataFrame], saved: GroupState):
-        batch = pa.RecordBatch.from_pandas(pd.concat(chunks), sent, preserve_index=False)
-        batch = batch.cast(original).sort_by([(name, "ascending") for name in order])
-        walk = _Walk(process, _Progress(*saved.get) if saved.exists else None)
-        results = list(walk.over(named_tuples(batch)))
-        saved.update(tuple(walk.progress))
-        yield pd.DataFrame(results, columns=schema.names, dtype=object)
+    def to_arrow(chunk: pd.DataFrame) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pandas(chunk, sent, preserve_index=False).cast(original)
 
-    return exact.groupBy(*keys).applyInPandasWithState(
-        advance, schema, "state binary, emitted bigint", "append", GroupStateTimeout.NoTimeout
-    )
+    processor = _InOrder(process, order, to_arrow, schema.names)
+    return exact.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", "none")

@@ -39,9 +39,12 @@ def with_event_time(
     return rows.withWatermark(name, f"{disorder_s * 1000 + 1} milliseconds")
 
 
-def with_mark(rows: DataFrame, time: str = "ts", order: str = "seq") -> DataFrame:
+def with_mark(
+    rows: DataFrame, time: str = "ts", order: str = "seq", row_count: int | None = None
+) -> DataFrame:
     """The rows that have a time, with `mark`: the highest time among all earlier rows, or null."""
-    return preceding(rows, [], [order], {"mark": folds.highest(time)}).where(F.isnotnull(time))
+    marked = preceding(rows, [], [order], {"mark": folds.highest(time)}, row_count=row_count)
+    return marked.where(F.isnotnull(time))
 
 
 def has_passed(mark: Column | str, wait_s: int) -> Column:

@@ -1,6 +1,6 @@
 """Typed rows from lines of text. A bad line gets a `reason` instead of stopping the job."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.text import strict_integer
@@ -30,6 +30,28 @@ def parse_readings(lines: DataFrame, line: str = "line") -> DataFrame:
     return parsed.withColumn("reason", reason).drop("_field_count")
 
 
+def check_readings(rows: DataFrame, key: str, time: str, value: str) -> DataFrame:
+    """Give typed rows the shape that `parse_readings` returns, from the caller's columns.
+
+    `time` holds epoch seconds or timestamps, and `value` integers. Null in either is a `reason`.
+    """
+    typed = rows.withColumns(
+        {
+            "line": F.to_json(F.struct(key, time, value)),
+            "id": F.col(key),
+            "ts": F.col(time).try_cast("bigint"),
+            "vc": F.col(value).try_cast("int"),
+        }
+    )
+    reason = F.when(F.isnull("ts"), "bad_ts").when(F.isnull("vc"), "bad_vc")
+    return typed.withColumn("reason", reason)
+
+
+def if_valid(value: Column | str) -> Column:
+    """`value` in the rows that have no `reason`, and null in the others."""
+    return F.when(F.isnull("reason"), F.col(value) if isinstance(value, str) else value)
+
+
 def parse_numbers(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add `num` from lines that hold one 32-bit integer; others get the `reason` `bad_number`."""
     parsed = computed_once(lines, num=strict_integer(F.col(line)))

@@ -31,17 +31,24 @@ _MAX_PIECES = 1 << 14
 class Pieces:
     """Where to cut the rows of each key along `order`, whose columns must not be null.
 
-    Making one counts the rows and samples their key and order columns.
+    Making one samples the key and order columns. It first counts the rows, unless `row_count`
+    gives their rough number.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ):
         if rows.isStreaming:
             raise ValueError("this operator needs a table; gaugeflow.streaming has its stream form")
         self.keys = list(keys)
         self.order = list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         positions = rows.select(self._key_hash.alias(_KEY_HASH), *order)
-        cuts = _cuts_in_hot_keys(positions)
+        cuts = _cuts_in_hot_keys(positions, positions.count() if row_count is None else row_count)
         self._cut_hashes = [key_hash for key_hash, _ in cuts]
         self._cuts = array_literal([position for _, position in cuts], positions.schema)
 
@@ -89,13 +96,13 @@ class Pieces:
         return stacked(labelled, summarise(labelled.where(self.is_cut)) if self.any_cut else None)
 
 
-def _cuts_in_hot_keys(positions: DataFrame) -> list[Row]:
+def _cuts_in_hot_keys(positions: DataFrame, row_count: int) -> list[Row]:
     """Evenly spaced positions of a sorted sample, within the keys that outgrow one partition.
 
     Each is the hash of its key and the whole position as JSON.
     """
     settings = positions.sparkSession.conf
-    row_count, partitions = positions.count(), int(settings.get(SHUFFLE_PARTITIONS))
+    partitions = int(settings.get(SHUFFLE_PARTITIONS))
     piece_count = min(
         partitions * _PIECES_PER_PARTITION,
         row_count // int(settings.get(MIN_PIECE_ROWS_SETTING, str(_MIN_PIECE_ROWS))),

@@ -14,6 +14,8 @@ _ROWS_PER_BATCH = 4096
 
 Schema = StructType | str
 
+_record_types: dict[tuple[str, ...], type] = {}
+
 
 def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -70,9 +72,15 @@ def _map_batches(
     return rows.mapInArrow(run, struct)
 
 
+def record_type(names: Sequence[str]) -> type:
+    """The named tuple for these columns. Making one is slow, so each is made once."""
+    if (key := tuple(names)) not in _record_types:
+        _record_types[key] = namedtuple("Record", names, rename=True)
+    return _record_types[key]
+
+
 def named_tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
-    record = namedtuple("Record", batch.schema.names, rename=True)
-    return map(record._make, zip(*map(python_values, batch.columns)))
+    return map(record_type(batch.schema.names)._make, zip(*map(python_values, batch.columns)))
 
 
 def python_values(column: pa.Array) -> list:

@@ -1,5 +1,7 @@
 """Reports on the feeds themselves: broken lines, resends, lagging sources, drifting gauges."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,18 +17,23 @@ READING_CONTENT = ("id", "ts", "vc")
 
 def previous_copy_folds() -> Folds:
     """What `drop_resends` remembers of a reading."""
-    return {"copy_ms": folds.last(F.unix_millis("arrival_time"))}
+    return {"copy_ms": folds.highest("clock_ms")}
 
 
-def drop_resends(readings: DataFrame, memory_ms: int, saved: DataFrame | None = None) -> DataFrame:
-    """Leave out each reading that arrives less than `memory_ms` after its previous copy.
+def drop_resends(
+    readings: DataFrame,
+    memory_ms: int,
+    saved: DataFrame | None = None,
+    content: Sequence[str] = READING_CONTENT,
+) -> DataFrame:
+    """Leave out each reading whose `clock_ms` is less than `memory_ms` after its previous copy's.
 
-    Copies agree in `READING_CONTENT`, nulls included. `saved` holds the totals of
-    `previous_copy_folds` over earlier readings.
+    That clock must never fall. Copies agree in `content`, nulls included. `saved` holds the totals
+    of `previous_copy_folds` over earlier readings.
     """
     return (
-        preceding(readings, READING_CONTENT, ["seq"], previous_copy_folds(), saved)
-        .where(f"copy_ms IS NULL OR unix_millis(arrival_time) - copy_ms >= {memory_ms}")
+        preceding(readings, content, ["seq"], previous_copy_folds(), saved)
+        .where(f"copy_ms IS NULL OR clock_ms - copy_ms >= {memory_ms}")
         .drop("copy_ms")
     )
 
@@ -114,11 +121,11 @@ def clock_setbacks(readings: DataFrame, min_setback_s: int) -> DataFrame:
 def offset_gaps(records: DataFrame) -> DataFrame:
     """The offsets `first_missing` to `last_missing` that a partition skipped between records."""
     log = ["topic", "partition_no"]
-    delivered = records.select(*log, "offset_no").distinct()
+    delivered = records.select(*log, "offset_no")
     return (
         preceding(delivered, log, ["offset_no"], {"previous": folds.highest("offset_no")})
+        .where("try_add(previous, 1) < offset_no")
         .selectExpr(*log, "previous + 1 AS first_missing", "offset_no - 1 AS last_missing")
-        .where("first_missing <= last_missing")
     )
 
 

@@ -4,6 +4,7 @@ The rows are shuffled once, by key and piece (see `pieces`). Each piece of a hot
 one extra row that folds everything before it, so an ordinary window gives the exact answer.
 
 `saved` continues from an earlier call: pass what `totals` returned for the rows before these.
+`row_count`, if roughly known, saves a pass over the rows.
 """
 
 from collections.abc import Sequence
@@ -25,9 +26,10 @@ def running(
     order: Sequence[str],
     folds: Folds,
     saved: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add or replace a column per fold, over the key's rows up to and including each row."""
-    pieces = Pieces(rows, keys, order)
+    pieces = Pieces(rows, keys, order, row_count)
     return _scan(rows, pieces, folds, saved, _framed(folds, _through(pieces.within))).drop(PIECE)
 
 
@@ -37,9 +39,10 @@ def preceding(
     order: Sequence[str],
     folds: Folds,
     saved: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add a column per fold, over the key's rows before each row; null where there are none."""
-    pieces = Pieces(rows, keys, order)
+    pieces = Pieces(rows, keys, order, row_count)
     return _scan(rows, pieces, folds, saved, _framed(folds, _before(pieces.within))).drop(PIECE)
 
 

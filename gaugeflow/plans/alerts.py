@@ -25,19 +25,16 @@ def level_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 RECENT_LEVEL_JUMPS_SQL = f"""
 SELECT seq, id, ts, vc,
-    if(epoch_ms(arrival_time) - epoch_ms(lag(arrival_time) OVER sensor) < 5000,
-        lag(vc) OVER sensor, 0) AS prev_vc
-FROM {sql.readings_in()} WINDOW sensor AS (PARTITION BY id ORDER BY seq)
+    if(clock_ms - lag(clock_ms) OVER sensor < 5000, lag(vc) OVER sensor, 0) AS prev_vc
+FROM {sql.clocked(sql.readings_in())} WINDOW sensor AS (PARTITION BY id ORDER BY seq)
 QUALIFY abs(vc::BIGINT - prev_vc) > 10
 """
 
 
 def recent_level_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Jumps in the stream of raw lines, where a sensor's level is forgotten after 5 s."""
-    replay = Replay.of(spark, sf_dir, "sensor_lines")
-    paths = job_paths(spark, "output", "rejects")
-    job = JumpAlerts(clock_slack_ms=replay.clock_setback_ms(), **paths)
-    replay.through(job)
+    job = JumpAlerts(**job_paths(spark, "output", "rejects"))
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 

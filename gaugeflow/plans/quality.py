@@ -6,8 +6,9 @@ from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.parsing import parse_readings
 from gaugeflow.operators.quality import agreement, clock_setbacks, flat_spells, health_by_hour
 from gaugeflow.plans import sql_fragments as sql
-from gaugeflow.sinks.tables import read_appended
+from gaugeflow.sinks.tables import read_appended, stored
 from gaugeflow.sources.feeds import read_feed
+from gaugeflow.storage import Folder
 from gaugeflow.streaming.ingest import DropResends, IngestReadings
 from gaugeflow.streaming.replay import Replay, job_paths
 
@@ -28,18 +29,17 @@ def ingested_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return both.select("seq", "id", "ts", "vc", "reason", "line")
 
 
-WITHOUT_RESENDS_SQL = """
-SELECT seq, id, ts, vc FROM readings
-QUALIFY coalesce(epoch_ms(arrival_time)
-    - epoch_ms(lag(arrival_time) OVER (PARTITION BY id, ts, vc ORDER BY seq)) >= 60000, true)
+WITHOUT_RESENDS_SQL = f"""
+SELECT seq, id, ts, vc FROM {sql.clocked("readings")}
+QUALIFY coalesce(
+    clock_ms - lag(clock_ms) OVER (PARTITION BY id, ts, vc ORDER BY seq) >= 60000, true)
 """
 
 
 def without_resends(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The streamed readings, less those that repeat one from the last 60 s."""
-    replay = Replay.of(spark, sf_dir, "readings")
-    job = DropResends(clock_slack_ms=replay.clock_setback_ms(), **job_paths(spark, "output"))
-    replay.through(job)
+    job = DropResends(**job_paths(spark, "output"))
+    Replay.of(spark, sf_dir, "readings").through(job)
     return read_appended(spark, job.output).drop("arrival_time")
 
 
@@ -59,7 +59,8 @@ FROM tagged GROUP BY bucket
 
 def hourly_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hour, how many raw lines arrived, and how many were broken, late or resent."""
-    return health_by_hour(parse_readings(read_feed(spark, sf_dir, "sensor_lines")))
+    parsed = parse_readings(read_feed(spark, sf_dir, "sensor_lines")).drop("line")
+    return health_by_hour(stored(parsed, Folder.scratch(spark, "parsed").path))
 
 
 GAUGE_AGREEMENT_SQL = """

@@ -17,14 +17,17 @@ def publish_windows(
     """Write the table `windows`, and the table `late` of the readings that it lacks.
 
     Those are the readings that arrived after the feed was `wait_s` past the end of their window.
+    A table is published once; new readings need new folders.
     """
+    table = KeyedTable(readings.sparkSession, windows, WINDOW_KEY)
+    if table.next_version():
+        raise ValueError(f"{windows} has been published already")
     windowed = assign_windows(with_mark(readings), "ts", TimeWindows(size_s))
     missed = has_passed("mark", wait_s).alias("missed")
     tagged = windowed.select("seq", *WINDOW_KEY, "ts", "vc", missed).persist()
     try:
         append_batch(tagged.where("missed").drop("missed"), late, 0)
-        totals = window_totals(tagged.where("NOT missed"))
-        KeyedTable(readings.sparkSession, windows, WINDOW_KEY).upsert(totals, 0)
+        table.upsert(window_totals(tagged.where("NOT missed")), 0)
     finally:
         tagged.unpersist()
 

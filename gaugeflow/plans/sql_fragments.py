@@ -36,6 +36,11 @@ def marked(readings: str) -> str:
     FROM {readings} WHERE ts IS NOT NULL)"""
 
 
+def clocked(rows: str) -> str:
+    """The rows with `clock_ms`, the highest arrival time so far."""
+    return f"(SELECT *, max(epoch_ms(arrival_time)) OVER (ORDER BY seq) AS clock_ms FROM {rows})"
+
+
 def top_two(value: str, windowed: str) -> str:
     """The two most frequent values per `window_end`."""
     return f"""

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.transforms import merge_feeds
+from gaugeflow.operators.windows import TimeWindows, assign_windows, members
 from gaugeflow.plans import sql_fragments as sql
 from gaugeflow.session import run_together
 from gaugeflow.sinks.tables import read_appended
-from gaugeflow.sources.feeds import stream_feed
+from gaugeflow.sources.feeds import read_feed, stream_feed
 from gaugeflow.streaming.alerts import SilenceAlerts
 from gaugeflow.streaming.deadlines import ArrivalDeadlines, EventDeadlines
-from gaugeflow.streaming.live_clock import LiveTimers, LiveWindows
+from gaugeflow.streaming.live_clock import LiveSessions, LiveTimers, LiveWindows
 from gaugeflow.streaming.replay import Replay, job_paths
 
 EVENT_DEADLINES_SQL = f"""
@@ -42,10 +43,8 @@ GROUP BY id, deadline_ms
 
 def follow_ups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The follow-ups that fell due, 5 s after each reading arrived."""
-    replay = Replay.of(spark, sf_dir, "sensor_lines")
-    paths = job_paths(spark, "output", "rejects")
-    job = ArrivalDeadlines(clock_slack_ms=replay.clock_setback_ms(), **paths)
-    replay.through(job)
+    job = ArrivalDeadlines(**job_paths(spark, "output", "rejects"))
+    Replay.of(spark, sf_dir, "sensor_lines").through(job)
     return read_appended(spark, job.output)
 
 
@@ -80,3 +79,30 @@ def live_windows_and_timers(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_together(spark, [partial(job.finish, lines) for job in jobs.values()])
     fired = {kind: read_appended(spark, job.output) for kind, job in jobs.items()}
     return merge_feeds(fired, "kind")
+
+
+def live_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each reading taken as arriving now, with the 5 s session and 10 s windows written for it.
+
+    The feed falls quiet after each instalment until all has closed, so this takes over 20 s.
+    """
+    job = LiveSessions(**job_paths(spark, "stamps", "sessions", "windows"))
+    Replay([read_feed(spark, sf_dir, "readings").select("seq", "id")]).through(job)
+    # In an array, a null id joins like any other.
+    stamps, sessions, windows = (
+        read_appended(spark, path).withColumn("id", F.array("id"))
+        for path in (job.stamps, job.sessions, job.windows)
+    )
+    moments, sliding = stamps.drop("seq").distinct(), TimeWindows(job.size_s, job.slide_s)
+    counts = F.concat_ws(",", members("window_start", "n")["n"].cast("array<string>"))
+    written = (
+        assign_windows(moments, F.expr("stamp_ms DIV 1000"), sliding)
+        .join(windows, ["id", "window_start"])
+        .groupBy("id", "stamp_ms")
+        .agg(counts.alias("window_counts"))
+        .join(sessions, "id")
+        .where("stamp_ms BETWEEN start_ms AND end_ms")
+    )
+    return stamps.join(written, ["id", "stamp_ms"]).selectExpr(
+        "seq", "id[0] AS id", "stamp_ms", "start_ms", "end_ms", "n", "closed_ms", "window_counts"
+    )

@@ -7,15 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.alerts import DEFAULT_THRESHOLD
-from gaugeflow.operators.keyed_process import Process, process_by_key
+from gaugeflow.operators.dead_band import report_moves
+from gaugeflow.operators.keyed_process import process_by_key
 from gaugeflow.operators.user_code import Aggregator, aggregate_with, flat_map, map_with_lifecycle
 from gaugeflow.operators.windows import TimeWindows, assign_windows
 from gaugeflow.plans import sql_fragments as sql
-from gaugeflow.sinks.tables import stored
-from gaugeflow.sources.feeds import read_feed
+from gaugeflow.sinks.tables import read_appended, stored
+from gaugeflow.sources.feeds import READINGS, read_feed, stream_landing
 from gaugeflow.storage import Folder
+from gaugeflow.streaming.replay import Replay, job_paths
+from gaugeflow.streaming.user_code import (
+    ARRIVAL,
+    EVENT,
+    KeyContext,
+    ProcessByKey,
+    ProcessWithTimers,
+    TimedProcess,
+    Timer,
+)
 
-DEAD_BAND = 10
+FOLLOW_UP_MS = 5000
 
 
 def raised_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,22 +68,62 @@ def tagged_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     return by_tag.withColumn("item", F.col("item").cast("string"))
 
 
-def _report_moves(reported: int, reading: tuple) -> tuple[int, list[tuple]]:
-    if reading.vc is None or abs(reading.vc - reported) <= DEAD_BAND:
-        return reported, []
-    return reading.vc, [(reading.seq, reading.id, reading.vc, reported)]
-
-
-REPORT_MOVES = Process(0, _report_moves, "seq bigint, id string, vc int, prev_reported int")
+REPORT_MOVES = report_moves(band=10)
 
 
 def reported_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sensor's level, each time it has moved by more than 10 since it was last reported."""
     readings = read_feed(spark, sf_dir, "readings").select("seq", "id", "vc")
-    reports = process_by_key(readings, ["id"], ["seq"], REPORT_MOVES, split_hot_keys=True)
+    reports = process_by_key(readings, ["id"], ["seq"], REPORT_MOVES)
     return reports.withColumnRenamed("output_no", "report_no")
 
 
+def streamed_moves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same reports from the stream of readings, with the state kept across a restart."""
+    job = ProcessByKey(process=REPORT_MOVES, **job_paths(spark, "output"))
+    Replay([read_feed(spark, sf_dir, "readings").select("seq", "id", "vc")]).through(job)
+    return read_appended(spark, job.output).withColumnRenamed("output_no", "report_no")
+
+
+def _watch_level(context: KeyContext, reading: tuple) -> list[tuple]:
+    if reading.vc > DEFAULT_THRESHOLD:
+        pending = {timer.clock for timer in context.timers}
+        for clock, now_ms in ((ARRIVAL, context.arrival_ms), (EVENT, 1000 * reading.ts)):
+            if clock not in pending:
+                note = {"set_seq": reading.seq, "prev_vc": context.state, "n": 0}
+                context.timers[Timer(clock, now_ms + FOLLOW_UP_MS)] = note
+        for note in context.timers.values():
+            note["n"] += 1
+    else:
+        context.timers.clear()
+    context.state = reading.vc
+    return []
+
+
+def _follow_up(key: tuple, timer: Timer, note: dict, _level: int) -> list[tuple]:
+    return [(timer.clock, note["set_seq"], *key, timer.deadline_ms, note["prev_vc"], note["n"])]
+
+
+FOLLOW_UP_ON_HIGHS = TimedProcess(
+    _watch_level,
+    _follow_up,
+    "clock string, set_seq bigint, id string, deadline_ms bigint, prev_vc int, n bigint",
+    lifetime_ms=FOLLOW_UP_MS,
+)
+
+
+def high_level_follow_ups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The high levels that no normal one followed within 5 s, by arrival time and by event time.
+
+    Each comes with the unexpired level before it, and the number of readings until its timer fired.
+    """
+    job = ProcessWithTimers(process=FOLLOW_UP_ON_HIGHS, **job_paths(spark, "output"))
+    replay = Replay.of(spark, sf_dir, "readings")
+    readings = stream_landing(spark, replay.landings[0].path, READINGS)
+    replay.through(job, readings.dropna(subset=["id", "ts", "vc"]))
+    return read_appended(spark, job.output)
+
+
 TOTAL_AS_TEXT = Aggregator(
     start=int,
     add=lambda total, level: total + (level or 0),

@@ -5,19 +5,23 @@ Spark does with a micro-batch after a crash, finds its folder and changes nothin
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
+from heapq import nlargest
+from itertools import batched, chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugeflow.functions.clock import floor_to
-from gaugeflow.operators.frames import having_keys, stacked
+from gaugeflow.operators.frames import having_keys, lacking_keys, stacked
 from gaugeflow.operators.ranking import first_per_group
 from gaugeflow.storage import Folder
 
 _VERSION = "_version"
 _MAX_RANGES = 64
+_MAX_SPANS = 4096
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -25,10 +29,9 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     Folder(rows.sparkSession, path).publish(f"batch={batch_id}", rows.write.parquet)
 
 
-def read_appended(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """The rows of all batches, or of those with a number below `before`."""
-    rows = spark.read.parquet(path)
-    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all batches."""
+    return spark.read.parquet(path).drop("batch")
 
 
 def read_last_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -47,16 +50,56 @@ def stored(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
 def near(wanted: DataFrame, seconds: str, period_s: int = 3600) -> Column:
     """A condition that all `seconds` of `wanted` meet, and that lets Parquet skip other periods.
 
-    It is a few ranges, or simply true if the times are scattered too widely for that to help.
+    It is a few ranges, which leave out the widest gaps between the wanted times.
     """
-    spans = wanted.groupBy(floor_to(seconds, period_s)).agg(F.min(seconds), F.max(seconds))
-    ranges = spans.take(_MAX_RANGES + 1)
-    if len(ranges) > _MAX_RANGES:
-        return F.lit(True)
-    conditions = (F.expr(f"`{seconds}` BETWEEN {low} AND {high}") for _, low, high in ranges)
+    periods = wanted.dropna(subset=seconds).groupBy(F.floor(F.col(seconds) / float(period_s)))
+    found = periods.agg(F.min(seconds), F.max(seconds)).take(_MAX_SPANS + 1)
+    if len(found) > _MAX_SPANS:
+        return near(wanted, seconds, period_s * _MAX_RANGES)
+    lows, highs = (sorted(span[end] for span in found) for end in (1, 2))
+    gaps = nlargest(_MAX_RANGES - 1, zip(highs, lows[1:]), key=lambda gap: gap[1] - gap[0])
+    ranges = batched(sorted(chain(lows[:1], highs[-1:], *gaps)), 2)
+    conditions = (F.expr(f"`{seconds}` BETWEEN {low} AND {high}") for low, high in ranges)
     return reduce(or_, conditions, F.lit(False))
 
 
+@dataclass(frozen=True)
+class History:
+    """An append-only table of `keys`, partitioned by periods of the last one, an integer.
+
+    It answers whether a row has been seen before, and opens only the periods asked about.
+    """
+
+    name: str
+    keys: tuple[str, ...]
+    period_length: int
+
+    def add(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        """Write `<path>/period=<n>/batch=<batch_id>` for each period, unless it is there."""
+        folder = Folder(rows.sparkSession, path)
+        dated = rows.select(*self.keys, self._period()).hint("rebalance", "period")
+        draft = folder.draft(dated.write.partitionBy("period").parquet)
+        for period in Folder(folder.spark, folder / draft).names():
+            if f"batch={batch_id}" not in Folder(folder.spark, folder / period).create():
+                folder.reveal(f"{draft}/{period}", f"{period}/batch={batch_id}")
+        folder.discard(draft)
+
+    def missing(self, rows: DataFrame, path: str, before: int) -> DataFrame:
+        """The rows whose keys no batch with a number below `before` has added."""
+        folder = Folder(rows.sparkSession, path)
+        asked = rows.select(self._period()).distinct().toLocalIterator() if before else []
+        periods = [folder / name for (number,) in asked if (name := f"period={number}") in folder]
+        if not periods:
+            return rows
+        schema = StructType([rows.schema[key] for key in self.keys]).add("batch", "long")
+        added = folder.spark.read.schema(schema).option("basePath", path).parquet(*periods)
+        seen = having_keys(added.where(F.col("batch") < before), rows.select(*self.keys))
+        return lacking_keys(rows, seen.select(*self.keys))
+
+    def _period(self) -> Column:
+        return F.expr(f"`{self.keys[-1]}` DIV {self.period_length} AS period")
+
+
 class KeyedTable:
     """A table with one current row per key, changed by upserts numbered 0, 1, 2 and so on.
 

@@ -1,13 +1,22 @@
 """Writing lines as UTF-8 text files: all at once, or as a rolling archive of hourly folders."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+from itertools import chain
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions.clock import NETWORK_ZONE, hour_label
+from gaugeflow.storage import Folder
 
 _BYTE_ORDER_MARK = "\ufeff"
 _ROWS_PER_PARTITION_ID = 1 << 33
+_MAX_OPEN_HOURS = 64
 
 
 def write_lines(rows: DataFrame, folder: str, line: str = "line") -> None:
@@ -22,27 +31,51 @@ def write_lines(rows: DataFrame, folder: str, line: str = "line") -> None:
 
 
 def archive_writer(
-    lines: DataFrame, folder: str, lines_per_file: int, zone: str = NETWORK_ZONE
+    lines: DataFrame, folder: str, file_bytes: int, zone: str = NETWORK_ZONE
 ) -> DataStreamWriter:
     """Write a stream's lines to `<folder>/bucket=yyyy-MM-dd--HH`, by their `arrival_time`.
 
-    A file ends after `lines_per_file` lines or with its micro-batch. Spark lists it in the folder's
-    log only once the micro-batch is complete, and readers go by that log.
+    A file holds at most `file_bytes`, or one longer line, and ends with its micro-batch. Spark
+    lists it in the folder's log only once the micro-batch is complete, and readers go by that log.
     """
-    return (
-        lines.select("line", hour_label("arrival_time", zone).alias("bucket"))
-        .writeStream.format("text")
-        .partitionBy("bucket")
-        .options(path=folder, maxRecordsPerFile=lines_per_file)
+    dated = lines.select(hour_label("arrival_time", zone).alias("bucket"), "line").fillna("")
+    # Spark rolls files only by their number of rows, so each file's lines become one row.
+    files = dated.mapInArrow(
+        partial(_file_contents, limit=file_bytes), "bucket string, text string"
     )
+    writer = files.writeStream.format("text").partitionBy("bucket")
+    return writer.options(path=folder, maxRecordsPerFile=1)
+
+
+def archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `bucket` and whole text, `value`, of each finished file. Rolling keeps them small."""
+    return spark.read.schema("value string, bucket string").text(folder, wholetext=True)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The `bucket` and `line` of all finished files of an archive.
+    """The `bucket` and `line` of all finished files. A filter on `bucket` skips other hours."""
+    files = archive_files(spark, folder)
+    if not Folder(spark, folder).names():
+        files = spark.createDataFrame([], files.schema)
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    return files.where("value != ''").select("bucket", F.explode(lines).alias("line"))
 
-    Rolling keeps the files small, so each is read whole, which also keeps a byte order mark.
-    """
-    return spark.read.schema("value string").text(folder, wholetext=True).select(
-        F.regexp_extract("_metadata.file_path", "bucket=([^/]+)/[^/]+$", 1).alias("bucket"),
-        F.explode(F.split(F.expr("left(value, length(value) - 1)"), "\n")).alias("line"),
-    )
+
+def _file_contents(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    def closed(bucket: str, size: int) -> pa.RecordBatch:
+        text, unfinished[bucket] = unfinished[bucket][: size - 1], unfinished[bucket][size:]
+        return pa.record_batch({"bucket": [bucket], "text": pa.array([text]).view(pa.string())})
+
+    unfinished = defaultdict(bytes)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            hours = pa.table(batch).group_by("bucket", use_threads=False)
+            hours = hours.aggregate([("line", "list")])
+            texts = pc.binary_join(hours["line_list"], "\n").cast(pa.binary())
+            for bucket, text in zip(hours["bucket"].to_pylist(), texts.to_pylist()):
+                unfinished[bucket] += text + b"\n"
+                while len(text := unfinished[bucket]) > limit:
+                    yield closed(bucket, max(text.rfind(b"\n", 0, limit), text.find(b"\n")) + 1)
+        if batch is None or len(unfinished) > _MAX_OPEN_HOURS:
+            yield from [closed(bucket, len(text)) for bucket, text in unfinished.items() if text]
+            unfinished.clear()

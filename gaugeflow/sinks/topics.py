@@ -2,7 +2,7 @@
 
 A folder shows each record exactly once, and only when its write is complete. Spark's Kafka sink
 has no transactions, so brokers may get a record again after a crash. Every record therefore has
-an `origin` header, by which a consumer can drop the repeat with `without_repeats`.
+headers for its `producer` and `origin`, by which a consumer can drop repeats: `without_repeats`.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,33 +13,53 @@ from gaugeflow.sources.topics import Topic
 
 RECORDS = "topic string, key binary, value binary, headers array<struct<key string, value binary>>"
 
-_ORIGIN = "origin"
+_PRODUCER, _ORIGIN = "producer", "origin"
 
 
 def as_records(
-    rows: DataFrame, topic: str, value: Column, origin: Column, key: Column | None = None
+    rows: DataFrame,
+    topic: str,
+    value: Column,
+    producer: str,
+    origin: Column,
+    key: Column | None = None,
 ) -> DataFrame:
-    """Shape rows as `RECORDS`, with text encoded as UTF-8. `origin` must identify the row."""
-    origin_bytes = origin.cast("string").cast("binary")
-    header = F.struct(F.lit(_ORIGIN).alias("key"), origin_bytes.alias("value"))
+    """Shape rows as `RECORDS`, with text as UTF-8. `origin` must be unique within `producer`."""
+    headers = (
+        F.struct(F.lit(name).alias("key"), content.cast("string").cast("binary").alias("value"))
+        for name, content in ((_PRODUCER, F.lit(producer)), (_ORIGIN, origin))
+    )
     return rows.select(
         F.lit(topic).alias("topic"),
         F.lit(key).cast("binary").alias("key"),
         value.cast("binary").alias("value"),
-        F.array(header).alias("headers"),
+        F.array(*headers).alias("headers"),
     )
 
 
 def origin_of_record() -> Column:
-    return F.map_from_entries("headers")[_ORIGIN].cast("string")
+    return _header(_ORIGIN)
 
 
 def without_repeats(records: DataFrame, within: str = "1 hour") -> DataFrame:
-    """Keep one record per origin. A stream remembers origins for `within` of its `timestamp`."""
-    named = records.withColumn(_ORIGIN, origin_of_record())
+    """Keep one record per producer and origin, and all records that have no origin.
+
+    A stream remembers an origin for `within` of real time, so no record is dropped for its age.
+    """
+    identity = [_PRODUCER, _ORIGIN]
+    named = records.withColumns({name: _header(name) for name in identity})
+    traceable = named.where(F.isnotnull(_ORIGIN))
     if records.isStreaming:
-        return named.withWatermark("timestamp", within).dropDuplicatesWithinWatermark([_ORIGIN])
-    return named.dropDuplicates([_ORIGIN])
+        seen = traceable.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", within)
+        once = seen.dropDuplicatesWithinWatermark(identity).drop("_seen")
+    else:
+        once = traceable.dropDuplicates(identity)
+    return once.unionByName(named.where(F.isnull(_ORIGIN))).drop(*identity)
+
+
+def _header(name: str) -> Column:
+    matching = F.filter("headers", lambda header: header["key"] == name)
+    return F.get(matching, 0)["value"].cast("string")
 
 
 def producer_options(topic: Topic) -> dict[str, str]:

@@ -25,7 +25,10 @@ SCHEMAS = {
     "keepalives": "seq bigint, id string, ts int, arrival_time timestamp",
     "site_labels": "site_id bigint, label string, arrival_time timestamp",
     "site_tallies": "site_id bigint, label string, n int, arrival_time timestamp",
-    "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double",
+    "events": (
+        "event_id bigint, ts timestamp, user_id bigint, event_type string, value double,"
+        " props string"
+    ),
 }
 
 _BATCH_BYTES = 100 << 30
@@ -52,8 +55,8 @@ def stream_landing(
 ) -> DataFrame:
     """The rows of all files that land in `folder` or below. Files must appear whole.
 
-    `max_files` works off a backlog in several micro-batches, oldest files first. For a job that
-    goes by row order, that is right only if no two files overlap in that order.
+    `max_files` works off a backlog in several micro-batches, oldest files first. A job that goes
+    by `seq` stops before it writes if that brings rows out of order.
     """
     reader = spark.readStream.format(file_format).schema(schema)
     if max_files is not None:

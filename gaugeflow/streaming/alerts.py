@@ -2,38 +2,43 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.alerts import DEFAULT_THRESHOLD, above_rules, jumps, previous_reading_folds
 from gaugeflow.operators.deadlines import uncancelled_timers
 from gaugeflow.operators.frames import stacked
-from gaugeflow.operators.parsing import parse_numbers, parse_readings
+from gaugeflow.operators.parsing import if_valid, parse_numbers
 from gaugeflow.operators.scan import totals
-from gaugeflow.streaming.alignment import in_step
-from gaugeflow.streaming.job import LineJob, MicroBatchJob
+from gaugeflow.streaming.alignment import feed_clocks, frontier, in_step, with_clock
+from gaugeflow.streaming.job import LineJob, MicroBatchJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
+_RULE_FEEDS = ("readings", "rules")
+
 
 @dataclass(frozen=True, kw_only=True)
 class JumpAlerts(LineJob):
     """Append the readings that differ by more than `limit` from their sensor's previous level.
 
-    A level counts as 0 after `forget_after_ms`. It is released once that holds even if the
-    receiver's clock should step back by `clock_slack_ms`.
+    A level counts as 0, and is released, once the feed's highest arrival time has advanced by
+    `forget_after_ms`.
     """
 
+    order = "seq"
+
     limit: int = 10
-    forget_after_ms: int = 5000
-    clock_slack_ms: int = 60_000
+    forget_after_ms: int = pinned(5000)
+
+    def marks(self) -> dict[str, Column]:
+        return {"clock": if_valid(F.unix_millis("arrival_time"))}
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        batch.raise_marks(rows, clock=F.unix_millis("arrival_time"))
-        saved = batch.carried("levels")
+        rows, saved = with_clock(rows, batch), batch.carried("levels")
         alerts = jumps(rows, self.limit, forget_after_ms=self.forget_after_ms, saved=saved)
         batch.append(self.output, alerts.select("seq", "id", "ts", "vc", "prev_vc"))
         levels = totals(rows, ["id"], ["seq"], previous_reading_folds(), saved)
-        expired_ms = batch.mark("clock") - (self.forget_after_ms + self.clock_slack_ms)
+        expired_ms = batch.mark("clock") - self.forget_after_ms
         batch.carry("levels", levels.where(F.col("prev_ms") > expired_ms))
 
 
@@ -41,21 +46,37 @@ class JumpAlerts(LineJob):
 class RuleAlerts(LineJob):
     """Append the readings above a threshold that a second feed changes while the job runs.
 
-    A reading waits up to `patience_ms` of arrival time for rules that may precede it.
+    A reading waits until the rule feed has shown a later line. Any line will do, so an empty one
+    can serve as a heartbeat. `patience_ms` limits the wait, at the price that a rule may come too
+    late for readings already judged. Such rules are listed in `late_rules`, which it requires.
     """
 
     feeds = ("sensor_lines", "threshold_rules")
     holds_back = True
 
     default_threshold: int = DEFAULT_THRESHOLD
-    patience_ms: int | None = 10_000
+    patience_ms: int | None = None
+    late_rules: str | None = None
+
+    def __post_init__(self):
+        if self.patience_ms is not None and self.late_rules is None:
+            raise ValueError("patience_ms needs late_rules, a table for the rules that it misses")
 
     def prepare(self, lines: DataFrame, rule_lines: DataFrame) -> DataFrame:
-        readings = parse_readings(lines).withColumn("feed", F.lit("readings"))
+        readings = super().prepare(lines).withColumn("feed", F.lit("readings"))
         return stacked(readings, parse_numbers(rule_lines).withColumn("feed", F.lit("rules")))
 
+    def marks(self) -> dict[str, Column]:
+        return feed_clocks(_RULE_FEEDS)
+
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        ready = in_step(rows, batch, ["readings", "rules"], self.patience_ms)
+        judged_ms = frontier(batch.mark_before, _RULE_FEEDS, self.patience_ms)
+        missed = rows.where(
+            (F.col("feed") == "rules") & (F.unix_millis("arrival_time") < judged_ms)
+        )
+        batch.append(self.late_rules, missed.select("seq", "arrival_time", "num"))
+
+        ready = in_step(rows, batch, _RULE_FEEDS, self.patience_ms)
         readings = ready.where("feed = 'readings'").select("seq", "id", "ts", "vc", "arrival_time")
         new_rules = ready.where("feed = 'rules'").select("seq", "arrival_time", "num")
         rules = stacked(new_rules, batch.carried("rule"))

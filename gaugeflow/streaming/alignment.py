@@ -1,31 +1,54 @@
-"""Keeping several feeds in step, so that a job sees their rows merged by arrival time."""
+"""Clocks that span micro-batches: the receiver's own, and that of several feeds kept in step."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.functions import folds
 from gaugeflow.operators.frames import stacked
+from gaugeflow.operators.scan import running
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
+def with_clock(rows: DataFrame, batch: MicroBatch) -> DataFrame:
+    """Add `clock_ms`, the highest arrival time up to each row, given the mark `clock`.
+
+    Unlike the wall clock it never steps back, so what has expired by it can be released for good.
+    """
+    highest = {"clock_ms": folds.highest(F.unix_millis("arrival_time"))}
+    so_far = running(rows, [], ["seq"], highest, row_count=batch.row_count)
+    clock_ms = F.greatest("clock_ms", batch.mark_before("clock"))
+    return batch.cache(so_far.withColumn("clock_ms", clock_ms))
+
+
+def feed_clocks(feeds: Sequence[str]) -> dict[str, Column]:
+    """The marks that `in_step` goes by, for rows that name their source in the column `feed`."""
+    arrival_ms = F.unix_millis("arrival_time")
+    return {f"{feed}_clock": F.when(F.col("feed") == feed, arrival_ms) for feed in feeds}
+
+
+def frontier(
+    mark: Callable[[str], Column], feeds: Sequence[str], patience_ms: int | None
+) -> Column:
+    """The arrival time below which rows are released, or null while none are."""
+    clocks = [mark(f"{feed}_clock") for feed in feeds]
+    slowest = F.when(reduce(and_, map(F.isnotnull, clocks)), F.least(*clocks))
+    return slowest if patience_ms is None else F.greatest(
+        slowest, F.greatest(*clocks) - patience_ms
+    )
+
+
 def in_step(
     rows: DataFrame, batch: MicroBatch, feeds: Sequence[str], patience_ms: int | None
 ) -> DataFrame:
     """The rows that nothing can precede any more. The others wait for a later micro-batch.
 
-    `rows` names its source in the column `feed`, and each feed lands in arrival order. A row is
-    released once every feed has shown a later arrival, or any one feed is more than `patience_ms`
-    further on. With None, the job waits for a quiet feed however long it takes.
+    Each feed lands in arrival order, and the `feed_clocks` have been raised. A row is released once
+    every feed has shown a later arrival, or any one feed is more than `patience_ms` further on.
+    With None, the job waits for a quiet feed however long it takes.
     """
-    arrival_ms = F.unix_millis("arrival_time")
-    names = {feed: f"{feed}_clock" for feed in feeds}
-    batch.raise_marks(rows, **{names[f]: F.when(F.col("feed") == f, arrival_ms) for f in feeds})
-    clocks = [batch.mark(name) for name in names.values()]
-    frontier = F.when(reduce(and_, map(F.isnotnull, clocks)), F.least(*clocks))
-    if patience_ms is not None:
-        frontier = F.greatest(frontier, F.greatest(*clocks) - patience_ms)
-    known = stacked(rows, batch.carried("waiting"))
-    return batch.hold_until("waiting", known, arrival_ms < frontier)
+    released = F.unix_millis("arrival_time") < frontier(batch.mark, feeds, patience_ms)
+    return batch.hold_until("waiting", stacked(rows, batch.carried("waiting")), released)

@@ -2,10 +2,9 @@
 
     progress/          Spark's own record of the input read so far, and its state store
     carried/<name>/    rows still open or pending, replaced by every micro-batch
-    tables/<name>/     state per key that never expires, changed by upserts
+    history/<name>/    what must never be emitted again, in folders by period
     done/<batch>       written last by each micro-batch; holds its marks
-    final              once the feed has ended, the number of the last micro-batch
-    closed             present if that micro-batch had no input left to take
+    final              once the feed has ended, the number of the closing step
     settings.json      the settings that the state depends on
     _owner             a random name, which the job's outputs carry too
 """
@@ -21,7 +20,6 @@ from gaugeflow.storage import Folder
 
 PROGRESS = "progress"
 _FINAL = "final"
-_CLOSED = "closed"
 _OWNER = "_owner"
 _SETTINGS = "settings.json"
 
@@ -61,24 +59,16 @@ class Checkpoint:
     def is_done(self, batch_id: int) -> bool:
         return str(batch_id) in self.done
 
-    def interrupted_id(self) -> int | None:
-        """The micro-batch that Spark began and will run again before any new one, if any."""
-        begun, committed = (
-            _next_id(Folder(self.root.spark, self.root / f"{PROGRESS}/{log}").names())
-            for log in ("offsets", "commits")
-        )
-        return committed if begun > committed else None
+    def next_id(self) -> int:
+        return max(map(int, self.done.names()), default=-1) + 1
 
     def make_next_batch_final(self) -> None:
         if self.final_id is None:
-            self.final_id = _next_id(self.done.names())
+            self.final_id = self.next_id()
             self.root.publish_text(_FINAL, str(self.final_id))
 
-    def close_to_input(self) -> None:
-        self.root.publish_text(_CLOSED, "")
-
     def takes_input(self, batch_id: int) -> bool:
-        return self.final_id is None or (batch_id <= self.final_id and _CLOSED not in self.root)
+        return self.final_id is None or batch_id < self.final_id
 
     def claim(self, path: str) -> None:
         """Tie an output to this checkpoint, whose batch numbers it goes by.
@@ -92,7 +82,3 @@ class Checkpoint:
         if output.read_text(_OWNER) != self.owner:
             raise ValueError(f"{path} was written under another checkpoint; choose a new folder")
         self._claimed.add(path)
-
-
-def _next_id(names: Sequence[str]) -> int:
-    return max((int(name) for name in names if name.isdigit()), default=-1) + 1

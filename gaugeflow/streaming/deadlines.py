@@ -2,10 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions import folds
 from gaugeflow.functions.clock import shifted
 from gaugeflow.operators.deadlines import (
     cancelled_in_time,
@@ -14,12 +13,16 @@ from gaugeflow.operators.deadlines import (
     set_timers,
     timer_requests,
 )
-from gaugeflow.operators.frames import having_keys, stacked
-from gaugeflow.operators.scan import totals
-from gaugeflow.sinks.tables import near, read_appended
+from gaugeflow.operators.frames import stacked
+from gaugeflow.operators.parsing import if_valid
+from gaugeflow.sinks.tables import History
 from gaugeflow.streaming.job import LineJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
+# A reading of any age may set a timer again, so fired timers are kept, by the hour of the deadline.
+_FIRED = History("fired", ("id", "deadline"), 3600)
+_FIRED_MS = History("fired", ("id", "deadline"), 3_600_000)
+
 
 @dataclass(frozen=True, kw_only=True)
 class EventDeadlines(LineJob):
@@ -30,13 +33,17 @@ class EventDeadlines(LineJob):
     A timer fires once the feed is more than `disorder_s` beyond it.
     """
 
+    order = "seq"
+
     deadline: str = "try_add(ts, 5 - pmod(ts, 5))"
     cancel: str | None = None
     disorder_s: int = pinned(3)
 
+    def marks(self) -> dict[str, Column]:
+        return {"ts": if_valid("ts")}
+
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         ticks = batch.cache(clock_ticks(rows))
-        batch.raise_marks(ticks, ts="time")
         watermark = shifted(batch.mark_before("ts"), -self.disorder_s)
         passed = F.coalesce(F.col("deadline") < watermark, F.lit(False))
 
@@ -48,44 +55,37 @@ class EventDeadlines(LineJob):
         requests = stacked(requests, batch.carried("pending"))
         timers = batch.cache(set_timers(requests, ["id"], cancelled))
 
-        overdue, ahead = self._never_fired(timers.where(passed), batch), timers.where(~passed)
+        overdue, ahead = batch.unrecorded(_FIRED, timers.where(passed)), timers.where(~passed)
         outcome = batch.cache(fire_by_event_time(ahead, ticks, self.disorder_s))
         at_once = overdue.withColumn("fired_seq", F.col("set_seq"))
         fired = outcome.where("fired_seq IS NOT NULL").unionByName(at_once)
-        batch.append(self.output, fired.sortWithinPartitions("deadline"))
+        batch.append(self.output, fired)
+        batch.record(_FIRED, fired)
         batch.carry("pending", outcome.where("fired_seq IS NULL").drop("fired_seq"))
 
-    def _never_fired(self, overdue: DataFrame, batch: MicroBatch) -> DataFrame:
-        """A reading of any age may set a timer again. The output tells, so the state need not."""
-        if batch.id == 0:
-            return overdue
-        key = ["id", "deadline"]
-        fired = read_appended(batch.spark, self.output, before=batch.id)
-        repeats = having_keys(fired.where(near(overdue, "deadline")), overdue.select(key))
-        return overdue.join(repeats, key, "left_anti")
-
 
 @dataclass(frozen=True, kw_only=True)
 class ArrivalDeadlines(LineJob):
     """Append a follow-up for each sensor `delay_ms` after each of its readings has arrived.
 
-    The clock is the feed's arrival time. A fired timer is remembered for as long as a clock that
-    steps back by `clock_slack_ms` could set it again.
+    The clock is the feed's highest arrival time so far. Arrival times may step back by any amount.
     """
 
+    order = "seq"
+
     delay_ms: int = 5000
-    clock_slack_ms: int = 60_000
+
+    def marks(self) -> dict[str, Column]:
+        return {"clock": if_valid(F.unix_millis("arrival_time"))}
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        arrival_ms = F.unix_millis("arrival_time")
-        batch.raise_marks(rows, clock=arrival_ms)
-        requests = rows.withColumn("deadline_ms", arrival_ms + self.delay_ms)
-        facts = {"set_seq": folds.lowest("seq"), "fired": folds.highest(F.lit(False))}
-        timers = totals(requests, ["id", "deadline_ms"], [], facts, batch.carried("timers"))
-        timers = batch.cache(timers)
-
-        due = F.col("deadline_ms") <= batch.mark("clock")
-        batch.append(self.output, timers.where(due & ~F.col("fired")).drop("fired"))
-        earliest_to_come = batch.mark("clock") - self.clock_slack_ms + self.delay_ms
-        may_recur = F.col("deadline_ms") >= earliest_to_come
-        batch.carry("timers", timers.where(~due | may_recur).withColumn("fired", due))
+        requests = timer_requests(rows, ["id"], F.unix_millis("arrival_time") + self.delay_ms)
+        timers = batch.cache(set_timers(stacked(requests, batch.carried("pending")), ["id"]))
+        was_due = F.coalesce(F.col("deadline") <= batch.mark_before("clock"), F.lit(False))
+        is_due = F.col("deadline") <= batch.mark("clock")
+
+        overdue = batch.unrecorded(_FIRED_MS, timers.where(was_due))
+        fired = timers.where(is_due & ~was_due).unionByName(overdue)
+        batch.append(self.output, fired.withColumnRenamed("deadline", "deadline_ms"))
+        batch.record(_FIRED_MS, fired)
+        batch.carry("pending", timers.where(~is_due))

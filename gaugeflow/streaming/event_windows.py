@@ -6,7 +6,7 @@ results are the same however the feed is cut into micro-batches.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions import folds
@@ -25,7 +25,7 @@ from gaugeflow.operators.lateness import (
     status,
     with_mark,
 )
-from gaugeflow.operators.parsing import parse_numbers
+from gaugeflow.operators.parsing import if_valid, parse_numbers
 from gaugeflow.operators.ranking import most_frequent
 from gaugeflow.operators.scan import running, totals
 from gaugeflow.operators.windows import BOUNDS, TimeWindows, assign_windows, members
@@ -34,13 +34,23 @@ from gaugeflow.streaming.micro_batch import MicroBatch
 
 
 def marked(rows: DataFrame, batch: MicroBatch, time: str = "ts") -> DataFrame:
-    """`with_mark` continued across micro-batches; `batch.mark(time)` is where it ends."""
-    batch.raise_marks(rows, **{time: time})
-    return with_mark(rows, time).withColumn("mark", F.greatest("mark", batch.mark_before(time)))
+    """`with_mark` continued across micro-batches, given the mark named `time`."""
+    within = with_mark(rows, time, row_count=batch.row_count)
+    return within.withColumn("mark", F.greatest("mark", batch.mark_before(time)))
 
 
 @dataclass(frozen=True, kw_only=True)
-class TopLevels(LineJob):
+class EventTimeJob(LineJob):
+    """A job whose mark `ts` is the highest time of all readings so far."""
+
+    order = "seq"
+
+    def marks(self) -> dict[str, Column]:
+        return {"ts": if_valid("ts")}
+
+
+@dataclass(frozen=True, kw_only=True)
+class TopLevels(EventTimeJob):
     """Append the `top` most frequent levels of each sliding window once it closes.
 
     A window closes when the feed is `disorder_s` past its end. Until then its counts per level are
@@ -64,7 +74,7 @@ class TopLevels(LineJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class EventWindows(LineJob):
+class EventWindows(EventTimeJob):
     """Append each sensor's readings per window, once the feed is `disorder_s` past its end."""
 
     holds_back = True
@@ -83,7 +93,7 @@ class EventWindows(LineJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class LateReadings(LineJob):
+class LateReadings(EventTimeJob):
     """Pass readings to `output`, but those whose window has closed for good to `late`.
 
     A window fires `disorder_s` after its end and stays open for `lateness_s` more.
@@ -141,7 +151,7 @@ class OrderedFeedWindows(MicroBatchJob):
     size_s: int = pinned(10)
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
-        rows = batch.cache(rows)
+        rows = batch.take_in(rows, "seq", ts=F.col("ts"))
         batch.append(self.rejects, rows.where("ts IS NULL"))
         windowed = batch.cache(assign_windows(marked(rows, batch), "ts", TimeWindows(self.size_s)))
         dropped = has_passed("mark", 0)
@@ -163,6 +173,7 @@ class ParityWindows(LineJob):
 
     feeds = ("number_lines",)
     holds_back = True
+    order = "seq"
     keys = ("parity", "window_start")
 
     size_s: int = pinned(10)
@@ -174,6 +185,7 @@ class ParityWindows(LineJob):
 
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
         ticks = self._with_progress(rows.withColumn("parity", F.expr("pmod(num, 2)")), batch)
+        batch.raise_marks(ticks, progress="progress")
         windowed = assign_windows(marked(ticks, batch, "progress"), "num", TimeWindows(self.size_s))
         outcome = status(0, self.lateness_s)
         counts = {f"n_{name}": folds.count(outcome == name) for name in (ON_TIME, LATE, DROPPED)}

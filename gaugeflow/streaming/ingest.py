@@ -9,7 +9,8 @@ from gaugeflow.functions import folds
 from gaugeflow.operators.parsing import require_valid
 from gaugeflow.operators.quality import READING_CONTENT, drop_resends, previous_copy_folds
 from gaugeflow.operators.scan import running, totals
-from gaugeflow.streaming.job import LineJob, MicroBatchJob
+from gaugeflow.streaming.alignment import with_clock
+from gaugeflow.streaming.job import LineJob, MicroBatchJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -60,25 +61,23 @@ class IngestReadings(LineJob):
 class DropResends(MicroBatchJob):
     """Remove readings that repeat one which arrived less than `memory_ms` before.
 
-    A reading is forgotten once it is too old to matter, even if the receiver's clock should step
-    back by `clock_slack_ms`.
+    Copies agree in the columns `content`. The clock is the feed's highest arrival time so far, and
+    a reading is forgotten once that has advanced by `memory_ms`.
     """
 
     feeds = ("readings",)
 
     output: str
-    memory_ms: int = 60_000
-    clock_slack_ms: int = 60_000
+    memory_ms: int = pinned(60_000)
+    content: tuple[str, ...] = pinned(READING_CONTENT)
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
-        rows, recent = batch.cache(rows), batch.carried("recent")
-        arrival_ms = F.unix_millis("arrival_time")
-        batch.raise_marks(rows, clock=arrival_ms)
-        batch.append(self.output, drop_resends(rows, self.memory_ms, recent))
-
-        # If all older entries have expired, so has everything before the first unexpired row.
-        expired_ms = batch.mark("clock") - (self.memory_ms + self.clock_slack_ms)
-        first_unexpired = rows.where(arrival_ms > expired_ms).select(F.min("seq")).scalar()
-        matters = (F.col("seq") >= first_unexpired) | (batch.mark_before("clock") > expired_ms)
-        seen = totals(rows.where(matters), READING_CONTENT, ["seq"], previous_copy_folds(), recent)
+        rows = with_clock(batch.take_in(rows, "seq", clock=F.unix_millis("arrival_time")), batch)
+        recent = batch.carried("recent")
+        kept = drop_resends(rows, self.memory_ms, recent, self.content)
+        batch.append(self.output, kept.drop("clock_ms"))
+
+        expired_ms = batch.mark("clock") - self.memory_ms
+        fresh = rows.where(F.col("clock_ms") > expired_ms)
+        seen = totals(fresh, self.content, [], previous_copy_folds(), recent)
         batch.carry("recent", seen.where(F.col("copy_ms") > expired_ms))

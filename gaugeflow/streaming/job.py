@@ -9,20 +9,22 @@ Progress and state are saved under `checkpoint` and survive a stop or a crash. E
 to one checkpoint: start over with new folders for both.
 """
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, fields
 from threading import Lock
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gaugeflow.operators.parsing import accepted, parse_readings, rejected
+from gaugeflow.operators.parsing import accepted, check_readings, parse_readings, rejected
 from gaugeflow.session import SHUFFLE_PARTITIONS, session_settings
 from gaugeflow.streaming.checkpoint import PROGRESS, Checkpoint, keep_settings
-from gaugeflow.streaming.micro_batch import MicroBatch
+from gaugeflow.streaming.micro_batch import REJECTED, MicroBatch
 
 _FINISHED = "the job was finished and takes no more input"
 
@@ -41,8 +43,8 @@ def pinned(default: Any) -> Any:
 
 
 @dataclass(frozen=True, kw_only=True)
-class StreamJob(ABC):
-    """A job that Spark's own streaming operators and sinks can run from end to end."""
+class Job(ABC):
+    """What all jobs have, whether they run as one streaming query or as several."""
 
     feeds: ClassVar[tuple[str, ...]]
     """The inputs that the job takes, in order, by their names in `sources.feeds.SCHEMAS`."""
@@ -52,24 +54,37 @@ class StreamJob(ABC):
     partitions: int | None = None
     """Overrides the session's shuffle partitions. Spark's state keeps those of the first run."""
 
+    @abstractmethod
+    def start(self, *streams: DataFrame) -> StreamingQuery | list[StreamingQuery]:
+        """Run a micro-batch every `trigger_s` seconds until what is returned is stopped."""
+
+    @abstractmethod
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process everything that has landed, then stop."""
+
+    def finish(self, *streams: DataFrame) -> None:
+        """Catch up with a feed that has ended, and emit whatever the job still holds back."""
+        self.catch_up(*streams)
+
+
+@dataclass(frozen=True, kw_only=True)
+class StreamJob(Job):
+    """A job that Spark's own streaming operators and sinks can run from end to end."""
+
+    required_settings: ClassVar[Mapping[str, str]] = {}
+
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The query, short of its checkpoint and trigger."""
 
     def start(self, *streams: DataFrame) -> StreamingQuery:
-        """Run a micro-batch every `trigger_s` seconds until the returned query is stopped."""
         writer = self.writer(*streams).trigger(processingTime=f"{self.trigger_s} seconds")
         return self._launch(streams[0].sparkSession, writer)
 
     def catch_up(self, *streams: DataFrame) -> None:
-        """Process everything that has landed, then stop."""
         writer = self.writer(*streams).trigger(availableNow=True)
         self._launch(streams[0].sparkSession, writer).awaitTermination()
 
-    def finish(self, *streams: DataFrame) -> None:
-        """Catch up with a feed that has ended, and emit whatever the job still holds back."""
-        self.catch_up(*streams)
-
     def _check_pinned(self, spark: SparkSession) -> None:
         names = [each.name for each in fields(self) if each.metadata.get("pinned")]
         keep_settings(spark, self.checkpoint, {name: getattr(self, name) for name in names})
@@ -78,7 +93,7 @@ class StreamJob(ABC):
         self._check_pinned(spark)
         # A query takes its own copy of the session's settings as it starts.
         own = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
-        with _starting, session_settings(spark, own):
+        with _starting, session_settings(spark, {**self.required_settings, **own}):
             return writer.start(checkpointLocation=f"{self.checkpoint}/{PROGRESS}")
 
 
@@ -111,12 +126,9 @@ class MicroBatchJob(StreamJob):
         spark = streams[0].sparkSession
         self._check_pinned(spark)
         checkpoint = Checkpoint(spark, self.checkpoint)
-        if checkpoint.final_id is None and checkpoint.interrupted_id() is not None:
-            self.catch_up(*streams)
-        checkpoint.make_next_batch_final()
-        # Unlike `availableNow`, `once` puts all that is left into a single micro-batch.
-        writer = self._stepping(streams, checkpoint).trigger(once=True)
+        writer = self._stepping(streams, checkpoint).trigger(availableNow=True)
         self._launch(spark, writer).awaitTermination()
+        checkpoint.make_next_batch_final()
         if not checkpoint.is_done(checkpoint.final_id):
             no_rows = [spark.createDataFrame([], stream.schema).limit(0) for stream in streams]
             self._close_with(no_rows, checkpoint)
@@ -129,21 +141,26 @@ class MicroBatchJob(StreamJob):
         checkpoint.make_next_batch_final()
         self._close_with(tables, checkpoint)
 
+    def rejected_so_far(self, spark: SparkSession) -> int:
+        """How many invalid rows the job has set aside, whether or not it keeps them."""
+        checkpoint = Checkpoint(spark, self.checkpoint)
+        if not (steps := checkpoint.next_id()):
+            return 0
+        return json.loads(checkpoint.done.read_text(str(steps - 1)))["marks"].get(REJECTED, 0)
+
     def _close_with(self, tables: Sequence[DataFrame], checkpoint: Checkpoint) -> None:
-        checkpoint.close_to_input()
         rows = self.prepare(*tables)
         MicroBatch(checkpoint, rows.sparkSession, checkpoint.final_id).run(self.step, rows)
 
     def _stepping(self, streams: Sequence[DataFrame], checkpoint: Checkpoint) -> DataStreamWriter:
-        interrupted_id = checkpoint.interrupted_id()
-
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             if not checkpoint.takes_input(batch_id):
                 raise ValueError(_FINISHED)
-            if batch_id == interrupted_id and self.output_mode != "append":
-                # An aggregate saves its state as its rows are read, which a repeat may not do.
-                rows.write.format("noop").mode("append").save()
-            with session_settings(rows.sparkSession, _STEP_SETTINGS):
+            with session_settings(rows.sparkSession, _STEP_SETTINGS), ExitStack() as cleanup:
+                if self.output_mode != "append":
+                    # Spark saves its state as these rows are read, which a repeat might skip.
+                    cleanup.callback(rows.persist().unpersist)
+                    rows.count()
                 MicroBatch(checkpoint, rows.sparkSession, batch_id).run(self.step, rows)
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
@@ -164,21 +181,45 @@ class UpsertJob(MicroBatchJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class LineJob(MicroBatchJob):
-    """A job over raw lines. Invalid ones are set aside, in the table `rejects` if it is given."""
+class ReadingsJob(MicroBatchJob):
+    """A job over readings, given as raw `id,ts,vc` lines or as typed rows.
+
+    Typed rows hold the three in `key_column`, `time_column` and `value_column`. Invalid rows are
+    counted and set aside, in the table `rejects` if it is given.
+    """
 
     feeds = ("sensor_lines",)
+    order: ClassVar[str | None] = None
+    """The column that rows must land in the order of, if the result depends on that."""
 
     output: str
     rejects: str | None = None
+    key_column: str = "id"
+    time_column: str = "ts"
+    value_column: str = "vc"
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        if "line" in rows.columns:
+            return parse_readings(rows)
+        return check_readings(rows, self.key_column, self.time_column, self.value_column)
+
+    def marks(self) -> dict[str, Column]:
+        """The marks to raise over the prepared rows of each micro-batch."""
+        return {}
+
+    def valid_rows(self, rows: DataFrame, batch: MicroBatch) -> DataFrame:
+        slim = rows.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)"))
+        parsed = batch.take_in(slim, self.order, **self.marks())
+        batch.append(self.rejects, rejected(parsed))
+        return accepted(parsed)
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return parse_readings(lines)
+
+@dataclass(frozen=True, kw_only=True)
+class LineJob(ReadingsJob):
+    """A job that needs nothing of a micro-batch but its valid rows."""
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
-        parsed = batch.cache(rows.withColumn("line", F.expr("IF(reason IS NULL, NULL, line)")))
-        batch.append(self.rejects, rejected(parsed))
-        self.on_valid(accepted(parsed), batch)
+        self.on_valid(self.valid_rows(rows, batch), batch)
 
     @abstractmethod
     def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:

@@ -16,7 +16,7 @@ from gaugeflow.operators.lateness import is_late
 from gaugeflow.operators.scan import preceding
 from gaugeflow.operators.sketches import hot_values
 from gaugeflow.operators.transforms import merge_feeds
-from gaugeflow.streaming.alignment import in_step
+from gaugeflow.streaming.alignment import feed_clocks, in_step
 from gaugeflow.streaming.job import MicroBatchJob, StreamJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
@@ -120,6 +120,7 @@ class JoinInInterval(MicroBatchJob):
         return merge_feeds({"left": left, "right": right})
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
+        rows = batch.take_in(rows, **feed_clocks(_SIDES))
         batch.append(self.rejects, rows.where("ts IS NULL"))
         ready = in_step(rows.where("ts IS NOT NULL"), batch, _SIDES, self.patience_ms)
         tagged = batch.cache(self._tagged(ready, batch))

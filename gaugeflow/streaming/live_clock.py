@@ -12,16 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from gaugeflow.functions import folds
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.parsing import accepted, parse_readings
-from gaugeflow.streaming.job import StreamJob, pinned
+from gaugeflow.operators.scan import totals
+from gaugeflow.operators.windows import BOUNDS, TimeWindows, assign_windows
+from gaugeflow.streaming.job import MicroBatchJob, StreamJob, pinned
+from gaugeflow.streaming.micro_batch import MicroBatch
 
 _POLL_S = 0.25
 
 
 @dataclass(frozen=True, kw_only=True)
 class LiveClockJob(StreamJob):
-    """Appends `id`, `start_ms`, `due_ms`, `n`, `vc_sum` and the time it did so, `fired_ms`."""
+    """Appends `id`, `start_ms`, `due_ms`, `n`, `vc_sum` and the time it did so, `fired_ms`.
+
+    Invalid lines are counted in the query's progress, as the observed metric `lines.rejected`.
+    """
 
     feeds = ("sensor_lines",)
 
@@ -37,10 +44,9 @@ class LiveClockJob(StreamJob):
         """The watermark, in epoch seconds, at which a reading that arrived then is emitted."""
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        reader = lines.sparkSession.readStream.format("rate-micro-batch")
-        heartbeat = reader.options(rowsPerBatch=1, numPartitions=1).load().select()
-        readings = accepted(parse_readings(lines.select("line"))).select("id", "vc")
-        stamped = stacked(readings, heartbeat).withColumn("arrival_time", F.current_timestamp())
+        parsed = parse_readings(lines.select("line"))
+        counted = parsed.observe("lines", F.count("reason").alias("rejected"))
+        stamped = _stamped(accepted(counted).select("id", "vc"))
         fired = self.due_groups(stamped).where("n > 0").selectExpr(
             "id",
             "unix_millis(start) AS start_ms",
@@ -104,5 +110,80 @@ class LiveTimers(LiveClockJob):
         return arrival_s
 
 
+@dataclass(frozen=True, kw_only=True)
+class LiveSessions(MicroBatchJob):
+    """Close each sensor's sessions and sliding windows by the real clock, even while all is quiet.
+
+    Every reading goes to `stamps` with its `stamp_ms`, which never falls. A session ends `gap_ms`
+    after its last stamp. It goes to `sessions`, and a window to `windows`, once its end has passed.
+    """
+
+    feeds = ("readings",)
+
+    stamps: str
+    sessions: str
+    windows: str
+    gap_ms: int = pinned(5000)
+    size_s: int = pinned(10)
+    slide_s: int = pinned(2)
+    trigger_s: int = 1
+
+    def prepare(self, readings: DataFrame) -> DataFrame:
+        return _stamped(readings.selectExpr("seq", "id", "true AS is_reading"))
+
+    def step(self, rows: DataFrame, batch: MicroBatch) -> None:
+        was_idle = self._is_idle(batch)
+        clock_ms = F.greatest(F.unix_millis("arrival_time"), batch.mark_before("now"))
+        rows = batch.take_in(rows, now=clock_ms, stamp=F.when(F.col("is_reading"), clock_ms))
+        if batch.id and was_idle and self._is_idle(batch):
+            return
+        now_ms, count = batch.mark("now"), {"n": folds.count()}
+        stamped = rows.where("is_reading").select("seq", "id", now_ms.alias("stamp_ms"))
+        batch.append(self.stamps, stamped)
+
+        # All rows have one stamp, so each continues its sensor's session unless that has ended.
+        end_ms = F.col("stamp_ms") + self.gap_ms
+        span = {"start_ms": folds.lowest("stamp_ms"), "end_ms": folds.highest(end_ms), **count}
+        earlier = stacked(totals(stamped.limit(0), ["id"], [], span), batch.carried("sessions"))
+        ended = F.col("end_ms") < now_ms
+        batch.append(self.sessions, earlier.where(ended).withColumn("closed_ms", now_ms))
+        batch.carry("sessions", totals(stamped, ["id"], [], span, earlier.where(~ended)))
+
+        sliding = TimeWindows(self.size_s, self.slide_s)
+        windowed = assign_windows(stamped, F.expr("stamp_ms DIV 1000"), sliding)
+        counts = totals(windowed, ["id", *BOUNDS], [], count, batch.carried("windows"))
+        passed = batch.hold_until("windows", counts, F.col("window_end") * 1000 <= now_ms)
+        batch.append(self.windows, passed)
+
+    def catch_up(self, readings: DataFrame) -> None:
+        """Run until the feed has nothing new and all that it brought has been closed."""
+        query, busy_s = self.start(readings), None
+        try:
+            while not query.awaitTermination(_POLL_S):
+                batches = query.recentProgress
+                for batch in batches:
+                    if busy_s is None or batch.sources[0].numInputRows:
+                        busy_s = _epoch_s(batch.timestamp) + batch.batchDuration / 1000
+                if batches and 1000 * (_epoch_s(batches[-1].timestamp) - busy_s) > self._reach_ms:
+                    break
+        finally:
+            query.stop()
+
+    @property
+    def _reach_ms(self) -> int:
+        return max(self.gap_ms, 1000 * self.size_s)
+
+    def _is_idle(self, batch: MicroBatch) -> bool:
+        last_stamp = batch.reached("stamp")
+        return last_stamp is None or batch.reached("now") > last_stamp + self._reach_ms
+
+
+def _stamped(readings: DataFrame) -> DataFrame:
+    """The readings and one heartbeat row of nulls per micro-batch, all with its `arrival_time`."""
+    reader = readings.sparkSession.readStream.format("rate-micro-batch")
+    heartbeat = reader.options(rowsPerBatch=1, numPartitions=1).load().select()
+    return stacked(readings, heartbeat).withColumn("arrival_time", F.current_timestamp())
+
+
 def _epoch_s(iso_instant: str) -> float:
     return datetime.fromisoformat(iso_instant).timestamp()

@@ -1,8 +1,8 @@
 """What one micro-batch reads from the one before it, and what it leaves for the next.
 
-Spark's state store works key by key, in one task per key. That rules out a hot key and anything
-that depends on the whole feed's order. Jobs that need those run the table operators on each
-micro-batch, and keep what is left over as Parquet tables in their `checkpoint`.
+Spark's watermark moves only between micro-batches. Jobs that need one that moves with every row run
+the table operators on each micro-batch, and pass what is still open on as Parquet tables in their
+`checkpoint`. State that never expires lives in Spark's state store instead; see `keyed_state`.
 
 A micro-batch that is run again reads the same input and state, and each of its writes is
 published at most once, so a crash at any point neither loses nor repeats a row.
@@ -21,22 +21,27 @@ from pyspark.sql.types import StructType
 from gaugeflow.functions.folds import Folds
 from gaugeflow.operators.scan import totals
 from gaugeflow.session import run_together
-from gaugeflow.sinks.tables import KeyedTable, append_batch
+from gaugeflow.sinks.tables import History, append_batch
 from gaugeflow.streaming.checkpoint import Checkpoint
 
 log = logging.getLogger(__name__)
 
+REJECTED = "rejected"
+_ORDER = "order"
+
 
 class MicroBatch:
     """Handed to a job's step. Writes are collected, and run side by side when the step returns.
 
     `id` counts from 0. `name` is unique even among checkpoints, for destinations that several may
-    write to. `final` is true for the closing micro-batch of a feed that has ended.
+    write to. `final` is true for the closing micro-batch of a feed that has ended. After
+    `take_in`, `row_count` is the number of its rows.
     """
 
     def __init__(self, checkpoint: Checkpoint, spark: SparkSession, batch_id: int):
         self.spark, self.id, self.final = spark, batch_id, batch_id == checkpoint.final_id
-        self.name = f"{checkpoint.owner}-{batch_id}"
+        self.owner, self.name = checkpoint.owner, f"{checkpoint.owner}-{batch_id}"
+        self.row_count: int | None = None
         self._checkpoint = checkpoint
         self._before = {"marks": {}, "schemas": {}}
         if batch_id > 0:
@@ -64,21 +69,44 @@ class MicroBatch:
         self._cached.append(rows.persist())
         return rows
 
+    def take_in(self, rows: DataFrame, order: str | None = None, **marks: Column) -> DataFrame:
+        """Cache the input, and in one pass count it, raise `marks` and check its `order`.
+
+        The integer column `order` must be above all that earlier micro-batches held. Rows with a
+        `reason` add to the mark `REJECTED`.
+        """
+        rows = self.cache(rows)
+        invalid = F.isnotnull("reason") if "reason" in rows.columns else F.lit(False)
+        facts = [F.count("*"), F.count_if(invalid)]
+        if order is not None:
+            facts, marks = [*facts, F.count(order), F.min(order)], marks | {_ORDER: order}
+        self.row_count, n_invalid, *ordering = self._aggregate(rows, facts, marks)
+        self._after["marks"][REJECTED] = self._before["marks"].get(REJECTED, 0) + n_invalid
+        if n_invalid:
+            log.warning("micro-batch %d sets %d invalid rows aside", self.id, n_invalid)
+        if order is not None and self.row_count:
+            (n_ordered, lowest), reached = ordering, self._before["marks"].get(_ORDER)
+            if n_ordered < self.row_count:
+                raise ValueError(f"{order} defines the order of the rows and must not be null")
+            if reached is not None and lowest <= reached:
+                raise ValueError(f"rows must land in order, but {order} {lowest} follows {reached}")
+        return rows
+
     def raise_marks(self, rows: DataFrame, **values: Column | str) -> None:
         """Track, under each name, the highest integer that the stream has shown."""
-        highest = rows.agg(*(F.max(value).alias(name) for name, value in values.items())).first()
-        marks = self._after["marks"]
-        for name, value in highest.asDict().items():
-            if value is not None:
-                marks[name] = max(value, marks.get(name, value))
+        self._aggregate(rows, [], values)
+
+    def reached(self, name: str) -> int | None:
+        """The present value of a mark."""
+        return self._after["marks"].get(name)
 
     def mark_before(self, name: str) -> Column:
         """A mark as the previous micro-batch left it; null if there was none."""
         return F.lit(self._before["marks"].get(name)).cast("bigint")
 
     def mark(self, name: str) -> Column:
-        """A mark after `raise_marks`; null if there is none yet."""
-        return F.lit(self._after["marks"].get(name)).cast("bigint")
+        """A mark as this micro-batch has raised it; null if there is none yet."""
+        return F.lit(self.reached(name)).cast("bigint")
 
     def carried(self, name: str) -> DataFrame | None:
         """What the previous micro-batch passed to `carry`; None in the first one."""
@@ -103,15 +131,14 @@ class MicroBatch:
         self.carry(name, rows.where(~ready))
         return rows.where(ready)
 
-    def recall(self, name: str, keys: Sequence[str], wanted: DataFrame) -> DataFrame | None:
-        """What earlier micro-batches passed to `remember` for the keys in `wanted`."""
-        saved = self._state_table(name, keys).lookup(wanted, before=self.id)
-        return None if saved is None else self.cache(saved)
-
-    def remember(self, name: str, keys: Sequence[str], changes: DataFrame) -> None:
-        """Keep one row per key for good. Keys that are not in `changes` keep theirs."""
+    def record(self, history: History, rows: DataFrame) -> None:
+        """Add rows to a history in the checkpoint."""
         if not self.final:
-            self.write(partial(self._state_table(name, keys).upsert, changes, self.id))
+            self.write(partial(history.add, rows, self._history_path(history), self.id))
+
+    def unrecorded(self, history: History, rows: DataFrame) -> DataFrame:
+        """The rows that no earlier micro-batch has passed to `record`."""
+        return history.missing(rows, self._history_path(history), self.id)
 
     def append(self, path: str | None, rows: DataFrame) -> None:
         """Add rows to an output table. Without a path they are not wanted."""
@@ -156,5 +183,12 @@ class MicroBatch:
         for name in self._before["schemas"]:
             self._checkpoint.carried(name).discard(str(self.id - 1))
 
-    def _state_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        return self._checkpoint.table(self._checkpoint.root / f"tables/{name}", keys)
+    def _aggregate(self, rows: DataFrame, facts: Sequence[Column], marks: dict) -> tuple:
+        found, highest = rows.agg(*facts, *map(F.max, marks.values())).first(), self._after["marks"]
+        for name, value in zip(marks, found[len(facts) :]):
+            if value is not None:
+                highest[name] = max(value, highest.get(name, value))
+        return found[: len(facts)]
+
+    def _history_path(self, history: History) -> str:
+        return self._checkpoint.root / f"history/{history.name}"

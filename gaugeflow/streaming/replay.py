@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import accumulate
 from math import ceil
 from typing import Self
 
@@ -15,7 +14,7 @@ from gaugeflow.operators.frames import array_literal, sorted_sample, with_rank_a
 from gaugeflow.session import SHUFFLE_PARTITIONS, run_together
 from gaugeflow.sources.feeds import read_feed, stream_landing
 from gaugeflow.storage import Folder
-from gaugeflow.streaming.job import StreamJob
+from gaugeflow.streaming.job import Job
 
 INSTALMENT_ROWS_SETTING = "spark.gaugeflow.instalmentRows"
 _MIN_TASK_ROWS = 10_000
@@ -57,18 +56,7 @@ class Replay:
     def of(cls, spark: SparkSession, data_dir: str, *feeds: str, **options) -> Self:
         return cls([read_feed(spark, data_dir, feed) for feed in feeds], **options)
 
-    def clock_setback_ms(self) -> int:
-        """How far `arrival_time` in any instalment falls below that of an earlier one.
-
-        A job that expires state by the clock must keep it this much longer to be exact.
-        """
-        arrival_ms = F.unix_millis("arrival_time")
-        by_instalment = self._numbered(self.tables[0]).groupBy("instalment")
-        spans = sorted(by_instalment.agg(F.min(arrival_ms), F.max(arrival_ms)).collect())
-        clocks = accumulate((latest for _, _, latest in spans), max)
-        return max([0, *(clock - earliest for clock, (_, earliest, _) in zip(clocks, spans[1:]))])
-
-    def through(self, job: StreamJob, *streams: DataFrame) -> None:
+    def through(self, job: Job, *streams: DataFrame) -> None:
         """Run `job` over all instalments and finish it. Each landed copy is removed after use.
 
         Pass `streams` only if the job reads the `landings` in a way of its own.

@@ -1,37 +1,37 @@
 """Per-sensor aggregates over everything so far. Their state never expires."""
 
+from collections import Counter
 from dataclasses import dataclass, field
+from functools import partial
+from heapq import nlargest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeflow.functions import folds
 from gaugeflow.functions.folds import Folds
 from gaugeflow.functions.text import pairs_text
 from gaugeflow.operators.frames import stacked
-from gaugeflow.operators.keyed_process import Process, process_by_key
-from gaugeflow.operators.ranking import first_per_group, highest_values, running_highest
-from gaugeflow.operators.running import histogram, running_histogram
-from gaugeflow.operators.scan import running, totals
+from gaugeflow.operators.ranking import running_highest
+from gaugeflow.operators.running import running_histogram
+from gaugeflow.operators.scan import running
 from gaugeflow.operators.windows import members, numbered_count_windows
-from gaugeflow.streaming.job import LineJob, StreamJob, UpsertJob, pinned
+from gaugeflow.streaming.job import UpsertJob, pinned
+from gaugeflow.streaming.keyed_state import SensorHistoryJob, earlier_rows, running_on, stored_folds
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
 @dataclass(frozen=True, kw_only=True)
-class RunningAggregate(LineJob):
+class RunningAggregate(SensorHistoryJob):
     """Append every reading with its sensor's `aggregates` so far: by default, count and sum."""
 
     aggregates: Folds = field(default_factory=folds.count_and_sum)
 
-    def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        saved = batch.recall("totals", ["id"], rows.select("id"))
-        so_far = running(rows, ["id"], ["seq"], self.aggregates, saved)
-        batch.append(self.output, self.present(so_far))
-        batch.remember("totals", ["id"], totals(rows, ["id"], ["seq"], self.aggregates, saved))
+    def store(self, readings: DataFrame) -> DataFrame:
+        return stored_folds(readings, ["id"], "seq", self.aggregates)
 
-    def present(self, so_far: DataFrame) -> DataFrame:
+    def answer(self, rows: DataFrame, stored: DataFrame | None, batch: MicroBatch) -> DataFrame:
+        so_far = running_on(rows, ["id"], ["seq"], self.aggregates, stored, batch.row_count)
         return so_far.select("seq", "id", *self.aggregates)
 
 
@@ -39,58 +39,56 @@ class RunningAggregate(LineJob):
 class RunningAverage(RunningAggregate):
     """Append every reading with the mean of its sensor's levels so far."""
 
-    def present(self, so_far: DataFrame) -> DataFrame:
-        return so_far.selectExpr("seq", "id", "vc_sum / n AS vc_avg")
+    def answer(self, rows: DataFrame, stored: DataFrame | None, batch: MicroBatch) -> DataFrame:
+        return super().answer(rows, stored, batch).selectExpr("seq", "id", "vc_sum / n AS vc_avg")
 
 
 @dataclass(frozen=True, kw_only=True)
-class RunningTopLevels(LineJob):
+class RunningTopLevels(SensorHistoryJob):
     """Append every reading with its sensor's `top` highest levels so far."""
 
     top: int = pinned(3)
 
-    def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
+    def store(self, readings: DataFrame) -> DataFrame:
+        highest = earlier_rows(readings.select("id", "vc"), ["id"], partial(nlargest, self.top))
+        return highest.select("id", F.array("vc").alias("top"))
+
+    def answer(self, rows: DataFrame, stored: DataFrame | None, batch: MicroBatch) -> DataFrame:
         levels = rows.select("seq", "id", "vc")
-        saved = batch.recall("highest", ["id"], levels.select("id"))
-        so_far = running_highest(levels, ["id"], ["seq"], "vc", self.top, saved)
-        batch.append(self.output, so_far.drop("vc"))
-        batch.remember("highest", ["id"], highest_values(levels, ["id"], "vc", self.top, saved))
+        return running_highest(levels, ["id"], ["seq"], "vc", self.top, stored).drop("vc")
 
 
 @dataclass(frozen=True, kw_only=True)
-class RunningHistogram(LineJob):
+class RunningHistogram(SensorHistoryJob):
     """Append every reading with how often its sensor has shown each level so far."""
 
-    def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        saved = batch.recall("counts", ["id", "vc"], rows.select("id"))
-        so_far = running_histogram(rows, ["id"], ["seq"], "vc", saved)
-        batch.append(self.output, so_far.withColumnRenamed("counts", "level_counts"))
-        batch.remember("counts", ["id", "vc"], histogram(rows, ["id"], "vc", saved))
+    def store(self, readings: DataFrame) -> DataFrame:
+        return earlier_rows(readings.selectExpr("id", "vc", "1L AS n"), ["id"], _summed_by_level)
+
+    def answer(self, rows: DataFrame, stored: DataFrame | None, batch: MicroBatch) -> DataFrame:
+        so_far = running_histogram(rows, ["id"], ["seq"], "vc", stored)
+        return so_far.withColumnRenamed("counts", "level_counts")
 
 
 @dataclass(frozen=True, kw_only=True)
-class CountWindows(LineJob):
+class CountWindows(SensorHistoryJob):
     """At every `slide`-th reading of a sensor, append its last `size` readings.
 
     Without a slide, these are consecutive groups of `size`. The state of a sensor is its last
-    `size` readings with their numbers.
+    `size` readings, the oldest of which has the weight of all before it.
     """
 
     size: int = pinned(5)
     slide: int | None = pinned(None)
 
-    def on_valid(self, rows: DataFrame, batch: MicroBatch) -> None:
-        saved = batch.recall("recent", ["id"], rows.select("id"))
-        counted = earlier = None
-        if saved is not None:
-            counted = saved.select("id", F.array_max("recent.row_no").alias("row_no"))
-            earlier = saved.select("id", F.inline("recent"))
-        readings = rows.selectExpr("seq", "id", "ts", "vc", "true AS is_new")
-        numbered = running(readings, ["id"], ["seq"], {"row_no": folds.count()}, counted)
-        known = stacked(batch.cache(numbered), earlier)
+    def store(self, readings: DataFrame) -> DataFrame:
+        return earlier_rows(_weighted(readings), ["id"], partial(_newest, size=self.size))
 
+    def answer(self, rows: DataFrame, stored: DataFrame | None, batch: MicroBatch) -> DataFrame:
+        known = stacked(_weighted(rows).withColumn("is_new", F.lit(True)), stored)
+        row_no = {"row_no": folds.total("weight")}
         windows = numbered_count_windows(
-            known,
+            running(known, ["id"], ["seq"], row_no, row_count=batch.row_count),
             ["id"],
             self.size,
             self.slide,
@@ -98,10 +96,7 @@ class CountWindows(LineJob):
             members=pairs_text(members("row_no", "ts", "vc"), "ts", "vc"),
             is_new=F.bool_or("is_new"),
         )
-        batch.append(self.output, windows.where("is_new").drop("is_new"))
-        latest = first_per_group(known, ["id"], [F.desc("row_no")], self.size)
-        recent = members("row_no", "seq", "ts", "vc").alias("recent")
-        batch.remember("recent", ["id"], latest.groupBy("id").agg(recent))
+        return windows.where("is_new").drop("is_new")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -126,19 +121,18 @@ class SensorState(UpsertJob):
         )
 
 
-@dataclass(frozen=True, kw_only=True)
-class ProcessSensors(StreamJob):
-    """Run the caller's `process` over each sensor's readings, and append what it emits.
+def _summed_by_level(counts: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    summed = Counter()
+    for (level, n), repeats in Counter(counts).items():
+        summed[level] += n * repeats
+    return list(summed.items())
 
-    A sensor's rows of one micro-batch pass through one task. To backfill a hot sensor, use
-    `process_by_key` on the table instead.
-    """
 
-    feeds = ("readings",)
+def _weighted(readings: DataFrame) -> DataFrame:
+    return readings.selectExpr("id", "seq", "ts", "vc", "1L AS weight")
 
-    output: str
-    process: Process
 
-    def writer(self, readings: DataFrame) -> DataStreamWriter:
-        emitted = process_by_key(readings, ["id"], ["seq"], self.process)
-        return emitted.writeStream.format("parquet").option("path", self.output)
+def _newest(readings: list[tuple], size: int) -> list[tuple]:
+    *newer, oldest = (reading[:-1] for reading in nlargest(size, readings))
+    rest = sum(reading[-1] for reading in readings) - len(newer)
+    return [*((*reading, 1) for reading in newer), (*oldest, rest)]

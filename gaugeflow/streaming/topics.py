@@ -13,20 +13,26 @@ from gaugeflow.functions.text import utf8_text
 from gaugeflow.operators.lateness import is_late
 from gaugeflow.operators.parsing import accepted, parse_readings, rejected
 from gaugeflow.operators.quality import partition_clocks, topic_progress
-from gaugeflow.operators.scan import preceding, totals
+from gaugeflow.operators.scan import preceding, running, totals
 from gaugeflow.operators.windows import TimeWindows, assign_windows
+from gaugeflow.sinks.tables import History
 from gaugeflow.sinks.topics import as_records, send_records, topic_writer
 from gaugeflow.sources.topics import Topic, stream_topic
+from gaugeflow.streaming.checkpoint import Checkpoint
 from gaugeflow.streaming.job import MicroBatchJob, StreamJob, UpsertJob, pinned
 from gaugeflow.streaming.micro_batch import MicroBatch
 
+_PLACE = ("partition_no", "offset_no")
+_TAKEN = History("taken", _PLACE, 1 << 20)
+
 
 @dataclass(frozen=True, kw_only=True)
 class ConsumerJob(MicroBatchJob):
     """A job that takes each record of `source` once, however often it is delivered.
 
-    A log hands out new records in offset order and repeats only by rewinding. So one offset per
-    partition is all the state needed to tell a repeat from a new record.
+    A record above its partition's highest offset so far is new. Brokers keep offset order, so any
+    other is a repeat. A folder promises no order, so there those are looked up among the offsets
+    really taken.
     """
 
     feeds = ("topic_records",)
@@ -43,14 +49,20 @@ class ConsumerJob(MicroBatchJob):
     def prepare(self, records: DataFrame) -> DataFrame:
         records = records.where(F.col("topic") == self.source.name)
         records = records.where("txn_committed") if self.committed_only else records
-        return records.select("partition_no", "offset_no", "value_bytes", "record_time")
+        return records.select(*_PLACE, "value_bytes", "record_time", "arrival_time")
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
-        taken = batch.carried("offsets")
+        records, taken = batch.cache(rows.distinct()), batch.carried("offsets")
         if taken is not None:
-            rows = rows.join(taken, "partition_no", "left")
-            rows = rows.where("taken_up_to IS NULL OR offset_no > taken_up_to").drop("taken_up_to")
-        records = batch.cache(rows.distinct())
+            compared = records.join(taken, "partition_no", "left")
+            new = compared.where("taken_up_to IS NULL OR offset_no > taken_up_to")
+            if not self.source.brokers:
+                new = new.union(
+                    batch.unrecorded(_TAKEN, compared.where("offset_no <= taken_up_to"))
+                )
+            records = batch.cache(new.drop("taken_up_to"))
+        if not self.source.brokers:
+            batch.record(_TAKEN, records)
         offsets = {"taken_up_to": folds.highest("offset_no")}
         batch.carry("offsets", totals(records, ["partition_no"], [], offsets, taken))
         self.on_records(records, batch)
@@ -86,6 +98,25 @@ class IngestTopic(ConsumerJob):
         batch.carry("marks", totals(lines, ["partition_no"], [], highest, saved))
 
 
+@dataclass(frozen=True, kw_only=True)
+class TopicReadings(ConsumerJob):
+    """Turn a topic's committed `id,ts,vc` values into typed readings that other jobs can take.
+
+    `seq` counts from 1 in the order of arrival time, partition and offset. Null and invalid values
+    go to `rejects` with their offsets.
+    """
+
+    output: str
+    rejects: str | None = None
+
+    def on_records(self, records: DataFrame, batch: MicroBatch) -> None:
+        readings, count = _valid_readings(records, batch, self.rejects), {"seq": folds.count()}
+        saved = batch.carried("numbered")
+        numbered = running(readings, [], ["arrival_time", *_PLACE], count, saved, batch.row_count)
+        batch.append(self.output, numbered.select("seq", "id", "ts", "vc", "arrival_time"))
+        batch.carry("numbered", totals(readings, [], [], count, saved))
+
+
 @dataclass(frozen=True, kw_only=True)
 class RelayTopic(ConsumerJob):
     """Copy the values of a topic's committed records to `target`, without loss or repeats.
@@ -101,7 +132,7 @@ class RelayTopic(ConsumerJob):
 
     def on_records(self, records: DataFrame, batch: MicroBatch) -> None:
         origin = F.concat_ws(":", "partition_no", "offset_no")
-        copies = as_records(records, self.target.name, F.col("value_bytes"), origin)
+        copies = as_records(records, self.target.name, F.col("value_bytes"), batch.owner, origin)
         if self.target.brokers:
             batch.write(lambda: send_records(copies, self.target))
         else:
@@ -123,10 +154,8 @@ class TopicWindowTotals(ConsumerJob):
     size_s: int = pinned(10)
 
     def on_records(self, records: DataFrame, batch: MicroBatch) -> None:
-        lines = records.withColumn("line", utf8_text(F.col("value_bytes")))
-        parsed = batch.cache(parse_readings(lines).drop("line"))
-        batch.append(self.rejects, rejected(parsed))
-        windowed = assign_windows(accepted(parsed), "ts", TimeWindows(self.size_s))
+        readings = _valid_readings(records, batch, self.rejects)
+        windowed = assign_windows(readings, "ts", TimeWindows(self.size_s))
         batch.fold_into(self.output, self.keys, windowed, folds.count_and_sum())
 
 
@@ -141,7 +170,8 @@ class PublishLines(StreamJob):
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         key = F.substring_index("line", ",", 1) if self.keyed else None
-        records = as_records(lines, self.target.name, F.col("line"), F.col("seq"), key)
+        producer = Checkpoint(lines.sparkSession, self.checkpoint).owner
+        records = as_records(lines, self.target.name, F.col("line"), producer, F.col("seq"), key)
         return topic_writer(records, self.target)
 
 
@@ -171,3 +201,10 @@ class TopicProgress(MicroBatchJob):
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
         batch.append(self.output, topic_progress(rows, self.idle_ms))
+
+
+def _valid_readings(records: DataFrame, batch: MicroBatch, rejects: str | None) -> DataFrame:
+    lines = records.withColumn("line", utf8_text(F.col("value_bytes")))
+    parsed = batch.take_in(parse_readings(lines).drop("line"))
+    batch.append(rejects, rejected(parsed))
+    return accepted(parsed)

@@ -1,6 +1,7 @@
 """Word counts over a feed of text lines."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from gaugeflow.functions import folds
 from gaugeflow.operators.lateness import has_passed
 from gaugeflow.operators.ranking import most_frequent
-from gaugeflow.operators.scan import running, totals
+from gaugeflow.operators.scan import totals
 from gaugeflow.operators.sketches import frequency_summary, frequent_values
 from gaugeflow.operators.windows import TimeWindows, assign_windows
 from gaugeflow.operators.words import count_words, tokenize
 from gaugeflow.streaming.job import MicroBatchJob, UpsertJob, pinned
+from gaugeflow.streaming.keyed_state import apart, beside, running_on, stored_folds
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -21,17 +23,19 @@ class RunningWordCount(MicroBatchJob):
     """At every occurrence of a word, append how often it has occurred so far."""
 
     feeds = ("text_lines",)
+    output_mode = "update"
 
     output: str
 
     def prepare(self, lines: DataFrame) -> DataFrame:
-        return tokenize(lines.select("seq", "line"))
+        store = partial(stored_folds, keys=["word"], order="seq", folds={"n": folds.count()})
+        return beside(tokenize(lines.select("seq", "line")), store)
 
     def step(self, rows: DataFrame, batch: MicroBatch) -> None:
-        words, count = batch.cache(rows), {"n": folds.count()}
-        saved = batch.recall("counts", ["word"], words.select("word"))
-        batch.append(self.output, running(words, ["word"], ["seq", "pos"], count, saved))
-        batch.remember("counts", ["word"], totals(words, ["word"], [], count, saved))
+        words, stored = apart(rows)
+        words, count = batch.take_in(words, "seq"), {"n": folds.count()}
+        so_far = running_on(words, ["word"], ["seq", "pos"], count, stored, batch.row_count)
+        batch.append(self.output, so_far)
 
 
 @dataclass(frozen=True, kw_only=True)

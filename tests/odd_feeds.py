@@ -63,7 +63,12 @@ _COLUMNS = {
         "txn_committed": pa.bool_(),
         "arrival_time": _INSTANT,
     },
-    "events": {"event_id": pa.int64(), "ts": pa.timestamp("us"), "value": pa.float64()},
+    "events": {
+        "event_id": pa.int64(),
+        "ts": pa.timestamp("us"),
+        "value": pa.float64(),
+        "user_id": pa.int64(),
+    },
 }
 
 
@@ -149,9 +154,8 @@ class _Generator(random.Random):
         odd = [float("nan"), float("inf"), -float("inf"), 2.0**31, INT_MAX + 0.5, INT_MIN - 0.5]
         values = [*odd, float(INT_MIN), -0.5, -0.0, 0.5, 1.0, 1.9, 2.0]
         times = [0, -1, 18_000 * 10**6, 18_000 * 10**6 - 1, 1000 * START_MS, 1_741_487_400 * 10**6]
-        return [
-            (1, self.maybe(self.choice(times)), self.maybe(self.choice(values))) for _ in range(200)
-        ]
+        pools = times, values, [2**60, 2**60 + 1, *range(12)]
+        return [(1, *(self.maybe(self.choice(pool)) for pool in pools)) for _ in range(200)]
 
     def text_line(self, _arrival_us: int) -> str:
         return " ".join(self.choices(WORDS, k=self.randint(0, 6)))

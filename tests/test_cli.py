@@ -87,6 +87,19 @@ def test_generated_lines_keep_to_their_limits_and_can_be_archived(spark, tmp_pat
     assert bag(archived) == bag((f"Number{number}",) for number in range(11))
 
 
+def test_a_job_takes_typed_rows_with_the_callers_columns(spark, tmp_path):
+    schema = "seq:long,site:long,at:long,depth:int"
+    rows = [(1, 2**60, 5, 3), (2, 2**60, 6, None), (3, 2**60, 7, 4), (4, 2**60 + 1, 7, 9)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/in")
+    command = (
+        f"running-totals --input {tmp_path}/in --output {tmp_path}/out --checkpoint {tmp_path}/ck"
+        " --key-column site --time-column at --value-column depth --mode catch-up --schema"
+    )
+    main([*command.split(), schema.replace(":", " ")])
+    expected = [(1, 2**60, 1, 3), (3, 2**60, 2, 7), (4, 2**60 + 1, 1, 9)]
+    assert bag(read_appended(spark, f"{tmp_path}/out")) == bag(expected)
+
+
 def test_a_topic_is_relayed(spark, tmp_path):
     landing = Landing(spark, tmp_path, "topic_records")
     landing.add([(topic, 0, 0, None, b"x", 0, True, 0) for topic in ("levels", "notes")])
@@ -104,6 +117,8 @@ def test_merging_the_same_late_rows_again_changes_nothing(spark, odd_dir, tmp_pa
     windows = KeyedTable(spark, f"{tmp_path}/windows", WINDOW_KEY)
     run(f"publish-windows --input {odd_dir}/readings.parquet {tables}")
     assert bag(windows.read().select(columns)) != expected
+    with pytest.raises(ValueError, match="published already"):
+        run(f"publish-windows --input {odd_dir}/readings.parquet {tables}")
     for _ in range(2):
         run(f"merge-late-rows {tables}")
         assert bag(windows.read().select(columns)) == expected

@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from gaugeflow.sinks.compaction import compact_archive, read_compacted
 from gaugeflow.sinks.database import Database, DatabaseTable
 from gaugeflow.sinks.tables import KeyedTable, near
 from gaugeflow.sinks.text_files import read_archive, write_lines
@@ -53,12 +54,13 @@ def test_upserts_replace_rows_and_merge_their_folders(spark, tmp_path):
     assert bag(table.lookup(wanted, before=6)) == bag([(1, 2), (None, 4)])
 
 
-@pytest.mark.parametrize(("stride", "skips"), [(1, True), (10_000, False)])
-def test_period_pruning_never_hides_a_wanted_time(spark, stride, skips):
-    wanted = spark.range(-50 * stride, 50 * stride, stride)
-    kept = bag(spark.range(-100 * stride, 100 * stride, stride).where(near(wanted, "id")))
+@pytest.mark.parametrize(("stride", "count"), [(1, 100), (10_000, 200), (10_000, 6000)])
+def test_period_pruning_hides_no_wanted_time_and_always_prunes(spark, stride, count):
+    times = spark.range(-count * stride, count * stride, stride)
+    wanted = times.where(F.abs("id") > count * stride // 2)
+    kept = bag(times.where(near(wanted, "id")))
     assert bag(wanted) <= kept
-    assert (len(kept) < 200) == skips
+    assert len(kept) == wanted.count()
 
 
 def test_text_files_keep_every_line(spark, tmp_path):
@@ -69,12 +71,13 @@ def test_text_files_keep_every_line(spark, tmp_path):
 
 
 def test_the_archive_rolls_files_and_hides_unfinished_ones(spark, tmp_path):
-    job = ArchiveLines(file_bytes=20, line_bytes=10, **paths(tmp_path, "output"))
-    job.catch_up(Landing(spark, tmp_path, "sensor_lines").add_lines(*"abcd", ""))
+    job = ArchiveLines(file_bytes=4, **paths(tmp_path, "output"))
+    job.catch_up(Landing(spark, tmp_path, "sensor_lines").add_lines(*"abcd", "longer", ""))
     hour = Path(job.output, "bucket=1970-01-01--08")
-    assert sorted(file.read_text() for file in hour.glob("*.txt")) == ["\n", "a\nb\n", "c\nd\n"]
+    contents = sorted(file.read_text() for file in hour.glob("*.txt"))
+    assert contents == ["\n", "a\nb\n", "c\nd\n", "longer\n"]
     (hour / "part-of-a-lost-task.txt").write_text("half a li")
-    assert bag(read_archive(spark, job.output).select("line")) == bag(zip([*"abcd", ""]))
+    assert bag(read_archive(spark, job.output).select("line")) == bag(zip([*"abcd", "longer", ""]))
 
 
 def test_readers_of_a_topic_see_only_finished_writes(spark, tmp_path):
@@ -87,8 +90,10 @@ def test_readers_of_a_topic_see_only_finished_writes(spark, tmp_path):
 
 
 def test_a_consumer_can_drop_records_that_were_sent_twice(spark):
-    records = as_records(spark.range(2), "out", F.lit("same"), F.col("id"))
-    assert without_repeats(records.union(records)).count() == 2
+    ours, theirs = (as_records(spark.range(2), "out", F.lit("x"), by, F.col("id")) for by in "ab")
+    assert without_repeats(ours.union(ours)).count() == 2
+    assert without_repeats(ours.union(theirs)).count() == 4
+    assert without_repeats(ours.withColumn("headers", F.slice("headers", 1, 0))).count() == 2
 
 
 def test_broker_settings_and_columns(spark):
@@ -194,6 +199,48 @@ def test_a_load_gives_up_after_three_retries_and_leaves_nothing(spark, table, mo
     assert table.read(spark, "ts").isEmpty()
 
 
+def test_a_load_resumes_after_the_slice_that_failed(spark, table, monkeypatch):
+    table, append, staged = replace(table, slice_rows=10, retries=0), DatabaseTable._append, []
+    rows = spark.range(30).selectExpr("id AS seq", "id % 5 AS ts")
+
+    def failing_second(self, some, name, text_type):
+        staged.extend([name] if "seq" in some.columns else [])
+        append(self, some, "not a name" if staged[1:2] == [name] else name, text_type)
+
+    monkeypatch.setattr(DatabaseTable, "_append", failing_second)
+    with pytest.raises(Py4JJavaError):
+        table.load(rows, "seq", "first")
+    assert 0 < table.read(spark, "ts").count() < 30
+    table.load(rows, "seq", "first")
+    assert len(staged) == 4
+    assert bag(table.read(spark, "ts")) == bag(rows.drop("seq"))
+
+
+def test_compaction_redoes_only_the_hours_that_gained_files(spark, tmp_path, monkeypatch):
+    landing, job = Landing(spark, tmp_path, "sensor_lines"), ArchiveLines(
+        **paths(tmp_path, "output")
+    )
+    first, second, output = "1970-01-01--08", "1970-01-01--09", str(tmp_path / "typed")
+    landing.add_lines("a,1,2", "junk")
+    job.catch_up(landing.add_lines("b,1,2", "bad", at_ms=3_600_000))
+    assert compact_archive(spark, job.output, output) == [first, second]
+
+    job.catch_up(landing.add_lines("b,+1,02", at_ms=3_600_000))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "publish_text", lambda *_: 1 / 0)
+        compact_archive(spark, job.output, output)
+    assert bag(read_compacted(spark, output, hours=[second])) == bag([(second, "b", 1, 2, 1)])
+    for file in Path(job.output, f"bucket={first}").glob("*.txt"):
+        file.write_text("opening this would fail its checksum")
+    assert compact_archive(spark, job.output, output) == [second]
+    assert compact_archive(spark, job.output, output) == []
+    assert bag(read_compacted(spark, output)) == bag(
+        [(first, "a", 1, 2, 1), (second, "b", 1, 2, 2)]
+    )
+    rejects = read_compacted(spark, output, "rejects")
+    assert bag(rejects) == bag([(first, "junk", "short"), (second, "bad", "short")])
+
+
 def test_a_stream_is_loaded_into_the_database(spark, table, tmp_path):
     landing = Landing(spark, tmp_path, "sensor_lines")
     job = LoadDatabase(database=table.database, output=table.name, **paths(tmp_path))

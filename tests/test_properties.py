@@ -15,7 +15,7 @@ from gaugeflow.operators.windows import sessions
 from tests.helpers import bag, in_order, numbered
 
 few_examples = settings(
-    max_examples=4, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
+    max_examples=10, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
 )
 keys = st.sampled_from(["hot", "hot", "hot", "", None])
 levels = st.sampled_from([None, -(2**31), -3, 0, 1, 2, 2, 9, 10, 2**31 - 1])

@@ -114,6 +114,21 @@ def test_live_clock_fires_for_every_reading_and_never_early(spark, odd_dir):
     assert all(started_ms < row.due_ms <= row.fired_ms <= time.time() * 1000 for row in fired)
 
 
+def test_live_sessions_agree_with_their_stamps(spark, odd_dir):
+    started_ms = time.time() * 1000
+    rows = timers.live_sessions(spark, odd_dir).collect()
+    assert bag(row[:2] for row in rows) == bag(row[:2] for row in FEEDS["readings"])
+    first, second = sorted({row.stamp_ms for row in rows})
+    assert started_ms < first < second - 10_000
+    sizes = Counter((row.id, row.stamp_ms) for row in rows)
+    for row in rows:
+        n = sizes[row.id, row.stamp_ms]
+        assert (row.start_ms, row.end_ms, row.n) == (row.stamp_ms, row.stamp_ms + 5000, n)
+        assert row.window_counts == ",".join([str(n)] * 5)
+        assert row.end_ms <= row.closed_ms <= time.time() * 1000
+    assert all(row.closed_ms < second for row in rows if row.stamp_ms == first)
+
+
 def test_raised_levels(spark, odd_dir):
     rows = user_code.raised_levels(spark, odd_dir).collect()
     expected = [(seq, None if vc is None else vc + 1) for seq, _, _, vc, _ in FEEDS["readings"]]
@@ -121,14 +136,15 @@ def test_raised_levels(spark, odd_dir):
     assert all(row.task_index >= 0 for row in rows)
 
 
-def test_reported_moves(spark, odd_dir):
+@pytest.mark.parametrize("query", [user_code.reported_moves, user_code.streamed_moves])
+def test_reported_moves(spark, odd_dir, query):
     reported, reports, expected = Counter(), Counter(), []
     for seq, sensor, _, level, _ in FEEDS["readings"]:
         if level is not None and abs(level - reported[sensor]) > 10:
             reports[sensor] += 1
             expected.append((seq, sensor, level, reported[sensor], reports[sensor]))
             reported[sensor] = level
-    assert bag(user_code.reported_moves(spark, odd_dir)) == bag(expected)
+    assert bag(query(spark, odd_dir)) == bag(expected)
 
 
 @pytest.mark.parametrize("more_words_than_counters", [False, True])

@@ -37,7 +37,7 @@ def crash(run, stream, monkeypatch, folder_name: str, after_publishing: bool) ->
         run(stream)
 
 
-@pytest.mark.parametrize("point", [("output", False), ("counts", False), ("done", True)])
+@pytest.mark.parametrize("point", [("output", False), ("done", False), ("done", True)])
 def test_carried_state_survives_a_crash(spark, tmp_path, monkeypatch, point):
     landing = Landing(spark, tmp_path, "text_lines")
     job = RunningWordCount(**paths(tmp_path, "output"))
@@ -58,6 +58,16 @@ def test_state_store_and_table_stay_in_step_after_a_crash(spark, tmp_path, monke
     assert bag(totals) == bag([("a", 3), ("b", 1), ("c", 1)])
 
 
+@pytest.mark.parametrize("point", [("output", True), ("done", True)])
+def test_condensed_state_survives_a_crash(spark, tmp_path, monkeypatch, point):
+    landing = Landing(spark, tmp_path, "sensor_lines")
+    job = RunningTopLevels(**paths(tmp_path, "output"))
+    crash(job.catch_up, landing.add_lines("s,0,5"), monkeypatch, *point)
+    job.catch_up(landing.add_lines("s,0,7"))
+    expected = [(1, "s", 5, None, None), (2, "s", 7, 5, None)]
+    assert bag(read_appended(spark, job.output)) == bag(expected)
+
+
 @pytest.mark.parametrize("point", [("done", False), ("done", True)])
 def test_finishing_survives_crashes_before_and_during_it(spark, tmp_path, monkeypatch, point):
     landing = Landing(spark, tmp_path, "sensor_lines")
@@ -102,6 +112,6 @@ def test_one_batch_and_many_instalments_agree(spark, odd_dir, tmp_path, job_type
         at_once.run_batch(lines)
     with session_settings(spark, {INSTALMENT_ROWS_SETTING: "150"}):
         Replay([lines]).through(in_parts)
-    assert len(Folder(spark, in_parts.output).names()) == 4
+    assert len(Folder(spark, in_parts.output).names()) == 4 + in_parts.holds_back
     assert bag(read_appended(spark, at_once.output)) == expected
     assert bag(read_appended(spark, in_parts.output)) == expected

@@ -95,12 +95,12 @@ def test_another_sensors_reading_reveals_a_silence(spark, tmp_path):
 
 
 def test_expired_levels_and_copies_are_released(spark, tmp_path):
-    jumps = JumpAlerts(clock_slack_ms=1000, **paths(tmp_path / "jumps", "output"))
-    lines = [(1, "old,0,1", 0), (2, "recent,0,1", 1000), (3, "new,0,1", 6 * 10**6)]
+    jumps = JumpAlerts(**paths(tmp_path / "jumps", "output"))
+    lines = [(1, "old,0,1", 0), (2, "recent,0,1", 1000), (3, "new,0,1", 5 * 10**6)]
     jumps.catch_up(Landing(spark, tmp_path, "sensor_lines").add(lines))
     assert {row.id for row in carried(spark, jumps, "levels").collect()} == {"recent", "new"}
 
-    resends = DropResends(clock_slack_ms=0, **paths(tmp_path / "resends", "output"))
+    resends = DropResends(**paths(tmp_path / "resends", "output"))
     readings = [reading(1, "old", 0), reading(2, "recent", 0, 0.001), reading(3, "new", 0, 60)]
     resends.catch_up(Landing(spark, tmp_path, "readings").add(readings))
     assert {row.id for row in carried(spark, resends, "recent").collect()} == {"recent", "new"}
@@ -108,7 +108,9 @@ def test_expired_levels_and_copies_are_released(spark, tmp_path):
 
 def test_a_running_job_takes_up_a_rule_that_lands_after_its_readings(spark, tmp_path):
     lines, rules = (Landing(spark, tmp_path, feed) for feed in RuleAlerts.feeds)
-    job = RuleAlerts(trigger_s=0, **paths(tmp_path, "output", "rejects"))
+    job = RuleAlerts(
+        trigger_s=0, patience_ms=10_000, **paths(tmp_path, "output", "rejects", "late_rules")
+    )
     lines.add([(1, "s1,0,11", 10**6), (2, "s1,0,15", 2 * 10**6)])
     query = job.start(lines.stream, rules.stream)
     try:
@@ -123,6 +125,8 @@ def test_a_running_job_takes_up_a_rule_that_lands_after_its_readings(spark, tmp_
     assert alerts == [(11, 10, None), (25, 20, 2)]
     assert written(spark, job.rejects, "feed", "line") == [("rules", "high")]
     assert [path.name for path in Path(job.checkpoint, "carried/waiting").iterdir()] == ["2"]
+    job.catch_up(lines.stream, rules.add_lines("30", at_ms=2500))
+    assert written(spark, job.late_rules, "num") == [(30,)]
 
 
 def test_an_interval_join_waits_for_the_lagging_feed_and_releases_old_rows(spark, tmp_path):

@@ -1,16 +1,20 @@
 """The hooks that run the caller's Python."""
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.keyed_process import Process, process_by_key
+from gaugeflow.operators.dead_band import report_moves
+from gaugeflow.operators.keyed_process import Process, Shortcut, process_by_key
 from gaugeflow.operators.transforms import by_tag
 from gaugeflow.operators.user_code import Aggregator, aggregate_with, flat_map, map_with_lifecycle
+from gaugeflow.session import SHUFFLE_PARTITIONS, session_settings
 from gaugeflow.sinks.tables import KeyedTable, read_appended, stored
 from gaugeflow.streaming.arrival_windows import ArrivalWindowAggregate
-from gaugeflow.streaming.running import ProcessSensors
+from gaugeflow.streaming.user_code import ProcessByKey
 from tests.helpers import Landing, bag, numbered, paths
 
 
@@ -73,14 +77,23 @@ def test_accumulators_carry_on_across_micro_batches(spark, tmp_path):
     assert bag(windows.drop("accumulator")) == bag([("s", 0, 10, 4, 3)])
 
 
-def checksum_process() -> Process:
+def checksum_process(split: bool = False) -> Process:
     """It never forgets its start, and it changes its state in place."""
 
     def step(state, row):
         state[0] = (31 * state[0] + (row.ts or 0)) % (2**63 - 25)
         return state, [(row.seq, None if row.ts is None else state[0])]
 
-    return Process([7], step, "seq bigint, checksum bigint")
+    def summarise(rows):
+        from_zero = [0]
+        return sum(len(step(from_zero, row)[1]) for row in rows), from_zero
+
+    def skip(state, summary):
+        length, (from_zero,) = summary
+        return [(31**length * state[0] + from_zero) % (2**63 - 25)], length
+
+    shortcut = Shortcut(summarise, skip) if split else None
+    return Process([7], step, "seq bigint, checksum bigint", shortcut)
 
 
 CHECKSUM_ROWS = [
@@ -100,13 +113,38 @@ def expected_checksums():
 @pytest.mark.parametrize("split", [False, True])
 def test_a_process_that_never_forgets_is_still_exact(spark, split):
     rows = numbered(spark, "id string, ts bigint", [row[1:3] for row in CHECKSUM_ROWS]).coalesce(2)
-    emitted = process_by_key(rows, ["id"], ["seq"], checksum_process(), split_hot_keys=split)
+    emitted = process_by_key(rows, ["id"], ["seq"], checksum_process(split))
     assert bag(emitted) == expected_checksums()
 
 
+@given(st.integers(-30, 30), st.lists(st.none() | st.integers(-30, 30), max_size=60))
+def test_the_dead_band_s_shortcut_equals_its_steps(start, levels):
+    process, state, emitted = report_moves(10), start, 0
+    rows = [Row(seq=0, id="s", vc=level) for level in levels]
+    for row in rows:
+        state, reports = process.step(state, row)
+        emitted += len(reports)
+    assert process.shortcut.skip(start, process.shortcut.summarise(iter(rows))) == (state, emitted)
+
+
+def test_more_pieces_of_a_calm_gauge_take_no_more_jobs(spark):
+    levels = "CASE id WHEN 0 THEN 15 WHEN 3999 THEN 4 ELSE 7 END AS vc"
+    calm, jobs = spark.range(4000).selectExpr("id AS seq", levels, "'s' AS id"), []
+    for partitions in ("2", "16"):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"calm-{partitions}")
+        with session_settings(spark, {SHUFFLE_PARTITIONS: partitions}):
+            reports = bag(process_by_key(calm, ["id"], ["seq"], report_moves(10)))
+        assert reports == bag([(0, "s", 15, 0, 1), (3999, "s", 4, 15, 2)])
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"calm-{partitions}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < max(jobs) <= 8
+
+
 def test_a_streamed_process_keeps_its_state_across_a_restart(spark, tmp_path):
     landing = Landing(spark, tmp_path, "readings")
-    job = ProcessSensors(process=checksum_process(), **paths(tmp_path, "output"))
+    job = ProcessByKey(process=checksum_process(), **paths(tmp_path, "output"))
     for rows in (CHECKSUM_ROWS[:9], CHECKSUM_ROWS[9:]):
-        job.catch_up(landing.add(rows[::-1]))
+        # A key's rows arrive out of order and in several chunks.
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+            job.catch_up(landing.add(rows[::-1]))
     assert bag(read_appended(spark, job.output)) == expected_checksums()
