@@ -30,7 +30,7 @@ LAYOUTS = [
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>",
     f'<article><h1>High water</h1><p>{ONE}<div class="ad">{OTHER}</div><aside>{OTHER}</aside>'
     f'<p>{TWO}<p style="display: none">{OTHER}<form><p>{OTHER}</p><input><button>Join</button>'
-    f'</form><footer>Filed under rivers</footer><div class="comments"><p>{OTHER}</p></div></article>',
+    f'</form><footer>Filed in Rivers</footer><div class="comments"><p>{OTHER}</p></div></article>',
     f'<form id="page"><nav>{LINKS}</nav><div id="content">{STORY}</div></form>',
     STORY,
 ]
