@@ -10,7 +10,6 @@ import codecs
 import unicodedata
 from array import array
 from collections.abc import Callable, Iterable
-from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import batched, pairwise
 
@@ -23,7 +22,7 @@ from gaugeflow.llm.bpe_vocabulary import Vocabulary
 from gaugeflow.llm.columns import per_row_with_setup, utf8_bytes
 
 _PIECE = 1 << 14
-_CACHED_WORDS = 1 << 18
+_CACHED_CHUNKS = 500_000
 _LONGEST_CACHED = 64
 # The word patterns decide where a word ends by fewer characters than this.
 _PATTERN_LOOKAHEAD = 4
@@ -103,9 +102,11 @@ class WordMerger:
 
     def finish(self, data: bytes) -> bytes:
         """Take the end of the word, which must not be empty, and return all remaining tokens."""
-        stable = self.feed(data)
-        ids = [self._vocabulary.byte_ids[byte] for byte in self.pending]
-        ids[-1], self.pending = self._vocabulary.last_byte_ids[self.pending[-1]], b""
+        vocabulary, stable = self._vocabulary, b""
+        if self.pending or len(data) > vocabulary.lookahead:
+            stable, data, self.pending = self.feed(data), self.pending, b""
+        ids = [*map(vocabulary.byte_ids.__getitem__, data)]
+        ids[-1] = vocabulary.last_byte_ids[data[-1]]
         return stable + _packed(self._merge(ids))
 
     def _merge(self, ids: list[int]) -> list[int]:
@@ -127,6 +128,24 @@ class WordMerger:
         return ids
 
 
+class _Chunks(dict):
+    """The tokens of pieces of text that hold whole words. Short ones are remembered for a while."""
+
+    def __init__(self, words_of: Callable[[str], list[str]], merger: WordMerger):
+        self._words_of, self._merger = words_of, merger
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isalpha() or (words := self._words_of(chunk)) == [chunk]:
+            tokens = self._merger.finish(chunk.encode())
+        else:
+            tokens = b"".join(map(self.__getitem__, words))
+        if len(self) >= _CACHED_CHUNKS:
+            self.clear()
+        if len(chunk) <= _LONGEST_CACHED:
+            self[chunk] = tokens
+        return tokens
+
+
 class Encoder:
     """Turns the pieces of one text after another into tokens, as packed C integers."""
 
@@ -135,11 +154,12 @@ class Encoder:
         self._specials = regex.compile(
             f"({'|'.join(map(regex.escape, self._special_ids)) or '(?!)'})"
         )
-        self._normalizers = [_NORMALIZERS[name] for name in vocabulary.normalizers]
+        self._drops_spaces = vocabulary.drops_spaces
+        needed = (n for n in vocabulary.normalizers if n != "Replace" or not self._drops_spaces)
+        self._normalizers = [_NORMALIZERS[name] for name in needed]
         self._words = regex.compile(vocabulary.word_pattern)
-        self._merger = merger = WordMerger(vocabulary)
-        self._whole_word = lambda word: merger.finish(word.encode())
-        self._short_word = lru_cache(_CACHED_WORDS)(self._whole_word)
+        self._merger = WordMerger(vocabulary)
+        self._chunks = _Chunks(self._words.findall, WordMerger(vocabulary))
         self._raw = self._normalised = ""
 
     @property
@@ -165,6 +185,9 @@ class Encoder:
         for normalise in self._normalizers:
             text = normalise(text)
         text = self._normalised + text
+        # Where no word holds a space, cutting at spaces is much faster than the pattern.
+        chunks = text.split(" ") if self._drops_spaces and not self._merger.pending else [text]
+        text = chunks.pop()
         words, undecided, open_word = self._words.findall(text), len(text), ""
         while words and not final:
             start = text.rfind(words[-1], 0, undecided)
@@ -174,11 +197,10 @@ class Encoder:
         head = open_word[:-_PATTERN_LOOKAHEAD]
         self._normalised = text[undecided + len(head) :]
 
-        tokens = [self._whole_word(words.pop(0))] if words and self._merger.pending else []
-        short, long = self._short_word, self._whole_word
-        tokens += [short(w) if len(w) <= _LONGEST_CACHED else long(w) for w in words]
-        tokens.append(self._merger.feed(head.encode()))
-        return b"".join(tokens)
+        merger = self._merger
+        ending = merger.finish(words.pop(0).encode()) if words and merger.pending else b""
+        whole = b"".join(map(self._chunks.__getitem__, chunks + words))
+        return ending + whole + merger.feed(head.encode())
 
 
 class Decoder:

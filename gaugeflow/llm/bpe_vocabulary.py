@@ -30,6 +30,10 @@ class Vocabulary:
     spellings: list[bytes]
     separator: bytes
 
+    @property
+    def drops_spaces(self) -> bool:
+        return self.word_pattern == _DROPS_SPACES
+
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
         """Raises ValueError for options under which the results would differ from the library's."""
