@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.columns import named, with_facts
 from gaugeflow.llm.license_templates import TEMPLATES, Template
+from gaugeflow.operators.frames import computed_once
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -54,8 +55,9 @@ def scan_licenses(
     wanted = wanted.selectExpr(
         "* EXCEPT (size, words, at)", "at AS place", "slice(words, at + 1, size) AS gram"
     )
+    split = computed_once(docs.select(id_column, text_column), **key, words=_words(text))
     hits = (
-        _grams(docs.select(*named(key), _words(text).alias("words")), sizes)
+        _grams(split.select(*key, "words"), sizes)
         .join(F.broadcast(wanted), "hash")
         .where("slice(words, at + 1, size) = gram")
     )
@@ -105,7 +107,7 @@ def _grams(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
         texts.select("*", F.explode(F.lit(list(sizes))).alias("size"))
         .where("size(words) >= size")
         .selectExpr("*", "explode(sequence(0, size(words) - size)) AS at")
-        .selectExpr("*", f"CASE size {hashes} END AS hash")
+        .selectExpr("*", f"CASE size {hashes} ELSE 0 END AS hash")
     )
 
 
