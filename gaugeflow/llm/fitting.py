@@ -14,7 +14,9 @@ _HALVINGS = 40
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` rows, chosen by their hashes and so the same for any partitioning."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(size)
+    lot = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    # Without the filter, every partition would send its own `size` rows to the task that picks.
+    return rows.where(lot * rows.count() <= 2 * size).orderBy(lot).limit(size)
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

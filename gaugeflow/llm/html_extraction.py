@@ -118,11 +118,10 @@ def label_by_markup(
     sample_pages: int = 200,
     max_page_bytes: int = 256 << 10,
 ) -> DataFrame:
-    """`html` and `text` for a sample of the pages whose authors marked the article as such."""
-    html = pages.select(F.make_valid_utf8(html_column).alias("html"))
+    """`html` and `text` for those of a sample of pages whose authors marked the article."""
+    html = bounded_sample(pages, sample_pages).select(F.make_valid_utf8(html_column).alias("html"))
     marked = html.where(f"octet_length(html) <= {max_page_bytes} AND contains(html, '<article')")
-    text = per_row(_marked_text, "string", F.col("html"))
-    return bounded_sample(marked, sample_pages).withColumn("text", text)
+    return marked.withColumn("text", per_row(_marked_text, "string", F.col("html")))
 
 
 def content_marginals(forest: Forest, weights: np.ndarray) -> np.ndarray:

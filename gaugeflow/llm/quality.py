@@ -103,7 +103,7 @@ def fit_quality(
     """
     good, sample = (
         _matrix(
-            bounded_sample(rows.select("statistics"), sample_rows).toArrow()[0].combine_chunks()
+            bounded_sample(rows, sample_rows).select("statistics").toArrow()[0].combine_chunks()
         )
         for rows in (trusted, corpus)
     )

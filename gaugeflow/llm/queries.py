@@ -34,7 +34,8 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The article of every page, without menus, adverts, comments and other furniture."""
-    weights = fit_extractor(label_by_markup(read_table(spark, sf_dir, "pages")))
+    labelled = label_by_markup(read_table(spark, sf_dir, "pages"))
+    weights = fit_extractor(Workspace(spark, "extraction").store("labelled", labelled))
     pages = extract_main_text(read_for_all_cores(spark, sf_dir, "pages"), weights)
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return pages.select("page_id", "url", "text", n_chars, "confidence")
