@@ -7,6 +7,7 @@ from gaugeflow.functions import folds
 from gaugeflow.functions.clock import shifted
 from gaugeflow.functions.folds import Folds
 from gaugeflow.operators.joins import latest_join
+from gaugeflow.operators.lateness import with_arrival_clock
 from gaugeflow.operators.scan import preceding, runs
 from gaugeflow.operators.windows import sessions
 
@@ -27,13 +28,13 @@ def jumps(
 ) -> DataFrame:
     """The readings that differ by more than `limit` from `prev_vc`, their sensor's last level.
 
-    `initial` stands in where there is no such level, or where the column `clock_ms` has since
+    `initial` stands in where there is no such level, or where the highest arrival time has since
     advanced by `forget_after_ms`. `saved` holds the totals of `previous_reading_folds` so far.
     """
     previous, remembered = F.col("prev_vc"), {"prev_vc": folds.last("vc")}
     if forget_after_ms is not None:
         previous = F.when(F.col("clock_ms") - F.col("prev_ms") < forget_after_ms, previous)
-        remembered = previous_reading_folds()
+        readings, remembered = with_arrival_clock(readings), previous_reading_folds()
     measured = readings.where("vc IS NOT NULL")
     return (
         preceding(measured, ["id"], ["seq"], remembered, saved)

@@ -47,6 +47,14 @@ def with_mark(
     return marked.where(F.isnotnull(time))
 
 
+def with_arrival_clock(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Add `clock_ms`, the highest arrival time up to each row, unless the rows have it already."""
+    if "clock_ms" in rows.columns:
+        return rows
+    highest = {"clock_ms": folds.highest(F.unix_millis("arrival_time"))}
+    return running(rows, [], ["seq"], highest, row_count=row_count)
+
+
 def has_passed(mark: Column | str, wait_s: int) -> Column:
     """Whether `mark` is `wait_s` or more beyond `window_end`. A null mark has passed nothing."""
     return F.coalesce(shifted(mark, -wait_s) >= F.col("window_end"), F.lit(False))

@@ -9,7 +9,7 @@ from gaugeflow.functions import folds
 from gaugeflow.functions.clock import NETWORK_ZONE, floor_to, hour_label, shifted
 from gaugeflow.functions.folds import Folds
 from gaugeflow.operators.joins import nearest_join
-from gaugeflow.operators.lateness import is_late
+from gaugeflow.operators.lateness import is_late, with_arrival_clock
 from gaugeflow.operators.scan import preceding, runs
 
 READING_CONTENT = ("id", "ts", "vc")
@@ -28,11 +28,11 @@ def drop_resends(
 ) -> DataFrame:
     """Leave out each reading whose `clock_ms` is less than `memory_ms` after its previous copy's.
 
-    That clock must never fall. Copies agree in `content`, nulls included. `saved` holds the totals
-    of `previous_copy_folds` over earlier readings.
+    That is the highest arrival time so far. Copies agree in `content`, nulls included. `saved`
+    holds the totals of `previous_copy_folds` over earlier readings.
     """
     return (
-        preceding(readings, content, ["seq"], previous_copy_folds(), saved)
+        preceding(with_arrival_clock(readings), content, ["seq"], previous_copy_folds(), saved)
         .where(f"copy_ms IS NULL OR clock_ms - copy_ms >= {memory_ms}")
         .drop("copy_ms")
     )

@@ -7,9 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions import folds
 from gaugeflow.operators.frames import stacked
-from gaugeflow.operators.scan import running
+from gaugeflow.operators.lateness import with_arrival_clock
 from gaugeflow.streaming.micro_batch import MicroBatch
 
 
@@ -18,8 +17,7 @@ def with_clock(rows: DataFrame, batch: MicroBatch) -> DataFrame:
 
     Unlike the wall clock it never steps back, so what has expired by it can be released for good.
     """
-    highest = {"clock_ms": folds.highest(F.unix_millis("arrival_time"))}
-    so_far = running(rows, [], ["seq"], highest, row_count=batch.row_count)
+    so_far = with_arrival_clock(rows, batch.row_count)
     clock_ms = F.greatest("clock_ms", batch.mark_before("clock"))
     return batch.cache(so_far.withColumn("clock_ms", clock_ms))
 

@@ -158,6 +158,8 @@ class MicroBatchJob(StreamJob):
                 raise ValueError(_FINISHED)
             with session_settings(rows.sparkSession, _STEP_SETTINGS), ExitStack() as cleanup:
                 if self.output_mode != "append":
+                    # The generator hides an aggregate's sort order, on which caching would fail.
+                    rows = rows.select(F.inline(F.array(F.struct("*"))))
                     # Spark saves its state as these rows are read, which a repeat might skip.
                     cleanup.callback(rows.persist().unpersist)
                     rows.count()
