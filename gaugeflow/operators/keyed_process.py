@@ -80,8 +80,8 @@ def process_by_key(
     A key's rows stream through one task. If the process has a `shortcut`, the pieces of a table's
     hot keys run side by side instead, in two passes however many there are.
 
-    On a stream, states live in Spark's RocksDB state store, and `order` applies within each
-    micro-batch.
+    On a stream, states live in Spark's RocksDB state store. A micro-batch fails if a row's `order`
+    is null, or not above that of its key's rows in earlier micro-batches.
     """
     schema = StructType(list(as_struct(process.schema))).add("output_no", "long")
     if rows.isStreaming:
@@ -134,17 +134,30 @@ class _InOrder(StatefulProcessor):
         self._to_arrow, self._outputs = to_arrow, outputs
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._progress = handle.getValueState("progress", "progress binary")
+        self._progress = handle.getValueState("progress", "walk binary, position binary")
         self._pages = handle.getMapState("pages", "run int, start int", "page binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        walk = _Walk(self._process, *(self._progress.get() or ()))
-        for results in batched(walk.over(self._merged(rows)), _ROWS_PER_OUTPUT):
+        progress, saved_position = self._progress.get() or (None, None)
+        walk = _Walk(self._process, progress)
+        reached = position = saved_position and pickle.loads(saved_position)
+
+        def checked() -> Iterator[tuple]:
+            nonlocal position
+            for position, row in self._merged(rows):
+                if reached and position <= reached:
+                    raise ValueError(f"rows must land in order, but {position} follows {reached}")
+                yield row
+
+        for results in batched(walk.over(checked()), _ROWS_PER_OUTPUT):
             yield pd.DataFrame(results, columns=self._outputs, dtype=object)
-        self._progress.update((walk.progress,))
+        self._progress.update((walk.progress, pickle.dumps(position)))
 
-    def _merged(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        """Sort each chunk, park all but the last in the state store, and merge them from there."""
+    def _merged(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple[list, tuple]]:
+        """The rows in order, each after its position.
+
+        Each chunk is sorted, all but the last are parked in the state store, and merged from there.
+        """
         runs, batch = [], None
         for chunk in chunks:
             if batch is not None:
@@ -154,8 +167,11 @@ class _InOrder(StatefulProcessor):
                     self._pages.updateValue((run, start), (page,))
                 runs.append(self._parked(places, batch.schema))
             batch = self._to_arrow(chunk).sort_by([(name, "ascending") for name in self._order])
-        position = itemgetter(*map(batch.schema.get_field_index, self._order))
-        return heapq.merge(*runs, named_tuples(batch), key=position)
+            if any(batch[name].null_count for name in self._order):
+                raise ValueError(f"the order of the rows, {self._order}, must not be null")
+        fields = [batch.schema.get_field_index(name) for name in self._order]
+        for row in heapq.merge(*runs, named_tuples(batch), key=itemgetter(*fields)):
+            yield [row[field] for field in fields], row
 
     def _parked(self, places: list[tuple[int, int]], schema: pa.Schema) -> Iterator[tuple]:
         for place in places:

@@ -24,6 +24,7 @@ from gaugeflow.streaming.user_code import (
     ProcessWithTimers,
     TimedProcess,
     Timer,
+    TimerContext,
 )
 
 FOLLOW_UP_MS = 5000
@@ -100,8 +101,8 @@ def _watch_level(context: KeyContext, reading: tuple) -> list[tuple]:
     return []
 
 
-def _follow_up(key: tuple, timer: Timer, note: dict, _level: int) -> list[tuple]:
-    return [(timer.clock, note["set_seq"], *key, timer.deadline_ms, note["prev_vc"], note["n"])]
+def _follow_up(context: TimerContext, timer: Timer, note: dict) -> Iterator[tuple]:
+    yield timer.clock, note["set_seq"], *context.key, timer.deadline_ms, note["prev_vc"], note["n"]
 
 
 FOLLOW_UP_ON_HIGHS = TimedProcess(

@@ -26,8 +26,9 @@ ARRIVAL, EVENT = "arrival", "event"
 class ProcessByKey(StreamJob):
     """Run the caller's `process` over each key's rows along `order`, and append what it emits.
 
-    Rows must land in that order. A key's rows of one micro-batch stream through one task. To
-    backfill a hot key, use `process_by_key` on the table instead.
+    Each key's rows must land in that order, or the job stops without publishing the micro-batch. A
+    key's rows of one micro-batch stream through one task. To backfill a hot key, use
+    `process_by_key` on the table instead.
     """
 
     feeds = ("readings",)
@@ -63,17 +64,30 @@ class KeyContext:
     """The arrival clock at the key's latest row."""
 
 
+class TimerContext(NamedTuple):
+    """What the caller's timer code is given: the `state` as its `key`'s latest row left it.
+
+    `timers` holds the key's pending timers on the clock that fired, to set, change or delete. What
+    one timer has to tell the next goes into their notes; the state is only to be read. That keeps
+    the two clocks from racing each other.
+    """
+
+    key: tuple
+    state: Any
+    timers: dict[Timer, Any]
+
+
 @dataclass(frozen=True)
 class TimedProcess:
     """The caller's code, which yields tuples that fit `schema`.
 
-    `on_row(context, row)` handles a row. `on_timer(key, timer, note, state)` handles a timer, and
-    sees the state as the key's latest row left it. A row finds the state None at first, and again
-    once the arrival clock has advanced by `lifetime_ms` since the row before.
+    `on_row(context, row)` handles a row. `on_timer(context, timer, note)` handles a timer; those
+    of one clock fire in the order of their deadlines. A row finds the state None at first, and
+    again once the arrival clock has advanced by `lifetime_ms` since the row before.
     """
 
     on_row: Callable[[KeyContext, tuple], Iterable[tuple]]
-    on_timer: Callable[[tuple, Timer, Any, Any], Iterable[tuple]]
+    on_timer: Callable[[TimerContext, Timer, Any], Iterable[tuple]]
     schema: Schema
     lifetime_ms: int
 
@@ -147,11 +161,16 @@ class _TimedWalk:
         self, key: tuple, context: KeyContext, arrival_ms: int, time: int | None
     ) -> Iterator[tuple]:
         event_ms = float("-inf") if time is None else (time - self.disorder_s) * 1000 - 1
-        clocks = {ARRIVAL: arrival_ms, EVENT: event_ms}
-        for timer in [t for t in context.timers if t.deadline_ms <= clocks[t.clock]]:
-            note = context.timers.pop(timer)
-            for emitted in self.process.on_timer(key, timer, note, context.state):
-                yield *key, None, emitted
+        now_ms = {ARRIVAL: arrival_ms, EVENT: event_ms}
+        for clock in {t.clock for t in context.timers if t.deadline_ms <= now_ms[t.clock]}:
+            own = {t: context.timers.pop(t) for t in list(context.timers) if t.clock == clock}
+            while own and (timer := min(own)).deadline_ms <= now_ms[clock]:
+                given = TimerContext(key, context.state, own)
+                for emitted in self.process.on_timer(given, timer, own.pop(timer)):
+                    yield *key, None, emitted
+                if any(pending.clock != clock for pending in own):
+                    raise ValueError("timer code can set timers only on the clock that fired")
+            context.timers.update(own)
 
     def _has_expired(self, context: KeyContext, arrival_ms: int) -> bool:
         return context.state is None or arrival_ms - context.arrival_ms >= self.process.lifetime_ms

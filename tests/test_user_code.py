@@ -3,7 +3,7 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PythonException
+from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -14,7 +14,13 @@ from gaugeflow.operators.user_code import Aggregator, aggregate_with, flat_map,
 from gaugeflow.session import SHUFFLE_PARTITIONS, session_settings
 from gaugeflow.sinks.tables import KeyedTable, read_appended, stored
 from gaugeflow.streaming.arrival_windows import ArrivalWindowAggregate
-from gaugeflow.streaming.user_code import ProcessByKey
+from gaugeflow.streaming.user_code import (
+    ARRIVAL,
+    ProcessByKey,
+    ProcessWithTimers,
+    TimedProcess,
+    Timer,
+)
 from tests.helpers import Landing, bag, numbered, paths
 
 
@@ -148,3 +154,38 @@ def test_a_streamed_process_keeps_its_state_across_a_restart(spark, tmp_path):
         with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
             job.catch_up(landing.add(rows[::-1]))
     assert bag(read_appended(spark, job.output)) == expected_checksums()
+
+
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize(("seq", "complaint"), [(None, "not be null"), (5, "land in order")])
+def test_a_broken_order_stops_a_streamed_process(spark, tmp_path, seq, complaint):
+    landing = Landing(spark, tmp_path, "readings")
+    job = ProcessByKey(process=checksum_process(), **paths(tmp_path, "output"))
+    job.catch_up(landing.add([(5, "s", 1, 0, 0)]))
+    with pytest.raises(StreamingQueryException, match=complaint):
+        job.catch_up(landing.add([(9, "s", 1, 0, 0), (seq, "s", 1, 0, 0)]))
+    assert bag(read_appended(spark, job.output).select("seq")) == bag([(5,)])
+
+
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize("cut", [2, 4])
+def test_a_timer_can_set_the_next_one(spark, tmp_path, cut):
+    def restart(context, _reading):
+        context.timers = {Timer(ARRIVAL, context.arrival_ms + 1000): 1}
+        return []
+
+    def remind(context, timer, reminder_no):
+        if reminder_no < 3:
+            context.timers[Timer(ARRIVAL, timer.deadline_ms + 1000)] = reminder_no + 1
+        yield *context.key, timer.deadline_ms, reminder_no
+
+    arrivals = [("a", 0), ("b", 1500), ("b", 3700), ("c", 9000)]
+    rows = [(seq, sensor, 0, 0, 1000 * ms) for seq, (sensor, ms) in enumerate(arrivals)]
+    process = TimedProcess(restart, remind, "id string, due_ms bigint, no int", lifetime_ms=1)
+    landing = Landing(spark, tmp_path, "readings")
+    job = ProcessWithTimers(process=process, **paths(tmp_path, "output"))
+    for part in filter(None, (rows[:cut], rows[cut:])):
+        job.catch_up(landing.add(part))
+    spells = [("a", 0, 3), ("b", 1500, 2), ("b", 3700, 3)]
+    expected = [(s, ms + 1000 * no, no) for s, ms, last in spells for no in range(1, last + 1)]
+    assert bag(read_appended(spark, job.output)) == bag(expected)
