@@ -27,7 +27,8 @@ def strict_integer(text: Column, sql_type: str = "int") -> Column:
 def string_hash(text: Column | str) -> Column:
     """The JVM's string hash: `31 * hash + unit` over the UTF-16 code units, in 32 signed bits.
 
-    Null hashes to 0, like the empty string.
+    Null hashes to 0, like the empty string. Calling the JVM's own method is many times faster than
+    folding the units in SQL. Spark takes no such call inside an aggregate, so select it first.
     """
     return F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), text).cast("int")
 

@@ -4,20 +4,20 @@ The `*_folds` functions describe an aggregate. Pass the result to `scan.running`
 to `streaming.running.RunningAggregate` for a stream.
 """
 
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gaugeflow.functions import folds
 from gaugeflow.functions.folds import Fold, Folds
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.pieces import PIECE, Pieces
-from gaugeflow.operators.python_rows import map_groups
 from gaugeflow.operators.scan import totals
 
+# A block has one bit of a BIGINT for each of its rows.
+_BLOCK_ROWS = 64
+
 
 def one_field_folds(fold: Callable[[str], Fold], value: str, others: Sequence[str]) -> Folds:
     """Fold `value` in place, and leave the `others` as they were in the key's first row."""
@@ -49,19 +49,25 @@ def running_histogram(
     order: Sequence[str],
     value: str,
     saved: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """At each row with a value, its key's whole histogram so far.
 
     The result has the order, keys and value, `n` for the row's own value, and `counts`, which
     lists `value:count` by ascending value; `str_to_map` turns that into a map. Its size is rows
     times distinct values. `saved` is what `histogram` gave for earlier rows.
+
+    The rows are shuffled once. A histogram is built for the end of each short block of them, and a
+    row's own is that less the block's later rows.
     """
     rows = rows.where(F.isnotnull(value)).select(*order, *keys, value)
-    pieces = Pieces(rows, keys, order)
+    pieces = Pieces(rows, keys, order, row_count)
     entries = stacked(rows.withColumn("n", F.lit(1)), saved)
     entries = pieces.with_summaries(entries, lambda cut: _earlier_counts(cut, pieces, value))
-    schema = StructType(list(rows.schema)).add("n", "long").add("counts", "string")
-    return map_groups(entries, [*keys, PIECE], order, [*rows.columns, "n"], _list_counts, schema)
+    blocks = _block_histograms(entries, pieces, value)
+    labels = F.expr("transform(_bars, bar -> bar._labels[bit_count(bar._mask & _later)])")
+    counts = F.concat_ws(",", labels).alias("counts")
+    return blocks.select(*keys, "_bars", F.inline("_rows")).select(*rows.columns, "n", counts)
 
 
 def _earlier_counts(entries: DataFrame, pieces: Pieces, value: str) -> DataFrame:
@@ -78,17 +84,44 @@ def _earlier_counts(entries: DataFrame, pieces: Pieces, value: str) -> DataFrame
     )
 
 
-def _list_counts(_key: tuple, entries: Iterator[tuple]) -> Iterator[tuple]:
-    """Count along one piece. Entries without an order are earlier counts and are not listed."""
-    values, counts, labels = [], [], []
-    for *row, weight in entries:
-        value = row[-1]
-        place = bisect_left(values, value)
-        if place == len(values) or values[place] != value:
-            values.insert(place, value)
-            counts.insert(place, 0)
-            labels.insert(place, "")
-        counts[place] += weight
-        labels[place] = f"{value}:{counts[place]}"
-        if row[0] is not None:
-            yield *row, counts[place], ",".join(labels)
+def _block_histograms(entries: DataFrame, pieces: Pieces, value: str) -> DataFrame:
+    """For each block: its `_rows`, and the `_bars` of the histogram at its end, sorted by value.
+
+    A row marks the `_later` ones in its block, and a bar's `_mask` those that show its value. The
+    bar's `_labels` spell it without the last 0, 1, 2, ... of those, and are null for a count of 0.
+    """
+    piece, is_row = [*pieces.keys, PIECE], F.isnotnull(pieces.order[0])
+    number = F.count_if(is_row).over(pieces.within.rowsBetween(Window.unboundedPreceding, 0))
+    row = F.struct(F.expr("shiftleft(-2L, _bit) AS _later"), *pieces.order, value)
+    along_blocks = Window.partitionBy(*piece, value).orderBy("_block")
+    last_block = F.max("_block").over(Window.partitionBy(*piece))
+
+    def counted(member: Column) -> Column:
+        following = F.bit_count(member["_later"].bitwiseAND(F.col("_mask")))
+        return member.withField("n", F.col("n") - following)
+
+    def label(without: Column) -> Column:
+        return F.when(F.col("n") > without, F.concat_ws(":", value, F.col("n") - without))
+
+    labels = F.transform(F.sequence(F.lit(0), F.bit_count("_mask")), label).alias("_labels")
+    return (
+        entries.withColumn("_number", number)
+        .withColumn("_block", F.expr(f"_number DIV {_BLOCK_ROWS}"))
+        .withColumn("_bit", F.expr(f"int(_number % {_BLOCK_ROWS})"))
+        .groupBy(*piece, value, "_block")
+        .agg(
+            F.sum("n").alias("n"),
+            F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_mask"),
+            F.collect_list(F.when(is_row, row)).alias("_rows"),
+        )
+        .withColumn("n", F.sum("n").over(along_blocks))
+        .withColumn("_until", F.coalesce(F.lead("_block").over(along_blocks) - 1, last_block))
+        .withColumn("_valid_in", F.explode(F.sequence("_block", "_until")))
+        .withColumn("_mask", F.expr("IF(_valid_in = _block, _mask, 0)"))
+        .withColumn("_rows", F.when(F.col("_mask") != 0, F.transform("_rows", counted)))
+        .groupBy(*piece, "_valid_in")
+        .agg(
+            F.sort_array(F.collect_list(F.struct(value, "_mask", labels))).alias("_bars"),
+            F.flatten(F.collect_list("_rows")).alias("_rows"),
+        )
+    )

@@ -66,7 +66,7 @@ class RunningHistogram(SensorHistoryJob):
         return earlier_rows(readings.selectExpr("id", "vc", "1L AS n"), ["id"], _summed_by_level)
 
     def answer(self, rows: DataFrame, stored: DataFrame | None, batch: MicroBatch) -> DataFrame:
-        so_far = running_histogram(rows, ["id"], ["seq"], "vc", stored)
+        so_far = running_histogram(rows, ["id"], ["seq"], "vc", stored, batch.row_count)
         return so_far.withColumnRenamed("counts", "level_counts")
 
 

@@ -85,6 +85,16 @@ def test_histogram_so_far(spark, rows):
     assert in_order(listed, "n", "counts") == expected
 
 
+def test_histogram_over_many_blocks_of_rows(spark, small_batches):
+    levels = [seq if seq % 97 == 0 else seq * seq % 7 - 3 for seq in range(3000)]
+    rows = numbered(spark, "id string, vc int", [("s", level) for level in levels])
+    counts, expected = Counter(), []
+    for level in levels:
+        counts[level] += 1
+        expected.append((counts[level], ",".join(f"{v}:{counts[v]}" for v in sorted(counts))))
+    assert in_order(running_histogram(rows, ["id"], ["seq"], "vc"), "n", "counts") == expected
+
+
 @few_examples
 @given(spans=st.lists(st.tuples(st.integers(0, 300), span_lengths), min_size=30))
 def test_long_spans_bridge_sessions_across_pieces(spark, spans):
