@@ -22,6 +22,7 @@ from gaugeflow.streaming.chains import VisitTotals
 from gaugeflow.streaming.deadlines import ArrivalDeadlines, EventDeadlines
 from gaugeflow.streaming.event_windows import TopLevels
 from gaugeflow.streaming.ingest import DropResends
+from gaugeflow.streaming.live_clock import LiveWindows
 from gaugeflow.streaming.running import RunningAggregate, RunningHistogram, RunningTopLevels
 from gaugeflow.streaming.topics import RelayTopic, TopicWindowTotals
 from gaugeflow.streaming.user_code import ProcessWithTimers
@@ -141,6 +142,16 @@ def test_a_small_batch_touches_only_its_own_keys_state(spark, tmp_path, job_type
     assert (state.numRowsTotal, state.numRowsUpdated) == (300, 5)
 
 
+def test_a_file_that_lands_later_opens_a_later_live_window(spark, tmp_path):
+    landing = Landing(spark, tmp_path, "sensor_lines")
+    job = LiveWindows(size_s=1, **paths(tmp_path, "output"))
+    job.catch_up(landing.add_lines("s,0,1", "s,0,2"))
+    job.catch_up(landing.add_lines("s,0,4"))
+    first, second = read_appended(spark, job.output).orderBy("start_ms").collect()
+    assert [(row.n, row.vc_sum) for row in (first, second)] == [(2, 3), (1, 4)]
+    assert first.due_ms <= first.fired_ms < second.due_ms <= second.fired_ms
+
+
 def plain_follow_ups(readings: list[tuple]) -> Counter:
     clocks, pending, levels, fired = {"arrival": -math.inf, "event": -math.inf}, {}, {}, []
 

@@ -1,13 +1,19 @@
-"""Every query that has SQL beside it gives the same rows as that SQL."""
+"""Every query that has SQL beside it gives the same rows as that SQL.
+
+A replayed feed is cut at a random place as well as in the middle, so every such job stops twice.
+"""
 
 import importlib
 import pkgutil
 from concurrent.futures import ThreadPoolExecutor
+from random import Random
+from threading import local
 
 import pytest
 
 from gaugeflow import plans
 from gaugeflow.plans import alerts, joins, lateness, rankings, running, windows
+from gaugeflow.streaming import replay
 from tests.helpers import bag, run_sql
 
 MODULES = [
@@ -40,16 +46,24 @@ def folders(odd_dir, recordings):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The selected cases, run a few at a time: on so few rows they mostly wait for planning."""
+    even_cuts, own = replay._even_cuts, local()
+
+    def with_a_random_cut(positions, row_count, parts):
+        places = sorted(position for (position,) in positions.dropna().collect())
+        return sorted({*even_cuts(positions, row_count, parts), own.random.choice(places)})
 
     def run(query, data):
+        own.random = Random(query.__name__)
         rows = query(spark, folders[data])
         return rows.columns, bag(rows)
 
     tests = [item for item in request.session.items if item.parent is request.node]
     selected = [test.callspec.params for test in tests]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["query"], case["data"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "_even_cuts", with_a_random_cut)
+        pool = ThreadPoolExecutor(6)
+        yield {(case["query"], case["data"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize(("query", "data"), CASES)
