@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.bpe import encode_texts
+from gaugeflow.llm.bpe import decode_tokens, encode_texts
 from gaugeflow.llm.decontamination import find_contamination
 from gaugeflow.llm.line_dedup import dedup_lines
 from gaugeflow.llm.queries import TOXIC_GRADES, default_vocabulary
@@ -53,9 +53,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `token_ids` and their number. Null and empty texts have none."""
-    encoded = encode_texts(docs, default_vocabulary())
-    return encoded.selectExpr("doc_id", "bigint(size(token_ids)) AS n_tokens", "token_ids")
+    """Each document's `token_ids`, their number, and a digest of the text that they decode to.
+
+    By the digest, a reader can check that it has the same tokenizer. Null and empty texts have no
+    tokens, and decode to the empty text.
+    """
+    vocabulary = default_vocabulary()
+    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary).drop("text")
+    return decode_tokens(encoded, vocabulary).selectExpr(
+        "doc_id",
+        "bigint(size(token_ids)) AS n_tokens",
+        "token_ids",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
 
 
 STAGES = [

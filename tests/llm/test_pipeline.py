@@ -1,3 +1,4 @@
+from hashlib import sha256
 from random import Random
 
 import pyarrow as pa
@@ -71,6 +72,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, tok
     expected = ((row.doc_id, *library.encode(row.text or "").ids) for row in kept)
     tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert bag((row.doc_id, *row.token_ids) for row in tokens) == bag(expected)
+    for row in tokens:
+        decoded = library.decode(row.token_ids, skip_special_tokens=False)
+        assert row.decoded_sha256 == sha256(decoded.encode()).hexdigest()
 
 
 def test_an_empty_corpus(spark, tmp_path):
