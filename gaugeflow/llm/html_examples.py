@@ -62,6 +62,10 @@ class _Page:
         return f"<html><body>{page}</body></html>", "\n".join(self._lines)
 
     def _article(self) -> str:
+        if self._style == "elements" and self._maybe(0.12):
+            if self._maybe(0.5):
+                return f"<article>{self._other_block()}</article>"
+            return f"<article><p>{self._line(self._words(1, 6))}</p></article>"
         title = f"<h1>{self._line(self._words(2, 10))}</h1>" if self._maybe(0.85) else ""
         if title and self._maybe(0.2):
             title = self._part("header", title, ["entry-header", "article-head"])
@@ -70,6 +74,8 @@ class _Page:
             body += "".join(f"<section>{self._blocks(2)}</section>" for _ in range(2))
         if self._maybe(0.25):
             body = self._named("div", _NAMES["article"], body)
+        if self._style == "elements" and self._maybe(0.12):
+            return f"<article>{title}{body}{self._nested_comments()}</article>"
         if self._style != "bare" and self._maybe(0.3):
             body += self._some(self._footer, self._comments)
         return self._part("article", title + body)
@@ -88,12 +94,12 @@ class _Page:
         first, link, last = self._prose(), self._words(1, 4), self._prose()
         if self._maybe(0.7):
             return f"<p>{self._line(first if self._maybe(0.85) else first[:-1])}</p>"
-        if self._maybe(0.8):
+        if self._maybe(0.6):
             self._line(f"{first} {link} {last}")
             return f'<p>{first} <a href="/">{link}</a> {last}</p>'
         self._line(f"{first} {last}")
-        opening, tag = self._random.choice([('span class="ad"', "span"), ("button", "button")])
-        return f"<p>{first} <{opening}>{self._words(3, 6)}</{tag}> {last}</p>"
+        opening = self._random.choice(['span class="ad"', 'span aria-hidden="true"', "button"])
+        return f"<p>{first} <{opening}>{self._words(1, 4)}</{opening.split()[0]}> {last}</p>"
 
     def _other_block(self) -> str:
         def several(tag: str, most_words: int) -> str:
@@ -132,6 +138,9 @@ class _Page:
         text = self._words(2, 25) + self._random.choice([".", ".", "", ". <button>ok</button>"])
         if self._maybe(0.2):
             return self._named("p", _NAMES["notice"], text)
+        if self._maybe(0.15):
+            tag = self._random.choice(["ins", "span", "div"])
+            return self._named(tag, _NAMES["notice"], self._words(1, 2)) + "<br>"
         return self._part("notice", f"<p>{text}</p>" if self._maybe(0.4) else text)
 
     def _comments(self) -> str:
@@ -150,8 +159,14 @@ class _Page:
         tag = self._random.choice(["div", "section"])
         return self._named(tag, _NAMES["comments"], heading + comments + self._some(self._form))
 
+    def _nested_comments(self) -> str:
+        texts = (self._words(4, 40) for _ in range(self._random.randint(1, 4)))
+        comments = "".join(f"<article><p>{text}.</p></article>" for text in texts)
+        return f"<section><h2>{self._words(1, 2)}</h2>{comments}</section>"
+
     def _footer(self) -> str:
-        text = self._random.choice(["{}.", "<p>{}.</p>", "<p>{}</p>"]).format(self._words(3, 20))
+        words = self._words(1, self._random.choice([3, 20, 20]))
+        text = self._random.choice(["{}", "{}.", "<p>{}.</p>", "<p>{}</p>"]).format(words)
         return self._part("footer", text + self._some(self._links))
 
     def _form(self) -> str:

@@ -70,8 +70,8 @@ def fit_extractor(
     *,
     sample_pages: int = 200,
     max_page_bytes: int = 256 << 10,
-    made_up_pages: int = 500,
-    penalty: float = 0.3,
+    made_up_pages: int = 1000,
+    penalty: float = 1.0,
 ) -> np.ndarray:
     """Learn weights from at most `sample_pages` rows of `html` and its main `text`.
 

@@ -33,6 +33,7 @@ KINDS = {
 }
 KIND = {name: number for number, name in enumerate(KINDS)}
 _KIND_OF_TAG = {tag: KIND[name] for name, tags in KINDS.items() for tag in tags.split()}
+_HEADINGS = KIND["headline"], KIND["heading"]
 _VOID = set("area base body col embed head html img input link meta source track wbr".split())
 # Deeper than this, as in pages that never close them, plain divisions share their parent's node.
 _DEEPEST_DIVISION = 32
@@ -77,8 +78,10 @@ _SENTENCE_ENDS = tuple(".!?:\"”»。")
 
 _LENGTH_CUTS = [1, 10, 25, 60, 150, 400, 1000]
 _SHARE_CUTS = [0.001, 0.1, 0.3, 0.5, 0.7, 0.9, 0.999]
+# An element counts as a story if it has a headline and this many characters of sentences.
+_STORY_CHARS = 80
 _VALUES_PER_SLOT = 32
-SLOTS = 10
+SLOTS = 13
 FEATURES = SLOTS * _VALUES_PER_SLOT
 
 
@@ -182,7 +185,14 @@ class _Builder:
                 self._close_innermost(*_IMPLIED_ENDS[tag])
         elif tag == "a" and "href" not in attributes.lower():
             return
-        hint, (_, node, block_level) = _hints(attributes) if attributes else 0, self._stack[-1]
+        hint = _hints(attributes, kind) if attributes else 0
+        # In a listing, class names such as "comment" only colour the code.
+        if hint and not is_block and (self._levels["pre"] or self._levels["code"]):
+            hint &= HIDDEN
+        # By the HTML standard, an article within an article is a comment on it or a related piece.
+        if tag == "article" and self._levels[tag] and self._holds_text(self._levels[tag][-1]):
+            hint |= FURNITURE_HINT
+        _, node, block_level = self._stack[-1]
         is_idle = kind == KIND["division"] and self._forest.depths[node] >= _DEEPEST_DIVISION
         if not (is_idle or kind == KIND["inline"]) or hint & (FURNITURE_HINT | HIDDEN):
             node = self._forest.add_node(node, kind, hint)
@@ -204,6 +214,9 @@ class _Builder:
             self._forest.ends[node] = len(self._forest.ends)
             del self._levels[tag][-1:]
 
+    def _holds_text(self, level: int) -> bool:
+        return bool(self._runs) and self._runs[-1].node > self._stack[level][1]
+
     def _close_innermost(self, tags: tuple[str, ...], fences: tuple[str, ...] = ()) -> None:
         for tag in tags:
             if levels := self._levels[tag]:
@@ -211,15 +224,18 @@ class _Builder:
                     self.close_from(levels[-1])
 
 
-def _hints(attributes: str) -> int:
+def _hints(attributes: str, kind: int) -> int:
     hints = 0
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
+        # A heading's id is made from its own words, such as "related-work".
+        if name in ("class", "role", "itemprop") or (name == "id" and kind not in _HEADINGS):
             for word in _NAME_WORD.findall(value):
                 hints |= _HINT_OF_WORD.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             hints |= HIDDEN
+        elif name == "aria-hidden" and "true" in value.lower():
+            hints |= HIDDEN
     return hints
 
 
@@ -252,6 +268,11 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     has_headline = forest.below(is_headline) > 0
     has_controls = forest.below(kinds == KIND["control"]) > 0
     headlines_before = np.cumsum(is_headline) - is_headline
+    sentences = forest.below(own_sentences)
+    is_story = np.isin(numbers, parents[is_headline]) & (sentences >= _STORY_CHARS)
+    is_article = (kinds == KIND["article"]) & (forest.under(marked) == 0)
+    # Comments and teasers come as a row of boxes, where an article is a row of paragraphs.
+    boxes = np.minimum(np.bincount(upward[~is_leaf & (parents >= 0)], minlength=len(parents)), 3)
 
     def share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return np.searchsorted(_SHARE_CUTS, part / np.maximum(whole, 1e-6))
@@ -260,17 +281,24 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         # A leaf's share, or any very small one, would tell only how long the page is.
         return np.maximum(share(prose, prose[ancestors]), 1) * ~is_leaf
 
+    def relation_to(elements: np.ndarray) -> np.ndarray:
+        lies_in, holds = forest.under(elements) > 0, forest.below(elements) > 0
+        return is_leaf + 2 * lies_in + 4 * holds + 8 * holds[roots] + 16 * marked
+
     slots = [
         kinds,
         hints,
         marked + 2 * weight_in(roots) + 16 * has_headline,
         is_leaf + 2 * share(forest.below(own_links), chars),
         is_leaf + 2 * np.searchsorted(_LENGTH_CUTS, chars, "right"),
-        is_leaf + 2 * share(forest.below(own_sentences), chars),
+        is_leaf + 2 * share(sentences, chars),
         is_leaf + 2 * share(in_leaves, chars) + 16 * has_headline,
         is_leaf + 2 * weight_in(upward),
         is_landmark + 2 * (forest.below(is_landmark) > is_landmark) + 4 * has_controls + 8 * marked,
         (headlines_before > headlines_before[roots]) + 2 * has_headline + 4 * has_headline[roots],
+        relation_to(is_story),
+        relation_to(is_article),
+        is_leaf + 2 * boxes + 8 * boxes[upward] * ~is_leaf,
     ]
     return np.stack(slots, 1) + np.arange(SLOTS) * _VALUES_PER_SLOT, own / (chars[roots] + 1)
 

@@ -33,6 +33,14 @@ LAYOUTS = [
     f'</form><footer>Filed in Rivers</footer><div class="comments"><p>{OTHER}</p></div></article>',
     f'<form id="page"><nav>{LINKS}</nav><div id="content">{STORY}</div></form>',
     STORY,
+    f"<article>{STORY}<section><h2>Comments</h2><article><p>{OTHER}</p></article>"
+    f"<article><p>{OTHER}</p></article></section></article>",
+    f'<div>{LINKS}</div><div class="x1">{STORY}</div><div class="x2"><h3>Comments</h3>'
+    + f'<div class="x3"><b>A reader</b><p>{OTHER}</p></div>' * 5
+    + "</div>",
+    f"<nav>{LINKS}</nav><article><article>{STORY}</article></article>",
+    f'<article><h1 id="related-news">High water</h1><p>{ONE}<i aria-hidden="true">icon</i></p>'
+    f'<ins class="adsbygoogle">Advert</ins><p>{TWO}</p></article>',
 ]
 
 
@@ -93,6 +101,20 @@ def test_markup_and_references(spark, weights):
     assert extracted(spark, weights, [page]) == [f"{ONE} 1 < 2 & 34 5 6 < 7\n{TWO}\ncafé 😀 �"]
 
 
+def test_an_article_of_a_few_words_is_found(spark, weights):
+    pages = [
+        f'{LINKS}<article><p>Sluice closed</p></article><div class="comments"><p>{OTHER}</p></div>',
+        f"{LINKS}<article><ul><li>Sluice<li>Weir</ul></article><footer>Imprint</footer>",
+    ]
+    assert extracted(spark, weights, pages) == ["Sluice closed", "Sluice\nWeir"]
+
+
+def test_comments_in_a_listing_stay(spark, weights):
+    listing = '<pre><code>level = 1 <span class="token comment"># metres</span></code></pre>'
+    (text,) = extracted(spark, weights, [f"<article>{STORY}{listing}</article>"])
+    assert text == f"High water\n{ONE}\n{TWO}\nlevel = 1 # metres"
+
+
 def test_very_long_deep_and_broken_pages(spark, weights):
     pages = [
         "<article>" + f"<p>{ONE}" * 20_000,
