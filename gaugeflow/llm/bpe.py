@@ -2,8 +2,8 @@
 
 The encoder takes a text piece by piece and emits each token as soon as no later input can change
 it. It holds back a few characters, and a bounded number of bytes of an unfinished word. So its
-memory does not grow with a text or with a word; only a run of white space or of combining marks is
-held whole, to normalise it. Nothing is shuffled.
+memory does not grow with a text, a word or a run of white space. Only a run of combining characters
+is held whole, as normalising may move its last to the front. Nothing is shuffled.
 """
 
 import codecs
@@ -30,10 +30,9 @@ _MERGED_AWAY = -1
 
 _SPACES = regex.compile(r"\s{2,}|[^\S ]")
 # Before such a character, a text can be cut and its parts normalised separately.
-_LAST_SAFE_CUT = regex.compile(r"(?rV1)[\S&&\p{ccc=0}&&\p{NFC_QC=Y}]")
+_LAST_SAFE_CUT = regex.compile(r"(?r)[^\p{M}\p{NFC_QC=M}]")
 _NORMALIZERS = {
     "NFC": lambda text: unicodedata.normalize("NFC", text),
-    "Replace": lambda text: _SPACES.sub(" ", text),
     # Tokenizers lower each character on its own, without the rule for a sigma that ends a word.
     "Lowercase": lambda text: text.replace("Σ", "σ").lower(),
 }
@@ -155,8 +154,8 @@ class Encoder:
             f"({'|'.join(map(regex.escape, self._special_ids)) or '(?!)'})"
         )
         self._drops_spaces = vocabulary.drops_spaces
-        needed = (n for n in vocabulary.normalizers if n != "Replace" or not self._drops_spaces)
-        self._normalizers = [_NORMALIZERS[name] for name in needed]
+        self._collapses_spaces = "Replace" in vocabulary.normalizers and not self._drops_spaces
+        self._normalizers = [_NORMALIZERS[n] for n in vocabulary.normalizers if n != "Replace"]
         self._words = regex.compile(vocabulary.word_pattern)
         self._merger = WordMerger(vocabulary)
         self._chunks = _Chunks(self._words.findall, WordMerger(vocabulary))
@@ -185,6 +184,8 @@ class Encoder:
         for normalise in self._normalizers:
             text = normalise(text)
         text = self._normalised + text
+        if self._collapses_spaces:
+            text = _SPACES.sub(" ", text)
         # Where no word holds a space, cutting at spaces is much faster than the pattern.
         chunks = text.split(" ") if self._drops_spaces and not self._merger.pending else [text]
         text = chunks.pop()
