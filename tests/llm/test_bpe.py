@@ -18,7 +18,7 @@ from tests.llm import corpora
 FRAGMENTS = [
     *"the ing a RE ' 's 're 'll ! !!! 12 ½ ΟΔΟΣ İ ß 漢 😀".split(),
     *"<|endoftext|> <|startoftext|> <| |>".split(),
-    *" \n\t\x00\x1c\x85\xa0\u2000\u200b\u0301\u0323\u1100\u1161\u11a8\u212b",
+    *" \n\t\x00\x1c\x85\xa0\u2000\u200b\u0301\u0323\u1100\u1161\u11a8\u212b\u0f73\uf900",
     "   ",
 ]
 
@@ -51,7 +51,7 @@ def test_any_cut_of_any_tokens_gives_the_library_s_text(pair, ids, size):
     assert text + decoder.feed([], final=True) == library.decode(ids, skip_special_tokens=False)
 
 
-@pytest.mark.parametrize("alphabet", ["a", "etaoinshr", "-=*'", "漢字é"])
+@pytest.mark.parametrize("alphabet", ["a", "etaoinshr", "-=*'", "漢字é", " ", " \n\u2000", "\uf900"])
 def test_an_endless_word_streams_in_constant_memory(pair, alphabet):
     vocabulary, library = pair
     text, encoder, packed = "".join(Random(1).choices(alphabet, k=40_000)), Encoder(vocabulary), b""
@@ -61,6 +61,21 @@ def test_an_endless_word_streams_in_constant_memory(pair, alphabet):
     assert array("i", packed + encoder.feed("", final=True)).tolist() == library_ids(library, text)
 
 
+@pytest.mark.parametrize("size", [1, 333])
+def test_white_space_collapses_across_pieces(tokenizer_dir, tmp_path, size):
+    spec = json.loads((tokenizer_dir / "byte_bpe_50k.json").read_text("utf-8"))
+    spec["normalizer"] = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    path = tmp_path / "collapsing.json"
+    path.write_text(json.dumps(spec))
+    text = "".join(word + " \n\t" * gap for gap, word in enumerate(["", "it", "'s", "12!"] * 10))
+    encoder, packed = Encoder(Vocabulary.from_file(path)), b""
+    for piece in batched(text, size):
+        packed += encoder.feed("".join(piece))
+        assert encoder.held_back <= 30
+    expected = library_ids(Tokenizer.from_file(str(path)), text)
+    assert array("i", packed + encoder.feed("", final=True)).tolist() == expected
+
+
 def test_the_lookahead_follows_chains_of_merges_in_rank_order():
     sizes = dict.fromkeys("abcde", 1)
     leftwards = [("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]
