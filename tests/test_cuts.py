@@ -11,7 +11,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gaugeflow.plans import alerts, chains, quality, running, timers, user_code
+from gaugeflow.plans import alerts, chains, joins, quality, running, timers, user_code
 from gaugeflow.sinks.tables import KeyedTable, read_appended
 from gaugeflow.sinks.topics import read_published
 from gaugeflow.sources.feeds import LINES, stream_landing
@@ -22,6 +22,7 @@ from gaugeflow.streaming.chains import VisitTotals
 from gaugeflow.streaming.deadlines import ArrivalDeadlines, EventDeadlines
 from gaugeflow.streaming.event_windows import TopLevels
 from gaugeflow.streaming.ingest import DropResends
+from gaugeflow.streaming.joins import JoinInInterval, JoinSites
 from gaugeflow.streaming.live_clock import LiveWindows
 from gaugeflow.streaming.running import RunningAggregate, RunningHistogram, RunningTopLevels
 from gaugeflow.streaming.topics import RelayTopic, TopicWindowTotals
@@ -60,6 +61,47 @@ def test_random_cuts_of_a_feed_whose_clock_steps_back(
     assert bag(read_appended(spark, job.output).select(columns)) == expected
 
 
+def land_independently(spark, job, folder: Path, turns: tuple[int, ...]) -> None:
+    """Cut each feed at random places of its own, and let one feed land in each of the `turns`."""
+    random, landings, instalments = Random(str(turns)), [], []
+    for side, feed in enumerate(job.feeds):
+        by_arrival = sorted(FEEDS[feed], key=lambda row: row[-1])
+        cuts = sorted(random.sample(range(1, len(by_arrival)), turns.count(side) - 1))
+        landings.append(Landing(spark, folder, feed))
+        instalments.append([by_arrival[start:stop] for start, stop in pairwise([0, *cuts, None])])
+    streams = [landing.stream for landing in landings]
+    for side in turns:
+        landings[side].add(instalments[side].pop(0))
+        job.catch_up(*streams)
+    job.finish(*streams)
+
+
+EITHER_FEED_AHEAD = pytest.mark.parametrize("turns", [(0, 1, 1, 0), (1, 0, 0, 1)], ids=str)
+
+
+@EITHER_FEED_AHEAD
+@pytest.mark.parametrize(
+    ("job_type", "statement"),
+    [(RuleAlerts, alerts.RULE_ALERTS_SQL), (JoinSites, joins.SITE_PAIRS_SQL)],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_two_feeds_that_land_independently(spark, odd_dir, tmp_path, job_type, statement, turns):
+    job, (columns, expected) = job_type(**paths(tmp_path, "output")), run_sql(statement, odd_dir)
+    land_independently(spark, job, tmp_path, turns)
+    assert bag(read_appended(spark, job.output).select(columns)) == expected
+
+
+@EITHER_FEED_AHEAD
+def test_late_rows_of_two_feeds_that_land_independently(spark, odd_dir, tmp_path, turns):
+    job = JoinInInterval(**paths(tmp_path, "output", "left_late", "right_late"))
+    land_independently(spark, job, tmp_path, turns)
+    _, expected = run_sql(joins.MATCHES_AND_LATE_ROWS_SQL, odd_dir)
+    found = bag(read_appended(spark, job.output).selectExpr("'match'", "left_seq", "right_seq"))
+    found += bag(read_appended(spark, job.left_late).selectExpr("'left_late'", "seq", "NULL"))
+    found += bag(read_appended(spark, job.right_late).selectExpr("'right_late'", "NULL", "seq"))
+    assert found == bag(row[:3] for row in expected.elements())
+
+
 def test_readings_wait_for_a_rule_feed_that_lands_later(spark, tmp_path):
     lines, rules = (Landing(spark, tmp_path, feed) for feed in RuleAlerts.feeds)
     job = RuleAlerts(**paths(tmp_path, "output"))
