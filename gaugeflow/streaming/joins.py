@@ -137,9 +137,9 @@ class JoinInInterval(MicroBatchJob):
 
     def _tagged(self, ready: DataFrame, batch: MicroBatch) -> DataFrame:
         times = {side: F.when(F.col("feed") == side, F.col("ts")) for side in _SIDES}
-        batch.raise_marks(ready, **times)
+        row_count = batch.raise_marks(ready, **times)
         highest = {side: folds.highest(time) for side, time in times.items()}
-        seen = preceding(ready, [], ["arrival_time", "feed", "seq"], highest)
+        seen = preceding(ready, [], ["arrival_time", "feed", "seq"], highest, row_count=row_count)
         mark = _slower(*(F.greatest(side, batch.mark_before(side)) for side in _SIDES))
         late = is_late("ts", self.disorder_s).alias("late")
         return seen.withColumn("mark", mark).select("feed", *_READING, late)

@@ -92,9 +92,10 @@ class MicroBatch:
                 raise ValueError(f"rows must land in order, but {order} {lowest} follows {reached}")
         return rows
 
-    def raise_marks(self, rows: DataFrame, **values: Column | str) -> None:
-        """Track, under each name, the highest integer that the stream has shown."""
-        self._aggregate(rows, [], values)
+    def raise_marks(self, rows: DataFrame, **values: Column | str) -> int:
+        """Track, under each name, the highest integer that the stream has shown; count the rows."""
+        (row_count,) = self._aggregate(rows, [F.count("*")], values)
+        return row_count
 
     def reached(self, name: str) -> int | None:
         """The present value of a mark."""
