@@ -1,6 +1,7 @@
 """Reports on the feeds themselves: broken lines, resends, lagging sources, drifting gauges."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from gaugeflow.operators.lateness import is_late, with_arrival_clock
 from gaugeflow.operators.scan import preceding, runs
 
 READING_CONTENT = ("id", "ts", "vc")
+_BLOCK_BITS = 16
 
 
 def previous_copy_folds() -> Folds:
@@ -38,36 +40,40 @@ def drop_resends(
     )
 
 
-def health_by_hour(parsed: DataFrame, disorder_s: int = 3, zone: str = NETWORK_ZONE) -> DataFrame:
+def health_by_hour(
+    parsed: DataFrame, disorder_s: int = 3, zone: str = NETWORK_ZONE, row_count: int | None = None
+) -> DataFrame:
     """Count lines, rejects, sensors, late readings and resends per hour of arrival.
 
-    `parsed` comes from `parse_readings`. Late and resent refer to the whole feed.
+    `parsed` comes from `parse_readings`. Late and resent refer to the whole feed. `row_count`, if
+    roughly known, saves a pass over the rows.
     """
     valid = F.isnull("reason")
     local_seconds = F.unix_seconds(F.from_utc_timestamp("arrival_time", zone))
-    lines = parsed.withColumn("hour", floor_to(local_seconds, 3600))
-    counts = (
-        preceding(lines, [], ["seq"], {"mark": folds.highest(F.when(valid, F.col("ts")))})
-        .groupBy("hour")
+    content = (F.when(valid, F.col(name)).alias(name) for name in READING_CONTENT)
+    lines = parsed.select("seq", *content, floor_to(local_seconds, 3600).alias("hour"))
+    # One pass gives a row for each sensor and hour, and a row for each distinct reading.
+    groups = (
+        preceding(lines, [], ["seq"], {"mark": folds.highest("ts")}, row_count=row_count)
+        .withColumns({"is_valid": F.isnotnull("ts"), "late": is_late("ts", disorder_s)})
+        .groupingSets([["hour", "id"], READING_CONTENT], "hour", *READING_CONTENT)
         .agg(
-            F.count("*").alias("n_lines"),
-            F.count("reason").alias("n_rejected"),
-            F.count_distinct(F.when(valid, F.col("id"))).alias("n_sensors"),
-            F.count_if(valid & is_late("ts", disorder_s)).alias("n_late"),
+            (F.grouping("hour") == 0).alias("of_sensor"),
+            F.min_by("hour", "seq").alias("first_hour"),
+            F.count("*").alias("n"),
+            F.count_if("is_valid").alias("n_valid"),
+            F.count_if("late").alias("n_late"),
         )
     )
-    originals = (
-        lines.where(valid)
-        .groupBy(*READING_CONTENT)
-        .agg(F.min_by("hour", "seq").alias("hour"))
-        .groupBy("hour")
-        .agg(F.count("*").alias("n_original"))
-    )
-    return counts.join(originals, "hour", "left").select(
-        hour_label(F.timestamp_seconds("hour"), "UTC").alias("bucket"),
-        *counts.columns[1:],
-        F.expr("n_lines - n_rejected - coalesce(n_original, 0) AS n_resent"),
+    hours = groups.groupBy("first_hour").agg(
+        F.expr("sum(n) FILTER (WHERE of_sensor) AS n_lines"),
+        F.expr("sum(n - n_valid) FILTER (WHERE of_sensor) AS n_rejected"),
+        F.expr("count_if(of_sensor AND n_valid > 0) AS n_sensors"),
+        F.expr("sum(n_late) FILTER (WHERE of_sensor) AS n_late"),
+        F.expr("sum(IF(of_sensor, n_valid, -least(n_valid, 1))) AS n_resent"),
     )
+    bucket = hour_label(F.timestamp_seconds("first_hour"), "UTC")
+    return hours.select(bucket.alias("bucket"), *hours.columns[1:])
 
 
 def agreement(
@@ -119,14 +125,27 @@ def clock_setbacks(readings: DataFrame, min_setback_s: int) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """The offsets `first_missing` to `last_missing` that a partition skipped between records."""
-    log = ["topic", "partition_no"]
-    delivered = records.select(*log, "offset_no")
-    return (
-        preceding(delivered, log, ["offset_no"], {"previous": folds.highest("offset_no")})
-        .where("try_add(previous, 1) < offset_no")
-        .selectExpr(*log, "previous + 1 AS first_missing", "offset_no - 1 AS last_missing")
+    """The offsets `first_missing` to `last_missing` that a partition skipped between records.
+
+    Neighbouring offsets form blocks, and neighbouring blocks larger ones. Each block reports the
+    gaps between its parts, of which it has 65,536 at most. The records are read once.
+    """
+    log, gaps = ["topic", "partition_no"], []
+    parts = records.where("offset_no IS NOT NULL").selectExpr(
+        *log, "offset_no AS block", "offset_no AS low", "offset_no AS high"
     )
+    between_parts = """inline_outer(transform(parts, (part, at) -> named_struct(
+        'first_missing', try_add(get(parts, at - 1).high, 1),
+        'last_missing', try_subtract(part.low, 1))))"""
+    for _ in range(64 // _BLOCK_BITS):
+        blocks = parts.groupBy(*log, F.shiftrightunsigned("block", _BLOCK_BITS).alias("block")).agg(
+            F.sort_array(F.collect_set(F.struct("low", "high"))).alias("parts")
+        )
+        gaps.append(blocks.selectExpr(*log, between_parts))
+        parts = blocks.selectExpr(
+            *log, "block", "parts[0].low AS low", "element_at(parts, -1).high AS high"
+        )
+    return reduce(DataFrame.union, gaps).where("first_missing <= last_missing")
 
 
 def partition_clocks(records: DataFrame) -> DataFrame:

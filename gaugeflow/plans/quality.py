@@ -1,6 +1,7 @@
 """Cleaning the feeds, and reports on their health."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.operators.frames import stacked
 from gaugeflow.operators.parsing import parse_readings
@@ -60,7 +61,9 @@ FROM tagged GROUP BY bucket
 def hourly_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per hour, how many raw lines arrived, and how many were broken, late or resent."""
     parsed = parse_readings(read_feed(spark, sf_dir, "sensor_lines")).drop("line")
-    return health_by_hour(stored(parsed, Folder.scratch(spark, "parsed").path))
+    written, folder = Observation(), Folder.scratch(spark, "parsed")
+    parsed = stored(parsed.observe(written, F.count("*").alias("rows")), folder.path)
+    return health_by_hour(parsed, row_count=written.get["rows"])
 
 
 GAUGE_AGREEMENT_SQL = """

@@ -1,5 +1,7 @@
 """Small worked examples, one operator at a time."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from gaugeflow.operators import (
     joins,
     lateness,
     layout,
+    quality,
     ranking,
     running,
     scan,
@@ -175,3 +178,19 @@ def test_absurd_times_do_not_stop_an_audit(spark):
 def test_table_operators_point_streams_elsewhere(spark):
     with pytest.raises(ValueError, match="gaugeflow.streaming"):
         scan.running(spark.readStream.format("rate").load(), [], ["value"], {"n": folds.count()})
+
+
+def test_offset_gaps_at_the_borders_of_blocks(spark):
+    borders = [sign << bits for sign in (-1, 0, 1) for bits in (16, 32, 48)]
+    logs = [
+        [LONG_MIN, LONG_MAX, *(border + step for border in borders for step in steps)]
+        for steps in ((-1, 0, 5), (-2, 1), ())
+    ]
+    rows = [("t", number, offset) for number, log in enumerate(logs) for offset in (*log, None)]
+    records = spark.createDataFrame(rows, "topic string, partition_no int, offset_no bigint")
+    assert bag(quality.offset_gaps(records)) == bag(
+        ("t", number, low + 1, high - 1)
+        for number, log in enumerate(logs)
+        for low, high in pairwise(sorted(log))
+        if low + 1 < high
+    )

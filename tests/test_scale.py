@@ -12,9 +12,10 @@ from gaugeflow.operators.joins import SALT, interval_join, salted
 from gaugeflow.operators.pieces import PIECE, Pieces
 from gaugeflow.operators.scan import running
 from gaugeflow.operators.sketches import hot_values
-from gaugeflow.plans import alerts, joins, lateness, quality, rankings, transforms, windows
+from gaugeflow.plans import alerts, joins, lateness, quality, rankings, topics, transforms, windows
 from gaugeflow.plans import running as running_plans
 from gaugeflow.session import session_settings
+from tests import odd_feeds
 from tests.helpers import bag
 
 
@@ -92,3 +93,17 @@ def test_plans_are_parallel_and_stay_in_the_jvm(spark, odd_dir, query):
         plan = plan_of(query(spark, odd_dir))
     for operator in ("SinglePartition", "Cartesian", "Broadcast", "Python", "InArrow"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(topics.missing_offsets, 1), (quality.hourly_health, 2)]
+)
+def test_feed_reports_share_their_scans(spark, recordings, query, scans):
+    report = query(spark, str(recordings / "sf0.001"))
+    assert report.collect()
+    assert plan_of(report).partition("== Initial Plan ==")[0].count("FileScan") == scans
+
+
+def test_the_health_of_an_empty_feed(spark, tmp_path):
+    odd_feeds.write_file(tmp_path / "sensor_lines.parquet", "sensor_lines", [])
+    assert quality.hourly_health(spark, str(tmp_path)).collect() == []
