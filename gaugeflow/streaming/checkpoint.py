@@ -7,13 +7,15 @@
     final              once the feed has ended, the number of the closing step
     settings.json      the settings that the state depends on
     _owner             a random name, which the job's outputs carry too
+    _draft-<random>/   while a micro-batch runs, the rows that its stateful query gave it
 """
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.sinks.tables import KeyedTable
 from gaugeflow.storage import Folder
@@ -50,6 +52,15 @@ class Checkpoint:
             self._carried[name] = Folder(self.root.spark, self.root / f"carried/{name}")
         return self._carried[name]
 
+    @contextmanager
+    def staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows, computed once and kept as a table for the length of a block."""
+        draft = self.root.draft(lambda path: rows.write.parquet(f"{path}/rows"))
+        try:
+            yield rows.sparkSession.read.schema(rows.schema).parquet(self.root / f"{draft}/rows")
+        finally:
+            self.root.discard(draft)
+
     def table(self, path: str, keys: Sequence[str]) -> KeyedTable:
         if path not in self._tables:
             time_key = "window_start" if "window_start" in keys else None

@@ -89,10 +89,14 @@ class StreamJob(Job):
         names = [each.name for each in fields(self) if each.metadata.get("pinned")]
         keep_settings(spark, self.checkpoint, {name: getattr(self, name) for name in names})
 
+    @property
+    def _query_partitions(self) -> int | None:
+        return self.partitions
+
     def _launch(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         self._check_pinned(spark)
         # A query takes its own copy of the session's settings as it starts.
-        own = {SHUFFLE_PARTITIONS: str(self.partitions)} if self.partitions else {}
+        own = {SHUFFLE_PARTITIONS: str(self._query_partitions)} if self._query_partitions else {}
         with _starting, session_settings(spark, {**self.required_settings, **own}):
             return writer.start(checkpointLocation=f"{self.checkpoint}/{PROGRESS}")
 
@@ -105,6 +109,9 @@ class MicroBatchJob(StreamJob):
     holds_back: ClassVar[bool] = False
     """Whether results wait for later input. Such a job takes no more input once it is finished."""
 
+    state_partitions: int | None = None
+    """Overrides `partitions` for `prepare` and its state store, but not for `step`."""
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that runs as a plain streaming query."""
         (stream,) = streams
@@ -148,21 +155,29 @@ class MicroBatchJob(StreamJob):
             return 0
         return json.loads(checkpoint.done.read_text(str(steps - 1)))["marks"].get(REJECTED, 0)
 
+    @property
+    def _query_partitions(self) -> int | None:
+        return self.state_partitions or self.partitions
+
     def _close_with(self, tables: Sequence[DataFrame], checkpoint: Checkpoint) -> None:
         rows = self.prepare(*tables)
         MicroBatch(checkpoint, rows.sparkSession, checkpoint.final_id).run(self.step, rows)
 
     def _stepping(self, streams: Sequence[DataFrame], checkpoint: Checkpoint) -> DataStreamWriter:
+        settings = dict(_STEP_SETTINGS)
+        if self.state_partitions:
+            partitions = self.partitions or streams[0].sparkSession.conf.get(SHUFFLE_PARTITIONS)
+            settings[SHUFFLE_PARTITIONS] = str(partitions)
+
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             if not checkpoint.takes_input(batch_id):
                 raise ValueError(_FINISHED)
-            with session_settings(rows.sparkSession, _STEP_SETTINGS), ExitStack() as cleanup:
+            with session_settings(rows.sparkSession, settings), ExitStack() as cleanup:
                 if self.output_mode != "append":
-                    # The generator hides an aggregate's sort order, on which caching would fail.
-                    rows = rows.select(F.inline(F.array(F.struct("*"))))
                     # Spark saves its state as these rows are read, which a repeat might skip.
-                    cleanup.callback(rows.persist().unpersist)
-                    rows.count()
+                    # A cache would keep their lineage, and with it every task of the step would
+                    # report a metric for each partition of the state store.
+                    rows = cleanup.enter_context(checkpoint.staged(rows))
                 MicroBatch(checkpoint, rows.sparkSession, batch_id).run(self.step, rows)
 
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)

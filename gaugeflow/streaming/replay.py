@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from math import ceil
+from math import ceil, isqrt
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -14,7 +14,7 @@ from gaugeflow.operators.frames import array_literal, sorted_sample, with_rank_a
 from gaugeflow.session import SHUFFLE_PARTITIONS, run_together
 from gaugeflow.sources.feeds import read_feed, stream_landing
 from gaugeflow.storage import Folder
-from gaugeflow.streaming.job import Job
+from gaugeflow.streaming.job import Job, MicroBatchJob
 
 INSTALMENT_ROWS_SETTING = "spark.gaugeflow.instalmentRows"
 _MIN_TASK_ROWS = 10_000
@@ -51,6 +51,9 @@ class Replay:
         self._file_rows = max(_MIN_TASK_ROWS, ceil(1.1 * row_count / count / cores))
         # Each state partition costs files in every micro-batch, so a small recording gets few.
         self.partitions = min(partitions, max(cores, row_count // _MIN_TASK_ROWS))
+        # Each task of a state store reports a metric for every one of its partitions. With this
+        # many for an aggregate's row per key, the reports grow no faster than the other work.
+        self.state_partitions = isqrt(self.partitions * min(cores, self.partitions))
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *feeds: str, **options) -> Self:
@@ -61,7 +64,7 @@ class Replay:
 
         Pass `streams` only if the job reads the `landings` in a way of its own.
         """
-        job = replace(job, partitions=job.partitions or self.partitions)
+        job = self._sized(job)
         feeds = list(zip(self.tables, self.landings))
         streams = streams or [
             stream_landing(self._spark, landing.path, table.schema) for table, landing in feeds
@@ -83,6 +86,13 @@ class Replay:
             landing.discard(str(last))
             landing.discard(draft)
 
+    def _sized(self, job: Job) -> Job:
+        if job.partitions:
+            return job
+        if isinstance(job, MicroBatchJob) and job.output_mode != "append":
+            job = replace(job, state_partitions=job.state_partitions or self.state_partitions)
+        return replace(job, partitions=self.partitions)
+
     def _land_first(self, table: DataFrame, landing: Folder) -> None:
         landing.publish("0", self._writer(table.where(self._order < self._cuts[0])).parquet)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gaugeflow.plans import lateness, running, timers, windows
-from gaugeflow.session import session_settings
+from gaugeflow.session import SHUFFLE_PARTITIONS, session_settings
 from gaugeflow.sinks.tables import KeyedTable, read_appended
 from gaugeflow.sources.feeds import read_feed
 from gaugeflow.storage import Folder
@@ -78,6 +78,38 @@ def test_finishing_survives_crashes_before_and_during_it(spark, tmp_path, monkey
     assert bag(read_appended(spark, job.output)) == bag([("s", 0, 10, 2, "1:1,2:2")])
 
 
+def test_a_step_is_cut_off_from_the_state_store_s_plan(spark, tmp_path, monkeypatch):
+    step, lineages = RunningWordCount.step, []
+
+    def watched(job, rows, batch):
+        lineages.append(rows.rdd.toDebugString().decode())
+        step(job, rows, batch)
+
+    monkeypatch.setattr(RunningWordCount, "step", watched)
+    job = RunningWordCount(**paths(tmp_path, "output"))
+    job.catch_up(Landing(spark, tmp_path, "text_lines").add_lines("a a"))
+    assert ["StateStore" in lineage for lineage in lineages] == [False]
+    assert bag(read_appended(spark, job.output)) == bag([(1, 0, "a", 1), (1, 1, "a", 2)])
+    assert not list(Path(job.checkpoint).glob("_draft*"))
+
+
+def test_a_replay_s_state_partitions_grow_slower_than_its_tasks(spark, tmp_path, monkeypatch):
+    step, used, cores = RunningWordCount.step, [], spark.sparkContext.defaultParallelism
+
+    def watched(job, rows, batch):
+        used.append(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
+        step(job, rows, batch)
+
+    monkeypatch.setattr(RunningWordCount, "step", watched)
+    monkeypatch.setattr("gaugeflow.streaming.replay._MIN_TASK_ROWS", 1)
+    job, length = RunningWordCount(**paths(tmp_path, "output")), 4 * cores
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(length)}):
+        Replay([spark.range(length).selectExpr("id AS seq", "'a' AS line")]).through(job)
+    assert used == [4 * cores, 4 * cores]
+    assert len(list(Path(job.checkpoint).glob("progress/state/0/[0-9]*"))) == 2 * cores
+    assert bag(read_appended(spark, job.output)) == bag((n, 0, "a", n + 1) for n in range(length))
+
+
 def test_saved_state_is_not_resumed_with_other_windows(spark, tmp_path):
     landing = Landing(spark, tmp_path, "sensor_lines")
     job = EventWindows(**paths(tmp_path, "output"))
