@@ -10,6 +10,7 @@ result. They enter the plan as constants, so a retried task sees the same pieces
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _KEY_HASH = "_key_hash"
 
 MIN_PIECE_ROWS_SETTING = "spark.gaugeflow.minPieceRows"
 _MIN_PIECE_ROWS = 1000
+_TASK_ROWS = 500_000
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 16
 # Bounds the sample that is collected, and the size of the plan that holds the cuts.
@@ -48,7 +50,8 @@ class Pieces:
         self.order = list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         positions = rows.select(self._key_hash.alias(_KEY_HASH), *order)
-        cuts = _cuts_in_hot_keys(positions, positions.count() if row_count is None else row_count)
+        self._row_count = positions.count() if row_count is None else row_count
+        cuts = _cuts_in_hot_keys(positions, self._row_count)
         self._cut_hashes = [key_hash for key_hash, _ in cuts]
         self._cuts = array_literal([position for _, position in cuts], positions.schema)
 
@@ -95,6 +98,19 @@ class Pieces:
         labelled = self.label(rows)
         return stacked(labelled, summarise(labelled.where(self.is_cut)) if self.any_cut else None)
 
+    def spread(self, rows: DataFrame, by: str = PIECE) -> DataFrame:
+        """Shuffle by the keys and `by`, over a number of tasks that grows with the rows.
+
+        Left alone, Spark merges partitions by their compressed size. That gives a task millions of
+        narrow rows, too many for work that holds several sorts and hash tables at once.
+        """
+        spark = rows.sparkSession
+        fewest = min(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+        tasks = max(fewest, ceil(self._row_count / _TASK_ROWS))
+        # Without cuts the piece is a constant, which Spark drops from a window's partitioning.
+        columns = [*self.keys, by] if self.any_cut else self.keys
+        return rows.repartition(tasks, *columns) if columns else rows
+
 
 def _cuts_in_hot_keys(positions: DataFrame, row_count: int) -> list[Row]:
     """Evenly spaced positions of a sorted sample, within the keys that outgrow one partition.

@@ -88,27 +88,28 @@ def runs(
     pieces = Pieces(rows, keys, order)
     start = F.when(F.coalesce(opens, F.lit(True)), F.struct(*order))
     fragments = (
-        _scan(rows, pieces, context, None, _framed(context, _before(pieces.within)))
+        _scan(rows, pieces, context, None, _framed(context, _before(pieces.within)), spread=True)
         .withColumn(_RUN, F.last(start, ignorenulls=True).over(_through(pieces.within)))
         .transform(_contributions, folds)
         .groupBy(*keys, PIECE, _RUN)
         .agg(*_grouped(folds, order))
     )
-    whole = _join_fragments(fragments, keys, folds) if pieces.any_cut else fragments
+    whole = _join_fragments(fragments, pieces, folds) if pieces.any_cut else fragments
     return whole.select(*keys, f"{_RUN}.*", *folds)
 
 
-def _join_fragments(fragments: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
+def _join_fragments(fragments: DataFrame, pieces: Pieces, folds: Folds) -> DataFrame:
     """Give the rows at the head of a piece to the run that an earlier piece opened.
 
     Only the head and the last run of each piece meet by key; any other run is a group of its own.
     """
-    last_of_piece = F.max(_RUN).over(Window.partitionBy(*keys, PIECE))
-    along_edges = Window.partitionBy(*keys, "_inner_run").orderBy(PIECE, _RUN)
+    last_of_piece = F.max(_RUN).over(Window.partitionBy(*pieces.keys, PIECE))
+    along_edges = Window.partitionBy(*pieces.keys, "_inner_run").orderBy(PIECE, _RUN)
     return (
         fragments.withColumn("_inner_run", F.when(F.col(_RUN) < last_of_piece, F.col(_RUN)))
+        .transform(pieces.spread, "_inner_run")
         .withColumn(_RUN, F.last(_RUN, ignorenulls=True).over(_through(along_edges)))
-        .groupBy(*keys, "_inner_run", _RUN)
+        .groupBy(*pieces.keys, "_inner_run", _RUN)
         .agg(*_grouped(folds, [PIECE]))
     )
 
@@ -119,15 +120,14 @@ def _scan(
     folds: Folds,
     saved: DataFrame | None,
     framed: dict[str, Column],
+    spread: bool = False,
 ) -> DataFrame:
     """Add the `framed` window columns, computed with each piece's summary row in place."""
     contributions = stacked(_contributions(rows, folds).withColumn(_IS_ROW, F.lit(True)), saved)
-    return (
-        pieces.with_summaries(contributions, lambda cut: _earlier_pieces(cut, pieces, folds))
-        .withColumns(framed)
-        .where(_IS_ROW)
-        .drop(_IS_ROW)
-    )
+    entries = pieces.with_summaries(contributions, lambda cut: _earlier_pieces(cut, pieces, folds))
+    if spread:
+        entries = pieces.spread(entries)
+    return entries.withColumns(framed).where(_IS_ROW).drop(_IS_ROW)
 
 
 def _earlier_pieces(contributions: DataFrame, pieces: Pieces, folds: Folds) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from gaugeflow.functions import folds
 from gaugeflow.operators.joins import SALT, interval_join, salted
 from gaugeflow.operators.pieces import PIECE, Pieces
+from gaugeflow.operators.quality import flat_spells
 from gaugeflow.operators.scan import running
 from gaugeflow.operators.sketches import hot_values
 from gaugeflow.plans import alerts, joins, lateness, quality, rankings, topics, transforms, windows
 from gaugeflow.plans import running as running_plans
-from gaugeflow.session import session_settings
+from gaugeflow.session import SHUFFLE_PARTITIONS, session_settings
 from tests import odd_feeds
 from tests.helpers import bag
 
@@ -37,6 +38,18 @@ def test_a_table_without_hot_keys_gets_a_plain_window(spark):
     assert plan_of(running(rows, ["key"], ["seq"], {"n": folds.count()})).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("sensor", ["id % 999", "if(id % 3 = 0, id % 999, NULL)"])
+def test_runs_take_more_tasks_as_the_rows_grow(spark, sensor):
+    readings = spark.range(2_000_000).selectExpr(
+        "id AS seq", f"{sensor} AS id", "id AS vc", "timestamp_seconds(id) AS arrival_time"
+    )
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "2"}):
+        spells = flat_spells(readings, min_readings=1)
+        per_task = [n for _, n in spells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000_000
+    assert max(per_task) < 600_000
+
+
 def test_spark_splits_a_flooded_instant_of_a_timed_join(spark):
     rows = spark.range(0, 90_000, numPartitions=8).selectExpr("id AS seq", "'s' AS id")
     flooded = rows.withColumn("ts", F.expr("if(seq % 3 = 0, 0, seq)"))
