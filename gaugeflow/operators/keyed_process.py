@@ -1,10 +1,12 @@
 """Running the caller's stateful Python over each key's rows in order."""
 
 import heapq
+import json
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, count, starmap
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -17,9 +19,20 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
 from gaugeflow.operators.pieces import PIECE, Pieces
-from gaugeflow.operators.python_rows import Schema, as_struct, map_groups, named_tuples, record_type
+from gaugeflow.operators.python_rows import (
+    Schema,
+    as_struct,
+    map_batches,
+    map_groups,
+    python_values,
+    record_type,
+)
 
 _START = "_start"
+_GROUP = "_key_group"
+# Saved states are found by their group, so a checkpoint cannot outlive a change of this number.
+_KEY_GROUPS = 4096
+_BATCHES_SORTED_AT_ONCE = 10
 _ROWS_PER_PAGE = 500
 _ROWS_PER_OUTPUT = 10_000
 
@@ -121,76 +134,111 @@ def _process_pieces(
 
 
 class _InOrder(StatefulProcessor):
-    """Runs a process over a key's rows of one micro-batch, which Spark hands over unsorted."""
+    """Runs a process over a group's `_pages` of one micro-batch, which arrive in any order."""
 
     def __init__(
-        self,
-        process: Process,
-        order: Sequence[str],
-        to_arrow: Callable[[pd.DataFrame], pa.RecordBatch],
-        outputs: list[str],
+        self, process: Process, columns: list[str], order: Sequence[str], outputs: list[str]
     ):
-        self._process, self._order = process, order
-        self._to_arrow, self._outputs = to_arrow, outputs
+        self._process, self._columns, self._outputs = process, columns, outputs
+        self._order_fields = [columns.index(name) for name in order]
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._progress = handle.getValueState("progress", "walk binary, position binary")
-        self._pages = handle.getMapState("pages", "run int, start int", "page binary")
+        self._progress = handle.getMapState("progress", "key string", "progress binary")
+        self._parked = handle.getMapState("pages", "run int, start int", "page binary")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        progress, saved_position = self._progress.get() or (None, None)
-        walk = _Walk(self._process, progress)
-        reached = position = saved_position and pickle.loads(saved_position)
-
-        def checked() -> Iterator[tuple]:
-            nonlocal position
-            for position, row in self._merged(rows):
-                if reached and position <= reached:
-                    raise ValueError(f"rows must land in order, but {position} follows {reached}")
-                yield row
-
-        for results in batched(walk.over(checked()), _ROWS_PER_OUTPUT):
+        emitted = chain.from_iterable(starmap(self._walk_key, self._merged(rows)))
+        for results in batched(emitted, _ROWS_PER_OUTPUT):
             yield pd.DataFrame(results, columns=self._outputs, dtype=object)
-        self._progress.update((walk.progress, pickle.dumps(position)))
 
-    def _merged(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple[list, tuple]]:
-        """The rows in order, each after its position.
+    def _walk_key(self, key: str, rows: Iterator[tuple]) -> Iterator[tuple]:
+        saved = self._progress.getValue((key,))
+        progress, reached = pickle.loads(saved[0]) if saved else (None, None)
+        walk, latest = _Walk(self._process, progress), next(rows)
+        if reached and (position := self._position(latest)) <= reached:
+            raise ValueError(f"rows must land in order, but {position} follows {reached}")
 
-        Each chunk is sorted, all but the last are parked in the state store, and merged from there.
+        def records() -> Iterator[tuple]:
+            nonlocal latest
+            for latest in map(record_type(self._columns)._make, chain([latest], rows)):
+                yield latest
+
+        yield from walk.over(records())
+        self._progress.updateValue((key,), (pickle.dumps((walk.progress, self._position(latest))),))
+
+    def _position(self, row: tuple) -> list:
+        return [row[field] for field in self._order_fields]
+
+    def _merged(self, chunks: Iterator[pd.DataFrame]) -> Iterator[tuple[str, Iterator[tuple]]]:
+        """Each key with its rows in order, for which one page of each run is open at a time.
+
+        The pages of all chunks but the last are parked in the state store until they are needed.
         """
-        runs, batch = [], None
+        runs, held = defaultdict(lambda: defaultdict(list)), {}
         for chunk in chunks:
-            if batch is not None:
-                places = [(len(runs), start) for start in range(0, len(batch), _ROWS_PER_PAGE)]
-                for run, start in places:
-                    page = batch.slice(start, _ROWS_PER_PAGE).serialize().to_pybytes()
-                    self._pages.updateValue((run, start), (page,))
-                runs.append(self._parked(places, batch.schema))
-            batch = self._to_arrow(chunk).sort_by([(name, "ascending") for name in self._order])
-            if any(batch[name].null_count for name in self._order):
-                raise ValueError(f"the order of the rows, {self._order}, must not be null")
-        fields = [batch.schema.get_field_index(name) for name in self._order]
-        for row in heapq.merge(*runs, named_tuples(batch), key=itemgetter(*fields)):
-            yield [row[field] for field in fields], row
-
-    def _parked(self, places: list[tuple[int, int]], schema: pa.Schema) -> Iterator[tuple]:
-        for place in places:
-            (page,) = self._pages.getValue(place)
-            self._pages.removeKey(place)
-            yield from named_tuples(pa.ipc.read_record_batch(page, schema))
+            for place, page in held.items():
+                self._parked.updateValue(place, (page,))
+            held.clear()
+            for _group, key, run, start, page in chunk.to_numpy().tolist():
+                runs[key][run].append(start)
+                held[run, start] = page
+
+        def rows_of(run: int, starts: list[int]) -> Iterator[tuple]:
+            for start in sorted(starts):
+                yield from pickle.loads(held.pop((run, start), None) or self._unpark((run, start)))
+
+        position = itemgetter(*self._order_fields)
+        for key, own_runs in runs.items():
+            yield key, heapq.merge(*starmap(rows_of, own_runs.items()), key=position)
+
+    def _unpark(self, place: tuple[int, int]) -> bytes:
+        (page,) = self._parked.getValue(place)
+        self._parked.removeKey(place)
+        return page
+
+
+def _pages(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's rows as sorted runs, cut into pickled pages, with the key's group.
+
+    A group is packed by one task, so its runs have different numbers.
+    """
+    key_fields = [rows.columns.index(name) for name in keys]
+    key_of, position = itemgetter(*key_fields), itemgetter(*map(rows.columns.index, order))
+    in_utc = to_arrow_schema(rows.schema)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        numbers = count()
+        for chunk in batched(batches, _BATCHES_SORTED_AT_ONCE):
+            runs = defaultdict(list)
+            for batch in chunk:
+                if any(batch[name].null_count for name in order):
+                    raise ValueError(f"the order of the rows, {order}, must not be null")
+                columns = map(python_values, batch.select(in_utc.names).cast(in_utc).columns)
+                for group, row in zip(python_values(batch[_GROUP]), zip(*columns)):
+                    # As text, because arrays and structs cannot be hashed.
+                    runs[group, repr(key_of(row))].append(row)
+            for ((group, _), run), number in zip(runs.items(), numbers):
+                run.sort(key=position)
+                key = _key_text(run[0][field] for field in key_fields)
+                for start in range(0, len(run), _ROWS_PER_PAGE):
+                    page = pickle.dumps(run[start : start + _ROWS_PER_PAGE])
+                    yield group, key, number, start, page
+
+    grouped = rows.withColumn(_GROUP, F.pmod(F.xxhash64(*keys), F.lit(_KEY_GROUPS)))
+    schema = "key_group int, key string, run int, start int, page binary"
+    return map_batches(grouped.repartition(_GROUP), pack, schema)
+
+
+def _key_text(values: Iterable) -> str:
+    """The name under which a key's state is saved. Both zeros of a float have the same one."""
+    return json.dumps([v + 0.0 if isinstance(v, float) else v for v in values], default=str)
 
 
 def _process_stream(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], process: Process, schema: StructType
 ) -> DataFrame:
-    # pandas would round 64-bit integers to floats in a column with nulls; decimals stay exact.
-    exact = rows.withColumns(
-        {name: F.col(name).cast("decimal(20, 0)") for name, kind in rows.dtypes if kind == "bigint"}
-    )
-    sent, original = to_arrow_schema(exact.schema), to_arrow_schema(rows.schema)
-
-    def to_arrow(chunk: pd.DataFrame) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pandas(chunk, sent, preserve_index=False).cast(original)
-
-    processor = _InOrder(process, order, to_arrow, schema.names)
-    return exact.groupBy(*keys).transformWithStateInPandas(processor, schema, "append", "none")
+    # Spark spends milliseconds in pandas on each group that it hands to a processor, and more on
+    # each row than most processes do. So keys go through in groups, and rows in pages.
+    groups = _pages(rows, keys, order).groupBy("key_group")
+    processor = _InOrder(process, rows.columns, order, schema.names)
+    return groups.transformWithStateInPandas(processor, schema, "append", "none")

@@ -28,7 +28,7 @@ def map_rows(
 
     Rows stream through a batch at a time, so memory does not grow with the partition.
     """
-    return _map_batches(
+    return map_batches(
         rows, lambda batches: convert(chain.from_iterable(map(named_tuples, batches))), schema
     )
 
@@ -55,12 +55,13 @@ def map_groups(
             yield from convert(key, map(itemgetter(1), group))
 
     arranged = rows.repartition(*keys).sortWithinPartitions(*keys, *order)
-    return _map_batches(arranged, each_group, schema)
+    return map_batches(arranged, each_group, schema)
 
 
-def _map_batches(
+def map_batches(
     rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple]], schema: Schema
 ) -> DataFrame:
+    """Run `convert` once per task, from its Arrow batches to tuples that fit `schema`."""
     struct = as_struct(schema)
     arrow_schema = to_arrow_schema(struct)
 

@@ -1,5 +1,8 @@
 """The hooks that run the caller's Python."""
 
+from operator import itemgetter
+from random import Random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -7,6 +10,7 @@ from pyspark.errors import PythonException, StreamingQueryException
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from gaugeflow.operators import keyed_process
 from gaugeflow.operators.dead_band import report_moves
 from gaugeflow.operators.keyed_process import Process, Shortcut, process_by_key
 from gaugeflow.operators.transforms import by_tag
@@ -156,6 +160,51 @@ def test_a_streamed_process_keeps_its_state_across_a_restart(spark, tmp_path):
     assert bag(read_appended(spark, job.output)) == expected_checksums()
 
 
+def looped_checksums(rows, key_of):
+    step, walks, expected = checksum_process().step, {}, []
+    for row in rows:
+        state, emitted = walks.get(key_of(row), ([7], 0))
+        state, (result,) = step(state, Row(seq=row[0], ts=row[2]))
+        walks[key_of(row)] = state, emitted + 1
+        expected.append((*result, emitted + 1))
+    return bag(expected)
+
+
+@pytest.mark.usefixtures("small_batches")
+def test_a_streamed_process_gets_keys_in_groups_and_rows_in_pages(spark, tmp_path, monkeypatch):
+    log = tmp_path / "calls"
+
+    class Logged(keyed_process._InOrder):
+        def handleInputRows(self, key, rows, timerValues):
+            chunks = list(rows)
+            with log.open("a") as calls:
+                calls.write(f"{sum(map(len, chunks))}\n")
+            return super().handleInputRows(key, iter(chunks), timerValues)
+
+    monkeypatch.setattr(keyed_process, "_InOrder", Logged)
+    rows = [(seq, f"s{seq % 6000}", seq, 0, 0) for seq in range(18_000)]
+    job = ProcessByKey(process=checksum_process(), **paths(tmp_path, "output"))
+    job.catch_up(Landing(spark, tmp_path, "readings").add(rows))
+    assert bag(read_appended(spark, job.output)) == looped_checksums(rows, itemgetter(1))
+    handed_over = list(map(int, log.read_text().split()))
+    assert len(handed_over) <= 4096
+    assert sum(handed_over) == 6000
+
+
+@pytest.mark.usefixtures("small_batches")
+def test_keys_of_one_group_stay_apart_over_many_runs_and_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_process, "_KEY_GROUPS", 1)
+    monkeypatch.setattr(keyed_process, "_ROWS_PER_PAGE", 2)
+    sensors, levels = [None, "null", "None", "", "s"], [None, 0]
+    rows = [(seq, sensors[seq % 5], 2**60 + seq, levels[seq % 2], 0) for seq in range(400)]
+    landing = Landing(spark, tmp_path, "readings")
+    job = ProcessByKey(process=checksum_process(), keys=("id", "vc"), **paths(tmp_path, "output"))
+    for part in (rows[:200], rows[200:]):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+            job.catch_up(landing.add(Random(0).sample(part, len(part))))
+    assert bag(read_appended(spark, job.output)) == looped_checksums(rows, itemgetter(1, 3))
+
+
 @pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize(("seq", "complaint"), [(None, "not be null"), (5, "land in order")])
 def test_a_broken_order_stops_a_streamed_process(spark, tmp_path, seq, complaint):
