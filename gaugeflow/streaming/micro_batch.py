@@ -44,9 +44,7 @@ class MicroBatch:
         self.row_count: int | None = None
         self._checkpoint = checkpoint
         self._before = {"marks": {}, "schemas": {}}
-        if batch_id > 0:
-            self._before = json.loads(checkpoint.done.read_text(str(batch_id - 1)))
-        self._after = {"marks": dict(self._before["marks"]), "schemas": {}}
+        self._after = {"marks": {}, "schemas": {}}
         self._writes: list[Callable[[], None]] = []
         self._cached: list[DataFrame] = []
 
@@ -54,6 +52,10 @@ class MicroBatch:
         """Apply `step` to the rows and publish its writes, unless that is done already."""
         if self._checkpoint.is_done(self.id):
             return
+        # Only now: a micro-batch that is done may have removed the record of the one before it.
+        if self.id > 0:
+            self._before = json.loads(self._checkpoint.done.read_text(str(self.id - 1)))
+            self._after["marks"].update(self._before["marks"])
         started = time.monotonic()
         try:
             step(rows, self)

@@ -13,6 +13,7 @@ from gaugeflow.sources.feeds import read_feed
 from gaugeflow.storage import Folder
 from gaugeflow.streaming.deadlines import EventDeadlines
 from gaugeflow.streaming.event_windows import EventWindows
+from gaugeflow.streaming.micro_batch import MicroBatch
 from gaugeflow.streaming.replay import INSTALMENT_ROWS_SETTING, Replay
 from gaugeflow.streaming.running import CountWindows, RunningTopLevels
 from gaugeflow.streaming.words import RunningWordCount, WordTotals
@@ -78,6 +79,40 @@ def test_finishing_survives_crashes_before_and_during_it(spark, tmp_path, monkey
     assert bag(read_appended(spark, job.output)) == bag([("s", 0, 10, 2, "1:1,2:2")])
 
 
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [
+        (EventWindows, [("s", 0, 10, 3, "1:5,2:7,3:6")]),
+        (RunningTopLevels, [(1, "s", 5, None, None), (2, "s", 7, 5, None), (3, "s", 7, 6, 5)]),
+    ],
+    ids=["carried state", "state store"],
+)
+def test_a_job_resumes_after_tidying_up_a_batch_that_spark_did_not_commit(
+    spark, tmp_path, monkeypatch, job_type, expected
+):
+    run = MicroBatch.run
+
+    def failing_after_second(batch, step, rows):
+        run(batch, step, rows)
+        if batch.id == 1:
+            raise OSError("simulated crash")
+
+    landing = Landing(spark, tmp_path, "sensor_lines")
+    job = job_type(trigger_s=0, **paths(tmp_path, "output"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated"):
+        patch.setattr(MicroBatch, "run", failing_after_second)
+        query = job.start(landing.add_lines("s,1,5"))
+        try:
+            query.processAllAvailable()
+            landing.add_lines("s,2,7")
+            query.awaitTermination(120)
+        finally:
+            query.stop()
+    assert Folder(spark, f"{job.checkpoint}/done").names() == ["1"]
+    job.finish(landing.add_lines("s,3,6"))
+    assert bag(read_appended(spark, job.output)) == bag(expected)
+
+
 def test_a_step_is_cut_off_from_the_state_store_s_plan(spark, tmp_path, monkeypatch):
     step, lineages = RunningWordCount.step, []
 
